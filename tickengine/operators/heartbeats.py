@@ -51,3 +51,38 @@ def missing_heartbeats(ticks: DataFrame) -> DataFrame:
     )
     inside = neighbours.where("epoch_second >= first_trade AND next_second <= last_trade")
     return heartbeats_between(inside, "epoch_second + 1", "next_second - 1")
+
+
+def grown_spans(known: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each symbol's ``first_second`` and ``last_second`` of a day once ``trades`` are added.
+
+    ``known`` has these spans so far; they come back as ``known_first`` and ``known_last``.
+    """
+    before = derive(known, known_first="first_second", known_last="last_second")
+    second = "unix_seconds(tick_time)"
+    added = trades.select(
+        "symbol", "trade_date", "msg_partition", *named(first_second=second, last_second=second)
+    )
+    return (
+        before.unionByName(added, allowMissingColumns=True)
+        .groupBy("symbol", "trade_date")
+        .agg(
+            *named(
+                msg_partition="max(msg_partition)",
+                first_second="min(first_second)",
+                last_second="max(last_second)",
+                known_first="min(known_first)",
+                known_last="max(known_last)",
+            )
+        )
+    )
+
+
+def heartbeats_for_growth(spans: DataFrame) -> DataFrame:
+    """A heartbeat for each second that ``grown_spans`` added before or after what was known."""
+    earlier = "first_second, coalesce(known_first - 1, last_second)"
+    later = "known_last + 1, last_second"
+    growth = spans.selectExpr(
+        "symbol", "msg_partition", f"stack(2, {earlier}, {later}) AS (first_new, last_new)"
+    )
+    return heartbeats_between(growth, "first_new", "last_new", "msg_partition")

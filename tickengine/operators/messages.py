@@ -5,7 +5,7 @@ missing or mistyped, and a ``fault`` that is null for a usable message and other
 ``empty``, ``not_object``, ``no_symbol``, ``no_time``, ``bad_time``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -23,48 +23,60 @@ from tickengine.schemas import (
     TRADE_FIELDS,
     Fields,
     ddl,
+    subset,
 )
 
 MESSAGE_TEXT = "try_validate_utf8(string(msg_value))"
 IS_UNREADABLE = "fault IS NOT NULL"
 IS_READABLE = "fault IS NULL"
 
+# Why a frame of the raw feed holds no trade; the first that applies counts.
+FRAME_FAULTS = {
+    "malformed": "NOT is_object",
+    "control": "NOT event <=> 'data'",
+    "no_data": "NOT has_data",
+    "bad_trade": "symbol IS NULL OR tick_time IS NULL",
+}
+
 MILLISECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def decode_ticks(messages: DataFrame, columns: Iterable[str] = TICK_FIELDS) -> DataFrame:
     """Add ``symbol``, ``tick_time``, ``fault`` and the other ``columns`` of a tick message."""
-    fields = _subset(TICK_FIELDS, ["symbol", "time", *columns])
+    fields = subset(TICK_FIELDS, ["symbol", "time", *columns])
     values = _field_values(fields, "body", MESSAGE_TEXT)
     del values["time"]
     values["tick_time"] = strict_json.epoch_instant("body.time")
     return _decode_keyed(messages, fields, values, "body.time", "tick_time")
 
 
-def decode_bars(messages: DataFrame, columns: Iterable[str] = BAR_FIELDS) -> DataFrame:
-    """Add ``symbol``, ``start_time``, ``fault`` and the other ``columns`` of a bar message."""
-    return _decode_windowed(messages, _subset(BAR_FIELDS, ["symbol", "start_time", *columns]))
+def decode_bars(
+    messages: DataFrame, columns: Iterable[str] = BAR_FIELDS, event_time: str = "start_time"
+) -> DataFrame:
+    """Add ``symbol``, the ``event_time``, ``fault`` and the other ``columns`` of a bar message."""
+    return _decode_windowed(messages, BAR_FIELDS, columns, event_time)
 
 
-def decode_averages(messages: DataFrame, columns: Iterable[str] = AVERAGE_FIELDS) -> DataFrame:
+def decode_averages(
+    messages: DataFrame, columns: Iterable[str] = AVERAGE_FIELDS, event_time: str = "start_time"
+) -> DataFrame:
     """Like ``decode_bars``, for average messages in their current or their older form."""
-    return _decode_windowed(messages, _subset(AVERAGE_FIELDS, ["symbol", "start_time", *columns]))
+    return _decode_windowed(messages, AVERAGE_FIELDS, columns, event_time)
 
 
 def decode_bars_or_averages(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Like ``decode_bars``, for a feed in which each message may be of either kind."""
-    fields = {**BAR_FIELDS, **AVERAGE_FIELDS}
-    return _decode_windowed(messages, _subset(fields, ["symbol", "start_time", *columns]))
+    return _decode_windowed(messages, {**BAR_FIELDS, **AVERAGE_FIELDS}, columns, "start_time")
 
 
 def decode_frames(frames: DataFrame, columns: Iterable[str] = TRADE_FIELDS) -> DataFrame:
     """Unwrap the socket's ``{event, data, id, channel}`` envelope around a trade.
 
-    Here ``fault`` is ``malformed``, ``control``, ``no_data`` or ``bad_trade``.
+    Here ``fault`` is one of ``FRAME_FAULTS``.
     """
     envelope = {"event": "string", "id": "string", "channel": "string"}
-    trade = _subset(TRADE_FIELDS, ["symbol", "time", *columns])
+    trade = subset(TRADE_FIELDS, ["symbol", "time", *columns])
     values = {
         **_field_values(envelope, "body", "payload"),
         **_field_values(trade, "body.data", "payload"),
@@ -74,14 +86,8 @@ def decode_frames(frames: DataFrame, columns: Iterable[str] = TRADE_FIELDS) -> D
     }
     del values["time"]
     object_type = _object_type({**envelope, "data": _object_type(trade)})
-    fault = first_match(
-        malformed="NOT is_object",
-        control="NOT event <=> 'data'",
-        no_data="NOT has_data",
-        bad_trade="symbol IS NULL OR tick_time IS NULL",
-    )
     decoded = extract_from_json(frames, "payload", object_type, values)
-    return derive(decoded, fault=fault).drop("is_object", "has_data")
+    return derive(decoded, fault=first_match(**FRAME_FAULTS)).drop("is_object", "has_data")
 
 
 def extract_from_json(
@@ -106,11 +112,14 @@ def json_object(columns: Iterable[str], time_format: str = MICROSECOND_FORMAT) -
     return f"to_json({_json_struct(columns)}, {options})"
 
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks as unkeyed messages for their ``msg_partition``, with every field spelt out."""
+def encode_ticks(ticks: DataFrame, *headers: str) -> DataFrame:
+    """Ticks as unkeyed messages for their ``msg_partition``, with every field spelt out.
+
+    The ``headers`` columns travel beside the message.
+    """
     value = f"to_json({_json_struct(TICK_FIELDS)}, map('ignoreNullFields', 'false'))"
     return derive(ticks, time="lpad(string(unix_micros(tick_time)), 16, '0')").select(
-        "msg_partition", *named(msg_key="string(NULL)", msg_value=value)
+        "msg_partition", *headers, *named(msg_key="string(NULL)", msg_value=value)
     )
 
 
@@ -135,9 +144,12 @@ def _json_struct(columns: Iterable[str]) -> str:
     return f"named_struct({members})"
 
 
-def _decode_windowed(messages: DataFrame, fields: Fields) -> DataFrame:
+def _decode_windowed(
+    messages: DataFrame, layout: Fields, columns: Iterable[str], event_time: str
+) -> DataFrame:
+    fields = subset(layout, ["symbol", event_time, *columns])
     values = _field_values(fields, "body", MESSAGE_TEXT)
-    return _decode_keyed(messages, fields, values, "body.start", "start_time")
+    return _decode_keyed(messages, fields, values, f"body.`{JSON_NAMES[event_time]}`", event_time)
 
 
 def _decode_keyed(
@@ -155,10 +167,6 @@ def _decode_keyed(
     return derive(decoded, fault=fault).drop("is_object", "has_time")
 
 
-def _subset(fields: Fields, names: Sequence[str]) -> Fields:
-    return {name: fields[name] for name in names}
-
-
 def _spellings(column: str) -> list[str]:
     older = [OLDER_JSON_NAMES[column]] if column in OLDER_JSON_NAMES else []
     return [JSON_NAMES.get(column, column), *older]

@@ -2,16 +2,25 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import all_present, named
 from tickengine.functions.market_time import market_date
-from tickengine.schemas import Fields
-from tickengine.sources.stores import DayStore, days_of
+from tickengine.schemas import Fields, ddl
+from tickengine.sources.stores import Store, append_batch
 
 # What the messages have done to a key since the store was first loaded.
 ACTION = "CASE WHEN NOT was_stored THEN 'inserted' WHEN is_message THEN 'updated' ELSE 'kept' END"
 
+_BOOKKEEPING = {
+    "trade_date": "date",
+    "source_id": "bigint",
+    "is_message": "boolean",
+    "was_stored": "boolean",
+}
+# The first load's rejects come before those of every micro-batch.
+_LOAD_BATCH = -1
+
 
 @dataclass(frozen=True)
 class UpsertRule:
@@ -26,9 +35,15 @@ class UpsertRule:
     key: tuple[str, ...]
     precedence: tuple[str, ...]
 
-    def from_store(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """The rows of an existing table as candidates."""
-        return self._candidates(rows, source_id=row_id, is_message="false", was_stored="true")
+    def store(self, spark: SparkSession, path: str) -> Store:
+        """The store at ``path`` that this rule merges into."""
+        return Store(spark, path, ddl({**self.fields, **_BOOKKEEPING}))
+
+    def load(self, store: Store, rows: DataFrame, row_id: str, rejects: str) -> None:
+        """Start a new store from an existing table, whose rows without a key go to ``rejects``."""
+        stored = self._candidates(rows, source_id=row_id, is_message="false", was_stored="true")
+        append_batch(self.keyless(stored), rejects, _LOAD_BATCH)
+        store.load_once(self._winners(stored))
 
     def from_messages(self, rows: DataFrame) -> DataFrame:
         """Decoded messages as candidates."""
@@ -38,8 +53,13 @@ class UpsertRule:
         """The candidates that cannot be merged because a part of their key is missing."""
         return candidates.where(f"NOT {all_present(*self.key)}")
 
-    def winners(self, candidates: DataFrame) -> DataFrame:
-        """The winning candidate of each key."""
+    def merge(self, store: Store, candidates: DataFrame) -> None:
+        """Merge ``candidates`` into ``store``, reading and rewriting only their days."""
+        days = store.parts_of(candidates.where(all_present(*self.key)))
+        if days:
+            store.write(self._winners(store.read(days).unionByName(candidates)))
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
         values = [name for name in self.fields if name not in self.key]
         row = f"struct({', '.join(values)}, source_id, is_message)"
         rank = f"struct({', '.join(self.precedence)}, is_message, source_id)"
@@ -47,14 +67,8 @@ class UpsertRule:
             candidates.where(all_present(*self.key))
             .groupBy(*self.key, "trade_date")
             .agg(*named(winner=f"max_by({row}, {rank})", was_stored="bool_or(was_stored)"))
-            .select(*self.key, "trade_date", "winner.*", "was_stored")
+            .selectExpr(*self.key, "trade_date", "winner.*", "was_stored")
         )
 
-    def merge(self, store: DayStore, candidates: DataFrame) -> None:
-        """Merge ``candidates`` into ``store``, reading and rewriting only their days."""
-        days = days_of(candidates.where(all_present(*self.key)))
-        if days:
-            store.write(self.winners(store.read(days).unionByName(candidates)))
-
     def _candidates(self, rows: DataFrame, **origin: str) -> DataFrame:
         return rows.select(*self.fields, *named(trade_date=market_date("start_time"), **origin))

@@ -17,6 +17,7 @@ from tickengine.schemas import (
     AVERAGE_TABLE_PREFIX,
     BAR_FIELDS,
     BAR_TABLE_PREFIX,
+    MESSAGE_NAMES_OF_STORED,
     Fields,
 )
 from tickengine.sources.database import INSERT_GROUP_SIZE, Database, misfit_reason, narrowed
@@ -35,10 +36,9 @@ def republish_stored_averages(
     spark: SparkSession, data_dir: str, topic: str | None = None
 ) -> DataFrame:
     """Replay the average store onto ``topic``, under the field names that messages use today."""
-    stored = read_table(spark, data_dir, "stored_averages").withColumnsRenamed(
-        {"sma_5": "sma_value", "data_count": "window_data_count"}
-    )
-    return _republish(stored, "average_id", AVERAGE_FIELDS, topic)
+    stored = read_table(spark, data_dir, "stored_averages")
+    renamed = stored.withColumnsRenamed(MESSAGE_NAMES_OF_STORED)
+    return _republish(renamed, "average_id", AVERAGE_FIELDS, topic)
 
 
 def export_bars_for_database(

@@ -9,8 +9,8 @@ from tickengine.operators.messages import decode_bars
 from tickengine.operators.ticks import usable_ticks
 from tickengine.operators.upsert import ACTION, UpsertRule
 from tickengine.schemas import BAR_FIELDS, BAR_TYPE
-from tickengine.sources.scratch import materialize, output_folder
-from tickengine.sources.stores import DayStore, replace_days
+from tickengine.sources.scratch import cached, output_folder
+from tickengine.sources.stores import Store, replace_days
 from tickengine.sources.tables import read_messages, read_table
 
 BAR_UPSERT = UpsertRule(BAR_FIELDS, BAR_KEY, precedence=("emitted_at",))
@@ -24,14 +24,12 @@ def upsert_bars_into_store(
     Only days that get messages are rewritten. Rows without a key are set aside.
     """
     output = output_folder(spark, output_dir)
-    stored = BAR_UPSERT.from_store(read_table(spark, data_dir, "stored_bars"), "bar_id")
-    published = BAR_UPSERT.from_messages(decode_bars(read_messages(spark, data_dir, "bar_messages")))
-    published = materialize(published, "published")
-
-    store = DayStore(spark, f"{output}/bars", stored.schema)
-    store.load_once(BAR_UPSERT.winners(stored))
-    BAR_UPSERT.merge(store, published)
-    replace_days(BAR_UPSERT.keyless(stored.unionByName(published)), f"{output}/keyless")
+    store = BAR_UPSERT.store(spark, f"{output}/bars")
+    BAR_UPSERT.load(store, read_table(spark, data_dir, "stored_bars"), "bar_id", f"{output}/keyless")
+    decoded = decode_bars(read_messages(spark, data_dir, "bar_messages"))
+    with cached(BAR_UPSERT.from_messages(decoded)) as published:
+        BAR_UPSERT.merge(store, published)
+        replace_days(BAR_UPSERT.keyless(published), f"{output}/keyless_messages")
     return store.read().selectExpr(
         *BAR_KEY,
         "trade_date",
@@ -62,7 +60,7 @@ def backfill_store_from_ticks(
         origin="'rebuilt'",
         trade_date=day,
     )
-    store = DayStore(spark, f"{output_folder(spark, output_dir)}/bars", stored.schema)
+    store = Store(spark, f"{output_folder(spark, output_dir)}/bars", stored.schema)
     store.load_once(stored)
     store.write(rebuilt)
     return store.read().select(

@@ -1,6 +1,6 @@
 """Declared layouts of the tables and of the JSON messages. Nothing is ever inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Iterable, Mapping
 
 Fields = Mapping[str, str]
 
@@ -41,7 +41,8 @@ BAR_FIELDS = {
     "price_change_percentage": "double",
 }
 
-_WINDOW_FIELDS = {
+# One symbol's moving average over one window.
+AVERAGE_FIELDS = {
     "symbol": "string",
     "type": "string",
     "ma_type": "string",
@@ -52,13 +53,16 @@ _WINDOW_FIELDS = {
     "last_in_window": "timestamp",
     "real_data_count": "bigint",
     "filled_data_count": "bigint",
+    "sma_value": "double",
     "sum_of_vwap": "double",
     "count_of_vwap": "bigint",
+    "window_data_count": "bigint",
 }
 
-# One symbol's moving average over one window. The store has its own names for two columns.
-AVERAGE_FIELDS = {**_WINDOW_FIELDS, "sma_value": "double", "window_data_count": "bigint"}
-STORED_AVERAGE_FIELDS = {**_WINDOW_FIELDS, "sma_5": "double", "data_count": "bigint"}
+# The average store has its own names for two columns.
+_STORED_NAMES = {"sma_value": "sma_5", "window_data_count": "data_count"}
+MESSAGE_NAMES_OF_STORED = {stored: name for name, stored in _STORED_NAMES.items()}
+STORED_AVERAGE_FIELDS = {_STORED_NAMES.get(name, name): AVERAGE_FIELDS[name] for name in AVERAGE_FIELDS}
 
 # Columns that are spelt differently in JSON.
 JSON_NAMES = {
@@ -114,6 +118,11 @@ def ddl(fields: Fields) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
 
-def arrival_column(columns: Fields) -> str:
+def subset(fields: Fields, names: Iterable[str]) -> Fields:
+    """The ``fields`` with these ``names``, in their order."""
+    return {name: fields[name] for name in names}
+
+
+def arrival_column(columns: Container[str]) -> str:
     """The column that tells when a row of this layout reached the service."""
     return "msg_time" if "msg_time" in columns else "received_at"

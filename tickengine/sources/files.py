@@ -12,14 +12,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
     @property
-    def is_local(self) -> bool:
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this folder, rather than HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
     @property
@@ -36,10 +38,15 @@ class Folder:
         return self._fs.getContentSummary(self._at()).getLength()
 
     def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match ``pattern``."""
+        """The sorted names that match ``pattern``, fetched from the JVM in one piece."""
+        matches = self._fs.globStatus(self._at(pattern))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        listing = sequence.mkString("\n")
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def rename(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._at(target).getParent())
@@ -51,8 +58,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        parent, _, leaf = name.rpartition("/")
-        hidden = f"{parent}/.{leaf}.tmp"
+        hidden = f".{name}.{uuid4().hex}"
         stream = self._fs.create(self._at(hidden))
         try:
             stream.write(text.encode())

@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame``, computed once however often the block uses it, and released afterwards."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

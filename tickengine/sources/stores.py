@@ -6,13 +6,14 @@ Like Spark's streaming checkpoints, this needs one writer at a time and atomic r
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickengine.sources.files import Folder
 
+_LOADED = "_loaded"
+
 
 def append_batch(frame: DataFrame, path: str, batch_id: int, split_by: Sequence[str] = ()) -> None:
     """Add one micro-batch to the folder ``path``, whole and at most once."""
@@ -31,91 +32,93 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch bigint").parquet(path)
 
 
-class DayStore:
-    """A table with one folder per ``trade_date``, laid out as ``trade_date=D/revision=N``.
+class Store:
+    """A table split into parts, usually days, and laid out as ``trade_date=D/revision=N``.
 
-    A write adds one revision to the days it has rows for and leaves all other days untouched. It
-    becomes visible for all of its days at once. A revision either replaces its day (``read``) or
-    adds to it (``read_log``). Earlier revisions stay in place for readers that still use them.
+    A write adds one revision to each part that it has rows for and leaves the others untouched.
+    A revision either replaces its part (``read``) or adds to it (``read_log``). Spark's own
+    partition overwrite deletes a day before it moves the new one in, so a crash in between would
+    lose rows that exist nowhere else. Here the old revision stays until retention removes it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, split_by: str = "trade_date"
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._split_by = split_by
+
+    def parts_of(self, rows: DataFrame) -> list[object]:
+        """The parts that ``rows`` belong to. Each is a folder, so there are few."""
+        return [part for (part,) in rows.select(self._split_by).distinct().collect()]
 
     def write(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Publish ``rows`` as ``revision``, by default a new one."""
-        if revision is None:
-            taken = [number for _, number in self._day_revisions()] + list(self._complete())
-            revision = max(taken, default=-1) + 1
+        """Publish ``rows`` as ``revision``, by default as the next one of each part."""
         rows = rows.selectExpr(*self._schema.names)
-        # Only adaptive execution splits a large day over many tasks after gathering it.
+        # Only adaptive execution splits a large part over many tasks after gathering it.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", "trade_date")
+            rows = rows.hint("rebalance", self._split_by)
         with self._folder.staging_child() as staging:
-            rows.write.partitionBy("trade_date").parquet(f"{self._folder.path}/{staging}")
-            if self._folder.exists(f"_complete/{revision}"):
-                return
-            for staged in self._folder.glob(f"{staging}/trade_date=*"):
-                target = f"{staged.partition('/')[2]}/revision={revision}"
-                if not self._folder.exists(target):
-                    self._folder.rename(staged, target)
-        self._folder.create(f"_complete/{revision}")
+            rows.write.partitionBy(self._split_by).parquet(f"{self._folder.path}/{staging}")
+            for staged in self._folder.glob(f"{staging}/{self._split_by}=*"):
+                part = staged.rpartition("=")[2]
+                number = self._next_revision(part) if revision is None else revision
+                if not self._folder.exists(self._name(part, number)):
+                    self._folder.rename(staged, self._name(part, number))
 
     def load_once(self, rows: DataFrame) -> None:
-        """Give a new store its first content; a store that has been written to stays as it is."""
-        if not self._complete():
-            self.write(rows)
+        """Give a new store its first content; a store that has been loaded stays as it is."""
+        if not self._folder.exists(_LOADED):
+            self.write(rows, revision=0)
+            self._folder.create(_LOADED)
 
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """Each day's newest revision, optionally only for ``days`` or from ``before`` a revision."""
-        newest = dict(self._published(days, before))
-        return self._load(newest.items()).drop("revision")
+    def read(self, parts: Iterable[object] = "*", before: int | None = None) -> DataFrame:
+        """Each part's newest revision, optionally of some ``parts`` or from ``before`` a number."""
+        return self._load(dict(self._revisions(parts, before)).items()).drop("revision")
 
-    def read_log(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+    def read_log(self, parts: Iterable[object] = "*", before: int | None = None) -> DataFrame:
         """The rows of all revisions, each with its ``revision``."""
-        return self._load(self._published(days, before))
+        return self._load(self._revisions(parts, before))
 
     def superseded(self) -> list[str]:
-        """The folders that ``read`` no longer uses, for the operator's retention policy."""
-        published = self._published()
-        newest = dict(published)
-        return self._paths((day, number) for day, number in published if number < newest[day])
+        """The folders that ``read`` no longer uses, for a retention policy to remove."""
+        revisions = self._revisions("*")
+        newest = dict(revisions)
+        return self._paths((part, number) for part, number in revisions if number < newest[part])
 
-    def _complete(self) -> set[int]:
-        return {int(name.partition("/")[2]) for name in self._folder.glob("_complete/*")}
+    def _name(self, part: object, revision: int | str) -> str:
+        return f"{self._split_by}={part}/revision={revision}"
 
-    def _day_revisions(self, days: Iterable[date] | None = None) -> list[tuple[str, int]]:
-        patterns = ["*"] if days is None else set(days)
-        names = (n for day in patterns for n in self._folder.glob(f"trade_date={day}/revision=*"))
-        return sorted((name.partition("/")[0], int(name.rpartition("=")[2])) for name in names)
+    def _next_revision(self, part: str) -> int:
+        return max((number for _, number in self._revisions([part])), default=-1) + 1
 
-    def _published(
-        self, days: Iterable[date] | None = None, before: int | None = None
+    def _revisions(
+        self, parts: Iterable[object], before: int | None = None
     ) -> list[tuple[str, int]]:
-        visible = {number for number in self._complete() if before is None or number < before}
-        return [(day, number) for day, number in self._day_revisions(days) if number in visible]
+        found = []
+        for wanted in parts:
+            for name in self._folder.glob(self._name(wanted, "*")):
+                part, number = (level.partition("=")[2] for level in name.split("/"))
+                if before is None or int(number) < before:
+                    found.append((part, int(number)))
+        return sorted(found)
 
     def _paths(self, revisions: Iterable[tuple[str, int]]) -> list[str]:
-        return [f"{self._folder.path}/{day}/revision={number}" for day, number in revisions]
+        return [f"{self._folder.path}/{self._name(part, number)}" for part, number in revisions]
 
     def _load(self, revisions: Iterable[tuple[str, int]]) -> DataFrame:
         schema = StructType(list(self._schema)).add("revision", "long")
         reader = self._spark.read.schema(schema)
         paths = self._paths(revisions)
-        if paths:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        if not paths:
+            # Spark drops a join or union with a frame that is known to be empty.
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._folder.path).parquet(*paths).selectExpr(*schema.names)
 
 
 def replace_days(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of their days in the store at ``path``, and return the store."""
-    store = DayStore(rows.sparkSession, path, rows.schema)
+    store = Store(rows.sparkSession, path, rows.schema)
     store.write(rows)
     return store.read()
-
-
-def days_of(rows: DataFrame) -> list[date]:
-    """The different ``trade_date`` values of ``rows``; the calendar keeps this list short."""
-    return [row.trade_date for row in rows.select("trade_date").distinct().collect()]

@@ -20,24 +20,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the service's tables, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, with the schema of the table ``name``."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of JSON messages, in enough partitions for every core to help decode it."""
     messages = read_table(spark, data_dir, name)
-    tasks = decoding_tasks(spark, table_path(data_dir, name))
+    tasks = decoding_tasks(spark, Folder(spark, table_path(data_dir, name)).total_bytes())
     return messages.repartition(tasks, next(iter(TABLES[name]))) if tasks else messages
 
 
-def decoding_tasks(spark: SparkSession, path: str) -> int | None:
-    """How many tasks to spread a table over, or None if its own splits will do.
+def decoding_tasks(spark: SparkSession, table_bytes: int) -> int | None:
+    """How many tasks to spread a table of JSON over, or None if its own splits will do.
 
     JSON compresses so well that a table too small to split can hold seconds of decoding.
     """
     cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).total_bytes()
-    return cores if _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES else None
+    return cores if _WORTH_SPREADING_BYTES <= table_bytes < cores * _SMALLEST_SPLIT_BYTES else None
 
 
 def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ columns, so a job does not know which one it is attached to.
 
 from dataclasses import dataclass
 from typing import Literal
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,10 @@ class FolderTopic:
         return rows
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Append ``msg_key``, ``msg_value`` and, if present, ``msg_partition`` as one batch."""
+        """Append ``msg_key``, ``msg_value`` and, if present, ``msg_partition`` as one batch.
+
+        Any other column is a header and is kept beside the message.
+        """
         if batch_id >> _BATCH_BITS:
             raise ValueError(f"{self.path} is out of record ids; continue in a new folder")
         partition = "msg_partition" if "msg_partition" in messages.columns else "0"
@@ -85,7 +89,8 @@ class FolderTopic:
                 msg_key="binary(msg_key)",
                 msg_value="binary(msg_value)",
                 partition=partition,
-            )
+            ),
+            *_headers(messages),
         )
         append_batch(records, self.path, batch_id, split_by=["partition"])
 
@@ -102,11 +107,12 @@ class FolderTopic:
     ) -> str:
         """The last arrival that a tailing reader skips, kept so that a restart skips no more."""
         progress = Folder(spark, progress_dir)
-        if not progress.exists("attached-after"):
+        note = f"attached-{crc32(self.path.encode()):08x}"
+        if not progress.exists(note):
             newest = f"string(max(unix_micros({arrival_column(columns)})))"
             (micros,) = self.read(spark, columns).selectExpr(newest).first()
-            progress.write_text("attached-after", micros or "")
-        return progress.read_text("attached-after")
+            progress.write_text(note, micros or "")
+        return progress.read_text(note)
 
 
 @dataclass(frozen=True)
@@ -176,8 +182,16 @@ def from_kafka_records(records: DataFrame, columns: Fields) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame, batch_id: int) -> DataFrame:
     """Messages as the Kafka connector takes them. Without a partition, the key chooses one."""
-    header = f"array(named_struct('key', 'batch', 'value', binary('{batch_id}')))"
-    columns = {"key": "msg_key", "value": "msg_value", "headers": header}
+    values = {"batch": str(batch_id), **{name: name for name in _headers(messages)}}
+    headers = ", ".join(
+        f"named_struct('key', '{name}', 'value', binary(string({sql})))"
+        for name, sql in values.items()
+    )
+    columns = {"key": "msg_key", "value": "msg_value", "headers": f"array({headers})"}
     if "msg_partition" in messages.columns:
         columns["partition"] = "msg_partition"
     return messages.select(*named(**columns))
+
+
+def _headers(messages: DataFrame) -> list[str]:
+    return [name for name in messages.columns if name not in MESSAGE_COLUMNS]
