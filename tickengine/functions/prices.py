@@ -8,9 +8,12 @@ def to_cents(value: str) -> str:
     """Round to two decimals, halves away from zero.
 
     Rounding to eight decimals first removes floating-point noise, so that a value on a half cent
-    rounds the same way in whatever order Spark added up its parts.
+    rounds the same way in whatever order Spark added up its parts. Spark rounds through decimal
+    objects, which is slow, so that is left to the few values that are close to a half cent.
     """
-    return f"round(round({value}, 8), 2)"
+    cents = f"({value}) * 100"
+    is_clear = f"abs({cents} - rint({cents})) < 0.499D AND abs({cents}) < 1e12"
+    return f"IF({is_clear}, rint({cents}) / 100 + 0D, round(round({value}, 8), 2))"
 
 
 def ratio_or_zero(total: str, count: str) -> str:

@@ -31,8 +31,12 @@ def epoch_instant(text: str) -> str:
 
 
 def is_epoch_micros(text: str) -> str:
-    """True for exactly 16 ASCII digits; milliseconds and nanoseconds have other lengths."""
-    return f"{text} RLIKE r'{_EPOCH_MICROS}'"
+    """True for exactly 16 ASCII digits; milliseconds and nanoseconds have other lengths.
+
+    The cast settles nearly every row. The slower pattern is needed only for a leading zero.
+    """
+    is_large = f"try_cast({text} AS bigint) >= {10**15}"
+    return f"(octet_length({text}) = 16 AND ({is_large} OR {text} RLIKE r'{_EPOCH_MICROS}'))"
 
 
 def iso_instant(text: str) -> str:

@@ -11,7 +11,7 @@ from tickengine.operators.messages import IS_READABLE, decode_averages, decode_b
 from tickengine.operators.running import Running, with_running
 from tickengine.schemas import AVERAGE_TYPE, BAR_TYPE
 from tickengine.sources.scratch import materialize
-from tickengine.sources.tables import read_messages, read_table
+from tickengine.sources.tables import read_spread, read_table
 
 
 def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +21,10 @@ def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     the same second, the last one counts.
     """
     measures = ["vwap_price_per_sec", "size_per_sec"]
-    bars = decode_bars(read_messages(spark, data_dir, "bar_messages"), ["type", *measures]).where(
+    bars = decode_bars(read_spread(spark, data_dir, "bar_messages"), ["type", *measures]).where(
         f"{IS_READABLE} AND type = '{BAR_TYPE}'"
     )
-    messages = read_messages(spark, data_dir, "ma_messages")
+    messages = read_spread(spark, data_dir, "ma_messages")
     averages = (
         decode_averages(messages, ["type", "ma_type", "end_time", "sma_value"])
         .where(f"type = '{AVERAGE_TYPE}' AND ma_type = '{ma_type(5)}'")

@@ -18,7 +18,7 @@ from tickengine.operators.lookup import Lookup
 from tickengine.schemas import TICK_FIELDS
 from tickengine.sources.reports import write_report
 from tickengine.sources.scratch import materialize, output_folder
-from tickengine.sources.tables import read_messages, write_table
+from tickengine.sources.tables import read_spread, write_table
 
 TOPIC_TABLES = {"ticks": "tick_messages", "bars": "bar_messages", "averages": "ma_messages"}
 
@@ -39,7 +39,7 @@ def parse_tick_messages(
     """
     output = output_folder(spark, output_dir)
     counts = Observation()
-    ticks = decode_ticks(read_messages(spark, data_dir, "tick_messages")).observe(
+    ticks = decode_ticks(read_spread(spark, data_dir, "tick_messages")).observe(
         counts, *named(archived=f"count_if({IS_READABLE})", left_out=f"count_if({IS_UNREADABLE})")
     )
     fields = [name for name in TICK_FIELDS if name != "time"]
@@ -58,7 +58,7 @@ def quarantine_bad_messages(
     """
     output = output_folder(spark, output_dir)
     topics = [
-        derive(_DECODERS[topic](read_messages(spark, data_dir, table), []), topic=f"'{topic}'")
+        derive(_DECODERS[topic](read_spread(spark, data_dir, table), []), topic=f"'{topic}'")
         .selectExpr("topic", "record_id", "msg_time", "fault AS reason", "msg_value AS raw_value")
         for topic, table in TOPIC_TABLES.items()
     ]
@@ -117,7 +117,7 @@ def _shapes(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """A topic's JSON objects grouped by their field names and kinds, which few of them differ in."""
     initials = "array_join(transform(map_values(body), value -> substr(value, 1, 1)), '', 'n')"
     objects = extract_from_json(
-        read_messages(spark, data_dir, TOPIC_TABLES[topic]),
+        read_spread(spark, data_dir, TOPIC_TABLES[topic]),
         _MARK_STRINGS,
         "map<string, string>",
         {"names": "map_keys(body)", "initials": f"translate({initials}, '-123456789', '0000000000')"},

@@ -9,12 +9,12 @@ from tickengine.functions.columns import first_match, named
 from tickengine.functions.market_time import MINUTE, period_start
 from tickengine.operators.messages import decode_frames, decode_ticks
 from tickengine.operators.ticks import IS_REAL
-from tickengine.sources.tables import read_messages, read_table
+from tickengine.sources.tables import read_spread, read_table
 
 
 def feed_frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw frame and its bytes per minute, event and outcome."""
-    frames = decode_frames(read_messages(spark, data_dir, "feed_frames"), [])
+    frames = decode_frames(read_spread(spark, data_dir, "feed_frames"), [])
     per_symbol = frames.groupBy(
         *named(minute_start=period_start("received_at", MINUTE), event="coalesce(event, '(none)')"),
         "fault",
@@ -63,7 +63,7 @@ def subscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each tick partition's load per minute, its busiest symbol and its misrouted messages."""
-    messages = decode_ticks(read_messages(spark, data_dir, "tick_messages"), [])
+    messages = decode_ticks(read_spread(spark, data_dir, "tick_messages"), [])
     per_symbol = messages.groupBy(
         "msg_partition", *named(minute_start=period_start("msg_time", MINUTE)), "symbol"
     ).agg(*named(messages="count(*)", bytes="coalesce(sum(length(msg_value)), 0)"))

@@ -13,7 +13,7 @@ from tickengine.operators.previous_close import with_previous_close
 from tickengine.operators.running import Reach, Running, with_running
 from tickengine.operators.ticks import HAS_SOUND_QUOTE, SPREAD_BPS, tick_order, trades_of
 from tickengine.sources.scratch import materialize
-from tickengine.sources.tables import read_messages, read_table
+from tickengine.sources.tables import read_spread, read_table
 
 _DAY = ["symbol", "trade_date"]
 _TRADE = ["tick_id", "symbol", "tick_time", "price"]
@@ -114,7 +114,7 @@ def trades_asof_average(
     in the trade's span or expires later in it. So one forward and one backward scan find the best
     of them, without ever pairing trades with averages.
     """
-    messages = read_messages(spark, data_dir, "ma_messages")
+    messages = read_spread(spark, data_dir, "ma_messages")
     averages = materialize(
         decode_averages(messages, ["ma_type", "end_time", "sma_value"])
         .where(f"ma_type = '{ma_type(5)}' AND sma_value > 0 AND {all_present('symbol', 'end_time')}")

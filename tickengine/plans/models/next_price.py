@@ -4,6 +4,7 @@ An example is a traded bar that is followed by another within five seconds. The
 all days but the last, and are tested on the last.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -11,9 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import MARKET_ZONE, plus_seconds
@@ -50,7 +49,7 @@ def forecast_next_vwap(
     model = dict(zip(["intercept", *_GAPS], weights.tolist(), strict=True))
     write_report(spark, output, "model", model)
     write_report(spark, output, "error", _return_errors(products.get(last_day), weights))
-    fitted = " + ".join([f"{model['intercept']}D", *(f"{model[gap]}D * {gap}" for gap in _GAPS)])
+    fitted = _linear(model["intercept"], {gap: model[gap] for gap in _GAPS})
     return _examples_on(stored, last_day).selectExpr(
         *BAR_KEY, "price", "next_price", f"price * (1 + {fitted}) AS predicted_price"
     )
@@ -84,8 +83,10 @@ def predict_next_move(
             examples.where(f"trade_date < '{last_day}'")
         )
         model.save(f"{output}/model")
-        scored = model.transform(examples.where(f"trade_date = '{last_day}'")).withColumn(
-            "up_probability", vector_to_array(F.col("probability"))[1]
+        fit = model.stages[-1]
+        log_odds = _linear(fit.intercept, dict(zip(features, fit.coefficients, strict=True)))
+        scored = derive(
+            examples.where(f"trade_date = '{last_day}'"), up_probability=f"1 / (1 + exp(-{log_odds}))"
         )
     scores = write_table(
         scored.selectExpr(*BAR_KEY, "label = 1 AS went_up", "up_probability"), f"{output}/scores"
@@ -116,6 +117,12 @@ def _examples_on(stored: DataFrame, day: date) -> DataFrame:
     return _examples(stored.where(f"start_time >= {earliest}")).where(f"trade_date = '{day}'")
 
 
+def _linear(intercept: float, weights: Mapping[str, float]) -> str:
+    """A fitted linear model as an expression, so that scoring stays in generated code."""
+    terms = [f"{float(weight)}D * {column}" for column, weight in weights.items()]
+    return f"({intercept}D + {' + '.join(terms)})"
+
+
 def _daily_products(examples: DataFrame, variables: list[str]) -> dict[date, np.ndarray]:
     """Per day, the matrix of the summed products of each two ``variables``."""
     sums = ", ".join(f"sum({row} * {column})" for row in variables for column in variables)

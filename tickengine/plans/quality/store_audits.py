@@ -1,4 +1,4 @@
-"""How complete, sound and timely the bar and average stores are."""
+"""How complete, accurate and timely the bar and average stores are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,34 +9,14 @@ from tickengine.functions.market_time import (
     market_date,
     micros_between,
 )
-from tickengine.functions.prices import percent_change, zero_below
+from tickengine.functions.prices import zero_below
 from tickengine.operators.averages import AVERAGE_KEY, HORIZONS, ma_type, sliding_averages
-from tickengine.operators.bars import BAR_KEY, REAL_OR_FILLED, keyed_bars
+from tickengine.operators.bars import BAR_KEY, keyed_bars
 from tickengine.operators.day_blocks import SYMBOL_DAY_ORDER
 from tickengine.operators.lookup import Lookup
 from tickengine.operators.running import Reach, Running, with_running
 from tickengine.schemas import AVERAGE_TABLE_PREFIX, BAR_TABLE_PREFIX, BAR_TYPE
-from tickengine.sources.scratch import materialize, output_folder
-from tickengine.sources.tables import read_table, write_table
-
-_REQUIRED = all_present(
-    *BAR_KEY, "end_time", "real_data_count", "real_or_filled", "vwap_price_per_sec", "size_per_sec"
-)
-_TRUE_CHANGE = percent_change("vwap_price_per_sec", "yesterday_price")
-
-# When a bar breaks each rule. Apart from the first, a rule is silent where its inputs are null.
-BAR_RULES = {
-    "missing_value": f"NOT {_REQUIRED}",
-    "bad_span": f"{micros_between('start_time', 'end_time')} <> {MICROS_PER_SECOND}",
-    "tick_outside": f"{all_present('start_time', 'end_time')} "
-    "AND (last_data_time < start_time OR last_data_time >= end_time)",
-    "bad_flag": f"real_data_count IS NOT NULL AND real_or_filled <> {REAL_OR_FILLED}",
-    "bad_size": "size_per_sec < 0",
-    "bad_price": "size_per_sec > 0 AND vwap_price_per_sec <= 0",
-    "bad_change": f"{all_present('vwap_price_per_sec', 'yesterday_price')} "
-    f"AND abs(price_change_percentage - {_TRUE_CHANGE}) > 0.006",
-    "repeated_key": "bar_id < last_id",
-}
+from tickengine.sources.tables import read_table
 
 
 def daily_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +42,6 @@ def daily_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_stored_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Check every stored bar against ``BAR_RULES`` and return the violations.
-
-    One pass writes the sound bars to ``verdict=sound`` and the violations to ``verdict=violation``.
-    """
-    bars = read_table(spark, data_dir, "stored_bars")
-    keys = keyed_bars(bars).groupBy(*BAR_KEY).agg(*named(last_id="max(bar_id)", copies="count(*)"))
-    repeated = Lookup(materialize(keys.where("copies > 1").drop("copies"), "repeated"), BAR_KEY)
-    broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in BAR_RULES.items())
-    checked = repeated.join(bars).selectExpr(
-        *bars.columns, f"explode_outer(array_compact(array({broken}))) AS rule"
-    )
-    written = write_table(
-        derive(checked, verdict="IF(rule IS NULL, 'sound', 'violation')"),
-        f"{output_folder(spark, output_dir)}/bars",
-        split_by=["verdict"],
-    )
-    return written.where("verdict = 'violation'").select("bar_id", "rule", *BAR_KEY)
-
-
 def reconcile_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored averages with those recomputed from the bars, per symbol, horizon and day.
 

@@ -23,20 +23,20 @@ from tickengine.schemas import (
 from tickengine.sources.database import INSERT_GROUP_SIZE, Database, misfit_reason, narrowed
 from tickengine.sources.scratch import materialize, output_folder
 from tickengine.sources.stores import replace_days
-from tickengine.sources.tables import read_messages, read_table
-from tickengine.sources.topics import open_topic
+from tickengine.sources.tables import read_spread
+from tickengine.sources.topics import KafkaTopic, open_topic
 
 
 def republish_stored_bars(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Replay the bar store onto ``topic``, a Kafka topic or a new folder, keyed by symbol."""
-    return _republish(read_table(spark, data_dir, "stored_bars"), "bar_id", BAR_FIELDS, topic)
+    return _republish(read_spread(spark, data_dir, "stored_bars"), "bar_id", BAR_FIELDS, topic)
 
 
 def republish_stored_averages(
     spark: SparkSession, data_dir: str, topic: str | None = None
 ) -> DataFrame:
     """Replay the average store onto ``topic``, under the field names that messages use today."""
-    stored = read_table(spark, data_dir, "stored_averages")
+    stored = read_spread(spark, data_dir, "stored_averages")
     renamed = stored.withColumnsRenamed(MESSAGE_NAMES_OF_STORED)
     return _republish(renamed, "average_id", AVERAGE_FIELDS, topic)
 
@@ -52,7 +52,7 @@ def export_bars_for_database(
 
     The tables are written to a folder and, given ``jdbc_url``, inserted into the database too.
     """
-    bars = decode_bars(read_messages(spark, data_dir, "bar_messages"))
+    bars = decode_bars(read_spread(spark, data_dir, "bar_messages"))
     exported = _export(bars, BAR_FIELDS, BAR_TABLE_PREFIX, output_dir, jdbc_url, insert_group_size)
     return _export_receipt(exported, "vwap_price_per_sec", "size_per_sec")
 
@@ -65,26 +65,33 @@ def export_averages_for_database(
     insert_group_size: int = INSERT_GROUP_SIZE,
 ) -> DataFrame:
     """Fit the average topic to the relational store's daily tables, as is done for bars."""
-    averages = decode_averages(read_messages(spark, data_dir, "ma_messages"))
+    averages = decode_averages(read_spread(spark, data_dir, "ma_messages"))
     exported = _export(
         averages, AVERAGE_FIELDS, AVERAGE_TABLE_PREFIX, output_dir, jdbc_url, insert_group_size
     )
     return _export_receipt(exported, "ma_type", "sma_value", "window_data_count")
 
 
-def _republish(stored: DataFrame, row_id: str, fields: Fields, topic: str | None) -> DataFrame:
-    start = f"get_json_object({json_object(['start_time'], MILLISECOND_FORMAT)}, '$.start')"
+def _republish(stored: DataFrame, row_id: str, fields: Fields, address: str | None) -> DataFrame:
+    """Publish ``stored`` with each row's id, field count and start text as headers."""
+    spark = stored.sparkSession
+    start = json_object(["start_time"], MILLISECOND_FORMAT)
     messages = stored.where("symbol IS NOT NULL").select(
         row_id,
         *named(
             msg_key="symbol",
             msg_value=json_object(fields, MILLISECOND_FORMAT),
             field_count=" + ".join(f"int({name} IS NOT NULL)" for name in fields),
-            start_text=start,
+            start_text=f"""IF(start_time IS NULL, NULL, split_part({start}, '"', 4))""",
         ),
     )
-    open_topic(output_folder(stored.sparkSession, topic)).publish(messages, batch_id=0)
-    return messages
+    topic = open_topic(output_folder(spark, address))
+    topic.claim(spark, writer=f"republished by {row_id}")
+    topic.publish(messages, batch_id=0)
+    if isinstance(topic, KafkaTopic):
+        return messages
+    published = topic.read(spark, {**dict(messages.dtypes), "msg_key": "binary", "msg_value": "binary"})
+    return derive(published, msg_key="string(msg_key)", msg_value="string(msg_value)")
 
 
 def _export(
@@ -116,9 +123,7 @@ def _export(
     accepted = replace_days(grouped, f"{output}/tables")
     rejected = replace_days(rows.where("reject_reason IS NOT NULL"), f"{output}/rejected")
     if jdbc_url:
-        database = Database(jdbc_url, insert_group_size)
-        for trade_date, table in accepted.select("trade_date", "table_name").distinct().collect():
-            database.insert_missing(accepted.where(f"trade_date = '{trade_date}'"), table, fields)
+        Database(jdbc_url, insert_group_size).insert_missing(accepted, "row_id", fields)
     return accepted.unionByName(rejected.select("record_id", *labels), allowMissingColumns=True)
 
 

@@ -4,16 +4,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tickengine.functions.columns import derive, first_match
+from tickengine.functions.columns import derive, first_match, named
 from tickengine.functions.market_time import rounded_local_text
 from tickengine.schemas import Fields
 
 # How many characters the store's text columns hold.
 TEXT_WIDTHS = {"symbol": 10, "type": 50, "ma_type": 50, "real_or_filled": 10}
 
-# How many rows go into one insert statement.
+# How many rows are sent to the database at a time.
 INSERT_GROUP_SIZE = 10
 
+_NARROWING = {
+    "bigint": "int({})".format,
+    "double": "float({})".format,
+    "timestamp": rounded_local_text,
+}
+
 
 def misfit_reason(fields: Fields) -> str:
     """Why a row of ``fields`` cannot be stored: 'too_long', 'too_large', or null if it can."""
@@ -27,8 +33,8 @@ def misfit_reason(fields: Fields) -> str:
 
 def narrowed(rows: DataFrame, fields: Fields) -> DataFrame:
     """Rows that fit, with 32-bit numbers and with local times as text, to the second."""
-    casts = {"bigint": "int({})".format, "double": "float({})".format, "timestamp": rounded_local_text}
-    return derive(rows, **{name: casts[kind](name) for name, kind in fields.items() if kind in casts})
+    casts = {name: _NARROWING[kind](name) for name, kind in fields.items() if kind in _NARROWING}
+    return derive(rows, **casts)
 
 
 @dataclass(frozen=True)
@@ -39,19 +45,25 @@ class Database:
     insert_group_size: int = INSERT_GROUP_SIZE
     connections: int = 8
 
-    def insert_missing(self, rows: DataFrame, table: str, fields: Fields) -> None:
-        """Create ``table`` if needed and insert the ``narrowed`` rows whose ``row_id`` it lacks."""
+    def insert_missing(self, rows: DataFrame, row_id: str, fields: Fields) -> None:
+        """Insert ``narrowed`` rows into the table of their day, unless it has their ``row_id``.
+
+        The rows carry ``trade_date`` and ``table_name``. A table is created when first needed.
+        """
         times = [name for name, kind in fields.items() if kind == "timestamp"]
         typed = derive(rows, **{name: f"cast({name} AS timestamp_ntz)" for name in times})
-        typed = typed.select("row_id", *fields)
-        self._append(typed.limit(0), table)
-        (last_id,) = typed.selectExpr("coalesce(max(row_id), 1)").first()
-        reader = rows.sparkSession.read.format("jdbc").options(**self.options(table))
-        stored = reader.options(partitionColumn="row_id", lowerBound=1, upperBound=last_id).load()
-        self._append(typed.join(stored, "row_id", "left_anti"), table)
-
-    def options(self, table: str) -> dict[str, object]:
-        """The settings in the terms of Spark's JDBC source."""
+        days = rows.groupBy("trade_date", "table_name").agg(
+            *named(first_id=f"min({row_id})", last_id=f"max({row_id})")
+        )
+        for trade_date, table, first_id, last_id in days.collect():
+            day = typed.where(f"trade_date = '{trade_date}'").select(row_id, *fields)
+            self._append(day.limit(0), table)
+            reader = rows.sparkSession.read.format("jdbc").options(**self._options(table))
+            stored = reader.load(partitionColumn=row_id, lowerBound=first_id, upperBound=last_id)
+            rivals = stored.where(f"{row_id} BETWEEN {first_id} AND {last_id}")
+            self._append(day.join(rivals, row_id, "left_anti"), table)
+
+    def _options(self, table: str) -> dict[str, object]:
         return {
             "url": self.url,
             "dbtable": table,
@@ -60,6 +72,7 @@ class Database:
         }
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        texts = [f"{name} VARCHAR({TEXT_WIDTHS[name]})" for name in rows.columns if name in TEXT_WIDTHS]
-        writer = rows.write.format("jdbc").options(**self.options(table))
-        writer.option("createTableColumnTypes", ", ".join(texts)).mode("append").save()
+        widths = {name: TEXT_WIDTHS[name] for name in rows.columns if name in TEXT_WIDTHS}
+        types = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
+        writer = rows.write.format("jdbc").options(**self._options(table))
+        writer.option("createTableColumnTypes", types).mode("append").save()

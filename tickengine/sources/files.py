@@ -1,6 +1,6 @@
 """The few file-system calls the library needs, on whatever storage Spark is set up for."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -73,6 +73,14 @@ class Folder:
         finally:
             stream.close()
 
+    def remember(self, name: str, first_text: Callable[[], str]) -> str:
+        """The text of a small file, which is created with ``first_text()`` if it is missing."""
+        if self.exists(name):
+            return self.read_text(name)
+        text = first_text()
+        self.write_text(name, text)
+        return text
+
     def temporary_child(self, label: str) -> str:
         """The path of a new, empty subfolder that is removed when the application ends."""
         name = f"{label}-{uuid4().hex}"

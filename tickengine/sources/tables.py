@@ -28,11 +28,11 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
-def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON messages, in enough partitions for every core to help decode it."""
-    messages = read_table(spark, data_dir, name)
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table to decode from JSON or encode as JSON, in enough partitions for every core."""
+    rows = read_table(spark, data_dir, name)
     tasks = decoding_tasks(spark, Folder(spark, table_path(data_dir, name)).total_bytes())
-    return messages.repartition(tasks, next(iter(TABLES[name]))) if tasks else messages
+    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
 
 def decoding_tasks(spark: SparkSession, table_bytes: int) -> int | None:

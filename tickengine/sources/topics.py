@@ -66,6 +66,11 @@ class FolderTopic:
             rows = rows.repartition(options.min_tasks, next(iter(columns)))
         return rows
 
+    def claim(self, spark: SparkSession, writer: str) -> None:
+        """Reserve the folder for one ``writer``; another's batches would be taken for repeats."""
+        if Folder(spark, self.path).remember("_writer", lambda: writer) != writer:
+            raise ValueError(f"{self.path} was filled by another job or checkpoint; use a new folder")
+
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Append ``msg_key``, ``msg_value`` and, if present, ``msg_partition`` as one batch.
 
@@ -106,13 +111,13 @@ class FolderTopic:
         self, spark: SparkSession, columns: Fields, progress_dir: str
     ) -> str:
         """The last arrival that a tailing reader skips, kept so that a restart skips no more."""
-        progress = Folder(spark, progress_dir)
+
+        def newest() -> str:
+            micros = f"string(max(unix_micros({arrival_column(columns)})))"
+            return self.read(spark, columns).selectExpr(micros).first()[0] or ""
+
         note = f"attached-{crc32(self.path.encode()):08x}"
-        if not progress.exists(note):
-            newest = f"string(max(unix_micros({arrival_column(columns)})))"
-            (micros,) = self.read(spark, columns).selectExpr(newest).first()
-            progress.write_text(note, micros or "")
-        return progress.read_text(note)
+        return Folder(spark, progress_dir).remember(note, newest)
 
 
 @dataclass(frozen=True)
@@ -144,6 +149,9 @@ class KafkaTopic:
         }
         return {key: value for key, value in settings.items() if value is not None}
 
+    def claim(self, spark: SparkSession, writer: str) -> None:
+        """Any number of writers may share a Kafka topic."""
+
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send one batch. Its number travels in a header, so consumers can spot a repeat."""
         writer = to_kafka_records(messages, batch_id).write.format("kafka")

@@ -146,7 +146,9 @@ def ticks_to_averages_job(
     # Text among the aggregates would make Spark sort the rows instead of hashing them.
     figures = [name for name in BAR_MEASURES if name != "real_or_filled"]
     writer = windowed_totals(seconds, "window", horizons, figures).writeStream.foreachBatch(publish)
-    return StreamJob(spark, settings, {"averages": writer}, closing_time=after_every_window)
+    return StreamJob(
+        spark, settings, {"averages": writer}, after_every_window, other_sinks=(bar_sink,)
+    )
 
 
 def stream_ticks_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:

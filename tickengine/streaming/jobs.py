@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickengine.session import temporary_conf
 from tickengine.sources.files import Folder
+from tickengine.sources.topics import open_topic
 from tickengine.streaming.clock import end_input, input_has_ended
 from tickengine.streaming.settings import StreamSettings
 
@@ -40,6 +42,7 @@ class StreamJob:
     writers: Mapping[str, DataStreamWriter]
     closing_time: Callable[[], int] | None = None
     default_trigger_seconds: int = 0
+    other_sinks: tuple[str, ...] = ()
 
     def run(self) -> Counter[str]:
         """Run for as long as the settings say, and return this run's counts."""
@@ -59,6 +62,9 @@ class StreamJob:
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """The job's queries, started from their checkpoints and stopped after the block."""
+        identity = Folder(self.spark, self.settings.checkpoint).remember("id", lambda: uuid4().hex)
+        for sink in (self.settings.sink, *self.other_sinks):
+            open_topic(sink).claim(self.spark, identity)
         with ExitStack() as stops:
             queries = []
             with temporary_conf(self.spark, self._conf()):

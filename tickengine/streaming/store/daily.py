@@ -1,11 +1,12 @@
 """Keep the bar and average topics in stores with one folder per market day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tickengine.functions.columns import derive
+from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import daily_table_name, market_date
 from tickengine.operators.averages import AVERAGE_KEY
-from tickengine.operators.messages import decode_averages, decode_bars
+from tickengine.operators.messages import IS_READABLE, decode_averages, decode_bars
 from tickengine.operators.upsert import ACTION, UpsertRule
 from tickengine.schemas import (
     AVERAGE_FIELDS,
@@ -15,6 +16,7 @@ from tickengine.schemas import (
     MESSAGE_NAMES_OF_STORED,
     Fields,
 )
+from tickengine.sources.database import INSERT_GROUP_SIZE, Database, misfit_reason, narrowed
 from tickengine.sources.scratch import cached
 from tickengine.sources.stores import append_batch
 from tickengine.sources.tables import read_table
@@ -31,10 +33,19 @@ _BAR_COUNT = "coalesce(real_data_count, 0) + coalesce(filled_data_count, 0)"
 AVERAGE_UPSERT = UpsertRule(AVERAGE_FIELDS, AVERAGE_KEY, precedence=(_BAR_COUNT, "emitted_at"))
 
 
-def bar_store_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Append every readable message of the bar topic to the folder of the day on which it starts."""
+def bar_store_job(
+    spark: SparkSession,
+    settings: StreamSettings,
+    jdbc_url: str | None = None,
+    insert_group_size: int = INSERT_GROUP_SIZE,
+) -> StreamJob:
+    """Append every readable message of the bar topic to the folder of the day it starts on.
+
+    Given ``jdbc_url``, the rows that fit are also inserted into the database's table of that day.
+    """
+    database = Database(jdbc_url, insert_group_size) if jdbc_url else None
     bars = decode_bars(read_stream(spark, settings))
-    return _daily_store_job(bars, BAR_FIELDS, BAR_TABLE_PREFIX, settings)
+    return _daily_store_job(bars, BAR_FIELDS, BAR_TABLE_PREFIX, settings, database)
 
 
 def store_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +55,16 @@ def store_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, settings.sink, {**STORE_LABELS, **BAR_FIELDS})
 
 
-def average_store_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Append every readable average, in its current or its older form, to its day's folder."""
+def average_store_job(
+    spark: SparkSession,
+    settings: StreamSettings,
+    jdbc_url: str | None = None,
+    insert_group_size: int = INSERT_GROUP_SIZE,
+) -> StreamJob:
+    """Store every readable average, in its current or its older form, as is done for bars."""
+    database = Database(jdbc_url, insert_group_size) if jdbc_url else None
     averages = decode_averages(read_stream(spark, settings))
-    return _daily_store_job(averages, AVERAGE_FIELDS, AVERAGE_TABLE_PREFIX, settings)
+    return _daily_store_job(averages, AVERAGE_FIELDS, AVERAGE_TABLE_PREFIX, settings, database)
 
 
 def store_averages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +109,31 @@ def upsert_averages_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_store_job(
-    decoded: DataFrame, fields: Fields, table_prefix: str, settings: StreamSettings
+    decoded: DataFrame,
+    fields: Fields,
+    table_prefix: str,
+    settings: StreamSettings,
+    database: Database | None,
 ) -> StreamJob:
     day = market_date("start_time")
-    rows = derive(
-        admit(decoded, "messages"), trade_date=day, table_name=daily_table_name(table_prefix, day)
-    ).selectExpr(*STORE_LABELS, *fields)
+    labelled = derive(decoded, trade_date=day, table_name=daily_table_name(table_prefix, day))
+    columns = [*STORE_LABELS, *fields]
+    stored = admit(labelled, "messages").selectExpr(*columns)
     writers = {
-        "store": appending_to(rows, settings.sink, split_by=["trade_date"]),
+        "store": appending_to(stored, settings.sink, split_by=["trade_date"]),
         "rejects": setting_aside(decoded, settings),
     }
+    if database:
+        readable = labelled.where(IS_READABLE).selectExpr(*columns)
+        writers["database"] = _inserting_into(database, readable, fields)
     return StreamJob(decoded.sparkSession, settings, writers)
+
+
+def _inserting_into(database: Database, rows: DataFrame, fields: Fields) -> DataStreamWriter:
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            database.insert_missing(batch, "record_id", fields)
+
+    judged = derive(rows, misfit=misfit_reason(fields))
+    fitting = judged.observe("database", *named(misfits="count(misfit)")).where("misfit IS NULL")
+    return narrowed(fitting, fields).writeStream.foreachBatch(insert)
