@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.schemas import JSON_NAMES, TABLES
+from tickengine.schemas import JSON_NAMES, TABLES, Fields
 
 TAIPEI = timezone(timedelta(hours=8))
 OPEN = datetime(2025, 3, 10, 9, tzinfo=TAIPEI)
@@ -109,16 +110,29 @@ def frame(content: dict | str, arrived: float = 0, event: str = "data", **other)
     return {"received_at": at(arrived), "payload": content, **other}
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small frame that lives in the JVM, so that reading it starts no Python workers."""
+    columns = dict(column.split() for column in schema.split(", "))
+    named_rows = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(_arrow_table(columns, named_rows))
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict], first_id: int = 1) -> None:
     """Write one Parquet file of a table. Rows without an id are numbered in the order given."""
     columns = TABLES[table]
     numbered = [{next(iter(columns)): number, **row} for number, row in enumerate(rows, first_id)]
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(numbered, schema), path)
+    unfinished = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(columns, numbered), unfinished)
+    unfinished.rename(path)
 
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     for table in TABLES:
         write_rows(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
+
+
+def _arrow_table(columns: Fields, rows: list[dict]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist(rows, schema)

@@ -16,8 +16,13 @@ def has_definition(job: Callable[..., object]) -> bool:
 
 def definition(job: Callable[..., object]) -> str:
     """One self-contained query that returns the same rows as ``job``."""
+    return over_inputs(_file_of(job).read_text(encoding="utf-8"))
+
+
+def over_inputs(query: str) -> str:
+    """``query`` together with the relations of ``inputs.sql``, which it may use."""
     inputs = (files("tickengine") / "inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}SELECT * FROM (\n{_file_of(job).read_text(encoding='utf-8')})"
+    return f"{inputs}SELECT * FROM (\n{query})"
 
 
 def _file_of(job: Callable[..., object]) -> Traversable:

@@ -3,6 +3,9 @@
 # Stands in for the previous close of a symbol that has none on file.
 DEFAULT_YESTERDAY_PRICE = "200D"
 
+# A return, standard deviation or coefficient below this is rounding noise.
+NOISE = 1e-9
+
 
 def to_cents(value: str) -> str:
     """Round to two decimals, halves away from zero.

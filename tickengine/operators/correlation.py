@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import period_start
+from tickengine.functions.prices import NOISE
 from tickengine.operators.day_blocks import IS_OWN_ROW, in_day_blocks, over_seconds
 from tickengine.operators.lookup import Lookup
 from tickengine.session import shuffle_partitions
 from tickengine.sources.scratch import materialize
 
-# A standard deviation or coefficient below this is rounding noise.
-NOISE = 1e-9
-
 # A variance this small next to the mean square it was subtracted from has no digits left.
 _CANCELLATION = 1e-13
 

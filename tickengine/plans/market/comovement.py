@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named
-from tickengine.functions.prices import zero_below
+from tickengine.functions.prices import NOISE, zero_below
 from tickengine.operators.bars import traded_bars
 from tickengine.operators.components import connected_components
-from tickengine.operators.correlation import NOISE, LinkRule, linked_symbols, slot_returns
+from tickengine.operators.correlation import LinkRule, linked_symbols, slot_returns
 from tickengine.operators.lookup import Lookup
 from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import read_table

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import MARKET_ZONE, plus_seconds
+from tickengine.functions.prices import NOISE, zero_below
 from tickengine.operators.averages import HORIZONS
 from tickengine.operators.bars import BAR_KEY, traded_bars
 from tickengine.operators.day_blocks import IS_OWN_ROW, in_day_blocks, over_seconds, over_trailing
 from tickengine.sources.reports import write_report
 from tickengine.sources.scratch import materialize, output_folder
-from tickengine.sources.tables import read_table, write_table
+from tickengine.sources.tables import read_table
 
 _LOOK_BACK = max(HORIZONS) - 1
 _LOOK_AHEAD = 5
@@ -29,6 +30,15 @@ _LOOK_AHEAD = 5
 # How far each moving average stands above the price, as a share of it.
 _GAPS = [f"gap_{seconds}" for seconds in HORIZONS]
 
+# Basis points on a signed log scale keep one bad print from dominating the classifier.
+_MOVES = [*_GAPS, "last_move"]
+_MOVE_FEATURES = {
+    **{f"{move}_side": f"signum({zero_below(move, NOISE)})" for move in _MOVES},
+    **{f"{move}_size": f"signum({move}) * log1p(10000 * abs({move}))" for move in _MOVES},
+    "activity": "ln(recent_bars)",
+    "lots": "ln(size_per_sec)",
+}
+
 
 def forecast_next_vwap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -60,41 +70,35 @@ def predict_next_move(
 ) -> DataFrame:
     """Train and save a classifier of whether the next price is higher; score the last day."""
     output = output_folder(spark, output_dir)
-    # Basis points on a signed log scale keep one bad print from dominating the fit.
-    features = {
-        f"{name}_{form}": f"signum({name}) * {size}"
-        for name in [*_GAPS, "last_move"]
-        for form, size in [("side", "1"), ("size", f"log1p(10000 * abs({name}))")]
-    }
-    features["activity"] = "ln(recent_bars)"
-    features["lots"] = "ln(size_per_sec)"
-    examples = _examples(read_table(spark, data_dir, "stored_bars")).select(
-        *BAR_KEY, "trade_date", *named(label="double(next_price > price)", **features)
-    )
-    examples = materialize(examples, "examples")
+    examples = materialize(move_examples(read_table(spark, data_dir, "stored_bars")), "examples")
     first_day, last_day = examples.selectExpr("min(trade_date)", "max(trade_date)").first()
 
     if first_day == last_day:
         scored = derive(examples, up_probability="0.5D")
     else:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        assembler = VectorAssembler(inputCols=list(_MOVE_FEATURES), outputCol="features")
         classifier = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, family="binomial")
         model = Pipeline(stages=[assembler, classifier]).fit(
             examples.where(f"trade_date < '{last_day}'")
         )
         model.save(f"{output}/model")
         fit = model.stages[-1]
-        log_odds = _linear(fit.intercept, dict(zip(features, fit.coefficients, strict=True)))
+        log_odds = _linear(fit.intercept, dict(zip(_MOVE_FEATURES, fit.coefficients, strict=True)))
         scored = derive(
             examples.where(f"trade_date = '{last_day}'"), up_probability=f"1 / (1 + exp(-{log_odds}))"
         )
-    scores = write_table(
-        scored.selectExpr(*BAR_KEY, "label = 1 AS went_up", "up_probability"), f"{output}/scores"
-    )
+    scores = scored.selectExpr(*BAR_KEY, "label = 1 AS went_up", "up_probability")
     write_report(spark, output, "quality", _ranking_quality(scores))
     return scores
 
 
+def move_examples(stored: DataFrame) -> DataFrame:
+    """The examples among stored bars, with the ``label`` and features of the saved classifier."""
+    return _examples(stored).select(
+        *BAR_KEY, "trade_date", *named(label="double(next_price > price)", **_MOVE_FEATURES)
+    )
+
+
 def _examples(stored: DataFrame) -> DataFrame:
     """The examples with ``next_price`` and with what was known at the time."""
     gaps = {
@@ -120,7 +124,8 @@ def _examples_on(stored: DataFrame, day: date) -> DataFrame:
 def _linear(intercept: float, weights: Mapping[str, float]) -> str:
     """A fitted linear model as an expression, so that scoring stays in generated code."""
     terms = [f"{float(weight)}D * {column}" for column, weight in weights.items()]
-    return f"({intercept}D + {' + '.join(terms)})"
+    # The intercept is infinite if all training examples had the same outcome.
+    return f"(double('{intercept}') + {' + '.join(terms)})"
 
 
 def _daily_products(examples: DataFrame, variables: list[str]) -> dict[date, np.ndarray]:

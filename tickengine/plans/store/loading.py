@@ -10,7 +10,7 @@ from tickengine.operators.ticks import usable_ticks
 from tickengine.operators.upsert import ACTION, UpsertRule
 from tickengine.schemas import BAR_FIELDS, BAR_TYPE
 from tickengine.sources.scratch import cached, output_folder
-from tickengine.sources.stores import Store, replace_days
+from tickengine.sources.stores import Store, append_batch, next_batch
 from tickengine.sources.tables import read_spread, read_table
 
 BAR_UPSERT = UpsertRule(BAR_FIELDS, BAR_KEY, precedence=("emitted_at",))
@@ -24,12 +24,12 @@ def upsert_bars_into_store(
     Only days that get messages are rewritten. Rows without a key are set aside.
     """
     output = output_folder(spark, output_dir)
-    store = BAR_UPSERT.store(spark, f"{output}/bars")
-    BAR_UPSERT.load(store, read_table(spark, data_dir, "stored_bars"), "bar_id", f"{output}/keyless")
+    store, keyless = BAR_UPSERT.store(spark, f"{output}/bars"), f"{output}/keyless"
+    BAR_UPSERT.load(store, read_table(spark, data_dir, "stored_bars"), "bar_id", keyless)
     decoded = decode_bars(read_spread(spark, data_dir, "bar_messages"))
     with cached(BAR_UPSERT.from_messages(decoded)) as published:
         BAR_UPSERT.merge(store, published)
-        replace_days(BAR_UPSERT.keyless(published), f"{output}/keyless_messages")
+        append_batch(BAR_UPSERT.keyless(published), keyless, next_batch(spark, keyless))
     return store.read().selectExpr(
         *BAR_KEY,
         "trade_date",

@@ -26,6 +26,12 @@ def append_batch(frame: DataFrame, path: str, batch_id: int, split_by: Sequence[
             folder.rename(staging, target)
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The first number above those of all batches in ``path``."""
+    taken = [int(name.partition("=")[2]) for name in Folder(spark, path).glob("batch=*")]
+    return max(taken, default=-1) + 1
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All that ``append_batch`` added to ``path``, with each row's ``batch``."""
     Folder(spark, path).create()
