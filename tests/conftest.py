@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,15 +19,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tickengine-tests",
         {
-            "spark.master": "local[2]",
+            "spark.master": "local[8]",
             "spark.checkpoint.dir": str(shared),
             "spark.sql.warehouse.dir": str(shared / "warehouse"),
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             # Neither UTC nor the market's zone, so a job that depends on it fails its tests.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             # Many short jobs finish sooner without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 "
             f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={shared}",
@@ -58,3 +60,28 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows as tables into a new folder; the tables not named are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def for_its_job(request: pytest.FixtureRequest, spark: SparkSession, outcomes: dict) -> Callable:
+    """Runs ``check(spark, job)`` for a test that is parametrized by ``job``.
+
+    Such small jobs leave most cores idle. So the first case runs the checks of all selected cases
+    side by side, each in its own session, and every case then reports its own outcome.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        job = case.callspec.params["job"]
+                        outcomes[case] = pool.submit(check, spark.newSession(), job)
+        outcomes[request.node].result()
+
+    return run

@@ -29,7 +29,7 @@ SECONDS = [*range(150), *range(MIDNIGHT - 60, MIDNIGHT + 60)]
 
 # How long after its event time a row arrives: mostly soon, but also long before, or late.
 _DELAYS = [0.25] * 12 + [2, 14, 29.5, 30, 30.000001, 45, 400, -0.5, -120]
-_BROKEN_JSON = ["", " ", "{}", "null", "[]", '[{"symbol": "b"}]', "no JSON", '{"symbol": "b"} x', "7"]
+_BROKEN_JSON = ["", " ", "{}", "null", "[]", '[{"symbol": "b"}]', "junk", '{"symbol": "b"} x', "7"]
 _MISTYPED = ["12.5", "", 1.5, 2**31, 2**63, True, [1], {"a": 1}, "2025-03-10 09:00:00", "{text"]
 _BAD_TIMES = ["", "soon", "1741568400000", "1741568400000000000", " 741568400000000"]
 
@@ -64,7 +64,11 @@ class _Market(Random):
         for symbol in SYMBOLS[1:-1]:
             for day in range(-22, 2):
                 close = self.choice([None, 0.0, 96.0, 97.0, 100.0, 100.0 + day / 8, 103.0, 104.0])
-                yield {"symbol": symbol, "trade_date": TODAY + timedelta(day), "yesterday_price": close}
+                yield {
+                    "symbol": symbol,
+                    "trade_date": TODAY + timedelta(day),
+                    "yesterday_price": close,
+                }
 
     def ticks(self) -> Iterator[tuple[float, dict]]:
         for second in SECONDS:

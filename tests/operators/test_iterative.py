@@ -56,7 +56,11 @@ def test_links_found_in_small_blocks_equal_those_of_all_pairs(spark):
         if shared.shape[1] >= 30 and shared.std(axis=1).min() > 1e-9:
             links += [(f"S{one}", f"S{other}")] * int(np.corrcoef(shared)[0, 1] >= 0.5)
 
-    rows = [(f"S{s}", at(5 * t), value) for (s, t), value in np.ndenumerate(series) if value == value]
+    rows = [
+        (f"S{s}", at(5 * t), value)
+        for (s, t), value in np.ndenumerate(series)
+        if not np.isnan(value)
+    ]
     returns = frame_of(spark, "symbol string, slot timestamp, log_return double", rows)
     with temporary_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         linked = linked_symbols(returns, LinkRule(), block_size=7)

@@ -1,7 +1,5 @@
 """JSON messages to rows and back. The corrupted messages are made up for the tests."""
 
-import json
-
 from tests.compare import assert_rows, rows_of
 from tests.rows import as_json, at, average, bar, frame, message, trade
 from tickengine.operators.messages import (
@@ -46,7 +44,8 @@ def test_a_mistyped_field_costs_only_itself(spark, tables):
         trade(0, price=12, size=1.5, serial={"a": 1}),
         trade(0, price=[1], size=2**31, serial="{text"),
     ]
-    decoded = decode_ticks(read_table(spark, tables(tick_messages=map(message, ticks)), "tick_messages"))
+    data = tables(tick_messages=map(message, ticks))
+    decoded = decode_ticks(read_table(spark, data, "tick_messages"))
     assert_rows(
         decoded.select("price", "size", "serial", "tick_time"),
         [(None, 2, "7", at(0)), (12.0, None, None, at(0)), (None, None, "{text", at(0))],

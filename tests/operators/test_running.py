@@ -58,5 +58,7 @@ def test_a_hot_key_is_shared_by_many_tasks(spark, skewed):
     }
     with temporary_conf(spark, conf):
         numbered = with_running(skewed, ["key"], ["instant", "id"], {"number": Running("sum", "1")})
-        tasks = derive(numbered, task="spark_partition_id()").groupBy("task").agg({"number": "count"})
+        tasks = derive(numbered, task="spark_partition_id()").groupBy("task").agg(
+            {"number": "count"}
+        )
         assert max(rows for _, rows in tasks.collect()) < 0.25 * 2000

@@ -18,7 +18,7 @@ from tickengine.plans.estimates.sketches import (
 )
 from tickengine.session import temporary_conf
 from tickengine.streaming.feed.monitors import approx_feed_latency
-from tickengine.streaming.replay import BYTES_PER_CORE_CONF
+from tickengine.streaming.replay import BYTES_PER_TASK_CONF
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +106,7 @@ def test_feed_latency_over_several_batches(spark, trades, data_dir):
     for row in trades:
         minute = row["received_at"].replace(second=0, microsecond=0)
         latencies[row["exchange"] or "unknown", minute].append(row["latency"])
-    with temporary_conf(spark, {BYTES_PER_CORE_CONF: "400000"}):
+    with temporary_conf(spark, {BYTES_PER_TASK_CONF: "400000"}):
         report = rows_of(approx_feed_latency(spark, data_dir))
     assert [row[:2] for row in report] == sorted(latencies)
     for exchange, minute, count, late, p50, p95, p99, longest in report:

@@ -50,7 +50,9 @@ def area_under_roc(scores, went_up) -> float:
 def alternating_dir(tables) -> str:
     """Only two bars in a row, so all three averages are equal and many fits are equally good."""
     starts = [0, 100, 200, MIDNIGHT + 50]
-    bars = [bar(start + step, 100 + step * step * start / 70) for start in starts for step in range(3)]
+    bars = [
+        bar(start + step, 100 + step * step * start / 70) for start in starts for step in range(3)
+    ]
     return tables(stored_bars=bars)
 
 
@@ -66,7 +68,9 @@ def test_the_forecast_is_the_least_squares_fit(spark, request, tmp_path, folder)
         forecast_next_vwap(spark, data_dir, str(tmp_path)),
         zip(test.symbol, test.start_time, test.price, test.next_price, predicted, strict=True),
     )
-    model, error = (json.loads((tmp_path / f"{name}.json").read_text()) for name in ("model", "error"))
+    model, error = (
+        json.loads((tmp_path / f"{name}.json").read_text()) for name in ("model", "error")
+    )
     assert [model[name] for name in features] == pytest.approx(weights)
     misses = (predicted - test.next_price) / test.price
     assert error["rmse"] == pytest.approx(np.sqrt(np.mean(misses**2)))
@@ -89,7 +93,9 @@ def test_the_classifier_holds_up_on_the_last_day_and_is_saved(spark, sample_dir,
     _, test = earlier_and_last_day(sample_dir)
     went_up = test.next_price > test.price
     scores = rows_of(predict_next_move(spark, sample_dir, str(tmp_path)))
-    assert_rows([row[:3] for row in scores], zip(test.symbol, test.start_time, went_up, strict=True))
+    assert_rows(
+        [row[:3] for row in scores], zip(test.symbol, test.start_time, went_up, strict=True)
+    )
     area = area_under_roc((row[3] for row in scores), went_up)
     assert area > area_under_roc(test.gap_5, went_up) - 0.01
     quality = json.loads((tmp_path / "quality.json").read_text())
@@ -128,7 +134,9 @@ def test_liquidity_classes_are_compact_and_settled(spark, request, folder):
     assert distances[np.arange(len(rows)), classes].sum() <= 0.7 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("prices", "classes"), [([5.0] * 9, 1), ([5.0] * 300 + [6.0, 7.0, 900.0], 4)])
+@pytest.mark.parametrize(
+    ("prices", "classes"), [([5.0] * 9, 1), ([5.0] * 300 + [6.0, 7.0, 900.0], 4)]
+)
 def test_there_are_as_many_classes_as_different_symbols_allow(spark, tables, prices, classes):
     data = tables(stored_bars=[bar(0, price, symbol=f"S{n}") for n, price in enumerate(prices)])
     assert {row.cluster for row in cluster_symbols(spark, data).collect()} == set(range(classes))
@@ -153,7 +161,9 @@ def test_planted_departures_rank_first_with_their_cause(spark, tables, tmp_path)
                 price = usual_price * (1 + move)
                 size = random.randint(2, 5) * usual_size * boost.get("mean_size", 1)
                 quote = {"bid": price * (1 - half_spread), "ask": price * (1 + half_spread)}
-                ticks.append(trade(60 * minute + 59 * random.random(), price, size, symbol=symbol, **quote))
+                ticks.append(
+                    trade(60 * minute + 59 * random.random(), price, size, symbol=symbol, **quote)
+                )
 
     minutes = detect_unusual_trading(spark, tables(ticks=ticks), str(tmp_path))
     assert_rows(

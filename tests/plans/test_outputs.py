@@ -37,7 +37,8 @@ def test_usable_and_quarantined_messages_add_up_per_topic(spark, odd_dir, tmp_pa
     counts = json.loads((tmp_path / "counts.json").read_text())
     for topic, table in TOPIC_TABLES.items():
         assert counts[f"{topic}_unusable"] == unusable[topic]
-        assert counts[f"{topic}_usable"] + unusable[topic] == read_table(spark, odd_dir, table).count()
+        total = read_table(spark, odd_dir, table).count()
+        assert counts[f"{topic}_usable"] == total - unusable[topic]
 
 
 def test_sound_bars_are_written_apart_from_violations(spark, tables, tmp_path):
@@ -50,7 +51,8 @@ def test_sound_bars_are_written_apart_from_violations(spark, tables, tmp_path):
 
 
 def test_clipped_trades_go_to_the_quarantine(spark, tables, tmp_path):
-    ticks = [trade(second, 99.0 + second % 3) for second in range(60)] + [trade(9, 1e3), trade(9, 1e6)]
+    ticks = [trade(second, 99.0 + second % 3) for second in range(60)]
+    ticks += [trade(9, 1e3), trade(9, 1e6)]
     days = clip_bad_prints(spark, tables(ticks=ticks), str(tmp_path))
     assert_rows(days.select("dropped_count", "rounds", "clean_vwap"), [(2, 2, 100.0)])
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "price") == [(1e3,), (1e6,)]
@@ -76,7 +78,9 @@ def test_an_upsert_rewrites_only_days_with_messages_and_can_be_repeated(spark, t
 
 
 def test_a_backfill_replaces_whole_days_and_can_be_repeated(spark, tables, tmp_path):
-    data = tables(stored_bars=[bar(0, symbol="B"), bar(MIDNIGHT), bar(MIDNIGHT)], ticks=[trade(7.5)])
+    data = tables(
+        stored_bars=[bar(0, symbol="B"), bar(MIDNIGHT), bar(MIDNIGHT)], ticks=[trade(7.5)]
+    )
     expected = [("rebuilt", at(7)), ("stored", at(MIDNIGHT)), ("stored", at(MIDNIGHT))]
     for _ in range(2):
         store = backfill_store_from_ticks(spark, data, str(tmp_path))

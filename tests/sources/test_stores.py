@@ -42,7 +42,9 @@ def test_revisions_are_ordered_as_numbers(spark, store):
 def test_a_failed_write_changes_no_day(spark, store, tmp_path):
     before = sorted(tmp_path.glob("trade_date=*/**/*"))
     with pytest.raises(PySparkException):
-        store.write(store.read().selectExpr("IF(value = 2, raise_error('lost'), 0L) value", "trade_date"))
+        store.write(
+            store.read().selectExpr("IF(value = 2, raise_error('lost'), 0L) value", "trade_date")
+        )
     assert sorted(tmp_path.glob("trade_date=*/**/*")) == before
 
 

@@ -32,7 +32,8 @@ def test_record_ids_in_a_folder_are_unique_and_grow_with_the_batch(spark, tmp_pa
     ids, values = zip(*rows_of(topic.read(spark), "record_id", "msg_value"), strict=True)
     assert len(set(ids)) == 18
     assert list(values) == sorted(values)
-    assert {path.name for path in tmp_path.glob("batch=0/partition=*")} == {"partition=0", "partition=1"}
+    folders = {path.name for path in tmp_path.glob("batch=0/partition=*")}
+    assert folders == {"partition=0", "partition=1"}
 
 
 def test_a_folder_takes_only_one_writer(spark, tmp_path):

@@ -22,7 +22,11 @@ class LiveTopic:
         """Settings for a job that stops whenever it has caught up, with its state in RocksDB."""
         own = self._folder / name
         settings = StreamSettings(
-            f"{self._folder}/topic", f"{own}/sink", f"{own}/checkpoint", until="caught_up", retries=0
+            f"{self._folder}/topic",
+            f"{own}/sink",
+            f"{own}/checkpoint",
+            until="caught_up",
+            retries=0,
         )
         return replace(settings, **changes)
 

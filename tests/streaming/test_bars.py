@@ -18,7 +18,7 @@ from tickengine.streaming.bars.averaging import (
     unrounded_averages_job,
 )
 from tickengine.streaming.bars.building import CLOSED_BAR_FIELDS, closed_bars_job, second_bars_job
-from tickengine.streaming.replay import BYTES_PER_CORE_CONF, replay_settings
+from tickengine.streaming.replay import BYTES_PER_TASK_CONF, replay_settings
 from tickengine.streaming.sinks import read_appended
 from tickengine.streaming.store.service import read_averages, read_bars, service_job
 
@@ -35,7 +35,9 @@ def test_a_late_tick_revises_its_bar_with_the_whole_second(spark, topic):
     assert [row[2:] for row in published] == [(b"A", 10.0), (b"A", 17.5)]
     assert started < published[0][1] < published[1][1] < datetime.now(UTC)
     rejects = spark.read.parquet(settings.rejects_folder)
-    assert_rows(rejects.select("record_id", "msg_value", "reason"), [(2, b"not JSON", "not_object")])
+    assert_rows(
+        rejects.select("record_id", "msg_value", "reason"), [(2, b"not JSON", "not_object")]
+    )
 
 
 def test_ticks_past_the_time_for_revisions_are_set_aside(spark, topic):
@@ -43,7 +45,8 @@ def test_ticks_past_the_time_for_revisions_are_set_aside(spark, topic):
     topic.deliver(message(trade(0, size=1), arrived=600), message(trade(0, size=2), arrived=601))
     second_bars_job(spark, settings, revise_for_seconds=600).run()
     assert rows_of(decode_bars(open_topic(settings.sink).read(spark)), "size_per_sec") == [(1,)]
-    assert rows_of(spark.read.parquet(settings.rejects_folder), "record_id", "reason") == [(2, "late")]
+    rejects = spark.read.parquet(settings.rejects_folder)
+    assert rows_of(rejects, "record_id", "reason") == [(2, "late")]
 
 
 def test_a_tick_dated_in_the_future_closes_no_second_early(spark, topic):
@@ -61,7 +64,7 @@ def test_a_tick_dated_in_the_future_closes_no_second_early(spark, topic):
 
 
 def test_final_averages_are_published_exactly_once(spark, odd_dir):
-    with temporary_conf(spark, {BYTES_PER_CORE_CONF: "30000"}):
+    with temporary_conf(spark, {BYTES_PER_TASK_CONF: "30000"}):
         settings = replay_settings(spark, odd_dir, "bar_messages")
     moving_averages_job(spark, settings, final_only=True).run()
     averages = read_final_averages(spark, settings.sink)
@@ -96,7 +99,9 @@ def test_the_chained_job_publishes_its_bars_too(spark, topic, tmp_path):
 
 
 def test_the_service_stores_only_what_a_late_trade_changes(spark, tables, topic):
-    subscriptions = table_path(tables(subscriptions=[{"symbol": "A", "msg_partition": 0}]), "subscriptions")
+    subscriptions = table_path(
+        tables(subscriptions=[{"symbol": "A", "msg_partition": 0}]), "subscriptions"
+    )
     settings = topic.reader()
     topic.deliver(frame(trade(0, 10.0)), frame(trade(60, 30.0), 60), table="feed_frames")
     service_job(spark, settings, subscriptions).run()

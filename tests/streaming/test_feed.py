@@ -15,7 +15,9 @@ from tickengine.streaming.sinks import read_appended
 
 
 def test_a_late_trade_adds_only_the_missing_heartbeats(spark, tables, topic):
-    subscriptions = table_path(tables(subscriptions=[{"symbol": "A", "msg_partition": 3}]), "subscriptions")
+    subscriptions = table_path(
+        tables(subscriptions=[{"symbol": "A", "msg_partition": 3}]), "subscriptions"
+    )
     settings = topic.reader()
     # The cut-off frame is made up for the test.
     frames = [frame(trade(2.5)), frame(trade(2, symbol="a")), frame('{"event": "da')]
@@ -37,11 +39,15 @@ def test_a_late_trade_adds_only_the_missing_heartbeats(spark, tables, topic):
 def test_the_wall_clock_gives_every_subscribed_symbol_one_heartbeat_a_second(spark, odd_dir):
     started = time.time()
     heartbeats = stream_clock_heartbeats(spark, odd_dir, seconds=2)
-    beats = rows_of(heartbeats.selectExpr("unix_seconds(tick_time)", "symbol", "msg_partition", "type"))
+    beats = rows_of(
+        heartbeats.selectExpr("unix_seconds(tick_time)", "symbol", "msg_partition", "type")
+    )
     first, last = beats[0][0], beats[-1][0]
     assert started - 1 <= first < last <= time.time()
     routes = rows_of(read_table(spark, odd_dir, "subscriptions"))
-    expected = [(second, *route, "heartbeat") for second in range(first, last + 1) for route in routes]
+    expected = [
+        (second, *route, "heartbeat") for second in range(first, last + 1) for route in routes
+    ]
     assert_rows(beats, expected)
 
 

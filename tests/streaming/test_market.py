@@ -26,7 +26,9 @@ def test_no_price_alert_is_sent_twice_and_a_new_day_finds_its_close(spark, topic
     topic.deliver(message(trade(0, 104.99)), message(trade(1, 104.995)), message(trade(2, 110.0)))
     job.run()
     load_close(1)
-    topic.deliver(message(trade(3, 120.0)), message(trade(4, 95.0)), message(trade(MIDNIGHT, 105.0)))
+    topic.deliver(
+        message(trade(3, 120.0)), message(trade(4, 95.0)), message(trade(MIDNIGHT, 105.0))
+    )
     job.run()
 
     expected = [(2, "up"), (5, "down"), (6, "up")]

@@ -11,7 +11,7 @@ from tickengine.catalog import REPLAYS
 from tickengine.definitions import definition, has_definition
 from tickengine.session import temporary_conf
 from tickengine.streaming.jobs import StreamJob
-from tickengine.streaming.replay import BYTES_PER_CORE_CONF
+from tickengine.streaming.replay import BYTES_PER_TASK_CONF
 
 
 def forget_last_commits(checkpoint: str) -> None:
@@ -45,6 +45,9 @@ def crash_midway(monkeypatch):
 
 
 @pytest.mark.parametrize("job", [*filter(has_definition, REPLAYS)], ids=attrgetter("__name__"))
-def test_odd_rows_in_small_batches_with_a_crash(spark, odd_dir, crash_midway, job):
-    with temporary_conf(spark, {BYTES_PER_CORE_CONF: "16000"}):
-        assert_matches_sql(job(spark, odd_dir), definition(job), odd_dir)
+def test_odd_rows_in_small_batches_with_a_crash(for_its_job, odd_dir, crash_midway, job):
+    def check(spark, job):
+        with temporary_conf(spark, {BYTES_PER_TASK_CONF: "16000"}):
+            assert_matches_sql(job(spark, odd_dir), definition(job), odd_dir)
+
+    for_its_job(check)

@@ -47,7 +47,9 @@ def test_the_input_per_batch_can_be_limited(spark, topic):
         topic.deliver(message("abc"))
     settings = topic.reader(max_per_batch=2)
     receipts_job(spark, settings).run()
-    assert_rows(spark.read.parquet(settings.sink).select("batch", "message_count"), [(0, 2), (1, 3)])
+    assert_rows(
+        spark.read.parquet(settings.sink).select("batch", "message_count"), [(0, 2), (1, 3)]
+    )
 
 
 def test_a_live_job_picks_up_new_messages(spark, topic):
@@ -65,7 +67,9 @@ def test_a_failed_write_is_retried_and_counts_once(spark, topic, failing_writes)
     settings = topic.reader(retries=2)
     day_totals_job(spark, settings).run()
     assert not failing_writes
-    assert_rows(read_day_totals(spark, settings.sink), [("A", TODAY, 2, 5, 2), (None, None, 1, 0, 3)])
+    assert_rows(
+        read_day_totals(spark, settings.sink), [("A", TODAY, 2, 5, 2), (None, None, 1, 0, 3)]
+    )
 
 
 def test_a_write_that_keeps_failing_stops_the_job_and_is_not_skipped(spark, topic, failing_writes):
@@ -87,7 +91,9 @@ def test_a_checkpoint_whose_input_has_ended_cannot_go_live_again(spark, topic):
         dedupe_job(spark, topic.reader()).run()
 
 
-@pytest.mark.parametrize("change", [{"start": "middle"}, {"until": "noon"}, {"lateness_seconds": -1}])
+@pytest.mark.parametrize(
+    "change", [{"start": "middle"}, {"until": "noon"}, {"lateness_seconds": -1}]
+)
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):
         StreamSettings("source", "sink", "checkpoint", **change)

@@ -30,9 +30,10 @@ def test_stream_takes_its_settings_and_prints_its_counts(spark, tables, tmp_path
     )
     counts = json.loads(capsys.readouterr().out)
     assert counts == {"bars_accepted": 1, "bars_late": 1, "bars_unreadable": 1}
-    averages = read_final_averages(spark, f"{tmp_path}/sink").select("ma_type", "start_time", "sma_value")
+    averages = read_final_averages(spark, f"{tmp_path}/sink")
     assert_rows(
-        averages, [("1_MA_data", at(0), 7.0), ("2_MA_data", at(-1), 7.0), ("2_MA_data", at(0), 7.0)]
+        averages.select("ma_type", "start_time", "sma_value"),
+        [("1_MA_data", at(0), 7.0), ("2_MA_data", at(-1), 7.0), ("2_MA_data", at(0), 7.0)],
     )
 
 

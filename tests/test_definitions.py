@@ -1,5 +1,6 @@
 """Every job with a fixed result returns exactly what its plain SQL definition says."""
 
+from functools import partial
 from operator import attrgetter
 
 import pytest
@@ -7,20 +8,47 @@ import pytest
 from tests.compare import assert_matches_sql
 from tickengine.catalog import BATCH_JOBS, REPLAYS
 from tickengine.definitions import definition, has_definition
+from tickengine.operators.lookup import BROADCAST_BYTES_CONF
+from tickengine.operators.running import SAMPLE_EVERY_CONF
+from tickengine.session import temporary_conf
+
+# No table may be broadcast whole, and every group is cut into blocks.
+AS_IF_LARGE = {
+    BROADCAST_BYTES_CONF: "0",
+    SAMPLE_EVERY_CONF: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 by_name = attrgetter("__name__")
 
 
-@pytest.mark.parametrize("job", [*filter(has_definition, BATCH_JOBS + REPLAYS)], ids=by_name)
-def test_on_a_captured_feed(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), definition(job), sample_dir)
+def check_definition(data_dir, spark, job):
+    assert_matches_sql(job(spark, data_dir), definition(job), data_dir)
+
+
+def check_no_rows(data_dir, spark, job):
+    assert job(spark, data_dir).collect() == []
+
+
+@pytest.mark.parametrize("job", [*filter(has_definition, REPLAYS + BATCH_JOBS)], ids=by_name)
+def test_on_a_captured_feed(for_its_job, sample_dir, job):
+    for_its_job(partial(check_definition, sample_dir))
 
 
 @pytest.mark.parametrize("job", [*filter(has_definition, BATCH_JOBS)], ids=by_name)
-def test_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), definition(job), odd_dir)
+def test_on_odd_rows(for_its_job, odd_dir, job):
+    for_its_job(partial(check_definition, odd_dir))
+
+
+@pytest.mark.parametrize("job", [*filter(has_definition, BATCH_JOBS)], ids=by_name)
+def test_on_odd_rows_with_the_plans_for_large_tables(for_its_job, odd_dir, job):
+    def check(spark, job):
+        with temporary_conf(spark, AS_IF_LARGE):
+            check_definition(odd_dir, spark, job)
+
+    for_its_job(check)
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS, ids=by_name)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", REPLAYS + BATCH_JOBS, ids=by_name)
+def test_empty_tables_give_no_rows(for_its_job, empty_dir, job):
+    for_its_job(partial(check_no_rows, empty_dir))

@@ -23,7 +23,14 @@ def assert_maps(spark):
 
 
 def test_cents_round_halves_away_from_zero_despite_noise(assert_maps):
-    cases = {1.005: 1.01, -1.005: -1.01, 2.6749999999: 2.68, 2.674999: 2.67, -0.001: 0.0, None: None}
+    cases = {
+        1.005: 1.01,
+        -1.005: -1.01,
+        2.6749999999: 2.68,
+        2.674999: 2.67,
+        -0.001: 0.0,
+        None: None,
+    }
     assert_maps(to_cents("x"), "double", cases)
 
 
@@ -31,7 +38,9 @@ def test_cents_equal_decimal_arithmetic_exactly(spark):
     random = Random(3)
     values = [random.uniform(-1, 1) * 10 ** random.randrange(16) for _ in range(3000)]
     values += [random.randrange(10**7) / 1000 + random.uniform(-2e-5, 2e-5) for _ in range(3000)]
-    rounded = frame_of(spark, "x double", [(value,) for value in values]).selectExpr("x", to_cents("x"))
+    rounded = frame_of(spark, "x double", [(value,) for value in values]).selectExpr(
+        "x", to_cents("x")
+    )
     for value, cents in rows_of(rounded):
         exact = Decimal(repr(value)).quantize(Decimal("1e-8"), ROUND_HALF_UP)
         assert cents == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
@@ -39,7 +48,9 @@ def test_cents_equal_decimal_arithmetic_exactly(spark):
 
 def test_the_market_day_turns_at_taipei_midnight(assert_maps):
     before, after = at(MIDNIGHT - 0.000001), at(MIDNIGHT)
-    assert_maps(market_date("x"), "timestamp", {before: date(2025, 3, 10), after: date(2025, 3, 11)})
+    assert_maps(
+        market_date("x"), "timestamp", {before: date(2025, 3, 10), after: date(2025, 3, 11)}
+    )
     assert_maps(period_start("x", DAY), "timestamp", {before: at(MIDNIGHT - DAY), after: after})
 
 

@@ -89,12 +89,14 @@ def _add_options(
 ) -> None:
     for parameter in parameters:
         is_required = parameter.default is parameter.empty
-        shows_default = not is_required and parameter.default not in (None, False)
+        text = helps.get(parameter.name, "")
+        if not is_required and parameter.default is not None:
+            text += " Default: %(default)s."
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=is_required,
             default=parameter.default,
-            help=helps.get(parameter.name, "") + (" Default: %(default)s." if shows_default else ""),
+            help=text,
             **_parsing(parameter.annotation),
         )
 

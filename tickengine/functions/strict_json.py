@@ -9,20 +9,17 @@ _EPOCH_MICROS = r"^[0-9]{16}\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def parse_framed(text: str, object_type: str) -> str:
-    """Parse ``text`` inside a frame; ``framed_object`` takes the result apart.
+def parse_object(text: str, object_type: str) -> str:
+    """``text`` as ``object_type``; null unless it is exactly one complete JSON object.
 
     ``from_json`` ignores whatever follows the first value, and returns the same row of nulls for
     ``{}`` as for garbage. Parsing the text as the only element of an array that has to be closed
     properly tells these cases apart without a second pass.
     """
     framed = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    return f"from_json({framed}, 'items array<{object_type}>, closed boolean', {_OPTIONS})"
-
-
-def framed_object(parsed: str) -> str:
-    """The object in a ``parse_framed`` result; null unless the text was one complete object."""
-    return f"IF({parsed}.closed AND size({parsed}.items) = 1, get({parsed}.items, 0), NULL)"
+    parsed = f"from_json({framed}, 'items array<{object_type}>, closed boolean', {_OPTIONS})"
+    only_item = "IF(parsed.closed AND size(parsed.items) = 1, get(parsed.items, 0), NULL)"
+    return f"transform(array({parsed}), parsed -> {only_item})[0]"
 
 
 def epoch_instant(text: str) -> str:
@@ -62,5 +59,6 @@ def checked_field(raw: str, kind: str, text: str, path: str) -> str:
         return f"IF(abs({raw}) < double('inf'), {raw}, NULL)"
     if kind == "string":
         found = f"schema_of_variant(try_variant_get(try_parse_json({text}), '{path}'))"
-        return f"IF(substr({raw}, 1, 1) IN ('{{', '['), IF({found} <> 'STRING', NULL, {raw}), {raw})"
+        looks_nested = f"substr({raw}, 1, 1) IN ('{{', '[')"
+        return f"IF({looks_nested}, IF({found} <> 'STRING', NULL, {raw}), {raw})"
     return raw

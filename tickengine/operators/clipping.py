@@ -63,7 +63,9 @@ def _clip_in_passes(levels: DataFrame, keys: Sequence[str], deviations: float) -
     deviation = "sqrt(sum(trade_count * distance * distance) / sum(trade_count))"
     settled = None
     for rounds in count():
-        means = levels.groupBy(*keys).agg(*named(mean="sum(trade_count * price) / sum(trade_count)"))
+        means = levels.groupBy(*keys).agg(
+            *named(mean="sum(trade_count * price) / sum(trade_count)")
+        )
         measured = derive(Lookup(means, keys).join(levels), distance="abs(price - mean)")
         bands = measured.groupBy(*keys).agg(
             *named(band=f"{deviations} * {deviation} + {_SLACK}", farthest="max(distance)")

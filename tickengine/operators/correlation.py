@@ -58,7 +58,9 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
     counts = returns.groupBy("symbol").agg(*named(slots="count(*)", centre="avg(log_return)"))
     eligible = counts.where(f"slots >= {rule.min_slots}")
     # Enough blocks for the matrices to fit in memory and for their pairs to occupy every core.
-    blocks = max(ceil(eligible.count() / block_size), isqrt(2 * spark.sparkContext.defaultParallelism))
+    blocks = max(
+        ceil(eligible.count() / block_size), isqrt(2 * spark.sparkContext.defaultParallelism)
+    )
     dealt = derive(eligible, block=f"pmod(xxhash64(symbol), {blocks})")
     seats = materialize(
         derive(dealt, seat="row_number() OVER (PARTITION BY block ORDER BY symbol) - 1"), "seats"
@@ -70,7 +72,8 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
         .agg(*named(vector="collect_list(struct(seat, log_return - centre AS value))"))
     )
     found = _tiles(vectors, blocks).mapInArrow(
-        partial(_search_tiles, rule=rule, blocks=blocks), "node bigint, links bigint, reaches bigint"
+        partial(_search_tiles, rule=rule, blocks=blocks),
+        "node bigint, links bigint, reaches bigint",
     )
     return found.join(seats.selectExpr("symbol", f"seat * {blocks}L + block AS node"), "node")
 

@@ -41,6 +41,8 @@ class Lookup:
 
 
 def _bytes_in_memory(table: DataFrame) -> int:
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    texts = [
+        f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"
+    ]
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -99,11 +99,9 @@ def extract_from_json(
     projection, each later filter on a field would parse the whole message again.
     """
     members = ", ".join(f"'{name}', {sql}" for name, sql in values.items())
-    return (
-        rows.selectExpr("*", f"{strict_json.parse_framed(text, object_type)} AS parsed")
-        .selectExpr("*", f"{strict_json.framed_object('parsed')} AS body")
-        .selectExpr(*rows.columns, f"inline(array(named_struct({members})))")
-    )
+    body = strict_json.parse_object(text, object_type)
+    one_row = f"transform(array({body}), body -> named_struct({members}))"
+    return rows.selectExpr("*", f"inline({one_row})")
 
 
 def json_object(columns: Iterable[str], time_format: str = MICROSECOND_FORMAT) -> str:

@@ -111,13 +111,19 @@ class _Cuts:
         self._steps = [1 << bit for bit in reversed(range(blocks.bit_length()))]
 
     def number_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``: how many cuts lie at or before a row, found by binary search."""
-        search = (
-            f"aggregate(array({', '.join(map(str, self._steps))}), 0, (passed, step) -> "
-            f"IF(get(cuts, passed + step - 1) <= {self._position}, passed + step, passed))"
+        """Add ``block``: how many cuts lie at or before a row, or 0 in a group without cuts.
+
+        The binary search has one projection per step, which keeps it in generated code.
+        """
+        search = rows.select(
+            "*",
+            F.from_json(F.lit(self._json), self._type, _EXACT_JSON).alias("cuts"),
+            *named(position=f"IF({self.is_cut_group}, {self._position}, NULL)", block="0"),
         )
-        with_cuts = rows.withColumn("cuts", F.from_json(F.lit(self._json), self._type, _EXACT_JSON))
-        return derive(with_cuts, block=f"IF({self.is_cut_group}, {search}, 0)").drop("cuts")
+        for step in self._steps:
+            is_past = f"get(cuts, block + {step - 1}) <= position"
+            search = derive(search, block=f"block + IF({is_past}, {step}, 0)")
+        return search.drop("cuts", "position")
 
 
 def _group_hash(keys: Sequence[str], prefix: str = "") -> str:

@@ -47,7 +47,13 @@ def minute_candles(
         derive(blocks, **averages)
         .where(IS_OWN_ROW)
         .select(
-            "symbol", "minute_start", *CANDLE_PRICES, "vwap", "traded_size", "trade_count", *averages
+            "symbol",
+            "minute_start",
+            *CANDLE_PRICES,
+            "vwap",
+            "traded_size",
+            "trade_count",
+            *averages,
         )
     )
 

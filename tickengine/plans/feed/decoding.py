@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tickengine.functions.columns import derive, named
+from tickengine.operators.lookup import Lookup
 from tickengine.operators.messages import (
     IS_READABLE,
     IS_UNREADABLE,
@@ -14,7 +15,6 @@ from tickengine.operators.messages import (
     decode_ticks,
     extract_from_json,
 )
-from tickengine.operators.lookup import Lookup
 from tickengine.schemas import TICK_FIELDS
 from tickengine.sources.reports import write_report
 from tickengine.sources.scratch import materialize, output_folder
@@ -80,7 +80,9 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         reduce(DataFrame.unionByName, [_shapes(spark, data_dir, topic) for topic in TOPIC_TABLES]),
         "shapes",
     )
-    kinds = " ".join(f"WHEN '{initial}' THEN '{kind}'" for initial, kind in _KIND_BY_INITIAL.items())
+    kinds = " ".join(
+        f"WHEN '{initial}' THEN '{kind}'" for initial, kind in _KIND_BY_INITIAL.items()
+    )
     is_last_of_its_name = "position + array_position(reverse(names), name) = size(names)"
     fields = (
         shapes.selectExpr("*", "posexplode(names) AS (position, name)")
@@ -114,13 +116,16 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shapes(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic's JSON objects grouped by their field names and kinds, which few of them differ in."""
+    """A topic's JSON objects grouped by their field names and kinds, in which few differ."""
     initials = "array_join(transform(map_values(body), value -> substr(value, 1, 1)), '', 'n')"
     objects = extract_from_json(
         read_spread(spark, data_dir, TOPIC_TABLES[topic]),
         _MARK_STRINGS,
         "map<string, string>",
-        {"names": "map_keys(body)", "initials": f"translate({initials}, '-123456789', '0000000000')"},
+        {
+            "names": "map_keys(body)",
+            "initials": f"translate({initials}, '-123456789', '0000000000')",
+        },
     ).where("names IS NOT NULL")
     return objects.groupBy(*named(topic=f"'{topic}'"), "names", "initials").agg(
         *named(messages="count(*)", first_seen="min(msg_time)", last_seen="max(msg_time)")

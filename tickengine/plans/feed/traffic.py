@@ -67,7 +67,9 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     per_symbol = messages.groupBy(
         "msg_partition", *named(minute_start=period_start("msg_time", MINUTE)), "symbol"
     ).agg(*named(messages="count(*)", bytes="coalesce(sum(length(msg_value)), 0)"))
-    routes = read_table(spark, data_dir, "subscriptions").withColumnRenamed("msg_partition", "route")
+    routes = read_table(spark, data_dir, "subscriptions").withColumnRenamed(
+        "msg_partition", "route"
+    )
     return (
         per_symbol.join(routes, "symbol", "left")
         .groupBy("msg_partition", "minute_start")

@@ -51,7 +51,7 @@ def price_and_volume_spikes(
     min_history: int = 5,
     deviations: float = 3.0,
 ) -> DataFrame:
-    """Flag bars whose price leaves its recent band or whose size exceeds all recent bars together."""
+    """Flag bars whose price leaves its recent band or whose size tops all recent bars' sum."""
     bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
     history = over_seconds(-history_seconds, -1)
     judged = derive(
@@ -77,7 +77,7 @@ def price_and_volume_spikes(
 
 
 def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each symbol's day by its realized volatility and its deepest fall from an earlier high."""
+    """Rate each symbol's day by its realized volatility and its deepest fall from a high."""
     bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
     moves = derive(
         bars,

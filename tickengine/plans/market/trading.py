@@ -56,12 +56,17 @@ def running_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
         sample_from=trades,
     )
     return so_far.selectExpr(
-        *_TRADE, "trade_no", "day_size", "day_turnover / day_size AS day_vwap", "day_high", "day_low"
+        *_TRADE,
+        "trade_no",
+        "day_size",
+        "day_turnover / day_size AS day_vwap",
+        "day_high",
+        "day_low",
     )
 
 
 def spread_and_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per symbol and minute the spread and the lots bought at the ask or sold at the bid."""
+    """Measure each symbol's spread per minute and the lots bought at the ask or sold at the bid."""
     trades = trades_of(read_table(spark, data_dir, "ticks"))
     minutes = trades.groupBy("symbol", *named(minute_start=period_start("tick_time", MINUTE))).agg(
         *named(
@@ -108,7 +113,7 @@ def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_asof_average(
     spark: SparkSession, data_dir: str, max_age_seconds: int = MINUTE
 ) -> DataFrame:
-    """Match each trade with the newest 5-second average published in the ``max_age_seconds`` before.
+    """Match each trade with the newest 5-second average published up to ``max_age_seconds`` ago.
 
     Time is cut into spans of that length. An average that a trade can see either appeared earlier
     in the trade's span or expires later in it. So one forward and one backward scan find the best
@@ -117,7 +122,9 @@ def trades_asof_average(
     messages = read_spread(spark, data_dir, "ma_messages")
     averages = materialize(
         decode_averages(messages, ["ma_type", "end_time", "sma_value"])
-        .where(f"ma_type = '{ma_type(5)}' AND sma_value > 0 AND {all_present('symbol', 'end_time')}")
+        .where(
+            f"ma_type = '{ma_type(5)}' AND sma_value > 0 AND {all_present('symbol', 'end_time')}"
+        )
         .selectExpr("symbol", "msg_time", "struct(end_time, record_id, sma_value) AS average"),
         "averages",
     )

@@ -85,7 +85,8 @@ def predict_next_move(
         fit = model.stages[-1]
         log_odds = _linear(fit.intercept, dict(zip(_MOVE_FEATURES, fit.coefficients, strict=True)))
         scored = derive(
-            examples.where(f"trade_date = '{last_day}'"), up_probability=f"1 / (1 + exp(-{log_odds}))"
+            examples.where(f"trade_date = '{last_day}'"),
+            up_probability=f"1 / (1 + exp(-{log_odds}))",
         )
     scores = scored.selectExpr(*BAR_KEY, "label = 1 AS went_up", "up_probability")
     write_report(spark, output, "quality", _ranking_quality(scores))

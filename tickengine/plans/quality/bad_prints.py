@@ -22,7 +22,8 @@ def clip_bad_prints(
     day = ["symbol", "trade_date"]
     trades = trades_of(read_table(spark, data_dir, "ticks"))
     levels = materialize(
-        trades.groupBy(*day, "price").agg(*named(trade_count="count(*)", lots="sum(size)")), "levels"
+        trades.groupBy(*day, "price").agg(*named(trade_count="count(*)", lots="sum(size)")),
+        "levels",
     )
     ranges = Lookup(materialize(surviving_ranges(levels, day, deviations), "ranges"), day)
     dropped = ranges.join(trades, "inner").where(f"rounds > 0 AND NOT {_IS_KEPT}")

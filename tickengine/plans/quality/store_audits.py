@@ -80,7 +80,7 @@ def reconcile_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each symbol's traded, filled and missing seconds per day, with its longest quiet run."""
+    """Count each symbol's traded, filled and missing seconds per day, and its longest lull."""
     seconds = (
         keyed_bars(read_table(spark, data_dir, "stored_bars"))
         .groupBy(*BAR_KEY, *named(trade_date=market_date("start_time")))
@@ -120,7 +120,9 @@ def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of how long after its end a bar or average was computed, per day."""
-    columns = named(trade_date=market_date("end_time"), delay=micros_between("end_time", "emitted_at"))
+    columns = named(
+        trade_date=market_date("end_time"), delay=micros_between("end_time", "emitted_at")
+    )
     bars = derive(read_table(spark, data_dir, "stored_bars"), series=f"'{BAR_TYPE}'")
     averages = derive(read_table(spark, data_dir, "stored_averages"), series="ma_type")
     rows = bars.select("series", *columns).unionByName(averages.select("series", *columns))
@@ -131,7 +133,10 @@ def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.groupBy(*group, "delay").agg(*named(copies="count(*)")),
         keys=group,
         order=["delay"],
-        totals={"reached": Running("sum", "copies"), "total": Running("sum", "copies", Reach.WHOLE)},
+        totals={
+            "reached": Running("sum", "copies"),
+            "total": Running("sum", "copies", Reach.WHOLE),
+        },
         sample_from=rows,
     )
     return ranked.groupBy(*group).agg(
@@ -139,7 +144,10 @@ def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
             row_count="sum(copies)",
             early_count="sum(IF(delay < 0, copies, 0))",
             over_30s_count=f"sum(IF(delay > {30 * MICROS_PER_SECOND}, copies, 0))",
-            **{f"p{p}_us": f"min(IF(100 * reached >= {p} * total, delay, NULL))" for p in (50, 95, 99)},
+            **{
+                f"p{p}_us": f"min(IF(100 * reached >= {p} * total, delay, NULL))"
+                for p in (50, 95, 99)
+            },
             max_us="max(delay)",
         )
     )

@@ -27,7 +27,9 @@ from tickengine.sources.tables import read_spread
 from tickengine.sources.topics import KafkaTopic, open_topic
 
 
-def republish_stored_bars(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def republish_stored_bars(
+    spark: SparkSession, data_dir: str, topic: str | None = None
+) -> DataFrame:
     """Replay the bar store onto ``topic``, a Kafka topic or a new folder, keyed by symbol."""
     return _republish(read_spread(spark, data_dir, "stored_bars"), "bar_id", BAR_FIELDS, topic)
 
@@ -90,7 +92,9 @@ def _republish(stored: DataFrame, row_id: str, fields: Fields, address: str | No
     topic.publish(messages, batch_id=0)
     if isinstance(topic, KafkaTopic):
         return messages
-    published = topic.read(spark, {**dict(messages.dtypes), "msg_key": "binary", "msg_value": "binary"})
+    published = topic.read(
+        spark, {**dict(messages.dtypes), "msg_key": "binary", "msg_value": "binary"}
+    )
     return derive(published, msg_key="string(msg_key)", msg_value="string(msg_value)")
 
 

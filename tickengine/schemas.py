@@ -62,7 +62,9 @@ AVERAGE_FIELDS = {
 # The average store has its own names for two columns.
 _STORED_NAMES = {"sma_value": "sma_5", "window_data_count": "data_count"}
 MESSAGE_NAMES_OF_STORED = {stored: name for name, stored in _STORED_NAMES.items()}
-STORED_AVERAGE_FIELDS = {_STORED_NAMES.get(name, name): AVERAGE_FIELDS[name] for name in AVERAGE_FIELDS}
+STORED_AVERAGE_FIELDS = {
+    _STORED_NAMES.get(name, name): AVERAGE_FIELDS[name] for name in AVERAGE_FIELDS
+}
 
 # Columns that are spelt differently in JSON.
 JSON_NAMES = {

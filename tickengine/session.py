@@ -8,7 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# With a class loader per session, and so per stream, the same generated code is compiled again
+# and again. That isolation only matters to sessions that add classes of their own.
+SHARED_CODE_CONF = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_CONF = {
+    **SHARED_CODE_CONF,
     "spark.ui.enabled": "false",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -62,9 +62,6 @@ class Store:
     def write(self, rows: DataFrame, revision: int | None = None) -> None:
         """Publish ``rows`` as ``revision``, by default as the next one of each part."""
         rows = rows.selectExpr(*self._schema.names)
-        # Only adaptive execution splits a large part over many tasks after gathering it.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", self._split_by)
         with self._folder.staging_child() as staging:
             rows.write.partitionBy(self._split_by).parquet(f"{self._folder.path}/{staging}")
             for staged in self._folder.glob(f"{staging}/{self._split_by}=*"):
@@ -120,7 +117,8 @@ class Store:
         if not paths:
             # Spark drops a join or union with a frame that is known to be empty.
             return reader.parquet().limit(0)
-        return reader.option("basePath", self._folder.path).parquet(*paths).selectExpr(*schema.names)
+        rows = reader.option("basePath", self._folder.path).parquet(*paths)
+        return rows.selectExpr(*schema.names)
 
 
 def replace_days(rows: DataFrame, path: str) -> DataFrame:

@@ -69,7 +69,9 @@ class FolderTopic:
     def claim(self, spark: SparkSession, writer: str) -> None:
         """Reserve the folder for one ``writer``; another's batches would be taken for repeats."""
         if Folder(spark, self.path).remember("_writer", lambda: writer) != writer:
-            raise ValueError(f"{self.path} was filled by another job or checkpoint; use a new folder")
+            raise ValueError(
+                f"{self.path} was filled by another job or checkpoint; use a new folder"
+            )
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Append ``msg_key``, ``msg_value`` and, if present, ``msg_partition`` as one batch.
@@ -78,7 +80,7 @@ class FolderTopic:
         """
         if batch_id >> _BATCH_BITS:
             raise ValueError(f"{self.path} is out of record ids; continue in a new folder")
-        partition = "msg_partition" if "msg_partition" in messages.columns else "0"
+        folders = {"partition": "msg_partition"} if "msg_partition" in messages.columns else {}
         placed = derive(
             messages,
             task="bigint(spark_partition_id())",
@@ -89,15 +91,15 @@ class FolderTopic:
         records = placed.select(
             *named(
                 record_id=f"IF({fits}, {record_id}, raise_error('batch too large; limit it'))",
-                msg_partition=partition,
+                msg_partition=folders.get("partition", "0"),
                 msg_time="current_timestamp()",
                 msg_key="binary(msg_key)",
                 msg_value="binary(msg_value)",
-                partition=partition,
+                **folders,
             ),
             *_headers(messages),
         )
-        append_batch(records, self.path, batch_id, split_by=["partition"])
+        append_batch(records, self.path, batch_id, split_by=list(folders))
 
     def _location(self, spark: SparkSession) -> str:
         folder = Folder(spark, self.path)

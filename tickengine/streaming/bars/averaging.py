@@ -94,7 +94,9 @@ def unrounded_averages_job(
         size_per_sec="coalesce(size_per_sec, 0)",
         real_or_filled="coalesce(real_or_filled, 'filled')",
     )
-    ends = windowed_totals(with_clock(with_defaults, "start_time", settings), "start_time", horizons)
+    ends = windowed_totals(
+        with_clock(with_defaults, "start_time", settings), "start_time", horizons
+    )
     averages = one_row_per_horizon(ends, horizons, rounded=False)
     publisher = publishing_to(averages, settings.sink, partial(encode_averages, keyed=False))
     writers = {"averages": publisher.outputMode("update")}
@@ -132,6 +134,8 @@ def ticks_to_averages_job(
 
     def publish(ends: DataFrame, batch_id: int) -> None:
         with cached(ends):
+            if not ends.count():
+                return
             average_topic.publish(encode_averages(one_row_per_horizon(ends, horizons)), batch_id)
             bars = derive(
                 ends.where("last_data_time IS NOT NULL"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickengine.functions.columns import derive, named
+from tickengine.functions.columns import derive
 from tickengine.functions.market_time import micros_between
 from tickengine.operators.averages import ma_type
 from tickengine.operators.lookup import Lookup
@@ -113,48 +113,51 @@ def filter_average_feed(
 ) -> DataFrame:
     """Replay the average topic for a viewer who follows one horizon of one partition's symbols."""
     settings = replay_settings(spark, data_dir, "ma_messages")
-    viewer_feed_job(spark, settings, table_path(data_dir, "subscriptions"), horizon, partition).run()
+    watchlist = table_path(data_dir, "subscriptions")
+    viewer_feed_job(spark, settings, watchlist, horizon, partition).run()
     return read_batches(spark, settings.sink, ddl(VIEWER_FEED_FIELDS)).drop("batch")
 
 
 def pairing_job(
-    spark: SparkSession, settings: StreamSettings, average_source: str, wait_seconds: int = 30
+    spark: SparkSession,
+    settings: StreamSettings,
+    average_source: str,
+    wait_seconds: int = 30,
+    salts: int = 2,
 ) -> StreamJob:
     """Pair each bar with the 5-second averages that end with it and come within ``wait_seconds``.
 
-    A bar whose average does not come in that time is passed on alone.
+    A bar whose average does not come in that time is passed on alone. The join is by symbol and
+    second, so a busy symbol is no burden. Copies of one and the same bar are dealt out to ``salts``
+    tasks, each of which keeps the averages; it must stay the same for a checkpoint.
     """
 
     def clocked(decoded: DataFrame, subject: str) -> DataFrame:
         return with_closing_clock(admit(decoded, subject), "msg_time", settings)
 
-    bars = decode_bars(read_stream(spark, settings), ["vwap_price_per_sec"], event_time="end_time")
-    averages = decode_averages(
-        read_stream(spark, settings, source=average_source),
-        ["ma_type", "sma_value"],
-        event_time="end_time",
-    )
-    shortest = clocked(averages, "averages").where(f"ma_type = '{SHORTEST_AVERAGE}'")
+    bar_messages = read_stream(spark, settings)
+    bars = clocked(decode_bars(bar_messages, ["vwap_price_per_sec"], "end_time"), "bars")
+    average_messages = read_stream(spark, settings, source=average_source)
+    averages = clocked(
+        decode_averages(average_messages, ["ma_type", "sma_value"], "end_time"), "averages"
+    ).where(f"ma_type = '{SHORTEST_AVERAGE}'")
+
+    dealt = bars.selectExpr("*", f"pmod(hash(record_id), {salts}) AS salt").alias("bar")
+    copied = averages.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt").alias("average")
     wait = f"INTERVAL {wait_seconds} SECONDS"
-    belong_together = F.expr(
-        "average.symbol = bar.symbol AND average.end_time = bar.end_time "
-        f"AND average.msg_time >= bar.msg_time - {wait} AND average.msg_time <= bar.msg_time + {wait}"
-    )
-    pairs = (
-        clocked(bars, "bars")
-        .alias("bar")
-        .join(shortest.alias("average"), belong_together, "left")
-        .select(
-            *named(
-                bar_record_id="bar.record_id",
-                average_record_id="average.record_id",
-                symbol="bar.symbol",
-                end_time="bar.end_time",
-                vwap_price_per_sec="bar.vwap_price_per_sec",
-                sma_value="average.sma_value",
-                wait_us=micros_between("bar.msg_time", "average.msg_time"),
-            )
-        )
+    conditions = [
+        *(f"average.{key} = bar.{key}" for key in ("symbol", "end_time", "salt")),
+        f"average.msg_time >= bar.msg_time - {wait}",
+        f"average.msg_time <= bar.msg_time + {wait}",
+    ]
+    pairs = dealt.join(copied, F.expr(" AND ".join(conditions)), "left").selectExpr(
+        "bar.record_id AS bar_record_id",
+        "average.record_id AS average_record_id",
+        "bar.symbol",
+        "bar.end_time",
+        "bar.vwap_price_per_sec",
+        "average.sma_value",
+        f"{micros_between('bar.msg_time', 'average.msg_time')} AS wait_us",
     )
     writer = appending_to(pairs, settings.sink)
     return StreamJob(spark, settings, {"pairs": writer}, closing_time=after_every_window)

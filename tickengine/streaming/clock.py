@@ -35,7 +35,9 @@ def with_closing_clock(rows: DataFrame, event_time: str, settings: StreamSetting
     end = rows.sparkSession.readStream.text(marks.path).selectExpr(
         "timestamp_micros(bigint(value)) AS clock"
     )
-    packed = rows.selectExpr("struct(*) AS message", f"{_clock(rows, event_time, settings)} AS clock")
+    packed = rows.selectExpr(
+        "struct(*) AS message", f"{_clock(rows, event_time, settings)} AS clock"
+    )
     both = _watermarked(packed.unionByName(end, allowMissingColumns=True), settings)
     # Spark would push a filter below the watermark, where it would drop the end mark too early.
     unpacked = both.selectExpr("clock", "inline(IF(message IS NULL, NULL, array(message)))")

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
@@ -25,6 +26,9 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
 STATE_IN_MEMORY = f"{_SPARK_STREAMING}.state.HDFSBackedStateStoreProvider"
 
+# A query copies its session's settings as it starts, so jobs take turns at starting.
+_STARTING = Lock()
+
 _POLL_SECONDS = 5
 _LONGEST_PAUSE_SECONDS = 60
 
@@ -67,7 +71,7 @@ class StreamJob:
             open_topic(sink).claim(self.spark, identity)
         with ExitStack() as stops:
             queries = []
-            with temporary_conf(self.spark, self._conf()):
+            with _STARTING, temporary_conf(self.spark, self._conf()):
                 for name, writer in self.writers.items():
                     writer.option("checkpointLocation", f"{self.settings.checkpoint}/{name}")
                     queries.append(writer.trigger(**self._trigger()).start())
@@ -125,7 +129,8 @@ def run_together(*jobs: StreamJob) -> Counter[str]:
         batches_before = tally.batches
         try:
             with ExitStack() as stack:
-                tally.follow([query for job in jobs for query in stack.enter_context(job.running())])
+                started = [stack.enter_context(job.running()) for job in jobs]
+                tally.follow([query for queries in started for query in queries])
             return tally.counts
         except StreamingQueryException:
             failures = 1 if tally.batches > batches_before else failures + 1

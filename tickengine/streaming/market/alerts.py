@@ -48,14 +48,15 @@ STALE_ALERT_FIELDS = {
     "resumed": "boolean",
 }
 
-_PRICE_ALERT_KEY = ["symbol", "trade_date", "direction"]
+_DAY = ["symbol", "trade_date"]
+_PRICE_ALERT_KEY = [*_DAY, "direction"]
 _LAST_SIDES = "symbol string, trade_date date, end_time timestamp, is_up boolean"
 
 
 def price_alerts_job(
     spark: SparkSession, settings: StreamSettings, reference_prices: str, threshold: float = 3.0
 ) -> StreamJob:
-    """Alert once per symbol, day and direction on a trade ``threshold`` percent from the last close.
+    """Alert once per symbol, day and direction on a trade ``threshold`` percent off the close.
 
     The ``reference_prices`` table is read anew for each batch, so a new day needs no restart. The
     sink remembers what was sent. Only a trade that was published before the alert's own, but read
@@ -105,14 +106,17 @@ def crossover_alerts_job(spark: SparkSession, settings: StreamSettings) -> Strea
     def alert(sides: DataFrame, batch_id: int) -> None:
         last_sides = Store(sides.sparkSession, f"{settings.checkpoint}/last_sides", _LAST_SIDES)
         with cached(sides):
-            carried = last_sides.read(last_sides.parts_of(sides), before=batch_id)
+            days = last_sides.parts_of(sides)
+            if not days:
+                return
+            carried = last_sides.read(days, before=batch_id)
             history = sides.unionByName(carried, allowMissingColumns=True)
             crossings = derive(
                 history, was_up=f"lag(is_up) OVER ({SYMBOL_DAY} ORDER BY end_time)"
             ).where("is_up <> was_up")
             alerts = derive(crossings, direction=side_of("sma_5", "sma_15"))
             append_batch(alerts.selectExpr(*CROSSOVER_FIELDS), settings.sink, batch_id)
-            newest = latest_per_key(history, ["symbol", "trade_date"], "end_time", ["end_time", "is_up"])
+            newest = latest_per_key(history, _DAY, "end_time", ["end_time", "is_up"])
             last_sides.write(newest, batch_id)
 
     decoded = decode_averages(
@@ -162,7 +166,9 @@ def stale_alerts_job(
     holds_for = F.expr("IF(is_real, '1 microsecond', '1 second')")
     runs = seconds.groupBy("symbol", F.session_window("last_instant", holds_for)).agg(
         *named(
-            quiet_from="min(start)", quiet_seconds="count_if(NOT is_real)", resumed="bool_or(is_real)"
+            quiet_from="min(start)",
+            quiet_seconds="count_if(NOT is_real)",
+            resumed="bool_or(is_real)",
         )
     )
     alerts = derive(

@@ -5,16 +5,17 @@ from math import ceil
 from pyspark.sql import SparkSession
 
 from tickengine.schemas import TABLES, arrival_column
+from tickengine.session import SHARED_CODE_CONF, shuffle_partitions
 from tickengine.sources.files import Folder
 from tickengine.sources.scratch import scratch_folder
 from tickengine.sources.tables import decoding_tasks, read_table, table_path
 from tickengine.streaming.jobs import STATE_IN_MEMORY, STATE_PROVIDER
 from tickengine.streaming.settings import StreamSettings
 
-# How much of a capture each core gets per micro-batch. A batch's windows are all in the state
+# How much of a capture each task gets per micro-batch. A batch's windows are all in the state
 # store at once, so this bounds the state however large the capture is.
-BYTES_PER_CORE_CONF = "spark.tickengine.replay.bytesPerCore"
-_DEFAULT_BYTES_PER_CORE = 64 << 20
+BYTES_PER_TASK_CONF = "spark.tickengine.replay.bytesPerTask"
+_DEFAULT_BYTES_PER_TASK = 64 << 20
 
 # The state of this much input fits easily on the heap, where it is quicker than on disk.
 _IN_MEMORY_BYTES_PER_CORE = 4 << 20
@@ -31,13 +32,12 @@ def replay_settings_for_all(
 ) -> list[StreamSettings]:
     """Like ``replay_settings``, for a job with several sources; the results differ only in that."""
     work = scratch_folder(spark, "replay")
-    cores = spark.sparkContext.defaultParallelism
-    file_bytes = int(spark.conf.get(BYTES_PER_CORE_CONF, str(_DEFAULT_BYTES_PER_CORE)))
     sizes = {name: Folder(spark, table_path(data_dir, name)).total_bytes() for name in tables}
     total_bytes = sum(sizes.values())
+    tasks, file_bytes = _tasks_per_batch(spark, total_bytes), _bytes_per_task(spark)
 
     sources = {name: table_path(data_dir, name) for name in tables}
-    needs_batches = total_bytes > cores * file_bytes
+    needs_batches = total_bytes > tasks * file_bytes
     if needs_batches:
         for name, size in sizes.items():
             sources[name] = f"{work}/{name}"
@@ -50,7 +50,7 @@ def replay_settings_for_all(
             sink=f"{work}/sink",
             checkpoint=f"{work}/checkpoint",
             until="end_of_input",
-            max_per_batch=cores if needs_batches else None,
+            max_per_batch=tasks if needs_batches else None,
             min_tasks=decoding_tasks(spark, max(sizes.values())) if holds_json else None,
             spark_conf=replay_conf(spark, total_bytes),
         )
@@ -60,13 +60,23 @@ def replay_settings_for_all(
 
 def replay_conf(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Spark settings for a query that lives only as long as an input of known size."""
-    cores = spark.sparkContext.defaultParallelism
-    conf = {"spark.sql.shuffle.partitions": str(cores)}
-    if input_bytes <= cores * _IN_MEMORY_BYTES_PER_CORE:
+    tasks = _tasks_per_batch(spark, input_bytes)
+    conf = {**SHARED_CODE_CONF, "spark.sql.shuffle.partitions": str(tasks)}
+    if input_bytes <= spark.sparkContext.defaultParallelism * _IN_MEMORY_BYTES_PER_CORE:
         conf[STATE_PROVIDER] = STATE_IN_MEMORY
     return conf
 
 
+def _bytes_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_TASK_CONF, str(_DEFAULT_BYTES_PER_TASK)))
+
+
+def _tasks_per_batch(spark: SparkSession, input_bytes: int) -> int:
+    """Each state partition costs time in every batch, so use no more than the input can fill."""
+    worthwhile = min(shuffle_partitions(spark), input_bytes // _bytes_per_task(spark))
+    return max(spark.sparkContext.defaultParallelism, worthwhile)
+
+
 def _write_in_arrival_order(
     spark: SparkSession, data_dir: str, table: str, path: str, files: int
 ) -> None:

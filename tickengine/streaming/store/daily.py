@@ -93,7 +93,9 @@ def average_upsert_job(spark: SparkSession, settings: StreamSettings) -> StreamJ
 def upsert_averages_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored averages, merge in the average topic and return the store afterwards."""
     settings = replay_settings(spark, data_dir, "ma_messages")
-    stored = read_table(spark, data_dir, "stored_averages").withColumnsRenamed(MESSAGE_NAMES_OF_STORED)
+    stored = read_table(spark, data_dir, "stored_averages").withColumnsRenamed(
+        MESSAGE_NAMES_OF_STORED
+    )
     store = AVERAGE_UPSERT.store(spark, settings.sink)
     AVERAGE_UPSERT.load(store, stored, "average_id", settings.rejects_folder)
     average_upsert_job(spark, settings).run()

@@ -39,7 +39,8 @@ def service_job(
     """Run every stage from the raw feed; the sink folder gets ``ticks``, ``bars`` and ``averages``.
 
     A late trade revises its bar and the windows that hold it. Each batch stores only the rows it
-    changed, and ``read_bars`` and ``read_averages`` give the current ones.
+    changed, and ``read_bars`` and ``read_averages`` give the current ones. On a live feed,
+    ``revise_for_seconds`` bounds the state; trades that come later than that are set aside.
     """
     tick_topic = f"{settings.sink}/ticks"
     ingest = replace(settings, sink=tick_topic, checkpoint=f"{settings.checkpoint}/ingest")
@@ -48,6 +49,7 @@ def service_job(
         source=tick_topic,
         checkpoint=f"{settings.checkpoint}/stores",
         start="earliest",
+        max_per_batch=None,
         min_tasks=None,
     )
     return JobChain(
@@ -79,7 +81,11 @@ def run_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         bars.unionByName(averages)
         .groupBy(*day, "series")
-        .agg(*named(row_count="count(*)", priced_count="count_if(value <> 0)", value_sum="sum(value)"))
+        .agg(
+            *named(
+                row_count="count(*)", priced_count="count_if(value <> 0)", value_sum="sum(value)"
+            )
+        )
     )
 
 
@@ -89,12 +95,14 @@ def _stores_job(
     def store(batch: DataFrame, batch_id: int) -> None:
         bar_store = _bar_store(batch.sparkSession, settings.sink)
         with cached(batch):
-            changed = derive(_labelled(batch, BAR_TYPE), revision=f"{batch_id}L")
+            changed = _labelled(batch, BAR_TYPE)
             bar_store.write(changed, batch_id)
-            nearby = _stored_neighbours(bar_store, changed, batch_id)
-            figures = {**WINDOW_BOUNDS, "revision": Total("max", "revision")}
-            windows = sliding_averages(changed.unionByName(nearby), extras=figures)
-            revised = _labelled(windows.where(f"revision = {batch_id}"), AVERAGE_TYPE)
+            nearby = derive(changed, is_changed="true").unionByName(
+                derive(_stored_neighbours(bar_store, changed, batch_id), is_changed="false")
+            )
+            figures = {**WINDOW_BOUNDS, "is_changed": Total("max", "is_changed")}
+            windows = sliding_averages(nearby, extras=figures).where("is_changed")
+            revised = _labelled(windows, AVERAGE_TYPE)
             _average_store(batch.sparkSession, settings.sink).write(revised, batch_id)
 
     bars, screened = revisable_bars(spark, settings, revise_for_seconds)
@@ -106,20 +114,33 @@ def _stores_job(
 
 def _stored_neighbours(bar_store: Store, changed: DataFrame, batch_id: int) -> DataFrame:
     """The unchanged bars of earlier batches that may share a window with a changed one."""
-    days = {day + timedelta(step) for day in bar_store.parts_of(changed) for step in (-1, 0, 1)}
+    reach = named(
+        first=f"min(unix_seconds(start_time)) - {_LONGEST}",
+        last=f"max(unix_seconds(start_time)) + {_LONGEST}",
+    )
+    spans = changed.groupBy("trade_date").agg(*reach).collect()
+    days = {span.trade_date + timedelta(step) for span in spans for step in (-1, 0, 1)}
+    # Constant bounds let Parquet skip the files of all other batches.
+    in_reach = [
+        f"start_time BETWEEN timestamp_seconds({span.first}) AND timestamp_seconds({span.last})"
+        for span in spans
+    ]
+    earlier = bar_store.read_log(days, before=batch_id).where(" OR ".join(in_reach) or "false")
+
     stretch = f"unix_seconds(start_time) DIV {_LONGEST}"
     touched = changed.selectExpr(
         "symbol", f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch"
     ).distinct()
-    earlier = derive(bar_store.read_log(days, before=batch_id), stretch=stretch)
-    nearby = earlier.join(touched, ["symbol", "stretch"], "left_semi").drop("stretch")
-    unchanged = _current(nearby, BAR_KEY).join(changed, list(BAR_KEY), "left_anti")
-    return derive(unchanged, revision=f"{batch_id - 1}L")
+    nearby = derive(earlier, stretch=stretch).join(touched, ["symbol", "stretch"], "left_semi")
+    return _current(nearby.drop("stretch"), BAR_KEY).join(changed, list(BAR_KEY), "left_anti")
 
 
 def _labelled(rows: DataFrame, kind: str) -> DataFrame:
     return derive(
-        rows, type=f"'{kind}'", emitted_at="current_timestamp()", trade_date=market_date("start_time")
+        rows,
+        type=f"'{kind}'",
+        emitted_at="current_timestamp()",
+        trade_date=market_date("start_time"),
     )
 
 
