@@ -76,7 +76,8 @@ def test_bars_survive_a_round_trip(spark, tables):
     rows = [bar(0, 0.1 + 0.2, 2**40, symbol='"Ａ\\\n'), bar(1, last_data_time=at(1.000001), size=0)]
     bars = read_table(spark, tables(stored_bars=rows), "stored_bars")
     columns = [name for name in BAR_FIELDS if name != "emitted_at"]
-    assert rows_of(decode_bars(encode_bars(bars)), *columns) == rows_of(bars, *columns)
+    messages = encode_bars(bars).select("msg_value")
+    assert rows_of(decode_bars(messages), *columns) == rows_of(bars, *columns)
 
 
 def test_filters_do_not_make_spark_parse_a_message_again(spark, odd_dir, capsys):

@@ -67,7 +67,7 @@ def test_kafka_records_read_like_those_of_a_folder(spark):
         assert_rows(from_kafka_records(records, columns), [row])
 
 
-def test_messages_go_to_kafka_with_their_partition_and_headers(spark):
+def test_messages_go_to_kafka_with_their_partition_and_batch_number(spark):
     (record,) = to_kafka_records(frame_of(spark, OUTGOING, [("A", "{}", 4, 17)]), 9).collect()
     assert (record.key, record.value, record.partition) == ("A", "{}", 4)
-    assert dict(record.headers) == {"batch": b"9", "frame_id": b"17"}
+    assert dict(record.headers) == {"batch": b"9"}

@@ -70,7 +70,7 @@ def test_final_averages_are_published_exactly_once(spark, odd_dir):
     averages = read_final_averages(spark, settings.sink)
     assert_matches_sql(averages, definition(stream_moving_averages), odd_dir)
     messages = decode_averages(open_topic(settings.sink).read(spark))
-    assert messages.where("string(msg_key) = symbol").count() == averages.count()
+    assert_rows(messages.where("string(msg_key) = symbol").select(*averages.columns), averages)
 
 
 def test_unrounded_averages_have_no_key_and_can_print_their_input(spark, topic):

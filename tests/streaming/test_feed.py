@@ -3,14 +3,21 @@
 import json
 import time
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import at, frame, message, trade
+from tickengine.definitions import definition
 from tickengine.operators.messages import decode_ticks
-from tickengine.schemas import JSON_NAMES, TICK_FIELDS
+from tickengine.schemas import JSON_NAMES, MESSAGE_COLUMNS, TICK_FIELDS
 from tickengine.sources.tables import read_table, table_path
 from tickengine.sources.topics import open_topic
 from tickengine.streaming.feed.dedupe import UNIQUE_TRADE_FIELDS, dedupe_job
-from tickengine.streaming.feed.ingest import ingest_job, stream_clock_heartbeats
+from tickengine.streaming.feed.ingest import (
+    PUBLISHED_TICK_FIELDS,
+    ingest_feed,
+    ingest_job,
+    stream_clock_heartbeats,
+)
+from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.sinks import read_appended
 
 
@@ -36,6 +43,14 @@ def test_a_late_trade_adds_only_the_missing_heartbeats(spark, tables, topic):
         assert list(json.loads(value)) == [JSON_NAMES.get(name, name) for name in TICK_FIELDS]
 
 
+def test_the_published_json_holds_exactly_the_ingested_ticks(spark, odd_dir):
+    settings = replay_settings(spark, odd_dir, "feed_frames")
+    ingest_job(spark, settings, table_path(odd_dir, "subscriptions")).run()
+    messages = open_topic(settings.sink).read(spark, {"frame_id": "bigint", **MESSAGE_COLUMNS})
+    ticks = decode_ticks(messages).select("frame_id", *PUBLISHED_TICK_FIELDS)
+    assert_matches_sql(ticks, definition(ingest_feed), odd_dir)
+
+
 def test_the_wall_clock_gives_every_subscribed_symbol_one_heartbeat_a_second(spark, odd_dir):
     started = time.time()
     heartbeats = stream_clock_heartbeats(spark, odd_dir, seconds=2)

@@ -19,8 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(downward.distinct(), "components")
     while not _forms_stars(links):
-        links = materialize(_large_star(links), "components")
-        links = materialize(_small_star(links), "components")
+        links = materialize(_small_star(_large_star(links)), "components")
     return links
 
 
@@ -36,12 +35,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its lowest neighbour."""
+    """Hand each node's larger neighbours, of which a root has many, to its lowest neighbour."""
     lowest = Lookup(_lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"])
     return lowest.join(links).selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the lowest of them."""
-    joined = Lookup(_lowest_neighbours(links), ["node"]).join(links, "inner")
+    joined = links.join(_lowest_neighbours(links), "node")
     return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()

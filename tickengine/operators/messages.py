@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from tickengine.functions import strict_json
-from tickengine.functions.columns import derive, first_match, named
+from tickengine.functions.columns import derive, first_match
 from tickengine.functions.market_time import MARKET_ZONE
 from tickengine.schemas import (
     AVERAGE_FIELDS,
@@ -110,31 +110,29 @@ def json_object(columns: Iterable[str], time_format: str = MICROSECOND_FORMAT) -
     return f"to_json({_json_struct(columns)}, {options})"
 
 
-def encode_ticks(ticks: DataFrame, *headers: str) -> DataFrame:
-    """Ticks as unkeyed messages for their ``msg_partition``, with every field spelt out.
-
-    The ``headers`` columns travel beside the message.
-    """
+def encode_ticks(ticks: DataFrame) -> DataFrame:
+    """Add each tick's unkeyed message, with every field spelt out."""
     value = f"to_json({_json_struct(TICK_FIELDS)}, map('ignoreNullFields', 'false'))"
-    return derive(ticks, time="lpad(string(unix_micros(tick_time)), 16, '0')").select(
-        "msg_partition", *headers, *named(msg_key="string(NULL)", msg_value=value)
-    )
+    timed = derive(ticks, time="lpad(string(unix_micros(tick_time)), 16, '0')")
+    return derive(timed, msg_key="string(NULL)", msg_value=value).drop("time")
 
 
 def encode_bars(bars: DataFrame) -> DataFrame:
-    """Bars as messages keyed by symbol and stamped with the processing time."""
+    """Add each bar's message, keyed by symbol and stamped with the processing time."""
     return _encode_stamped(bars, BAR_FIELDS, BAR_TYPE, "symbol")
 
 
 def encode_averages(averages: DataFrame, keyed: bool = True) -> DataFrame:
-    """Averages as messages stamped with the processing time, keyed by symbol if ``keyed``."""
+    """Add each average's message, stamped with the processing time and by default keyed."""
     return _encode_stamped(averages, AVERAGE_FIELDS, AVERAGE_TYPE, "symbol" if keyed else "NULL")
 
 
 def _encode_stamped(rows: DataFrame, fields: Fields, kind: str, key: str) -> DataFrame:
     stamped = derive(rows, type=f"'{kind}'", emitted_at="current_timestamp()")
-    value = json_object(name for name in fields if name in stamped.columns)
-    return stamped.select(*named(msg_key=f"string({key})", msg_value=value))
+    sent = [name for name in fields if name in stamped.columns]
+    return stamped.selectExpr(
+        *sent, f"string({key}) AS msg_key", f"{json_object(sent)} AS msg_value"
+    )
 
 
 def _json_struct(columns: Iterable[str]) -> str:

@@ -77,7 +77,7 @@ def predict_next_move(
         scored = derive(examples, up_probability="0.5D")
     else:
         assembler = VectorAssembler(inputCols=list(_MOVE_FEATURES), outputCol="features")
-        classifier = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, family="binomial")
+        classifier = LogisticRegression(regParam=0.1, maxIter=25, tol=1e-4, family="binomial")
         model = Pipeline(stages=[assembler, classifier]).fit(
             examples.where(f"trade_date < '{last_day}'")
         )

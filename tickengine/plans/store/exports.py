@@ -75,7 +75,7 @@ def export_averages_for_database(
 
 
 def _republish(stored: DataFrame, row_id: str, fields: Fields, address: str | None) -> DataFrame:
-    """Publish ``stored`` with each row's id, field count and start text as headers."""
+    """Publish ``stored`` and return the messages, each with its row's id."""
     spark = stored.sparkSession
     start = json_object(["start_time"], MILLISECOND_FORMAT)
     messages = stored.where("symbol IS NOT NULL").select(

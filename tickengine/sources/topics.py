@@ -76,7 +76,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Append ``msg_key``, ``msg_value`` and, if present, ``msg_partition`` as one batch.
 
-        Any other column is a header and is kept beside the message.
+        The other columns are kept beside the message, so that ``read`` can give typed rows
+        without parsing any JSON.
         """
         if batch_id >> _BATCH_BITS:
             raise ValueError(f"{self.path} is out of record ids; continue in a new folder")
@@ -97,7 +98,7 @@ class FolderTopic:
                 msg_value="binary(msg_value)",
                 **folders,
             ),
-            *_headers(messages),
+            *(name for name in messages.columns if name not in MESSAGE_COLUMNS),
         )
         append_batch(records, self.path, batch_id, split_by=list(folders))
 
@@ -192,16 +193,8 @@ def from_kafka_records(records: DataFrame, columns: Fields) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame, batch_id: int) -> DataFrame:
     """Messages as the Kafka connector takes them. Without a partition, the key chooses one."""
-    values = {"batch": str(batch_id), **{name: name for name in _headers(messages)}}
-    headers = ", ".join(
-        f"named_struct('key', '{name}', 'value', binary(string({sql})))"
-        for name, sql in values.items()
-    )
-    columns = {"key": "msg_key", "value": "msg_value", "headers": f"array({headers})"}
+    header = f"array(named_struct('key', 'batch', 'value', binary('{batch_id}')))"
+    columns = {"key": "msg_key", "value": "msg_value", "headers": header}
     if "msg_partition" in messages.columns:
         columns["partition"] = "msg_partition"
     return messages.select(*named(**columns))
-
-
-def _headers(messages: DataFrame) -> list[str]:
-    return [name for name in messages.columns if name not in MESSAGE_COLUMNS]

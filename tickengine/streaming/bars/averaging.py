@@ -15,14 +15,8 @@ from tickengine.operators.averages import (
     windowed_totals,
 )
 from tickengine.operators.bars import BAR_INPUTS, BAR_MEASURES, REAL_OR_FILLED, windowed_bars
-from tickengine.operators.latest import latest_per_key
-from tickengine.operators.messages import (
-    decode_averages,
-    decode_bars,
-    decode_ticks,
-    encode_averages,
-    encode_bars,
-)
+from tickengine.operators.messages import decode_bars, decode_ticks, encode_averages, encode_bars
+from tickengine.schemas import AVERAGE_FIELDS, subset
 from tickengine.sources.scratch import cached
 from tickengine.sources.topics import open_topic
 from tickengine.streaming.clock import after_every_window, with_clock, with_closing_clock
@@ -30,7 +24,7 @@ from tickengine.streaming.intake import admit, mark_late, read_stream, setting_a
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import publishing_to
+from tickengine.streaming.sinks import publishing_to, read_last_published
 
 AVERAGING_TRIGGER_SECONDS = 15
 
@@ -113,11 +107,10 @@ def stream_unrounded_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_final_averages(spark, settings.sink)
 
 
-def read_final_averages(spark: SparkSession, topic: str) -> DataFrame:
-    """The last average published on ``topic`` for each window."""
-    values = ["end_time", "type", "sma_value", *WINDOW_TOTALS]
-    published = decode_averages(open_topic(topic).read(spark), ["ma_type", *values])
-    return latest_per_key(published, AVERAGE_KEY, "record_id", values)
+def read_final_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """The last average that a folder topic got for each window."""
+    fields = subset(AVERAGE_FIELDS, [*AVERAGE_KEY, "end_time", "type", "sma_value", *WINDOW_TOTALS])
+    return read_last_published(spark, folder, fields, AVERAGE_KEY)
 
 
 def ticks_to_averages_job(
@@ -159,6 +152,5 @@ def stream_ticks_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the tick topic through both stages and return the published averages."""
     settings = replay_settings(spark, data_dir, "tick_messages")
     ticks_to_averages_job(spark, settings, bar_sink=f"{settings.sink}_bars").run()
-    values = ["end_time", "sma_value", *(name for name in WINDOW_TOTALS if name != "sum_of_vwap")]
-    published = decode_averages(open_topic(settings.sink).read(spark), ["ma_type", *values])
-    return published.selectExpr(*AVERAGE_KEY, *values)
+    fields = subset(AVERAGE_FIELDS, [*AVERAGE_KEY, "end_time", "sma_value", *WINDOW_TOTALS])
+    return open_topic(settings.sink).read(spark, fields).drop("sum_of_vwap")

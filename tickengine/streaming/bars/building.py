@@ -5,8 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.operators.bars import BAR_INPUTS, BAR_KEY, BAR_MEASURES, windowed_bars
-from tickengine.operators.latest import latest_per_key
-from tickengine.operators.messages import IS_READABLE, decode_bars, decode_ticks, encode_bars
+from tickengine.operators.messages import IS_READABLE, decode_ticks, encode_bars
 from tickengine.operators.ticks import usable_ticks
 from tickengine.schemas import BAR_FIELDS, TICK_COLUMNS, subset
 from tickengine.sources.topics import open_topic
@@ -15,7 +14,12 @@ from tickengine.streaming.intake import admit, mark_late, read_stream, setting_a
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import appending_to, publishing_to, read_appended
+from tickengine.streaming.sinks import (
+    appending_to,
+    publishing_to,
+    read_appended,
+    read_last_published,
+)
 
 CLOSED_BAR_FIELDS = subset(
     BAR_FIELDS,
@@ -67,9 +71,8 @@ def stream_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the tick topic and return the last bar published for each symbol and second."""
     settings = replay_settings(spark, data_dir, "tick_messages")
     second_bars_job(spark, settings).run()
-    values = ["end_time", "type", *BAR_MEASURES]
-    published = decode_bars(open_topic(settings.sink).read(spark), values)
-    return latest_per_key(published, BAR_KEY, "record_id", values)
+    fields = subset(BAR_FIELDS, [*BAR_KEY, "end_time", "type", *BAR_MEASURES])
+    return read_last_published(spark, settings.sink, fields, BAR_KEY)
 
 
 def closed_bars_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:

@@ -1,5 +1,7 @@
 """Fill the tick topic: trades from the raw feed, and heartbeats for the seconds between them."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, named
@@ -7,14 +9,8 @@ from tickengine.functions.market_time import market_date
 from tickengine.functions.prices import DEFAULT_YESTERDAY_PRICE
 from tickengine.operators.heartbeats import grown_spans, heartbeats_between, heartbeats_for_growth
 from tickengine.operators.lookup import Lookup
-from tickengine.operators.messages import (
-    FRAME_FAULTS,
-    IS_READABLE,
-    decode_frames,
-    decode_ticks,
-    encode_ticks,
-)
-from tickengine.schemas import FRAME_COLUMNS, MESSAGE_COLUMNS
+from tickengine.operators.messages import FRAME_FAULTS, IS_READABLE, decode_frames, encode_ticks
+from tickengine.schemas import FRAME_COLUMNS, TICK_FIELDS, subset
 from tickengine.sources.scratch import cached, scratch_folder
 from tickengine.sources.stores import Store
 from tickengine.sources.tables import read_table_at, table_path
@@ -24,6 +20,14 @@ from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
 
+PUBLISHED_TICK_FIELDS = {
+    "symbol": "string",
+    "msg_partition": "int",
+    "type": "string",
+    "tick_time": "timestamp",
+    **subset(TICK_FIELDS, ["serial", "price", "size", "bid", "ask", "volume", "yesterday_price"]),
+}
+
 _SPANS = "symbol string, trade_date date, first_second bigint, last_second bigint"
 
 
@@ -46,12 +50,13 @@ def ingest_job(spark: SparkSession, settings: StreamSettings, subscriptions: str
             spans = grown_spans(known, trades)
             covered.write(spans, batch_id)
             ticks = trades.unionByName(heartbeats_for_growth(spans), allowMissingColumns=True)
-            topic.publish(encode_ticks(ticks, "frame_id"), batch_id)
+            topic.publish(encode_ticks(ticks), batch_id)
 
     counts = {fault: f"count_if(fault = '{fault}')" for fault in FRAME_FAULTS}
     frames = decode_frames(read_stream(spark, settings, FRAME_COLUMNS)).drop("payload")
     counted = frames.observe("frames", *named(with_trade=f"count_if({IS_READABLE})", **counts))
-    unwrapped = derive(counted.where(IS_READABLE), trade_date=market_date("tick_time"))
+    sound = counted.where(IS_READABLE).drop("event", "fault")
+    unwrapped = derive(sound, trade_date=market_date("tick_time"))
     return StreamJob(spark, settings, {"ticks": unwrapped.writeStream.foreachBatch(publish)})
 
 
@@ -59,11 +64,7 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw feed into a tick topic and return its trades and heartbeats."""
     settings = replay_settings(spark, data_dir, "feed_frames")
     ingest_job(spark, settings, table_path(data_dir, "subscriptions")).run()
-    messages = open_topic(settings.sink).read(spark, {**MESSAGE_COLUMNS, "frame_id": "bigint"})
-    values = ["serial", "price", "size", "bid", "ask", "volume", "yesterday_price"]
-    return decode_ticks(messages, ["type", *values]).selectExpr(
-        "frame_id", "symbol", "msg_partition", "type", "tick_time", *values
-    )
+    return open_topic(settings.sink).read(spark, {"frame_id": "bigint", **PUBLISHED_TICK_FIELDS})
 
 
 def clock_heartbeats_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
@@ -89,13 +90,15 @@ def clock_heartbeats_job(spark: SparkSession, settings: StreamSettings) -> Strea
 def stream_clock_heartbeats(spark: SparkSession, data_dir: str, seconds: int = 2) -> DataFrame:
     """Let the heartbeat clock run for at least ``seconds`` and return what it published."""
     work = scratch_folder(spark, "clock")
+    subscriptions = table_path(data_dir, "subscriptions")
     settings = StreamSettings(
-        table_path(data_dir, "subscriptions"), f"{work}/sink", f"{work}/checkpoint"
-    )
-    with clock_heartbeats_job(spark, settings).running() as (query,):
-        while sum(progress.numInputRows for progress in query.recentProgress) < seconds:
-            query.awaitTermination(0.1)
-    values = ["type", "serial", "price", "size", "volume", "yesterday_price"]
-    return decode_ticks(open_topic(settings.sink).read(spark), values).selectExpr(
-        "symbol", "msg_partition", "tick_time", *values
+        subscriptions, f"{work}/sink", f"{work}/checkpoint", until="caught_up"
     )
+    job = clock_heartbeats_job(spark, settings)
+    # The first run starts the clock, and each later one publishes the seconds since the last.
+    job.run()
+    started = time.monotonic()
+    for beat in range(1, seconds + 1):
+        time.sleep(max(started + beat - time.monotonic(), 0))
+        job.run()
+    return open_topic(settings.sink).read(spark, PUBLISHED_TICK_FIELDS)

@@ -61,7 +61,12 @@ def replay_settings_for_all(
 def replay_conf(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Spark settings for a query that lives only as long as an input of known size."""
     tasks = _tasks_per_batch(spark, input_bytes)
-    conf = {**SHARED_CODE_CONF, "spark.sql.shuffle.partitions": str(tasks)}
+    conf = {
+        **SHARED_CODE_CONF,
+        "spark.sql.shuffle.partitions": str(tasks),
+        # This metric costs one more lookup per write, and nobody watches it during a replay.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
     if input_bytes <= spark.sparkContext.defaultParallelism * _IN_MEMORY_BYTES_PER_CORE:
         conf[STATE_PROVIDER] = STATE_IN_MEMORY
     return conf

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickengine.operators.latest import latest_per_key
 from tickengine.schemas import Fields, ddl
 from tickengine.sources.stores import append_batch, read_batches
-from tickengine.sources.topics import open_topic
+from tickengine.sources.topics import FolderTopic, open_topic
 
 
 def appending_to(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataStreamWriter:
@@ -42,3 +42,11 @@ def publishing_to(
     return rows.writeStream.foreachBatch(
         lambda batch, batch_id: topic.publish(encode(batch), batch_id)
     )
+
+
+def read_last_published(
+    spark: SparkSession, folder: str, fields: Fields, key: Sequence[str]
+) -> DataFrame:
+    """The ``fields`` of the last message that a folder topic got for each ``key``."""
+    rows = FolderTopic(folder).read(spark, {"record_id": "bigint", **fields})
+    return latest_per_key(rows, key, "record_id", [name for name in fields if name not in key])
