@@ -25,6 +25,8 @@ def surviving_ranges(
     always a range of prices. A group with at most ``levels_per_task`` different prices is clipped
     to the end in memory; larger ones are clipped across the cluster, one pass per round.
     """
+    if deviations < 1:
+        raise ValueError("with less than one deviation, every price of a group could be dropped")
     sizes = levels.groupBy(*keys).count()
     large = Lookup(sizes.where(f"count > {levels_per_task}").select(*keys), keys)
     if large.is_empty:

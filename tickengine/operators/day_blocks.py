@@ -13,6 +13,7 @@ BLOCK_ORDER = "PARTITION BY symbol, day_block ORDER BY epoch_second"
 IS_OWN_ROW = f"day_block = {day_number('epoch_second')}"
 
 # For results that start anew each day and so need nothing from the neighbours.
+DAY_KEY = ("symbol", "trade_date")
 SYMBOL_DAY = "PARTITION BY symbol, trade_date"
 SYMBOL_DAY_ORDER = f"{SYMBOL_DAY} ORDER BY start_time"
 

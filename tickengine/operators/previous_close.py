@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 
 from tickengine.functions.columns import derive
-from tickengine.functions.prices import DEFAULT_YESTERDAY_PRICE
+from tickengine.functions.prices import DEFAULT_YESTERDAY_PRICE, percent_change, to_cents
+from tickengine.operators.day_blocks import DAY_KEY
 from tickengine.operators.latest import latest_per_key
-from tickengine.operators.lookup import Lookup
 
 
-def previous_closes(reference_prices: DataFrame) -> Lookup:
+def previous_closes(reference_prices: DataFrame) -> DataFrame:
     """The ``yesterday_price`` per symbol and day; a later load corrects an earlier one."""
-    key = ["symbol", "trade_date"]
     loaded = reference_prices.where("yesterday_price IS NOT NULL")
-    return Lookup(latest_per_key(loaded, key, "price_id", ["yesterday_price"]), key)
+    return latest_per_key(loaded, DAY_KEY, "price_id", ["yesterday_price"])
 
 
-def with_previous_close(rows: DataFrame, reference_prices: DataFrame) -> DataFrame:
-    """Set ``yesterday_price`` by symbol and day; ``used_default`` marks rows that have none."""
+def with_price_change(rows: DataFrame, price: str) -> DataFrame:
+    """Add the percent change of ``price`` against ``yesterday_price``, or else the default."""
+    close = f"coalesce(yesterday_price, {DEFAULT_YESTERDAY_PRICE})"
+    change = to_cents(percent_change(price, close))
     return derive(
-        previous_closes(reference_prices).join(rows.drop("yesterday_price")),
+        rows,
+        yesterday_price=close,
         used_default="yesterday_price IS NULL",
-        yesterday_price=f"coalesce(yesterday_price, {DEFAULT_YESTERDAY_PRICE})",
+        price_change_percentage=f"IF({price} IS NULL, NULL, {change})",
     )

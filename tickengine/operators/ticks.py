@@ -28,6 +28,11 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
     return with_tick_time(ticks.where("symbol IS NOT NULL"))
 
 
+def real_ticks(ticks: DataFrame) -> DataFrame:
+    """The usable ticks that are real, whatever their price and size."""
+    return usable_ticks(ticks.where(IS_REAL))
+
+
 def trades_of(ticks: DataFrame) -> DataFrame:
     """The usable ticks that are real and have a positive price and size."""
     return usable_ticks(ticks.where(IS_TRADE))

@@ -16,14 +16,18 @@ from tickengine.operators.averages import (
 from tickengine.operators.bars import BAR_KEY, current_bars, keyed_bars, traded_bars
 from tickengine.operators.day_blocks import IS_OWN_ROW, in_day_blocks, over_trailing
 from tickengine.operators.exponential import exponentially_smoothed
-from tickengine.operators.latest import latest_per_key
+from tickengine.operators.previous_close import previous_closes
 from tickengine.sources.tables import read_table
 
 
 def sliding_averages_with_bounds(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Recompute every sliding average from the bar store, with its first and last bar's time."""
+    """Recompute every sliding average from the bar store, with its first and last bar's time.
+
+    This is the batch form of the live averages: one row per symbol, horizon and window that holds
+    a bar. Windows begin every second, so the first ones begin before a symbol's first bar.
+    """
     bars = keyed_bars(read_table(spark, data_dir, "stored_bars"))
     return sliding_averages(bars, horizons, extras=WINDOW_BOUNDS).select(
         *AVERAGE_KEY, "end_time", *WINDOW_BOUNDS, "sma_value", *WINDOW_TOTALS
@@ -33,16 +37,22 @@ def sliding_averages_with_bounds(
 def rolling_averages(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Put next to every stored bar the averages over the seconds that end with it."""
+    """Put next to every stored bar its trailing averages, so that a chart needs no join."""
     stored = read_table(spark, data_dir, "stored_bars")
-    bars = derive(
-        current_bars(stored, ["vwap_price_per_sec", "size_per_sec"]),
-        price="IF(size_per_sec <> 0, vwap_price_per_sec, NULL)",
-    )
+    bars = current_bars(stored, ["vwap_price_per_sec", "size_per_sec"])
+    return with_trailing_averages(bars, horizons)
+
+
+def with_trailing_averages(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per bar, ``sma_<n>`` and ``count_<n>`` over the traded bars of the n seconds ending with it.
+
+    ``bars`` has one row per symbol and second. An average over no traded bar is 0.
+    """
+    priced = derive(bars, price="IF(size_per_sec <> 0, vwap_price_per_sec, NULL)")
     means = {f"sma_{n}": to_cents(f"coalesce(avg(price) {over_trailing(n)}, 0)") for n in horizons}
     counts = {f"count_{n}": f"count(price) {over_trailing(n)}" for n in horizons}
     return (
-        derive(in_day_blocks(bars, look_back=max(horizons) - 1), **means, **counts)
+        derive(in_day_blocks(priced, look_back=max(horizons) - 1), **means, **counts)
         .where(IS_OWN_ROW)
         .select(*BAR_KEY, "vwap_price_per_sec", *means, *counts)
     )
@@ -51,17 +61,24 @@ def rolling_averages(
 def exponential_averages(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Compute exponential averages over ``horizons`` traded bars, anew for each symbol and day."""
+    """Compute exponential averages over ``horizons`` traded bars, anew for each symbol and day.
+
+    They follow the price more quickly than the simple ones. A step is a traded bar, not a second.
+    """
     return exponentially_smoothed(traded_bars(read_table(spark, data_dir, "stored_bars")), horizons)
 
 
 def daily_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each symbol's last 5, 10 and 15 closes, and tell the trend from how they stack."""
     loaded = read_table(spark, data_dir, "reference_prices").where("yesterday_price > 0")
-    closes = latest_per_key(loaded, ["symbol", "trade_date"], "price_id", ["yesterday_price"])
+    return with_daily_trend(previous_closes(loaded))
+
+
+def with_daily_trend(closes: DataFrame) -> DataFrame:
+    """Add to each symbol's daily closes ``sma_<n>``, null until it has n of them, and ``trend``."""
     averages = {}
     for days in HORIZONS:
-        # One row per day is left, so even a symbol's whole history is a small partition.
+        # With one row per day, even a symbol's whole history is a small partition.
         over = f"OVER (PARTITION BY symbol ORDER BY trade_date ROWS {days - 1} PRECEDING)"
         mean = to_cents(f"avg(yesterday_price) {over}")
         averages[f"sma_{days}"] = f"IF(count(*) {over} = {days}, {mean}, NULL)"

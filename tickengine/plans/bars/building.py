@@ -27,7 +27,10 @@ ROLLUP_RESOLUTIONS = {"15s": 15, "1m": MINUTE, "5m": 5 * MINUTE, "1d": DAY}
 def second_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bar_seconds: int = 1
 ) -> DataFrame:
-    """Roll the whole tick archive up into bars of ``bar_seconds`` and write them in time order."""
+    """Roll the whole tick archive up into bars of ``bar_seconds`` and write them in time order.
+
+    This is the batch form of the live bars, in which late and repeated ticks count too.
+    """
     ticks = usable_ticks(read_table(spark, data_dir, "ticks"))
     bars = bars_from_ticks(ticks, "tick_id", bar_seconds).orderBy("start_time", "symbol")
     return write_table(bars, f"{output_folder(spark, output_dir)}/bars")
@@ -37,33 +40,31 @@ def minute_candles(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Build one-minute candles from trades, with moving averages over ``horizons`` minutes."""
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    return candles_with_averages(trades_of(read_table(spark, data_dir, "ticks")), horizons)
+
+
+def candles_with_averages(trades: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """A candle per symbol and minute with a trade; ``sma_<n>`` is the mean VWAP of n minutes."""
     candles = trades.groupBy("symbol", *named(minute_start=period_start("tick_time", MINUTE))).agg(
         *named(**candle_totals(tick_order("tick_id")), trade_count="count(*)")
     )
     blocks = in_day_blocks(candles, look_back=max(horizons) * MINUTE - 1, time="minute_start")
     averages = {f"sma_{n}": to_cents(f"avg(vwap) {over_trailing(n * MINUTE)}") for n in horizons}
-    return (
-        derive(blocks, **averages)
-        .where(IS_OWN_ROW)
-        .select(
-            "symbol",
-            "minute_start",
-            *CANDLE_PRICES,
-            "vwap",
-            "traded_size",
-            "trade_count",
-            *averages,
-        )
-    )
+    figures = [*CANDLE_PRICES, "vwap", "traded_size", "trade_count", *averages]
+    return derive(blocks, **averages).where(IS_OWN_ROW).select("symbol", "minute_start", *figures)
 
 
 def bar_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Downsample the bar store to 15-second, 1-minute, 5-minute and daily candles.
+    """Write the bar store as 15-second to daily candles, for zoomed-out charts and long keeping."""
+    rollups = rolled_up(traded_bars(read_table(spark, data_dir, "stored_bars")))
+    return write_table(rollups, f"{output_folder(spark, output_dir)}/rollups", ["resolution"])
+
+
+def rolled_up(bars: DataFrame) -> DataFrame:
+    """A candle per resolution, symbol and period that holds one of the traded ``bars``.
 
     The longer candles are merged from the shortest, so the bars are aggregated only once.
     """
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
     shortest = period_start("start_time", min(ROLLUP_RESOLUTIONS.values()))
     parts = bars.groupBy("symbol", *named(part_start=shortest)).agg(
         *named(**candle_totals("start_time", size="size_per_sec"), bar_count="count(*)")
@@ -72,7 +73,7 @@ def bar_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         f"struct('{name}' AS resolution, {period_start('part_start', seconds)} AS period_start)"
         for name, seconds in ROLLUP_RESOLUTIONS.items()
     )
-    rollups = (
+    return (
         parts.selectExpr("*", f"inline(array({periods}))")
         .groupBy("resolution", "symbol", "period_start")
         .agg(
@@ -87,12 +88,18 @@ def bar_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = Non
             )
         )
     )
-    return write_table(rollups, f"{output_folder(spark, output_dir)}/rollups", ["resolution"])
 
 
 def carry_forward_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each second between a symbol's first and last trade of a day the last traded price."""
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
+    """Give quiet and missing seconds the last traded price, instead of 0 and a change of -100%."""
+    return carried_forward(traded_bars(read_table(spark, data_dir, "stored_bars")))
+
+
+def carried_forward(bars: DataFrame) -> DataFrame:
+    """A row per second from a symbol's first traded bar of a day to its last.
+
+    ``stale_seconds`` tells how old the price is.
+    """
     next_start = f"lead(start_time) OVER ({SYMBOL_DAY_ORDER})"
     return (
         derive(bars, lasts=f"coalesce(unix_seconds({next_start}) - unix_seconds(start_time), 1)")

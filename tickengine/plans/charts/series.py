@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import all_present, named
+from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import clock_label, market_date, plus_seconds
 from tickengine.operators.averages import ma_type
 from tickengine.operators.bars import BAR_KEY, current_bars
@@ -13,25 +13,31 @@ from tickengine.schemas import AVERAGE_TYPE, BAR_TYPE
 from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import read_spread, read_table
 
+_DRAWN = ["vwap_price_per_sec", "size_per_sec"]
+
 
 def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each symbol's published bars and pair each with the 5-second average ending with it.
+    """Build each symbol's chart from the two topics: time, price, 5-second average and size."""
+    return chart_points(
+        read_spread(spark, data_dir, "bar_messages"), read_spread(spark, data_dir, "ma_messages")
+    )
+
+
+def chart_points(bar_messages: DataFrame, average_messages: DataFrame) -> DataFrame:
+    """Each symbol's bars, numbered from 1, and the 5-second average that ends with each.
 
     Pairing is by time, not by position, so a lost message shifts nothing. Of several messages for
     the same second, the last one counts.
     """
-    measures = ["vwap_price_per_sec", "size_per_sec"]
-    bars = decode_bars(read_spread(spark, data_dir, "bar_messages"), ["type", *measures]).where(
+    bars = decode_bars(bar_messages, ["type", *_DRAWN]).where(
         f"{IS_READABLE} AND type = '{BAR_TYPE}'"
     )
-    messages = read_spread(spark, data_dir, "ma_messages")
-    averages = (
-        decode_averages(messages, ["type", "ma_type", "end_time", "sma_value"])
-        .where(f"type = '{AVERAGE_TYPE}' AND ma_type = '{ma_type(5)}'")
-        .where(all_present("symbol", "end_time"))
-        .select("record_id", "symbol", *named(start_time=plus_seconds("end_time", -1)), "sma_value")
+    decoded = decode_averages(average_messages, ["type", "ma_type", "sma_value"], "end_time")
+    averages = derive(
+        decoded.where(f"{IS_READABLE} AND type = '{AVERAGE_TYPE}' AND ma_type = '{ma_type(5)}'"),
+        start_time=plus_seconds("end_time", -1),
     )
-    points = latest_per_key(bars, BAR_KEY, "record_id", measures).join(
+    points = latest_per_key(bars, BAR_KEY, "record_id", _DRAWN).join(
         latest_per_key(averages, BAR_KEY, "record_id", ["sma_value"]), list(BAR_KEY), "left"
     )
     numbered = with_running(
@@ -48,16 +54,21 @@ def chart_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each symbol's day of bars into aligned arrays, at most 86,400 long, for one read."""
-    stored = read_table(spark, data_dir, "stored_bars")
+    """Pack each symbol's day of stored bars into arrays, for a chart to load in one read."""
+    return day_series(current_bars(read_table(spark, data_dir, "stored_bars"), _DRAWN))
+
+
+def day_series(bars: DataFrame) -> DataFrame:
+    """Per symbol and day, aligned arrays of time labels, prices and sizes; nulls become 0.
+
+    ``bars`` has one row per symbol and second, so no array is longer than 86,400.
+    """
     point = (
         "struct(start_time, coalesce(vwap_price_per_sec, 0) AS price, "
         "coalesce(size_per_sec, 0) AS size)"
     )
-    days = (
-        current_bars(stored, ["vwap_price_per_sec", "size_per_sec"])
-        .groupBy("symbol", *named(trade_date=market_date("start_time")))
-        .agg(*named(points=f"sort_array(collect_list({point}))"))
+    days = bars.groupBy("symbol", *named(trade_date=market_date("start_time"))).agg(
+        *named(points=f"sort_array(collect_list({point}))")
     )
     return days.selectExpr(
         "symbol",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import named
 from tickengine.functions.market_time import DAY, MINUTE, period_start
-from tickengine.operators.ticks import IS_REAL, trades_of, usable_ticks
+from tickengine.operators.ticks import real_ticks, trades_of, usable_ticks
 from tickengine.sources.scratch import output_folder
 from tickengine.sources.tables import read_table, write_table
 
@@ -22,8 +22,12 @@ _BUSY_SHARE = 0.0075
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each symbol's median, 90th and 99th percentile trade size, per day and overall."""
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    """Estimate each symbol's typical and block trade sizes, per day and over all days."""
+    return size_quantiles(trades_of(read_table(spark, data_dir, "ticks")))
+
+
+def size_quantiles(trades: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile size per symbol and ``period``, a date or 'all'."""
     quantiles = f"percentile_approx(size, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         trades.selectExpr("symbol", "size", "explode(array(trade_date, NULL)) AS day")
@@ -45,18 +49,22 @@ def approx_distinct_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the different symbols and trades per minute and day from stored minute sketches."""
-    real = usable_ticks(read_table(spark, data_dir, "ticks")).where(IS_REAL)
-    minutes = real.groupBy(*named(minute_start=period_start("tick_time", MINUTE))).agg(
+    minutes = sketches_per_minute(real_ticks(read_table(spark, data_dir, "ticks")))
+    sketches = write_table(minutes, f"{output_folder(spark, output_dir)}/minute_sketches")
+    return activity_per_period(sketches, "minute", MINUTE).unionByName(
+        activity_per_period(sketches, "day", DAY)
+    )
+
+
+def sketches_per_minute(ticks: DataFrame) -> DataFrame:
+    """Per minute, its number of rows and HyperLogLog sketches of its symbols and trades."""
+    return ticks.groupBy(*named(minute_start=period_start("tick_time", MINUTE))).agg(
         *named(
             row_count="count(*)",
             symbols=f"hll_sketch_agg(xxhash64(symbol), {_DISTINCT_PRECISION})",
             trades=f"hll_sketch_agg(xxhash64(symbol, tick_time, serial), {_DISTINCT_PRECISION})",
         )
     )
-    sketches = write_table(minutes, f"{output_folder(spark, output_dir)}/minute_sketches")
-    return activity_per_period(sketches, "minute", MINUTE).unionByName(
-        activity_per_period(sketches, "day", DAY)
-    )
 
 
 def activity_per_period(minute_sketches: DataFrame, level: str, seconds: int) -> DataFrame:
@@ -72,8 +80,12 @@ def activity_per_period(minute_sketches: DataFrame, level: str, seconds: int) ->
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the symbols that send 1% or more of a day's ticks, with a frequent-items sketch."""
-    ticks = usable_ticks(read_table(spark, data_dir, "ticks"))
+    """Find the symbols that send enough of a day's ticks to overload a partition."""
+    return heavy_hitters(usable_ticks(read_table(spark, data_dir, "ticks")))
+
+
+def heavy_hitters(ticks: DataFrame) -> DataFrame:
+    """Per day, every symbol with 1% of the ticks and none with under 0.5%, from one sketch."""
     most_that_can_be_busy = int(2 / _BUSY_SHARE)
     busiest = f"approx_top_k(symbol, {most_that_can_be_busy}, {_TRACKED_SYMBOLS})"
     return (

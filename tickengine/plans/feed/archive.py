@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import named
-from tickengine.functions.prices import percent_change, to_cents
+from tickengine.operators.day_blocks import DAY_KEY
 from tickengine.operators.heartbeats import missing_heartbeats
-from tickengine.operators.previous_close import with_previous_close
-from tickengine.operators.ticks import IS_REAL, usable_ticks
+from tickengine.operators.lookup import Lookup
+from tickengine.operators.previous_close import previous_closes, with_price_change
+from tickengine.operators.ticks import real_ticks, usable_ticks
 from tickengine.sources.scratch import output_folder
 from tickengine.sources.tables import read_table, write_table
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the archive with one row per trade: its first delivery and how often it came.
+    """Write the archive without heartbeats, rows archived twice and trades that were sent again."""
+    trades = first_deliveries(real_ticks(read_table(spark, data_dir, "ticks")))
+    return write_table(trades, f"{output_folder(spark, output_dir)}/trades")
+
+
+def first_deliveries(ticks: DataFrame) -> DataFrame:
+    """Each trade as it first came, with how many rows and how many deliveries it has.
 
     Symbol, time and serial identify a trade. Without a serial, only its ``tick_id`` does.
     """
-    real = usable_ticks(read_table(spark, data_dir, "ticks")).where(IS_REAL)
     kept = ["price", "size", "volume", "received_at"]
-    trades = real.groupBy(
+    trades = ticks.groupBy(
         "symbol", "tick_time", "serial", *named(unnumbered="IF(serial IS NULL, tick_id, NULL)")
     ).agg(
         *named(
@@ -28,28 +34,37 @@ def dedupe_trades(spark: SparkSession, data_dir: str, output_dir: str | None = N
             tick_id="min(tick_id)",
         )
     )
-    columns = ["tick_id", "symbol", "tick_time", "serial", *kept, "copy_count", "delivery_count"]
-    return write_table(trades.select(*columns), f"{output_folder(spark, output_dir)}/trades")
+    return trades.select(
+        "tick_id", "symbol", "tick_time", "serial", *kept, "copy_count", "delivery_count"
+    )
 
 
 def enrich_reference_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each real tick its symbol's true previous close and its percent change against it."""
-    real = usable_ticks(read_table(spark, data_dir, "ticks")).where(IS_REAL)
-    once = real.select("tick_id", "symbol", "trade_date", "tick_time", "price").distinct()
-    change = to_cents(percent_change("price", "yesterday_price"))
-    return with_previous_close(once, read_table(spark, data_dir, "reference_prices")).selectExpr(
+    """Measure each real tick against its true previous close, not the one that the feed stamped."""
+    ticks = real_ticks(read_table(spark, data_dir, "ticks"))
+    return changes_since_close(ticks, read_table(spark, data_dir, "reference_prices"))
+
+
+def changes_since_close(ticks: DataFrame, reference_prices: DataFrame) -> DataFrame:
+    """Per ``tick_id``, its percent change; ``used_default`` marks a symbol without a close."""
+    once = ticks.select("tick_id", *DAY_KEY, "tick_time", "price").distinct()
+    joined = Lookup(previous_closes(reference_prices), DAY_KEY).join(once)
+    return with_price_change(joined, "price").select(
         "tick_id",
         "symbol",
         "tick_time",
         "price",
         "yesterday_price",
         "used_default",
-        f"IF(price IS NULL, NULL, {change}) AS price_change_percentage",
+        "price_change_percentage",
     )
 
 
 def fill_quiet_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a heartbeat for each second without a tick between a symbol's first and last trade."""
+    """Make the heartbeats that the archive lacks, so that every second yields a bar.
+
+    A symbol gets one for each second without any tick between its first and last trade of a day.
+    """
     heartbeats = missing_heartbeats(usable_ticks(read_table(spark, data_dir, "ticks")))
     return heartbeats.select(
         "symbol", "tick_time", "type", "serial", "price", "size", "volume", "yesterday_price"

@@ -1,11 +1,12 @@
 """Decode the topics, and account for what cannot be decoded."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named
-from tickengine.operators.lookup import Lookup
 from tickengine.operators.messages import (
     IS_READABLE,
     IS_UNREADABLE,
@@ -27,7 +28,15 @@ _DECODERS = {"ticks": decode_ticks, "bars": decode_bars, "averages": decode_aver
 # Parsed as text, "12" and 12 look alike. So every JSON string first gets a mark after its opening
 # quote, and then a value's first character tells its kind.
 _MARK_STRINGS = rf"""regexp_replace({MESSAGE_TEXT}, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
-_KIND_BY_INITIAL = {"s": "text", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_KIND_BY_INITIAL = {
+    "s": "text",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "0": "number",
+}
 
 
 def parse_tick_messages(
@@ -75,58 +84,53 @@ def quarantine_bad_messages(
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show schema drift: each topic's top-level JSON fields by kind of value, share and period."""
-    shapes = materialize(
-        reduce(DataFrame.unionByName, [_shapes(spark, data_dir, topic) for topic in TOPIC_TABLES]),
-        "shapes",
+    """Find schema drift: the JSON fields that each topic really carries, how often and when."""
+    return field_profile(
+        {topic: read_spread(spark, data_dir, table) for topic, table in TOPIC_TABLES.items()}
     )
-    kinds = " ".join(
-        f"WHEN '{initial}' THEN '{kind}'" for initial, kind in _KIND_BY_INITIAL.items()
+
+
+def field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per topic, top-level field and kind of value, with its share of the topic's objects.
+
+    No schema is assumed. If a name comes twice in an object, its last value counts.
+    """
+    per_topic = [_shapes(rows).withColumn("topic", F.lit(name)) for name, rows in topics.items()]
+    shapes = materialize(reduce(DataFrame.unionByName, per_topic), "shapes")
+    kinds = " ".join(f"WHEN '{first}' THEN '{kind}'" for first, kind in _KIND_BY_INITIAL.items())
+    labels = named(
+        field_name="substr(name, 2)",
+        value_kind=f"CASE substr(initials, position + 1, 1) {kinds} END",
     )
     is_last_of_its_name = "position + array_position(reverse(names), name) = size(names)"
     fields = (
         shapes.selectExpr("*", "posexplode(names) AS (position, name)")
         .where(is_last_of_its_name)
-        .groupBy(
-            "topic",
-            *named(
-                field_name="substr(name, 2)",
-                value_kind=f"CASE substr(initials, position + 1, 1) {kinds} "
-                "WHEN 'n' THEN 'null' ELSE 'number' END",
-            ),
-        )
-        .agg(
-            *named(
-                message_count="sum(messages)",
-                first_seen="min(first_seen)",
-                last_seen="max(last_seen)",
-            )
-        )
+        .groupBy("topic", *labels)
+        .agg(*named(messages="sum(messages)", first="min(first_seen)", last="max(last_seen)"))
     )
-    objects = Lookup(shapes.groupBy("topic").agg(*named(objects="sum(messages)")), ["topic"])
-    return objects.join(fields).selectExpr(
+    one_per_topic = shapes.groupBy("topic").agg(*named(objects="sum(messages)"))
+    return fields.join(F.broadcast(one_per_topic), "topic").selectExpr(
         "topic",
         "field_name",
         "value_kind",
-        "message_count",
-        "message_count / objects AS share",
-        "first_seen",
-        "last_seen",
+        "messages AS message_count",
+        "messages / objects AS share",
+        "first AS first_seen",
+        "last AS last_seen",
     )
 
 
-def _shapes(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def _shapes(messages: DataFrame) -> DataFrame:
     """A topic's JSON objects grouped by their field names and kinds, in which few differ."""
     initials = "array_join(transform(map_values(body), value -> substr(value, 1, 1)), '', 'n')"
-    objects = extract_from_json(
-        read_spread(spark, data_dir, TOPIC_TABLES[topic]),
-        _MARK_STRINGS,
-        "map<string, string>",
-        {
-            "names": "map_keys(body)",
-            "initials": f"translate({initials}, '-123456789', '0000000000')",
-        },
-    ).where("names IS NOT NULL")
-    return objects.groupBy(*named(topic=f"'{topic}'"), "names", "initials").agg(
-        *named(messages="count(*)", first_seen="min(msg_time)", last_seen="max(msg_time)")
+    shape = {
+        "names": "map_keys(body)",
+        "initials": f"translate({initials}, '-123456789', '0000000000')",
+    }
+    return (
+        extract_from_json(messages, _MARK_STRINGS, "map<string, string>", shape)
+        .where("names IS NOT NULL")
+        .groupBy(*shape)
+        .agg(*named(messages="count(*)", first_seen="min(msg_time)", last_seen="max(msg_time)"))
     )

@@ -13,22 +13,24 @@ from tickengine.sources.tables import read_spread, read_table
 
 
 def feed_frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw frame and its bytes per minute, event and outcome."""
-    frames = decode_frames(read_spread(spark, data_dir, "feed_frames"), [])
-    per_symbol = frames.groupBy(
-        *named(minute_start=period_start("received_at", MINUTE), event="coalesce(event, '(none)')"),
-        "fault",
-        "symbol",
-    ).agg(
-        *named(
-            frames="count(*)",
-            bytes="sum(octet_length(payload))",
-            longest="max(octet_length(payload))",
-        )
+    """Account for every raw frame, to show what the ingest accepts and why it skips the rest."""
+    return frame_outcomes(
+        read_spread(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")
+    )
+
+
+def frame_outcomes(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Frames and bytes per minute, event and outcome: a fault, 'unsubscribed' or 'accepted'."""
+    labels = named(
+        minute_start=period_start("received_at", MINUTE), event="coalesce(event, '(none)')"
+    )
+    sizes = named(
+        frames="count(*)", bytes="sum(octet_length(payload))", longest="max(octet_length(payload))"
     )
+    per_symbol = decode_frames(frames, []).groupBy(*labels, "fault", "symbol").agg(*sizes)
     outcome = "coalesce(fault, IF(msg_partition IS NULL, 'unsubscribed', 'accepted'))"
     return (
-        per_symbol.join(read_table(spark, data_dir, "subscriptions"), "symbol", "left")
+        per_symbol.join(subscriptions, "symbol", "left")
         .groupBy("minute_start", "event", *named(outcome=outcome))
         .agg(
             *named(
@@ -40,15 +42,22 @@ def feed_frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols that arrive without a subscription, and the subscribed that never trade."""
-    ticks = read_table(spark, data_dir, "ticks").where("symbol IS NOT NULL")
-    seen = ticks.groupBy("symbol").agg(
-        *named(ticks="count(*)", trades=f"count_if({IS_REAL})", last_received_at="max(received_at)")
+    return unmatched_symbols(
+        read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "subscriptions")
     )
+
+
+def unmatched_symbols(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The symbols that are 'unsubscribed', 'silent' (no ticks) or have 'no_trades' among them."""
+    activity = named(
+        ticks="count(*)", trades=f"count_if({IS_REAL})", last_received_at="max(received_at)"
+    )
+    seen = ticks.where("symbol IS NOT NULL").groupBy("symbol").agg(*activity)
     status = first_match(
         unsubscribed="msg_partition IS NULL", silent="ticks IS NULL", no_trades="trades = 0"
     )
     return (
-        seen.join(read_table(spark, data_dir, "subscriptions"), "symbol", "full")
+        seen.join(subscriptions, "symbol", "full")
         .selectExpr(
             "symbol",
             f"{status} AS status",
@@ -62,14 +71,20 @@ def subscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each tick partition's load per minute, its busiest symbol and its misrouted messages."""
-    messages = decode_ticks(read_spread(spark, data_dir, "tick_messages"), [])
-    per_symbol = messages.groupBy(
-        "msg_partition", *named(minute_start=period_start("msg_time", MINUTE)), "symbol"
-    ).agg(*named(messages="count(*)", bytes="coalesce(sum(length(msg_value)), 0)"))
-    routes = read_table(spark, data_dir, "subscriptions").withColumnRenamed(
-        "msg_partition", "route"
+    """Show how evenly and how correctly symbols are routed to the tick topic's partitions."""
+    return load_per_partition(
+        read_spread(spark, data_dir, "tick_messages"), read_table(spark, data_dir, "subscriptions")
+    )
+
+
+def load_per_partition(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per partition and minute: its load, misrouted and unknown messages, and busiest symbol."""
+    per_symbol = (
+        decode_ticks(messages, [])
+        .groupBy("msg_partition", *named(minute_start=period_start("msg_time", MINUTE)), "symbol")
+        .agg(*named(messages="count(*)", bytes="coalesce(sum(length(msg_value)), 0)"))
     )
+    routes = subscriptions.withColumnRenamed("msg_partition", "route")
     return (
         per_symbol.join(routes, "symbol", "left")
         .groupBy("msg_partition", "minute_start")

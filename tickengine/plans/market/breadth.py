@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickengine.functions.columns import derive, first_match, named
 from tickengine.functions.market_time import MINUTE, period_start
 from tickengine.operators.bars import traded_bars
-from tickengine.operators.day_blocks import SYMBOL_DAY
+from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY
 from tickengine.sources.tables import read_table
 
 _STANDINGS = {
@@ -18,9 +18,16 @@ _STANDINGS = {
 
 def top_movers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank each minute's biggest gainers and losers against their previous close."""
-    minutes = _last_bars(read_table(spark, data_dir, "stored_bars"), MINUTE)
+    return ranked_movers(traded_bars(read_table(spark, data_dir, "stored_bars")), places)
+
+
+def ranked_movers(bars: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` per minute and side, by each symbol's last traded bar of that minute.
+
+    Ties go to the symbol that traded more lots in the minute.
+    """
     moved = derive(
-        minutes.where("price_change_percentage <> 0"),
+        _last_bars(bars, MINUTE).where("price_change_percentage <> 0"),
         side="IF(price_change_percentage > 0, 'gainer', 'loser')",
     )
     # Spark keeps only each task's best rows before it shuffles for a rank with a limit.
@@ -37,13 +44,17 @@ def top_movers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFram
 
 
 def market_breadth(spark: SparkSession, data_dir: str, slot_seconds: int = 15) -> DataFrame:
-    """Count per slot the symbols that last traded above, below or at their previous close.
+    """Count the symbols above, below and at their previous close, to show how broad a move is."""
+    return standings_per_slot(traded_bars(read_table(spark, data_dir, "stored_bars")), slot_seconds)
+
+
+def standings_per_slot(bars: DataFrame, slot_seconds: int) -> DataFrame:
+    """Per slot with a traded bar, the symbols by where they last traded that day, however long ago.
 
     A symbol is not copied into the slots in which it is quiet. Only its changes of standing are
     counted, and their running sum over the day's few slots gives the totals.
     """
-    slots = _last_bars(read_table(spark, data_dir, "stored_bars"), slot_seconds)
-    standings = derive(slots, standing=first_match(**_STANDINGS))
+    standings = derive(_last_bars(bars, slot_seconds), standing=first_match(**_STANDINGS))
     gains = {
         name: f"count_if(standing = '{name}') - count_if(earlier = '{name}')" for name in _STANDINGS
     }
@@ -57,17 +68,12 @@ def market_breadth(spark: SparkSession, data_dir: str, slot_seconds: int = 15) -
     return changes.select("slot_start", *named(**counts), "traded_symbols", "traded_size")
 
 
-def _last_bars(stored: DataFrame, slot_seconds: int) -> DataFrame:
+def _last_bars(bars: DataFrame, slot_seconds: int) -> DataFrame:
     """Per symbol and slot, its last traded bar's price and change, and all the ``lots`` traded."""
-    slot = named(slot_start=period_start("start_time", slot_seconds))
-    return (
-        traded_bars(stored)
-        .groupBy("symbol", "trade_date", *slot)
-        .agg(
-            *named(
-                price="max_by(price, start_time)",
-                price_change_percentage="max_by(price_change_percentage, start_time)",
-                lots="sum(size_per_sec)",
-            )
+    return bars.groupBy(*DAY_KEY, *named(slot_start=period_start("start_time", slot_seconds))).agg(
+        *named(
+            price="max_by(price, start_time)",
+            price_change_percentage="max_by(price_change_percentage, start_time)",
+            lots="sum(size_per_sec)",
         )
     )

@@ -17,8 +17,12 @@ MATRIX_SYMBOLS = 20
 
 
 def return_correlations(spark: SparkSession, data_dir: str, min_slots: int = 10) -> DataFrame:
-    """Correlate the returns of the 20 most traded symbols over the slots that each two share."""
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
+    """Show how closely the 20 most traded symbols move with each other."""
+    return correlation_matrix(traded_bars(read_table(spark, data_dir, "stored_bars")), min_slots)
+
+
+def correlation_matrix(bars: DataFrame, min_slots: int) -> DataFrame:
+    """Pearson's correlation for each two of the most traded symbols that share ``min_slots``."""
     volumes = bars.groupBy("symbol").agg(*named(lots="sum(size_per_sec)"))
     chosen = volumes.orderBy(F.desc("lots"), "symbol").limit(MATRIX_SYMBOLS)
     slots = (
@@ -49,8 +53,12 @@ def return_correlations(spark: SparkSession, data_dir: str, min_slots: int = 10)
 
 
 def market_beta(spark: SparkSession, data_dir: str, min_slots: int = 10) -> DataFrame:
-    """Measure how strongly each symbol's returns follow the mean return of all other symbols."""
-    returns = _all_returns(spark, data_dir)
+    """Measure how strongly each symbol follows the rest of the market."""
+    return betas(_all_returns(spark, data_dir), min_slots)
+
+
+def betas(returns: DataFrame, min_slots: int) -> DataFrame:
+    """Per symbol, the slope of its returns on the mean return of all other symbols."""
     totals = returns.groupBy("slot").agg(*named(total="sum(log_return)", symbols="count(*)"))
     shared = Lookup(totals.where("symbols > 1"), ["slot"]).join(returns, "inner")
     moments = (
@@ -74,8 +82,12 @@ def comovement_groups(
     spark: SparkSession, data_dir: str, min_slots: int = 30, min_correlation: float = 0.5
 ) -> DataFrame:
     """Group the symbols that are strongly correlated, directly or through a chain of others."""
-    returns = _all_returns(spark, data_dir)
-    links = materialize(linked_symbols(returns, LinkRule(min_slots, min_correlation)), "links")
+    return linked_groups(_all_returns(spark, data_dir), LinkRule(min_slots, min_correlation))
+
+
+def linked_groups(returns: DataFrame, rule: LinkRule) -> DataFrame:
+    """Per symbol, its group's first symbol and size and its own links; it may be a group alone."""
+    links = materialize(linked_symbols(returns, rule), "links")
     roots = connected_components(links.selectExpr("node AS a", "reaches AS b"))
     linked = links.groupBy("symbol", "node").agg(*named(link_count="sum(links)"))
     members = derive(linked.join(roots, "node", "left"), root="coalesce(root, node)")

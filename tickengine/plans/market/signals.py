@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, first_match, named
-from tickengine.functions.prices import side_of, to_cents, zero_below
+from tickengine.functions.prices import NOISE, side_of, to_cents, zero_below
 from tickengine.operators.bars import BAR_KEY, traded_bars
 from tickengine.operators.day_blocks import (
     BLOCK_ORDER,
+    DAY_KEY,
     IS_OWN_ROW,
     SYMBOL_DAY,
     SYMBOL_DAY_ORDER,
@@ -16,10 +17,22 @@ from tickengine.operators.day_blocks import (
 )
 from tickengine.sources.tables import read_table
 
+# Keeps rounding noise from breaking the band of a price that has not moved.
+_BAND_SLACK = 0.000001
+# A volatility or drawdown below this is reported as none.
+_NO_RISK = 1e-8
+
 
 def crossover_outcomes(spark: SparkSession, data_dir: str, outcome_seconds: int = 30) -> DataFrame:
-    """Find where the 5-second average crosses the 15-second one, and what the price did next."""
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
+    """Test crossings of the 5- and 15-second averages as a signal, by what the price did next."""
+    return crossings(traded_bars(read_table(spark, data_dir, "stored_bars")), outcome_seconds)
+
+
+def crossings(bars: DataFrame, outcome_seconds: int) -> DataFrame:
+    """The traded bars at which the 5-second average changes sides within a day.
+
+    ``later_price`` is the last price in the next ``outcome_seconds``, if there is one.
+    """
     averaged = derive(
         in_day_blocks(bars, look_back=14, look_ahead=outcome_seconds),
         sma_5=to_cents(f"avg(price) {over_trailing(5)}"),
@@ -51,15 +64,23 @@ def price_and_volume_spikes(
     min_history: int = 5,
     deviations: float = 3.0,
 ) -> DataFrame:
-    """Flag bars whose price leaves its recent band or whose size tops all recent bars' sum."""
+    """Flag the seconds in which a symbol's price leaves its recent band or its size jumps."""
     bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
+    return spikes(bars, history_seconds, min_history, deviations)
+
+
+def spikes(bars: DataFrame, history_seconds: int, min_history: int, deviations: float) -> DataFrame:
+    """The traded bars that stand out from at least ``min_history`` in the seconds before them.
+
+    A price stands out by over ``deviations`` from their mean, a size by exceeding their sum.
+    """
     history = over_seconds(-history_seconds, -1)
     judged = derive(
         in_day_blocks(bars, look_back=history_seconds),
         history_count=f"count(*) {history}",
         history_mean=f"avg(price) {history}",
         history_size=f"sum(size_per_sec) {history}",
-        band=f"{deviations} * stddev_pop(price) {history} + 0.000001",
+        band=f"{deviations} * stddev_pop(price) {history} + {_BAND_SLACK}",
     ).where(f"{IS_OWN_ROW} AND history_count >= {min_history}")
     price_break = first_match(
         above="price - history_mean > band", below="history_mean - price > band", none="true"
@@ -77,8 +98,15 @@ def price_and_volume_spikes(
 
 
 def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each symbol's day by its realized volatility and its deepest fall from a high."""
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
+    """Rate each symbol's risk per day by its volatility and its deepest fall from a high."""
+    return daily_risk(traded_bars(read_table(spark, data_dir, "stored_bars")))
+
+
+def daily_risk(bars: DataFrame) -> DataFrame:
+    """Per symbol and day, the root of its summed squared log returns, and its deepest drawdown.
+
+    ``trough_time`` is when that depth was first reached, and ``peak_price`` the high before it.
+    """
     moves = derive(
         bars,
         log_return=f"ln(price / lag(price) OVER ({SYMBOL_DAY_ORDER}))",
@@ -87,12 +115,12 @@ def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     falls = derive(
         moves, drawdown="1 - price / peak", deepest=f"max(1 - price / peak) OVER ({SYMBOL_DAY})"
     )
-    trough = "IF(deepest - drawdown <= 1e-9, start_time, NULL)"
-    return falls.groupBy("symbol", "trade_date").agg(
+    trough = f"IF(deepest - drawdown <= {NOISE}, start_time, NULL)"
+    return falls.groupBy(*DAY_KEY).agg(
         *named(
             bar_count="count(*)",
-            volatility=zero_below("sqrt(coalesce(sum(log_return * log_return), 0))", 1e-8),
-            max_drawdown=zero_below("max(drawdown)", 1e-8),
+            volatility=zero_below("sqrt(coalesce(sum(log_return * log_return), 0))", _NO_RISK),
+            max_drawdown=zero_below("max(drawdown)", _NO_RISK),
             trough_time=f"min({trough})",
             peak_price=f"min_by(peak, {trough})",
         )

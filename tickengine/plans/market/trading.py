@@ -1,73 +1,84 @@
 """What was traded, at which prices and on which side."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickengine.functions.columns import all_present, derive, named
-from tickengine.functions.market_time import MINUTE, period_start, plus_seconds
-from tickengine.functions.prices import percent_change, to_cents
+from tickengine.functions.columns import derive, named
+from tickengine.functions.market_time import MINUTE, period_start
+from tickengine.operators.asof import with_best_recent
 from tickengine.operators.averages import ma_type
 from tickengine.operators.candles import CANDLE_PRICES, candle_totals
-from tickengine.operators.lookup import Lookup
-from tickengine.operators.messages import decode_averages
-from tickengine.operators.previous_close import with_previous_close
+from tickengine.operators.day_blocks import DAY_KEY
+from tickengine.operators.messages import IS_READABLE, decode_averages
+from tickengine.operators.previous_close import previous_closes, with_price_change
 from tickengine.operators.running import Reach, Running, with_running
 from tickengine.operators.ticks import HAS_SOUND_QUOTE, SPREAD_BPS, tick_order, trades_of
 from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import read_spread, read_table
 
-_DAY = ["symbol", "trade_date"]
 _TRADE = ["tick_id", "symbol", "tick_time", "price"]
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each symbol's day: its candle, its share of turnover and its change on the day."""
+    """Make the end-of-day report: each symbol's candle, turnover and change on the day."""
     trades = trades_of(read_table(spark, data_dir, "ticks"))
+    return day_candles(trades, read_table(spark, data_dir, "reference_prices"))
+
+
+def day_candles(trades: DataFrame, reference_prices: DataFrame) -> DataFrame:
+    """A candle per symbol and day, with its share of the market's turnover and its change."""
     totals = named(**candle_totals(tick_order("tick_id")), trade_count="count(*)")
-    candles = materialize(trades.groupBy(*_DAY).agg(*totals), "candles")
-    market = candles.groupBy("trade_date").agg(*named(market_turnover="sum(turnover)"))
-    days = Lookup(market, ["trade_date"]).join(candles)
-    return with_previous_close(days, read_table(spark, data_dir, "reference_prices")).selectExpr(
-        *_DAY,
+    candles = materialize(trades.groupBy(*DAY_KEY).agg(*totals), "candles")
+    # One row per day, so the calendar bounds this broadcast.
+    market = F.broadcast(candles.groupBy("trade_date").agg(*named(market="sum(turnover)")))
+    days = candles.join(market, "trade_date").join(
+        previous_closes(reference_prices), list(DAY_KEY), "left"
+    )
+    return with_price_change(days, "close_price").selectExpr(
+        *DAY_KEY,
         *CANDLE_PRICES,
         "trade_count",
         "traded_size",
         "turnover",
         "vwap",
-        "turnover / market_turnover AS turnover_share",
+        "turnover / market AS turnover_share",
         "yesterday_price",
-        f"{to_cents(percent_change('close_price', 'yesterday_price'))} AS price_change_percentage",
+        "price_change_percentage",
     )
 
 
 def running_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at every trade its symbol's VWAP, traded size, high and low of the day so far."""
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    """Show at every trade the day's VWAP, size, high and low so far, to judge its price by."""
+    return day_so_far(trades_of(read_table(spark, data_dir, "ticks")))
+
+
+def day_so_far(trades: DataFrame) -> DataFrame:
+    """Per ``tick_id``, the totals of its symbol's day up to and including that trade."""
     so_far = with_running(
         trades.select(*_TRADE, "trade_date", "size").distinct(),
-        keys=_DAY,
+        keys=DAY_KEY,
         order=["tick_time", "tick_id"],
         totals={
             "trade_no": Running("sum", "1"),
             "day_size": Running("sum", "size"),
-            "day_turnover": Running("sum", "price * size"),
+            "turnover": Running("sum", "price * size"),
             "day_high": Running("max", "price"),
             "day_low": Running("min", "price"),
         },
         sample_from=trades,
     )
     return so_far.selectExpr(
-        *_TRADE,
-        "trade_no",
-        "day_size",
-        "day_turnover / day_size AS day_vwap",
-        "day_high",
-        "day_low",
+        *_TRADE, "trade_no", "day_size", "turnover / day_size AS day_vwap", "day_high", "day_low"
     )
 
 
 def spread_and_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's spread per minute and the lots bought at the ask or sold at the bid."""
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    """Measure what trading a symbol costs and whether buyers or sellers are pressing."""
+    return flow_per_minute(trades_of(read_table(spark, data_dir, "ticks")))
+
+
+def flow_per_minute(trades: DataFrame) -> DataFrame:
+    """Per symbol and minute, the mean spread and the lots bought at the ask or sold at the bid."""
     minutes = trades.groupBy("symbol", *named(minute_start=period_start("tick_time", MINUTE))).agg(
         *named(
             trade_count="count(*)",
@@ -86,11 +97,16 @@ def spread_and_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each symbol's daily volume profile and mark the price at which most lots traded."""
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    """Build each symbol's daily volume profile, which shows the prices that drew most trading."""
+    return volume_profile(trades_of(read_table(spark, data_dir, "ticks")))
+
+
+def volume_profile(trades: DataFrame) -> DataFrame:
+    """The lots per symbol, day and price. ``is_peak`` marks the lowest price with the most lots."""
+    lots = named(trade_count="count(*)", traded_size="sum(size)")
     profile = with_running(
-        trades.groupBy(*_DAY, "price").agg(*named(trade_count="count(*)", traded_size="sum(size)")),
-        keys=_DAY,
+        trades.groupBy(*DAY_KEY, "price").agg(*lots),
+        keys=DAY_KEY,
         order=["price"],
         totals={
             "cumulative_size": Running("sum", "traded_size"),
@@ -100,7 +116,7 @@ def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
         sample_from=trades,
     )
     return profile.selectExpr(
-        *_DAY,
+        *DAY_KEY,
         "price",
         "trade_count",
         "traded_size",
@@ -113,40 +129,25 @@ def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_asof_average(
     spark: SparkSession, data_dir: str, max_age_seconds: int = MINUTE
 ) -> DataFrame:
-    """Match each trade with the newest 5-second average published up to ``max_age_seconds`` ago.
-
-    Time is cut into spans of that length. An average that a trade can see either appeared earlier
-    in the trade's span or expires later in it. So one forward and one backward scan find the best
-    of them, without ever pairing trades with averages.
-    """
-    messages = read_spread(spark, data_dir, "ma_messages")
-    averages = materialize(
-        decode_averages(messages, ["ma_type", "end_time", "sma_value"])
-        .where(
-            f"ma_type = '{ma_type(5)}' AND sma_value > 0 AND {all_present('symbol', 'end_time')}"
+    """Match every trade with the 5-second average that a trader could have seen at that moment."""
+    trades = trades_of(read_table(spark, data_dir, "ticks"))
+    return with_known_average(trades, read_spread(spark, data_dir, "ma_messages"), max_age_seconds)
+
+
+def with_known_average(trades: DataFrame, messages: DataFrame, max_age_seconds: int) -> DataFrame:
+    """Per ``tick_id``, the newest of the averages published in the ``max_age_seconds`` up to it."""
+    averages = (
+        decode_averages(messages, ["ma_type", "sma_value"], "end_time")
+        .where(f"{IS_READABLE} AND ma_type = '{ma_type(5)}' AND sma_value > 0")
+        .selectExpr(
+            "symbol",
+            "record_id AS id",
+            "msg_time AS instant",
+            "struct(end_time, record_id, sma_value) AS offer",
         )
-        .selectExpr("symbol", "msg_time", "struct(end_time, record_id, sma_value) AS average"),
-        "averages",
-    )
-    # On the same instant an average appears (kind 0) before a trade (1) and expires (2) after it.
-    lifetime = f"stack(2, 0, msg_time, 2, {plus_seconds('msg_time', max_age_seconds)})"
-    changes = averages.selectExpr(
-        "symbol", "average.record_id AS id", f"{lifetime} AS (kind, instant)", "average"
-    )
-    trades = trades_of(read_table(spark, data_dir, "ticks")).selectExpr(
-        "symbol", "tick_id AS id", "1 AS kind", "tick_time AS instant", "price"
-    )
-    events = trades.distinct().unionByName(changes, allowMissingColumns=True)
-    scanned = with_running(
-        derive(events, span=period_start("instant", max_age_seconds)),
-        keys=["symbol", "span"],
-        order=["instant", "kind", "id"],
-        totals={
-            "appeared": Running("max", "IF(kind = 0, average, NULL)", Reach.SO_FAR),
-            "unexpired": Running("max", "IF(kind = 2, average, NULL)", Reach.FROM_HERE),
-        },
     )
-    return derive(scanned.where("kind = 1"), best="greatest(appeared, unexpired)").selectExpr(
+    events = trades.selectExpr("symbol", "tick_id AS id", "tick_time AS instant", "price")
+    return with_best_recent(events, materialize(averages, "averages"), max_age_seconds).selectExpr(
         "id AS tick_id",
         "symbol",
         "instant AS tick_time",

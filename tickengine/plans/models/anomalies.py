@@ -31,16 +31,25 @@ def detect_unusual_trading(
 ) -> DataFrame:
     """Learn each symbol's normal minute and rank all minutes by how far they depart from it.
 
-    A symbol's saved profile holds the median and the interquartile spread of each trait, which the
-    unusual minutes themselves cannot distort. With few minutes to learn from, the spread leans on
-    the market's. ``score`` is the distance from the medians in units of that spread, and
-    ``main_cause`` names the trait that adds most to it.
+    The profiles are saved, so later minutes can be ranked against them without learning again.
     """
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
-    per_minute = trades.groupBy("symbol", *named(minute_start=period_start("tick_time", MINUTE)))
-    minutes = materialize(per_minute.agg(*named(**TRAITS)), "minutes")
-    profiles = write_table(_profiles(minutes), f"{output_folder(spark, output_dir)}/profiles")
+    minutes = materialize(minute_traits(trades_of(read_table(spark, data_dir, "ticks"))), "minutes")
+    profiles = write_table(learn_profiles(minutes), f"{output_folder(spark, output_dir)}/profiles")
+    return ranked_departures(minutes, profiles, threshold)
 
+
+def minute_traits(trades: DataFrame) -> DataFrame:
+    """The ``TRAITS`` of each symbol's minutes with a trade."""
+    minute = named(minute_start=period_start("tick_time", MINUTE))
+    return trades.groupBy("symbol", *minute).agg(*named(**TRAITS))
+
+
+def ranked_departures(minutes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """All ``minutes``, the most unusual with ``rank`` 1.
+
+    ``score`` is the distance from the profile's centre in units of its spread, and ``main_cause``
+    names the trait that adds most to it. A trait that the profile lacks adds nothing.
+    """
     departures = {
         f"{trait}_z": f"coalesce((log1p({trait}) - {trait}_centre) / {trait}_scale, 0)"
         for trait in TRAITS
@@ -70,8 +79,12 @@ def detect_unusual_trading(
     )
 
 
-def _profiles(minutes: DataFrame) -> DataFrame:
-    """Per symbol, the ``<trait>_centre`` and ``<trait>_scale`` of each trait's logarithm."""
+def learn_profiles(minutes: DataFrame) -> DataFrame:
+    """Per symbol, the ``<trait>_centre`` and ``<trait>_scale`` of each trait's logarithm.
+
+    They are the median and the interquartile spread, which the unusual minutes themselves cannot
+    distort. With few minutes to learn from, the spread leans on the market's.
+    """
     quartiles = {t: f"percentile_approx(log1p({t}), array(0.25, 0.5, 0.75))" for t in TRAITS}
     symbols = derive(
         minutes.groupBy("symbol").agg(*named(history_minutes="count(*)", **quartiles)),

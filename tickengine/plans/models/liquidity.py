@@ -20,11 +20,15 @@ _MAX_ATTEMPTS = 5
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str, classes: int = 4) -> DataFrame:
-    """Sort symbols into liquidity classes by how often, how much and at what price they trade.
+    """Sort symbols into liquidity classes by how often, how much and at what price they trade."""
+    return liquidity_classes(traded_bars(read_table(spark, data_dir, "stored_bars")), classes)
+
+
+def liquidity_classes(bars: DataFrame, classes: int) -> DataFrame:
+    """Per symbol, three traits of its traded bars and its ``cluster``.
 
     K-means runs on the standardised logarithms of the three traits. Class 0 trades least often.
     """
-    bars = traded_bars(read_table(spark, data_dir, "stored_bars"))
     traits = named(
         bars_per_day="count(*) / count(DISTINCT trade_date)",
         mean_size="avg(size_per_sec)",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import named
 from tickengine.operators.clipping import surviving_ranges
+from tickengine.operators.day_blocks import DAY_KEY
 from tickengine.operators.lookup import Lookup
 from tickengine.operators.ticks import trades_of
 from tickengine.sources.scratch import materialize, output_folder
@@ -19,29 +20,25 @@ def clip_bad_prints(
 
     One absurd price can hide a less absurd one, so clipping repeats until nothing is dropped.
     """
-    day = ["symbol", "trade_date"]
-    trades = trades_of(read_table(spark, data_dir, "ticks"))
-    levels = materialize(
-        trades.groupBy(*day, "price").agg(*named(trade_count="count(*)", lots="sum(size)")),
-        "levels",
-    )
-    ranges = Lookup(materialize(surviving_ranges(levels, day, deviations), "ranges"), day)
-    dropped = ranges.join(trades, "inner").where(f"rounds > 0 AND NOT {_IS_KEPT}")
+    days, dropped = clipped(trades_of(read_table(spark, data_dir, "ticks")), deviations)
     write_table(dropped, f"{output_folder(spark, output_dir)}/quarantine")
+    return days
+
 
+def clipped(trades: DataFrame, deviations: float) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's day before and after clipping, and the trades that were dropped."""
+    weights = named(trade_count="count(*)", lots="sum(size)")
+    levels = materialize(trades.groupBy(*DAY_KEY, "price").agg(*weights), "levels")
+    ranges = Lookup(materialize(surviving_ranges(levels, DAY_KEY, deviations), "ranges"), DAY_KEY)
     kept_lots = f"IF({_IS_KEPT}, lots, NULL)"
-    return (
-        ranges.join(levels, "inner")
-        .groupBy(*day)
-        .agg(
-            *named(
-                trade_count="sum(trade_count)",
-                dropped_count=f"sum(IF({_IS_KEPT}, 0, trade_count))",
-                rounds="max(rounds)",
-                low_price="max(low_price)",
-                high_price="max(high_price)",
-                clean_vwap=f"sum(price * {kept_lots}) / sum({kept_lots})",
-                raw_vwap="sum(price * lots) / sum(lots)",
-            )
-        )
+    figures = named(
+        trade_count="sum(trade_count)",
+        dropped_count=f"sum(IF({_IS_KEPT}, 0, trade_count))",
+        rounds="max(rounds)",
+        low_price="max(low_price)",
+        high_price="max(high_price)",
+        clean_vwap=f"sum(price * {kept_lots}) / sum({kept_lots})",
+        raw_vwap="sum(price * lots) / sum(lots)",
     )
+    days = ranges.join(levels, "inner").groupBy(*DAY_KEY).agg(*figures)
+    return days, ranges.join(trades, "inner").where(f"rounds > 0 AND NOT {_IS_KEPT}")

@@ -10,10 +10,10 @@ from tickengine.functions.market_time import (
     micros_between,
     more_than_seconds_apart,
 )
-from tickengine.operators.day_blocks import SYMBOL_DAY
+from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY
 from tickengine.operators.lookup import Lookup
 from tickengine.operators.running import Reach, Running, with_running
-from tickengine.operators.ticks import IS_HEARTBEAT, IS_REAL, usable_ticks
+from tickengine.operators.ticks import IS_HEARTBEAT, IS_REAL, real_ticks, usable_ticks
 from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import read_table
 
@@ -28,11 +28,15 @@ _BUCKET_SECONDS = 10
 def lateness_bound_audit(
     spark: SparkSession, data_dir: str, bounds: Sequence[int] = CANDIDATE_BOUNDS
 ) -> DataFrame:
-    """Count per day the ticks and bars that each lateness bound, in seconds, would lose.
+    """Show what each lateness bound, in seconds, would lose, to help choose one for live jobs."""
+    return losses_per_bound(usable_ticks(read_table(spark, data_dir, "ticks")), bounds)
+
+
+def losses_per_bound(ticks: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Per day and bound, the ticks whose lag exceeds it and the bars that they belong to.
 
     A tick's lag is how far its time lies behind the newest time that had arrived before it.
     """
-    ticks = usable_ticks(read_table(spark, data_dir, "ticks"))
     once = ticks.select("tick_id", "symbol", "trade_date", "tick_time").distinct()
     clocked = with_running(once, [], ["tick_id"], {"clock": Running("max", "tick_time")}, ticks)
     is_late = {bound: f"lag > {bound * MICROS_PER_SECOND}" for bound in bounds}
@@ -68,7 +72,11 @@ def heartbeat_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trades during the pause point to a stuck timer; no ticks at all point to a dead producer.
     """
-    ticks = usable_ticks(read_table(spark, data_dir, "ticks"))
+    return outages_with_trades(usable_ticks(read_table(spark, data_dir, "ticks")))
+
+
+def outages_with_trades(ticks: DataFrame) -> DataFrame:
+    """One row per long pause between a symbol's heartbeats of a day, with the trades inside it."""
     outages = materialize(_heartbeat_gaps(ticks.where(IS_HEARTBEAT)), "outages")
     buckets = outages.selectExpr(
         "*", f"explode(sequence({_bucket('gap_start')}, {_bucket('gap_end')})) AS bucket"
@@ -93,17 +101,23 @@ def heartbeat_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per symbol and day the lots that never arrived, from jumps in cumulative volume."""
-    ticks = usable_ticks(read_table(spark, data_dir, "ticks")).where(
-        f"{IS_REAL} AND volume IS NOT NULL AND size > 0"
-    )
-    day, order = ["symbol", "trade_date"], ["tick_time", "volume"]
-    trades = ticks.groupBy(*day, *order).agg(*named(size="min_by(size, tick_id)"))
+    return volume_jumps(real_ticks(read_table(spark, data_dir, "ticks")))
+
+
+def volume_jumps(ticks: DataFrame) -> DataFrame:
+    """Per symbol and day, its gaps and conflicts.
+
+    At a gap the day's volume rose by more than the trade's size, and at a conflict by less.
+    """
+    sized = ticks.where("volume IS NOT NULL AND size > 0")
+    order = ["tick_time", "volume"]
+    trades = sized.groupBy(*DAY_KEY, *order).agg(*named(size="min_by(size, tick_id)"))
     previous = Running("max", "struct(tick_time, volume)", Reach.BEFORE)
     jumps = derive(
-        with_running(trades, day, order, {"previous": previous}, sample_from=ticks),
+        with_running(trades, DAY_KEY, order, {"previous": previous}, sample_from=sized),
         jump="bigint(volume) - size - previous.volume",
     )
-    return jumps.groupBy(*day).agg(
+    return jumps.groupBy(*DAY_KEY).agg(
         *named(
             trade_count="count(*)",
             received_size="sum(size)",

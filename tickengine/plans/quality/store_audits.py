@@ -21,10 +21,13 @@ from tickengine.sources.tables import read_table
 
 def daily_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily tables of both stores with their size, time range and repeated keys."""
-    bars = _rows_per_key(read_table(spark, data_dir, "stored_bars"), BAR_KEY, BAR_TABLE_PREFIX)
-    averages = _rows_per_key(
-        read_table(spark, data_dir, "stored_averages"), AVERAGE_KEY, AVERAGE_TABLE_PREFIX
-    )
+    return table_inventory(*_both_stores(spark, data_dir))
+
+
+def table_inventory(stored_bars: DataFrame, stored_averages: DataFrame) -> DataFrame:
+    """One row per daily table. Rows without a start share the table whose date is 'unknown'."""
+    bars = _rows_per_key(stored_bars, BAR_KEY, BAR_TABLE_PREFIX)
+    averages = _rows_per_key(stored_averages, AVERAGE_KEY, AVERAGE_TABLE_PREFIX)
     return (
         bars.unionByName(averages, allowMissingColumns=True)
         .groupBy("table_name", "trade_date")
@@ -43,18 +46,21 @@ def daily_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored averages with those recomputed from the bars, per symbol, horizon and day.
+    """Measure how wrong and incomplete the stored averages are by recomputing them from bars."""
+    return average_discrepancies(*_both_stores(spark, data_dir))
+
+
+def average_discrepancies(stored_bars: DataFrame, stored_averages: DataFrame) -> DataFrame:
+    """Per symbol, horizon and day with a stored average, the windows on both sides or on one.
 
     A window differs if the two values are more than half a cent apart.
     """
     value = "sum_of_vwap / count_of_vwap"
     tags = ", ".join(f"'{ma_type(seconds)}'" for seconds in HORIZONS)
-    stored = read_table(spark, data_dir, "stored_averages").where(
+    stored = stored_averages.where(
         f"{all_present(*BAR_KEY, 'sum_of_vwap')} AND ma_type IN ({tags}) AND count_of_vwap > 0"
     )
-    active = keyed_bars(read_table(spark, data_dir, "stored_bars")).where(
-        "size_per_sec <> 0 AND vwap_price_per_sec IS NOT NULL"
-    )
+    active = keyed_bars(stored_bars).where("size_per_sec <> 0 AND vwap_price_per_sec IS NOT NULL")
     wanted = Lookup(stored.select("symbol").distinct(), ["symbol"]).join(active, "left_semi")
     both_sides = stored.selectExpr(*AVERAGE_KEY, "average_id", f"{value} AS published").unionByName(
         sliding_averages(wanted).selectExpr(*AVERAGE_KEY, f"{value} AS recomputed"),
@@ -81,8 +87,13 @@ def reconcile_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each symbol's traded, filled and missing seconds per day, and its longest lull."""
+    return coverage_per_day(read_table(spark, data_dir, "stored_bars"))
+
+
+def coverage_per_day(stored_bars: DataFrame) -> DataFrame:
+    """Per symbol and day, the seconds from its first real bar to its last, counted by kind."""
     seconds = (
-        keyed_bars(read_table(spark, data_dir, "stored_bars"))
+        keyed_bars(stored_bars)
         .groupBy(*BAR_KEY, *named(trade_date=market_date("start_time")))
         .agg(*named(is_real="bool_or(real_or_filled = 'real')"))
     )
@@ -120,11 +131,16 @@ def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of how long after its end a bar or average was computed, per day."""
+    return delay_percentiles(*_both_stores(spark, data_dir))
+
+
+def delay_percentiles(stored_bars: DataFrame, stored_averages: DataFrame) -> DataFrame:
+    """Per series and day, delays in microseconds; a negative one came before its window ended."""
     columns = named(
         trade_date=market_date("end_time"), delay=micros_between("end_time", "emitted_at")
     )
-    bars = derive(read_table(spark, data_dir, "stored_bars"), series=f"'{BAR_TYPE}'")
-    averages = derive(read_table(spark, data_dir, "stored_averages"), series="ma_type")
+    bars = derive(stored_bars, series=f"'{BAR_TYPE}'")
+    averages = derive(stored_averages, series="ma_type")
     rows = bars.select("series", *columns).unionByName(averages.select("series", *columns))
     rows = rows.where(all_present("series", "delay"))
 
@@ -153,6 +169,10 @@ def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _both_stores(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("stored_bars", "stored_averages")]
+
+
 def _rows_per_key(stored: DataFrame, key: tuple[str, ...], table_prefix: str) -> DataFrame:
     day = market_date("start_time")
     return derive(

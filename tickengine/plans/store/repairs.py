@@ -9,21 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tickengine.functions.columns import all_present, derive, named
 from tickengine.functions.market_time import market_date
 from tickengine.functions.prices import ratio_or_zero, to_cents
+from tickengine.operators.asof import first_and_last_inside
 from tickengine.operators.averages import AVERAGE_KEY, SMA_VALUE
 from tickengine.operators.bars import BAR_KEY, REAL_OR_FILLED, keyed_bars
-from tickengine.operators.running import Reach, Running, with_running
 from tickengine.schemas import BAR_FIELDS, STORED_AVERAGE_FIELDS, Fields
 from tickengine.sources.scratch import output_folder
 from tickengine.sources.stores import replace_days
 from tickengine.sources.tables import read_table
 
+# What an empty column of the average store is filled with.
+_FILLERS = {
+    "sma_value": to_cents(SMA_VALUE),
+    "data_count": "real_data_count + filled_data_count",
+    "first_in_window": "first_inside",
+    "last_in_window": "last_inside",
+}
+
 
 def merge_split_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one bar per symbol and second: replays dropped, pieces joined and weighted by size."""
-    stored = keyed_bars(read_table(spark, data_dir, "stored_bars"))
-    pieces = _pieces(stored, BAR_FIELDS, last_id="max(bar_id)")
+    """Write the bar store anew with one bar per symbol and second."""
+    repaired = whole_bars(read_table(spark, data_dir, "stored_bars"))
+    return _store(repaired, f"{output_folder(spark, output_dir)}/bars")
+
+
+def whole_bars(stored: DataFrame) -> DataFrame:
+    """One bar per symbol and second: replays dropped, and pieces joined and weighted by size."""
+    pieces = _pieces(keyed_bars(stored), BAR_FIELDS, last_id="max(bar_id)")
     turnover = _sum("vwap_price_per_sec * size_per_sec")
     bars = pieces.groupBy(*BAR_KEY).agg(
         *named(
@@ -35,16 +48,21 @@ def merge_split_bars(
             yesterday_price="max_by(yesterday_price, IF(yesterday_price IS NULL, NULL, last_id))",
         )
     )
-    repaired = derive(bars, real_or_filled=REAL_OR_FILLED)
-    return _store(repaired, f"{output_folder(spark, output_dir)}/bars")
+    return derive(bars, real_or_filled=REAL_OR_FILLED)
 
 
 def merge_split_averages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one average per window: replays dropped, and the pieces' sums and counts added up."""
-    stored = read_table(spark, data_dir, "stored_averages").where(all_present(*AVERAGE_KEY))
-    pieces = _pieces(stored, STORED_AVERAGE_FIELDS, emitted_at="max(emitted_at)")
+    """Write the average store anew with one average per window."""
+    repaired = whole_averages(read_table(spark, data_dir, "stored_averages"))
+    return _store(repaired, f"{output_folder(spark, output_dir)}/averages")
+
+
+def whole_averages(stored: DataFrame) -> DataFrame:
+    """One average per window, from its pieces' sums and counts rather than their own averages."""
+    keyed = stored.where(all_present(*AVERAGE_KEY))
+    pieces = _pieces(keyed, STORED_AVERAGE_FIELDS, emitted_at="max(emitted_at)")
     has_both = all_present("sum_of_vwap", "count_of_vwap")
     averages = pieces.groupBy(*AVERAGE_KEY).agg(
         *named(
@@ -55,60 +73,32 @@ def merge_split_averages(
             count_of_vwap=_sum(f"IF({has_both}, count_of_vwap, NULL)"),
         )
     )
-    repaired = derive(averages, sma_value=to_cents(SMA_VALUE))
-    return _store(repaired, f"{output_folder(spark, output_dir)}/averages")
+    return derive(averages, sma_value=to_cents(SMA_VALUE))
 
 
 def fill_empty_average_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill the average store's empty value, bar count and first and last bar time.
-
-    Stored values are never changed. ``filled_columns`` tells how many a row gained.
-    """
-    averages = read_table(spark, data_dir, "stored_averages")
-    bounds = _bar_bounds(averages, keyed_bars(read_table(spark, data_dir, "stored_bars")))
-    fillers = {
-        "sma_value": to_cents(SMA_VALUE),
-        "data_count": "real_data_count + filled_data_count",
-        "first_in_window": "IF(next_bar < end_time, next_bar, NULL)",
-        "last_in_window": "IF(previous_bar >= start_time, previous_bar, NULL)",
-    }
-    gains = [f"int({column} IS NULL AND ({sql}) IS NOT NULL)" for column, sql in fillers.items()]
-    completed = derive(
-        averages.withColumnRenamed("sma_5", "sma_value").join(bounds, "average_id", "left"),
-        **{column: f"coalesce({column}, {sql})" for column, sql in fillers.items()},
-        filled_columns=" + ".join(gains),
-    ).drop("next_bar", "previous_bar")
-    store = _store(completed, f"{output_folder(spark, output_dir)}/averages")
-    return store.select("average_id", *AVERAGE_KEY, *fillers, "filled_columns")
-
-
-def _bar_bounds(averages: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per average, its symbol's first bar from its start on and last bar before its end.
-
-    The windows' edges are sorted in among the bars, so the cost is the same for any window length.
-    """
-    edges = averages.where(all_present("symbol", "start_time", "end_time")).selectExpr(
-        "symbol", "average_id", "posexplode(array(start_time, end_time)) AS (kind, instant)"
-    )
-    # Kind 2 sorts a bar after a start (0) or an end (1) on the same instant.
-    seconds = bars.selectExpr("symbol", "start_time AS instant", "2 AS kind").distinct()
-    bar_time = "IF(kind = 2, instant, NULL)"
-    neighbours = with_running(
-        edges.unionByName(seconds, allowMissingColumns=True),
-        keys=["symbol"],
-        order=["instant", "kind", "average_id"],
-        totals={
-            "next_bar": Running("min", bar_time, Reach.FROM_HERE),
-            "previous_bar": Running("max", bar_time, Reach.SO_FAR),
-        },
-    )
-    return (
-        neighbours.where("kind < 2")
-        .groupBy("average_id")
-        .agg(*named(next_bar="min_by(next_bar, kind)", previous_bar="max_by(previous_bar, kind)"))
+    """Write the average store anew with its empty value, bar count and bar times filled in."""
+    completed = completed_averages(
+        read_table(spark, data_dir, "stored_averages"), read_table(spark, data_dir, "stored_bars")
     )
+    store = _store(completed, f"{output_folder(spark, output_dir)}/averages")
+    return store.select("average_id", *AVERAGE_KEY, *_FILLERS, "filled_columns")
+
+
+def completed_averages(stored_averages: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """Every stored average; ``filled_columns`` tells how many values it gained. None is changed."""
+    windows = stored_averages.where(all_present("symbol", "start_time", "end_time"))
+    bounds = first_and_last_inside(
+        derive(windows, id="average_id"), derive(keyed_bars(stored_bars), instant="start_time")
+    ).withColumnRenamed("id", "average_id")
+    gains = [f"int({column} IS NULL AND ({sql}) IS NOT NULL)" for column, sql in _FILLERS.items()]
+    return derive(
+        stored_averages.withColumnRenamed("sma_5", "sma_value").join(bounds, "average_id", "left"),
+        **{column: f"coalesce({column}, {sql})" for column, sql in _FILLERS.items()},
+        filled_columns=" + ".join(gains),
+    ).drop("first_inside", "last_inside")
 
 
 def _pieces(stored: DataFrame, fields: Fields, **kept: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, first_match, named
 from tickengine.functions.market_time import market_date, plus_seconds
-from tickengine.functions.prices import percent_change, side_of, to_cents
+from tickengine.functions.prices import side_of
 from tickengine.operators.averages import ma_type
-from tickengine.operators.day_blocks import SYMBOL_DAY
+from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY
 from tickengine.operators.latest import latest_per_key
+from tickengine.operators.lookup import Lookup
 from tickengine.operators.messages import decode_averages, decode_bars, decode_ticks
-from tickengine.operators.previous_close import previous_closes
+from tickengine.operators.previous_close import previous_closes, with_price_change
 from tickengine.operators.ticks import IS_TRADE
 from tickengine.schemas import ddl
 from tickengine.sources.scratch import cached
@@ -48,8 +49,7 @@ STALE_ALERT_FIELDS = {
     "resumed": "boolean",
 }
 
-_DAY = ["symbol", "trade_date"]
-_PRICE_ALERT_KEY = [*_DAY, "direction"]
+_PRICE_ALERT_KEY = [*DAY_KEY, "direction"]
 _LAST_SIDES = "symbol string, trade_date date, end_time timestamp, is_up boolean"
 
 
@@ -116,7 +116,7 @@ def crossover_alerts_job(spark: SparkSession, settings: StreamSettings) -> Strea
             ).where("is_up <> was_up")
             alerts = derive(crossings, direction=side_of("sma_5", "sma_15"))
             append_batch(alerts.selectExpr(*CROSSOVER_FIELDS), settings.sink, batch_id)
-            newest = latest_per_key(history, _DAY, "end_time", ["end_time", "is_up"])
+            newest = latest_per_key(history, DAY_KEY, "end_time", ["end_time", "is_up"])
             last_sides.write(newest, batch_id)
 
     decoded = decode_averages(
@@ -187,10 +187,8 @@ def stream_stale_symbol_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _large_moves(trades: DataFrame, closes: DataFrame, threshold: float) -> DataFrame:
-    changes = derive(
-        previous_closes(closes).join(trades, "inner"),
-        price_change_percentage=to_cents(percent_change("price", "yesterday_price")),
-    )
+    joined = Lookup(previous_closes(closes), DAY_KEY).join(trades, "inner")
+    changes = with_price_change(joined, "price")
     direction = first_match(
         up=f"price_change_percentage >= {threshold}D",
         down=f"price_change_percentage <= -{threshold}D",
