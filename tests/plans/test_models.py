@@ -1,6 +1,7 @@
 """The models, against brute force and on a day that they have not seen."""
 
 import json
+from collections.abc import Iterator
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import MIDNIGHT, at, bar, heartbeat, trade
 from tickengine.definitions import over_inputs
-from tickengine.plans.models.anomalies import detect_unusual_trading
+from tickengine.plans.models.anomalies import TRAITS, detect_unusual_trading
 from tickengine.plans.models.liquidity import cluster_symbols
 from tickengine.plans.models.next_price import forecast_next_vwap, move_examples, predict_next_move
 from tickengine.sources.tables import read_table
@@ -26,7 +27,7 @@ FROM traded_bars
 WINDOW history AS (PARTITION BY symbol ORDER BY start_time)
 QUALIFY lead(start_time) OVER history <= start_time + INTERVAL 5 SECOND
 """
-TRAITS = """
+LIQUIDITY = """
 SELECT symbol, count(*) / count(DISTINCT trade_date), avg(size_per_sec), avg(price)
 FROM traded_bars GROUP BY symbol
 """
@@ -124,7 +125,7 @@ def test_a_score_does_not_depend_on_later_bars(spark, tables):
 def test_liquidity_classes_are_compact_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = rows_of(cluster_symbols(spark, data_dir))
-    assert_rows([row[:4] for row in rows], run_sql(over_inputs(TRAITS), data_dir)[1])
+    assert_rows([row[:4] for row in rows], run_sql(over_inputs(LIQUIDITY), data_dir)[1])
     logs, classes = np.log([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(classes) == {0, 1, 2, 3}
@@ -142,33 +143,37 @@ def test_there_are_as_many_classes_as_different_symbols_allow(spark, tables, pri
     assert {row.cluster for row in cluster_symbols(spark, data).collect()} == set(range(classes))
 
 
+def trades_with_one_odd_minute(number: int, odd_minute: int, cause: str | None) -> Iterator[dict]:
+    """Forty minutes of a symbol whose usual price and size grow with its ``number``."""
+    random = Random(number)
+    for minute in range(40):
+        boost = {cause: 25} if minute == odd_minute else {}
+        has_jumped = cause == "price_change_bps" and minute >= odd_minute
+        level = 20.0 * 3**number * (1.3 if has_jumped else 1)
+        for position in range(random.randint(18, 24) * boost.get("trade_count", 1)):
+            is_stray = "price_range_bps" in boost and position == 0
+            price = level * (1.1 if is_stray else random.uniform(0.998, 1.002))
+            half_spread = price * random.uniform(0.0004, 0.0006) * boost.get("spread_bps", 1)
+            yield trade(
+                60 * minute + 59 * random.random(),
+                price,
+                size=random.randint(2, 5) * 4**number * boost.get("mean_size", 1),
+                symbol=f"S{number}",
+                bid=price - half_spread,
+                ask=price + half_spread,
+            )
+
+
 def test_planted_departures_rank_first_with_their_cause(spark, tables, tmp_path):
-    random = Random(7)
-    planted = {
-        ("S1", 11): "mean_size",
-        ("S2", 22): "trade_count",
-        ("S3", 33): "spread_bps",
-        ("S4", 5): "price_range_bps",
-    }
+    planted = [(number, 5 + 7 * number, cause) for number, cause in enumerate(TRAITS)]
     ticks = [heartbeat(0), trade(0, price=None), trade(0, symbol="only once")]
-    for number in range(6):
-        symbol, usual_price, usual_size = f"S{number}", 20.0 * 3**number, 4**number
-        for minute in range(40):
-            boost = {planted.get((symbol, minute)): 25}
-            for _ in range(random.randint(18, 24) * boost.get("trade_count", 1)):
-                move = random.uniform(-0.002, 0.002) * boost.get("price_range_bps", 1)
-                half_spread = random.uniform(0.0004, 0.0006) * boost.get("spread_bps", 1)
-                price = usual_price * (1 + move)
-                size = random.randint(2, 5) * usual_size * boost.get("mean_size", 1)
-                quote = {"bid": price * (1 - half_spread), "ask": price * (1 + half_spread)}
-                ticks.append(
-                    trade(60 * minute + 59 * random.random(), price, size, symbol=symbol, **quote)
-                )
+    for symbol in [*planted, (5, 0, None)]:
+        ticks += trades_with_one_odd_minute(*symbol)
 
     minutes = detect_unusual_trading(spark, tables(ticks=ticks), str(tmp_path))
     assert_rows(
         minutes.where("is_unusual").select("symbol", "minute_start", "main_cause"),
-        [(symbol, at(60 * minute), cause) for (symbol, minute), cause in planted.items()],
+        [(f"S{number}", at(60 * minute), cause) for number, minute, cause in planted],
     )
     ranks, scores = zip(*rows_of(minutes, "rank", "score"), strict=True)
     assert ranks == tuple(range(1, 6 * 40 + 2))

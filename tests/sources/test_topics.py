@@ -26,8 +26,8 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
 
 def test_record_ids_in_a_folder_are_unique_and_grow_with_the_batch(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
-    for batch_id in (0, 1, 1, 12):
-        messages = [("A", f"{batch_id:02}", number % 2, number) for number in range(6)]
+    for batch_id, size in [(0, 6), (1, 6), (1, 6), (2, 0), (12, 6)]:
+        messages = [("A", f"{batch_id:02}", number % 2, number) for number in range(size)]
         topic.publish(frame_of(spark, OUTGOING, messages).repartition(3), batch_id)
     ids, values = zip(*rows_of(topic.read(spark), "record_id", "msg_value"), strict=True)
     assert len(set(ids)) == 18
@@ -36,6 +36,11 @@ def test_record_ids_in_a_folder_are_unique_and_grow_with_the_batch(spark, tmp_pa
     assert folders == {"partition=0", "partition=1"}
 
 
+def test_a_missing_folder_is_an_error_and_not_an_empty_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no topic"):
+        FolderTopic(f"{tmp_path}/misspelt").read(spark)
+
+
 def test_a_folder_takes_only_one_writer(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     topic.claim(spark, "first")

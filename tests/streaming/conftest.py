@@ -13,6 +13,7 @@ class LiveTopic:
     def __init__(self, folder: Path):
         self._folder = folder
         self._next_id = 1
+        (folder / "topic").mkdir()
 
     def deliver(self, *rows: dict, table: str = "tick_messages") -> None:
         write_rows(self._folder / "topic" / f"{self._next_id}.parquet", table, rows, self._next_id)

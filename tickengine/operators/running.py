@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickengine.functions.columns import derive, named
 from tickengine.session import shuffle_partitions
@@ -85,45 +86,54 @@ def with_running(
 
 
 class _Cuts:
-    """At most ``_MAX_BLOCKS`` positions in the sort order. They enter the plan as constants, so a
-    task that is run again puts every row in the same block."""
+    """At most ``_MAX_BLOCKS`` positions in the sort order.
+
+    They enter the plan as constants, so a task that is run again puts every row in the same block.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        spark = rows.sparkSession
-        every = int(spark.conf.get(SAMPLE_EVERY_CONF, str(_DEFAULT_SAMPLE_EVERY)))
-        blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
         self._position = f"struct({', '.join([*keys, *order])})"
-        sample = (
-            rows.selectExpr(f"{self._position} AS position")
-            .where(f"pmod(hash(position), {every}) = 0")
-            .groupBy(*named(draw=f"pmod(xxhash64(position), {blocks * _SAMPLES_PER_BLOCK})"))
-            .agg(*named(position="min_by(position, xxhash64(position))"))
-        )
+        positions = rows.selectExpr(f"{self._position} AS position")
+        self._type = ArrayType(positions.schema["position"].dataType)
         in_order = "sort_array(collect_list(position))"
-        cuts = sample.selectExpr(f"filter({in_order}, (p, i) -> i % {_SAMPLES_PER_BLOCK} = 1) cuts")
-        self._type = cuts.schema["cuts"].dataType
-        self._json, groups = cuts.select(
-            F.to_json("cuts", _EXACT_JSON),
-            F.expr(f"array_distinct(transform(cuts, cut -> {_group_hash(keys, 'cut.')}))"),
-        ).first()
-        listed = ", ".join(map(str, groups))
-        self.is_cut_group = f"{_group_hash(keys)} IN ({listed})" if groups else "false"
-        self._steps = [1 << bit for bit in reversed(range(blocks.bit_length()))]
+        evenly_spaced = f"filter({in_order}, (drawn, i) -> i % {_SAMPLES_PER_BLOCK} = 1)"
+        cuts = (
+            _bounded_sample(positions)
+            .selectExpr(f"{evenly_spaced} AS cuts")
+            .selectExpr("explode(cuts) AS cut")
+            .select(F.to_json("cut", _EXACT_JSON), F.expr(_group_hash(keys, "cut.")))
+            .collect()
+        )
+        self._as_json = [text for text, _ in cuts]
+        groups = ", ".join(map(str, sorted({group for _, group in cuts})))
+        self.is_cut_group = f"{_group_hash(keys)} IN ({groups})" if cuts else "false"
 
     def number_blocks(self, rows: DataFrame) -> DataFrame:
         """Add ``block``: how many cuts lie at or before a row, or 0 in a group without cuts.
 
-        The binary search has one projection per step, which keeps it in generated code.
+        This is a binary search with one projection per level, which keeps it in generated code.
         """
-        search = rows.select(
-            "*",
-            F.from_json(F.lit(self._json), self._type, _EXACT_JSON).alias("cuts"),
-            *named(position=f"IF({self.is_cut_group}, {self._position}, NULL)", block="0"),
+        search = derive(
+            rows, position=f"IF({self.is_cut_group}, {self._position}, NULL)", block="0"
         )
-        for step in self._steps:
-            is_past = f"get(cuts, block + {step - 1}) <= position"
-            search = derive(search, block=f"block + IF({is_past}, {step}, 0)")
-        return search.drop("cuts", "position")
+        for height in reversed(range(len(self._as_json).bit_length())):
+            level = ",".join(self._as_json[2**height - 1 :: 2 ** (height + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), self._type, _EXACT_JSON), "block")
+            is_past = F.when(cut <= F.col("position"), 1).otherwise(0)
+            search = search.withColumn("block", F.expr("2 * block") + is_past)
+        return search.drop("position")
+
+
+def _bounded_sample(positions: DataFrame) -> DataFrame:
+    """A few ``positions`` per block, each about equally likely, found without counting the rows."""
+    spark = positions.sparkSession
+    every = int(spark.conf.get(SAMPLE_EVERY_CONF, str(_DEFAULT_SAMPLE_EVERY)))
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
+    return (
+        positions.where(f"pmod(hash(position), {every}) = 0")
+        .groupBy(*named(draw=f"pmod(xxhash64(position), {blocks * _SAMPLES_PER_BLOCK})"))
+        .agg(*named(position="min_by(position, xxhash64(position))"))
+    )
 
 
 def _group_hash(keys: Sequence[str], prefix: str = "") -> str:

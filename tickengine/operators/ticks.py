@@ -39,5 +39,8 @@ def trades_of(ticks: DataFrame) -> DataFrame:
 
 
 def tick_order(arrival_id: str) -> str:
-    """A value that orders ticks by time and, within one microsecond, by ``arrival_id``."""
-    return f"struct(tick_time, {arrival_id})"
+    """A value that orders ticks by time and, within one microsecond, by ``arrival_id``.
+
+    It is one wide number because Spark has to sort all rows to aggregate by a struct.
+    """
+    return f"(cast(unix_micros(tick_time) AS decimal(16)) * {2**64}BD + {arrival_id})"

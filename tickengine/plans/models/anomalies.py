@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import MINUTE, period_start
+from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY
 from tickengine.operators.lookup import Lookup
 from tickengine.operators.running import Running, with_running
 from tickengine.operators.ticks import SPREAD_BPS, trades_of
@@ -11,12 +12,9 @@ from tickengine.sources.scratch import materialize, output_folder
 from tickengine.sources.tables import read_table, write_table
 
 # What is measured of each minute. All are skewed, so they are compared on a log scale.
-TRAITS = {
-    "price_range_bps": "10000 * ln(max(price) / min(price))",
-    "mean_size": "avg(size)",
-    "spread_bps": f"avg({SPREAD_BPS})",
-    "trade_count": "count(*)",
-}
+TRAITS = ("price_change_bps", "price_range_bps", "mean_size", "spread_bps", "trade_count")
+# A price often stands still by chance, so only a larger move than usual is a departure.
+_ONLY_UPWARD = ("price_change_bps", "price_range_bps")
 
 # The market's usual variation counts for this many minutes of a symbol's own.
 _PRIOR_MINUTES = 10
@@ -39,9 +37,22 @@ def detect_unusual_trading(
 
 
 def minute_traits(trades: DataFrame) -> DataFrame:
-    """The ``TRAITS`` of each symbol's minutes with a trade."""
-    minute = named(minute_start=period_start("tick_time", MINUTE))
-    return trades.groupBy("symbol", *minute).agg(*named(**TRAITS))
+    """The ``TRAITS`` of each symbol's minutes with a trade.
+
+    The change is that of the median price since the day's previous such minute. So a lasting jump
+    shows in the change, and a stray price only in the range.
+    """
+    minutes = trades.groupBy(*DAY_KEY, *named(minute_start=period_start("tick_time", MINUTE))).agg(
+        *named(
+            level="percentile_approx(price, 0.5, 100)",
+            price_range_bps="10000 * ln(max(price) / min(price))",
+            mean_size="avg(size)",
+            spread_bps=f"avg({SPREAD_BPS})",
+            trade_count="count(*)",
+        )
+    )
+    change = f"10000 * abs(ln(level / lag(level) OVER ({SYMBOL_DAY} ORDER BY minute_start)))"
+    return derive(minutes, price_change_bps=change).select("symbol", "minute_start", *TRAITS)
 
 
 def ranked_departures(minutes: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
@@ -50,10 +61,7 @@ def ranked_departures(minutes: DataFrame, profiles: DataFrame, threshold: float)
     ``score`` is the distance from the profile's centre in units of its spread, and ``main_cause``
     names the trait that adds most to it. A trait that the profile lacks adds nothing.
     """
-    departures = {
-        f"{trait}_z": f"coalesce((log1p({trait}) - {trait}_centre) / {trait}_scale, 0)"
-        for trait in TRAITS
-    }
+    departures = {f"{trait}_z": _departure(trait) for trait in TRAITS}
     causes = ", ".join(f"struct(abs({trait}_z) AS size, '{trait}' AS trait)" for trait in TRAITS)
     scored = derive(
         derive(Lookup(profiles, ["symbol"]).join(minutes), **departures),
@@ -102,3 +110,8 @@ def learn_profiles(minutes: DataFrame) -> DataFrame:
             f"greatest(sqrt(({blend}) / (weight + {_PRIOR_MINUTES})), {_MIN_SCALE})"
         )
     return symbols.select("symbol", "history_minutes", *named(**columns))
+
+
+def _departure(trait: str) -> str:
+    distance = f"coalesce((log1p({trait}) - {trait}_centre) / {trait}_scale, 0)"
+    return f"greatest({distance}, 0)" if trait in _ONLY_UPWARD else distance

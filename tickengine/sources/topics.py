@@ -10,7 +10,7 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import derive, named
+from tickengine.functions.columns import named
 from tickengine.schemas import FRAME_COLUMNS, MESSAGE_COLUMNS, Fields, arrival_column, ddl
 from tickengine.sources.files import Folder
 from tickengine.sources.stores import append_batch
@@ -20,8 +20,8 @@ StartPosition = Literal["earliest", "latest"]
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
-# A folder's record id packs the batch, the writing task and the row's position in that task.
-_BATCH_BITS, _TASK_BITS, _ROW_BITS = 24, 15, 24
+# Within a batch, a folder's record ids tell apart up to this many writing tasks.
+_TASKS_PER_BATCH = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -79,19 +79,13 @@ class FolderTopic:
         The other columns are kept beside the message, so that ``read`` can give typed rows
         without parsing any JSON.
         """
-        if batch_id >> _BATCH_BITS:
-            raise ValueError(f"{self.path} is out of record ids; continue in a new folder")
         folders = {"partition": "msg_partition"} if "msg_partition" in messages.columns else {}
-        placed = derive(
-            messages,
-            task="bigint(spark_partition_id())",
-            position="monotonically_increasing_id() % shiftleft(1L, 33)",
-        )
-        fits = f"task < {1 << _TASK_BITS} AND position < {1 << _ROW_BITS}"
-        record_id = f"shiftleft({batch_id << _TASK_BITS} + task, {_ROW_BITS}) + position"
-        records = placed.select(
+        first_id = self._first_free_id(messages.sparkSession, batch_id)
+        row_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
+        in_batch = f"{row_in_task} * {_TASKS_PER_BATCH} + spark_partition_id()"
+        records = messages.select(
             *named(
-                record_id=f"IF({fits}, {record_id}, raise_error('batch too large; limit it'))",
+                record_id=f"{first_id}L + {in_batch}",
                 msg_partition=folders.get("partition", "0"),
                 msg_time="current_timestamp()",
                 msg_key="binary(msg_key)",
@@ -102,10 +96,24 @@ class FolderTopic:
         )
         append_batch(records, self.path, batch_id, split_by=list(folders))
 
+    def _first_free_id(self, spark: SparkSession, batch_id: int) -> int:
+        """The id after those of all earlier batches, so that ids grow with arrival."""
+        folder = Folder(spark, self.path)
+        earlier = next((n for n in reversed(range(batch_id)) if folder.exists(f"batch={n}")), None)
+        if earlier is None:
+            return 0
+        batch = FolderTopic(f"{folder.path}/batch={earlier}")
+
+        def after_its_last() -> str:
+            (last_id,) = batch.read(spark).selectExpr("max(record_id)").first()
+            return str(self._first_free_id(spark, earlier) if last_id is None else last_id + 1)
+
+        return int(Folder(spark, batch.path).remember("_next_id", after_its_last))
+
     def _location(self, spark: SparkSession) -> str:
         folder = Folder(spark, self.path)
         if not folder.exists():
-            folder.create()
+            raise FileNotFoundError(f"there is no topic at {self.path}")
         # A file stream refuses a single file, but accepts a pattern that matches only that file.
         parent, slash, name = folder.path.rpartition("/")
         return f"{parent}{slash}{{{name}}}" if folder.is_file else folder.path

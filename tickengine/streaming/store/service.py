@@ -17,6 +17,7 @@ from tickengine.operators.averages import (
 from tickengine.operators.bars import BAR_KEY
 from tickengine.operators.latest import latest_per_key
 from tickengine.schemas import AVERAGE_FIELDS, AVERAGE_TYPE, BAR_FIELDS, BAR_TYPE, Fields, ddl
+from tickengine.sources.files import Folder
 from tickengine.sources.scratch import cached
 from tickengine.sources.stores import Store
 from tickengine.sources.tables import table_path
@@ -43,6 +44,7 @@ def service_job(
     ``revise_for_seconds`` bounds the state; trades that come later than that are set aside.
     """
     tick_topic = f"{settings.sink}/ticks"
+    Folder(spark, tick_topic).create()
     ingest = replace(settings, sink=tick_topic, checkpoint=f"{settings.checkpoint}/ingest")
     storing = replace(
         settings,
