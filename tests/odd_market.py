@@ -1,8 +1,8 @@
 """A tiny market in which everything goes wrong often.
 
 All of it, the deliberately corrupted messages too, is made up for the tests. Times lie on a coarse
-grid, so ties and exact bounds are common. One symbol holds a third of the rows, and the second
-session runs across midnight.
+grid, so ties and exact bounds are common. One symbol holds a third of the rows, and the last of
+the three sessions runs across midnight.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,11 @@ from tests.rows import (
 
 # The last two sort differently by code point than by UTF-16 unit.
 SYMBOLS = ["0050", "0050", "0050", "50", "0050 ", "b", "MUCH_TOO_LONG", "Ａ", "\U0001f4c8"]
-SECONDS = [*range(150), *range(MIDNIGHT - 60, MIDNIGHT + 60)]
+SECONDS = [
+    *range(-86_400, -86_400 + 75),
+    *range(MIDNIGHT - 900, MIDNIGHT - 825),
+    *range(MIDNIGHT - 60, MIDNIGHT + 60),
+]
 
 # How long after its event time a row arrives: mostly soon, but also long before, or late.
 _DELAYS = [0.25] * 12 + [2, 14, 29.5, 30, 30.000001, 45, 400, -0.5, -120]

@@ -10,7 +10,8 @@ from tickengine.plans.bars.averaging import (
     rolling_averages,
     sliding_averages_with_bounds,
 )
-from tickengine.plans.bars.building import second_bars
+from tickengine.plans.bars.building import carry_forward_prices, second_bars
+from tickengine.plans.feed.archive import fill_quiet_seconds
 from tickengine.session import temporary_conf
 
 
@@ -79,6 +80,16 @@ def test_a_rolling_average_spans_time_and_reaches_across_midnight(spark, tables)
     assert_rows(averages.select("sma_5", "sma_10"), [(10.0, 10.0), (15.0, 15.0), (40.0, 30.0)])
 
 
+def test_a_whole_quiet_day_is_filled_but_nothing_is_carried_across_midnight(spark, tables):
+    seconds = [0, MIDNIGHT - 2, MIDNIGHT + 2]
+    data = tables(stored_bars=map(bar, seconds), ticks=map(trade, seconds))
+    prices = carry_forward_prices(spark, data).selectExpr("count(*)", "max(stale_seconds)")
+    assert_rows(prices, [(MIDNIGHT, MIDNIGHT - 3)])
+    beats = fill_quiet_seconds(spark, data)
+    extent = beats.selectExpr("count(*)", "min(tick_time)", "max(tick_time)")
+    assert_rows(extent, [(MIDNIGHT - 3, at(1), at(MIDNIGHT - 3))])
+
+
 def test_exponential_averages_go_on_across_arrow_batches(spark, odd_dir):
     with temporary_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         averages = exponential_averages(spark, odd_dir)

@@ -4,7 +4,7 @@ import json
 import time
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.rows import at, frame, message, trade
+from tests.rows import MIDNIGHT, at, frame, message, trade
 from tickengine.definitions import definition
 from tickengine.operators.messages import decode_ticks
 from tickengine.schemas import JSON_NAMES, MESSAGE_COLUMNS, TICK_FIELDS
@@ -51,6 +51,12 @@ def test_the_published_json_holds_exactly_the_ingested_ticks(spark, odd_dir):
     assert_matches_sql(ticks, definition(ingest_feed), odd_dir)
 
 
+def test_heartbeats_cover_a_whole_quiet_day_but_not_the_night(spark, tables):
+    frames = [frame(trade(second)) for second in (0, MIDNIGHT - 2, MIDNIGHT + 2)]
+    data = tables(feed_frames=frames, subscriptions=[{"symbol": "A", "msg_partition": 0}])
+    assert ingest_feed(spark, data).where("type = 'heartbeat'").count() == MIDNIGHT
+
+
 def test_the_wall_clock_gives_every_subscribed_symbol_one_heartbeat_a_second(spark, odd_dir):
     started = time.time()
     heartbeats = stream_clock_heartbeats(spark, odd_dir, seconds=2)

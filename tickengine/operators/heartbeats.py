@@ -6,6 +6,7 @@ from tickengine.functions.columns import derive, named
 from tickengine.functions.prices import DEFAULT_YESTERDAY_PRICE
 from tickengine.operators.day_blocks import SYMBOL_DAY
 from tickengine.operators.ticks import IS_REAL
+from tickengine.session import shuffle_partitions
 
 # What every heartbeat carries besides its symbol and time.
 HEARTBEAT_VALUES = {
@@ -85,4 +86,6 @@ def heartbeats_for_growth(spans: DataFrame) -> DataFrame:
     growth = spans.selectExpr(
         "symbol", "msg_partition", f"stack(2, {earlier}, {later}) AS (first_new, last_new)"
     )
-    return heartbeats_between(growth, "first_new", "last_new", "msg_partition")
+    # Spark would give these few rows to one task, although each becomes thousands.
+    spread = growth.repartition(shuffle_partitions(spans.sparkSession), "symbol", "first_new")
+    return heartbeats_between(spread, "first_new", "last_new", "msg_partition")

@@ -46,9 +46,7 @@ def liquidity_classes(bars: DataFrame, classes: int) -> DataFrame:
     if not coordinates:
         return derive(symbols, cluster="0")
 
-    points = symbols.withColumn(
-        "features", array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
-    )
+    points = symbols.withColumn("features", array_to_vector(F.array(*map(F.expr, coordinates))))
     model = _best_fit(points, classes, total_variance=count * len(coordinates))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranks = ", ".join(str(sorted(centres).index(centre)) for centre in centres)

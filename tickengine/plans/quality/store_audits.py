@@ -155,15 +155,15 @@ def delay_percentiles(stored_bars: DataFrame, stored_averages: DataFrame) -> Dat
         },
         sample_from=rows,
     )
+    percentiles = {
+        f"p{p}_us": f"min(IF(100 * reached >= {p} * total, delay, NULL))" for p in (50, 95, 99)
+    }
     return ranked.groupBy(*group).agg(
         *named(
             row_count="sum(copies)",
             early_count="sum(IF(delay < 0, copies, 0))",
             over_30s_count=f"sum(IF(delay > {30 * MICROS_PER_SECOND}, copies, 0))",
-            **{
-                f"p{p}_us": f"min(IF(100 * reached >= {p} * total, delay, NULL))"
-                for p in (50, 95, 99)
-            },
+            **percentiles,
             max_us="max(delay)",
         )
     )

@@ -18,7 +18,7 @@ BYTES_PER_TASK_CONF = "spark.tickengine.replay.bytesPerTask"
 _DEFAULT_BYTES_PER_TASK = 64 << 20
 
 # The state of this much input fits easily on the heap, where it is quicker than on disk.
-_IN_MEMORY_BYTES_PER_CORE = 4 << 20
+_IN_MEMORY_BYTES_PER_CORE = 1 << 20
 
 
 def replay_settings(spark: SparkSession, data_dir: str, table: str) -> StreamSettings:
