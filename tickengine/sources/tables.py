@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickengine.functions.columns import quoted
 from tickengine.schemas import TABLES, ddl
 from tickengine.sources.files import Folder
 
@@ -47,4 +48,5 @@ def decoding_tasks(spark: SparkSession, table_bytes: int) -> int | None:
 def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back. An existing table is never overwritten."""
     frame.write.partitionBy(*split_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written.selectExpr(*map(quoted, frame.columns))
