@@ -12,6 +12,8 @@ _BLOCK_TAGS = HEADINGS | set(
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that hold a piece of running text, rather than a part of the page.
+TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text for the reader.
@@ -28,6 +30,9 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# As in browsers, elements that are nested deeper than this become siblings.
+_MAX_DEPTH = 512
+_TAG_START = re.compile(r"<(?:[A-Za-z/!]|\Z)")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -36,19 +41,30 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A block-level element, which holds the page's blocks from ``first`` to before ``after``.
 
-    ``names`` are the words in its class, id and role. Elements have the same ``path`` if they and
-    their ancestors have the same tags and classes.
+    ``names`` are the words in its ``css_class``, id and role.
     """
 
     tag: str
     names: frozenset[str]
+    css_class: str
     parent: "Element | None"
-    path: int
     first: int
     after: int = 0
 
-    def holds(self, block_number: int) -> bool:
-        return self.first <= block_number < self.after
+    def holds(self, block: "Block") -> bool:
+        return self.first <= block.number < self.after
+
+    def is_like(self, other: "Element") -> bool:
+        """Whether both are the same, or are parts of one series: sections, or of one class."""
+        same_kind = (self.tag, self.css_class) == (other.tag, other.css_class)
+        return self is other or (same_kind and (self.css_class != "" or self.tag == "section"))
+
+    def container(self) -> "Element":
+        """The nearest element, from this one outwards, that is more than a piece of text."""
+        element = self
+        while element.tag in TEXT_TAGS:
+            element = element.parent
+        return element
 
 
 @dataclass(eq=False)
@@ -60,12 +76,25 @@ class Block:
     link_chars: int
     element: Element
 
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+    def distance_to(self, other: "Block") -> int:
+        """How many blocks the smallest element around both of them holds."""
+        element = self.element
+        while not element.holds(other):
+            element = element.parent
+        return element.after - element.first
+
 
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's blocks, and its elements with each parent before its children. Any text is accepted."""
+    """The blocks of any text, and its elements with each parent before its children."""
     parser = _BlockParser()
+    if (cut := html.rfind("<")) > html.rfind(">") and _TAG_START.match(html, cut):
+        html = html[:cut]
     # Browsers take every marked section for a comment, but the parser refuses unknown ones.
-    parser.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html).replace("<![", "<!-["))
+    parser.feed(html.replace("<![", "<!-["))
     parser.close()
     return parser.blocks, parser.elements
 
@@ -74,10 +103,9 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.elements = [Element("html", frozenset(), None, 0, 0)]
+        self.elements = [Element("html", frozenset(), "", None, 0)]
         self._current = self.elements[0]
         self._open_tags: Counter[str] = Counter()
-        self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
@@ -134,12 +162,13 @@ class _BlockParser(HTMLParser):
             self._leave()
         if tag in _VOID_TAGS:
             return
+        if self._open_tags.total() >= _MAX_DEPTH:
+            self._leave()
         labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         names = [*_NAME_PART.findall(labels), *(["hidden"] if _is_hidden(attributes) else [])]
-        step = self._current.path, tag, attributes.get("class")
-        path = self._paths.setdefault(step, len(self._paths) + 1)
+        css_class = attributes.get("class", "")
         self._current = Element(
-            tag, frozenset(map(str.lower, names)), self._current, path, len(self.blocks)
+            tag, frozenset(map(str.lower, names)), css_class, self._current, len(self.blocks)
         )
         self.elements.append(self._current)
         self._open_tags[tag] += 1

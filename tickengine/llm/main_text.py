@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
 from itertools import accumulate
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickengine.llm.batches import measure_texts, with_fields
-from tickengine.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from tickengine.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, parse_blocks
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -43,8 +44,9 @@ _FURNITURE_NAMES = frozenset(
     notice pager pagination popup promo related replies reply respond share side sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Elements that hold a piece of running text, rather than a part of the page.
-_TEXT_TAGS = HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
+_TABLE_CELLS = frozenset({"caption", "td", "th"})
+# So many bad blocks between a headline and the body are a menu, which makes it the site's title.
+_MENU_BLOCKS = 3
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -98,139 +100,152 @@ def _extract(pages: pa.Array, rules: BlockRules) -> dict:
 
 def _main_blocks(blocks: list[Block], elements: list[Element], rules: BlockRules) -> list[Block]:
     furniture = _furniture(blocks, elements)
-    candidates = [block for block in blocks if block.element not in furniture]
-    if not candidates:
-        return []
-    region, is_marked = _article_region(candidates)
-    labels = [
-        _first_pass(block, is_marked, rules) if region.holds(block.number) else Label.BAD
-        for block in candidates
-    ]
-    labels = _second_pass(candidates, labels, is_marked)
-    return [block for block, label in zip(candidates, labels, strict=True) if label is Label.GOOD]
+    blocks = [block for block in blocks if block.element not in furniture]
+    if article := _marked_as("article", blocks, elements):
+        blocks = list(filter(article.holds, blocks))
+        return _good_blocks(blocks, set(blocks), rules)
+    if main := _marked_as("main", blocks, elements):
+        blocks = list(filter(main.holds, blocks))
+    headed = {main, *(block.element.container() for block in blocks if block.element.tag == "h1")}
+    favoured = {block for block in blocks if block.element.container() in headed}
+    return _around_the_body(_good_blocks(blocks, favoured, rules), blocks, rules)
+
+
+def _good_blocks(blocks: list[Block], favoured: set[Block], rules: BlockRules) -> list[Block]:
+    """Both passes. Near-good blocks are settled first, so they can pass their class to short ones."""
+    labels = [_first_pass(block, block in favoured, rules) for block in blocks]
+    if Label.GOOD not in labels:
+        best = Label.NEAR_GOOD if Label.NEAR_GOOD in labels or not favoured else Label.SHORT
+        labels = [Label.GOOD if label is best else label for label in labels]
+    for undecided in (Label.NEAR_GOOD, Label.SHORT):
+        labelled = list(zip(blocks, labels, strict=True))
+        decided = [pair if pair[1] in (Label.GOOD, Label.BAD) else None for pair in labelled]
+        before = accumulate(decided, lambda last, own: own or last)
+        after = reversed(list(accumulate(reversed(decided), lambda last, own: own or last)))
+        labels = [
+            _inherited(block, label, neighbours, block in favoured) if label is undecided else label
+            for (block, label), *neighbours in zip(labelled, before, after, strict=True)
+        ]
+    return [block for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD]
 
 
-def _first_pass(block: Block, in_article: bool, rules: BlockRules) -> Label:
+def _first_pass(block: Block, is_favoured: bool, rules: BlockRules) -> Label:
     length = len(block.text)
-    if in_article and block.element.tag == "h1":
-        return Label.GOOD
-    most_links = rules.max_link_density_in_article if in_article else rules.max_link_density
+    most_links = rules.max_link_density_in_article if is_favoured else rules.max_link_density
     if block.link_chars > most_links * length:
         return Label.BAD
+    if block.element.tag == "h1":
+        return Label.GOOD
     if length < rules.short_length:
         return Label.SHORT
     words = block.text.lower().encode().translate(_WITHOUT_PUNCTUATION).decode().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if stop_density >= rules.high_stop_density and (in_article or length >= rules.long_length):
+    is_running_text = is_favoured or block.element.tag in TEXT_TAGS
+    if stop_density >= rules.high_stop_density and (is_running_text or length >= rules.long_length):
         return Label.GOOD
-    is_running_text = in_article or block.element.tag in _TEXT_TAGS
-    return Label.NEAR_GOOD if is_running_text or stop_density >= rules.low_stop_density else Label.BAD
-
-
-def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) -> list[Label]:
-    """Near-good blocks are settled first, so that they can pass their class on to short ones."""
-    if Label.GOOD not in labels:
-        best = {Label.NEAR_GOOD, Label.SHORT} if in_article else {Label.NEAR_GOOD}
-        labels = [Label.GOOD if label in best else label for label in labels]
-    for undecided in (Label.NEAR_GOOD, Label.SHORT):
-        decided = [
-            (block, label) if label in (Label.GOOD, Label.BAD) else None
-            for block, label in zip(blocks, labels, strict=True)
-        ]
-        before = list(accumulate(decided, lambda last, own: own or last))
-        after = list(accumulate(reversed(decided), lambda last, own: own or last))[::-1]
-        labels = [
-            _inherited(block, label, neighbours, in_article) if label is undecided else label
-            for block, label, *neighbours in zip(blocks, labels, before, after, strict=True)
-        ]
-    return labels
-
-
-def _inherited(block: Block, label: Label, neighbours: list, in_article: bool) -> Label:
-    """The class of the nearer neighbour. In doubt running text is good, and a loose line bad."""
-    distances = {Label.GOOD: float("inf"), Label.BAD: float("inf")}
-    for other, other_label in filter(None, neighbours):
-        shared = _enclosing(block.element, other.number)
-        distances[other_label] = min(distances[other_label], shared.after - shared.first)
-    is_between_good = all(own and own[1] is Label.GOOD for own in neighbours)
-    is_running_text = label is Label.NEAR_GOOD or block.element.tag in _TEXT_TAGS
-    is_nearer_good = distances[Label.GOOD] <= distances[Label.BAD] and Label.GOOD in {
-        own[1] for own in neighbours if own
-    }
-    is_good = is_between_good or (is_nearer_good and (is_running_text or in_article))
+    if is_running_text or stop_density >= rules.low_stop_density:
+        return Label.NEAR_GOOD
+    return Label.BAD
+
+
+def _inherited(block: Block, label: Label, neighbours: list, is_favoured: bool) -> Label:
+    """The class of the nearer neighbour, good on a tie. A loose short line needs two good ones."""
+    good, bad = (
+        [block.distance_to(other) for other, its in filter(None, neighbours) if its is wanted]
+        for wanted in (Label.GOOD, Label.BAD)
+    )
+    is_text = block.element.tag in TEXT_TAGS or block.element.tag in _TABLE_CELLS
+    if is_text or is_favoured or label is Label.NEAR_GOOD:
+        is_good = bool(good) and min(good) <= min(bad, default=inf)
+    else:
+        is_good = len(good) == 2 or block.distance_to(block) in good
     return Label.GOOD if is_good else Label.BAD
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that the markup sets apart from the article, and all inside them.
 
-    A wrapper around the article may have such a name too, as in ``has-sidebar``. It is told by
-    holding the main element, or the headline and most of the text. An article's own header keeps
-    its headings.
+    An article inside another is a comment, and an article's own header keeps only its headings.
     """
-    chars_before = list(accumulate((len(b.text) - b.link_chars for b in blocks), initial=0))
-    headlines_before = list(accumulate((b.element.tag == "h1" for b in blocks), initial=0))
+    tally = _Tally(blocks, len(blocks))
     main = next((element for element in elements if element.tag == "main"), None)
 
     def wraps_article(element: Element) -> bool:
-        if element.tag == "body" or (main and element.first <= main.first < main.after <= element.after):
-            return True
-        has_headline = headlines_before[element.after] > headlines_before[element.first]
-        chars = chars_before[element.after] - chars_before[element.first]
-        return has_headline and element.after - element.first > 1 and 2 * chars > chars_before[-1]
+        """A wrapper may be named like furniture too, as in ``has-sidebar``."""
+        holds_main = main and element.first <= main.first < main.after <= element.after
+        holds_most = 2 * tally.chars(element) > tally.chars(elements[0])
+        has_story = tally.has_headline(element) and element.after - element.first > 1
+        return element.tag == "body" or holds_main or (holds_most and has_story)
 
-    furniture, in_article, in_article_header = set(), set(), set()
+    furniture, in_article, in_header = set(), set(), set()
     for element in elements:
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        if element.tag in ("article", "main") or element.parent in in_article:
+        marks = {*(element.names & _FURNITURE_NAMES), *({element.tag} & _FURNITURE_TAGS)}
+        if element.parent in in_article:
+            marks |= {element.tag} & {"article"}
+        if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        if element.parent in in_article_header or (marks == {"header"} and element in in_article):
-            in_article_header.add(element)
-            marks -= {"header"}
+        is_inside = element in in_article or (main and main.first <= element.first < main.after)
+        if element.parent in in_header or (marks == {"header"} and is_inside):
+            in_header.add(element)
+            marks.discard("header")
         if element.parent in furniture or (marks and not wraps_article(element)):
             furniture.add(element)
-    return furniture | {element for element in in_article_header if element.tag not in HEADINGS}
+    return furniture | {element for element in in_header if element.tag not in HEADINGS}
+
+
+class _Tally:
+    """What each element holds of some of a page's ``size`` blocks, in constant time."""
+
+    def __init__(self, blocks: list[Block], size: int):
+        chars, headlines = [0] * size, [0] * size
+        for block in blocks:
+            chars[block.number] = block.plain_chars
+            headlines[block.number] = block.element.tag == "h1"
+        self._chars_before = list(accumulate(chars, initial=0))
+        self._headlines_before = list(accumulate(headlines, initial=0))
+
+    def chars(self, element: Element) -> int:
+        return self._chars_before[element.after] - self._chars_before[element.first]
 
+    def has_headline(self, element: Element) -> bool:
+        return self._headlines_before[element.after] > self._headlines_before[element.first]
 
-def _article_region(blocks: list[Block]) -> tuple[Element, bool]:
-    """The element around the article, and whether the markup itself calls it one.
 
-    The body is the container with the most text directly in it, and any others like it. Unless an
-    article element encloses that, the region reaches out to the last headline before the body.
+def _marked_as(tag: str, blocks: list[Block], elements: list[Element]) -> Element | None:
+    """The fullest element with this tag, unless it is a mere teaser."""
+    tally = _Tally(blocks, elements[0].after)
+    marked = [element for element in elements if element.tag == tag and tally.chars(element)]
+    best = max(marked, key=lambda own: (tally.has_headline(own), tally.chars(own)), default=None)
+    if best and (tally.has_headline(best) or 5 * tally.chars(best) >= tally.chars(elements[0])):
+        return best
+    return None
+
+
+def _around_the_body(good: list[Block], blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The ``good`` blocks from the headline to the end of the body.
+
+    The body is the container with the most good text, and any others like it. One with a headline
+    of its own needs only a fifth as much.
     """
     weights: Counter[Element] = Counter()
-    containers: dict[Element, Element] = {}
-    for block in blocks:
-        weights[_container(block.element, containers)] += len(block.text) - block.link_chars
+    for block in good:
+        weights[block.element.container()] += block.plain_chars
+    headlines = [block for block in good if block.element.tag == "h1"]
+    for container in {headline.element.container() for headline in headlines}:
+        if weights[container] >= rules.long_length:
+            weights[container] *= 5
+    if not weights:
+        return []
+
     richest = max(weights, key=weights.__getitem__)
-    region = richest
-    while region.parent and region.tag != "article":
-        region = region.parent
-    if region.tag == "article":
-        return region, True
-
-    region = richest
-    for container in weights:
-        if container.path == richest.path:
-            region = _enclosing(region, container.first)
-    headlines = [b.number for b in blocks if b.element.tag == "h1" and b.number < region.after]
-    if headlines:
-        region = _enclosing(region, headlines[-1])
-    return region, region.tag == "main" or bool(headlines and richest.holds(headlines[-1]) and region is richest and region.tag not in ("html", "body"))
-
-
-def _container(element: Element, known: dict[Element, Element]) -> Element:
-    """The nearest element, from ``element`` outwards, that is more than a piece of running text."""
-    passed = []
-    while element.tag in _TEXT_TAGS and element not in known:
-        passed.append(element)
-        element = element.parent
-    container = known.get(element, element)
-    known.update(dict.fromkeys(passed, container))
-    return container
-
-
-def _enclosing(element: Element, block_number: int) -> Element:
-    while not element.holds(block_number):
-        element = element.parent
-    return element
+    body = [
+        block.number
+        for block in good
+        if block.element.container().is_like(richest)
+        or (richest.holds(block) and block.element.container().tag in {"section", *_TABLE_CELLS})
+    ]
+    first = max((block.number for block in headlines if block.number <= body[0]), default=body[0])
+    passed_over = {block for block in blocks if first < block.number < body[0]}.difference(good)
+    if len(passed_over) >= _MENU_BLOCKS:
+        first = body[0]
+    return [block for block in good if first <= block.number <= body[-1]]
