@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickengine.functions.columns import named
-from tickengine.llm.batches import private_name, quoted, with_fields
+from tickengine.functions.columns import named, quoted
+from tickengine.llm.batches import private_name, with_fields
 from tickengine.operators.lookup import Lookup
 from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import write_table

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickengine.functions.columns import derive, named
-from tickengine.llm.batches import columns_of, private_name, quoted, valid_text, with_fields
+from tickengine.functions.columns import derive, named, quoted
+from tickengine.llm.batches import columns_of, private_name, valid_text, with_fields
 from tickengine.operators.lookup import Lookup
 from tickengine.sources.scratch import materialize
 
