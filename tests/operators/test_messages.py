@@ -24,6 +24,8 @@ def test_each_unusable_message_gets_its_first_fault(spark, tables):
         (f"[{sound}]", "not_object"),
         (f"{sound} trailing", "not_object"),
         (f"{sound},{sound}", "not_object"),
+        (f'{sound}],"x":[1', "not_object"),
+        (f"{sound},{{}}]}} and so on", "not_object"),
         (sound.replace('"', "'"), "not_object"),
         (b'{"symbol": "\xff"}', "not_object"),
         ("{}", "no_symbol"),

@@ -4,6 +4,10 @@ A message must be exactly one complete JSON object. Inside it, a field that does
 declared type becomes null and leaves the other fields intact.
 """
 
+import re
+from secrets import token_hex
+
+_SEAL = f"seal{token_hex(6)}"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EPOCH_MICROS = r"^[0-9]{16}\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -13,13 +17,15 @@ def parse_object(text: str, object_type: str) -> str:
     """``text`` as ``object_type``; null unless it is exactly one complete JSON object.
 
     ``from_json`` ignores whatever follows the first value, and returns the same row of nulls for
-    ``{}`` as for garbage. Parsing the text as the only element of an array that has to be closed
-    properly tells these cases apart without a second pass.
+    ``{}`` as for garbage. Parsing the text as the first of exactly two elements of an array tells
+    these cases apart without a second pass. The array's name and its second element are a random
+    word, so a message cannot close the array itself and supply its own ending.
     """
-    framed = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({framed}, 'items array<{object_type}>, closed boolean', {_OPTIONS})"
-    only_item = "IF(parsed.closed AND size(parsed.items) = 1, get(parsed.items, 0), NULL)"
-    return f"transform(array({parsed}), parsed -> {only_item})[0]"
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":""}}]}}')"""
+    item_type = re.sub("^struct<", f"struct<{_SEAL} string, ", object_type)
+    items = f"from_json({framed}, '{_SEAL} array<{item_type}>', {_OPTIONS}).{_SEAL}"
+    is_sealed = f"size(items) = 2 AND get(items, 1)['{_SEAL}'] = ''"
+    return f"transform(array({items}), items -> IF({is_sealed}, get(items, 0), NULL))[0]"
 
 
 def epoch_instant(text: str) -> str:
