@@ -4,7 +4,6 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame_of
@@ -29,8 +28,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_rows(connected_components(frame_of(spark, "a bigint, b bigint", edges * 2)), expected)
 
 
-@pytest.mark.parametrize("levels_per_task", [1000, 2], ids=["in_memory", "across_the_cluster"])
-def test_clipping_repeats_until_nothing_stands_out(spark, levels_per_task):
+def test_clipping_repeats_until_nothing_stands_out(spark):
     levels = [
         *[("layered", 99.0, 40), ("layered", 101.0, 40)],
         *[("layered", 150.0, 1), ("layered", 1e4, 1), ("layered", 1e7, 1)],
@@ -39,7 +37,7 @@ def test_clipping_repeats_until_nothing_stands_out(spark, levels_per_task):
     ]
     frame = frame_of(spark, "name string, price double, trade_count bigint", levels)
     assert_rows(
-        surviving_ranges(frame, ["name"], 4.0, levels_per_task),
+        surviving_ranges(frame, ["name"], 4.0),
         [("layered", 99.0, 101.0, 3), ("flat", 0.1, 0.1, 0), ("few", 1.0, 1e6, 0)],
     )
 

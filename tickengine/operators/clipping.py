@@ -3,83 +3,43 @@
 from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named
-from tickengine.operators.lookup import Lookup
-from tickengine.sources.scratch import materialize
+from tickengine.operators.lookup import cached_lookup
+from tickengine.sources.scratch import materialize, scratch_folder
 
 # Keeps a group of equal prices, whose deviation is 0, from being clipped by rounding noise.
 _SLACK = 0.000001
 
 
-def surviving_ranges(
-    levels: DataFrame, keys: Sequence[str], deviations: float, levels_per_task: int = 50_000
-) -> DataFrame:
+def surviving_ranges(levels: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     """Per group, the ``low_price`` and ``high_price`` that survive and the ``rounds`` it took.
 
     ``levels`` has one row per group and ``price``, weighted by ``trade_count``. What survives is
-    always a range of prices. A group with at most ``levels_per_task`` different prices is clipped
-    to the end in memory; larger ones are clipped across the cluster, one pass per round.
+    always a range of prices. Each round aggregates only the groups that are not settled yet, and
+    adds those that it settles to one table.
     """
     if deviations < 1:
         raise ValueError("with less than one deviation, every price of a group could be dropped")
-    sizes = levels.groupBy(*keys).count()
-    large = Lookup(sizes.where(f"count > {levels_per_task}").select(*keys), keys)
-    if large.is_empty:
-        return _clip_in_memory(levels, keys, deviations)
-    return _clip_in_memory(large.join(levels, "left_anti"), keys, deviations).unionByName(
-        _clip_in_passes(large.join(levels, "left_semi"), keys, deviations)
-    )
-
-
-def _clip_in_memory(levels: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    @F.pandas_udf("low_price double, high_price double, rounds int")
-    def clip(prices: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        ranges = [_clip_group(*group, deviations) for group in zip(prices, weights, strict=True)]
-        return pd.DataFrame(ranges, columns=["low_price", "high_price", "rounds"])
-
-    groups = levels.groupBy(*keys).agg(
-        *named(levels="sort_array(collect_list(struct(price, trade_count)))")
-    )
-    clipped = groups.select(*keys, clip("levels.price", "levels.trade_count").alias("survivors"))
-    return clipped.select(*keys, "survivors.*")
-
-
-def _clip_group(
-    prices: np.ndarray, weights: np.ndarray, deviations: float
-) -> tuple[float, float, int]:
-    rounds = 0
-    while True:
-        distance = np.abs(prices - np.average(prices, weights=weights))
-        far = distance > deviations * np.sqrt(np.average(distance**2, weights=weights)) + _SLACK
-        if not far.any():
-            return prices.min(), prices.max(), rounds
-        prices, weights, rounds = prices[~far], weights[~far], rounds + 1
-
-
-def _clip_in_passes(levels: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    settled = scratch_folder(levels.sparkSession, "clipped")
+    mean = named(mean="sum(trade_count * price) / sum(trade_count)")
     deviation = "sqrt(sum(trade_count * distance * distance) / sum(trade_count))"
-    settled = None
+    spread = named(
+        band=f"{deviations} * {deviation} + {_SLACK}",
+        farthest="max(distance)",
+        low_price="min(price)",
+        high_price="max(price)",
+    )
     for rounds in count():
-        means = levels.groupBy(*keys).agg(
-            *named(mean="sum(trade_count * price) / sum(trade_count)")
-        )
-        measured = derive(Lookup(means, keys).join(levels), distance="abs(price - mean)")
-        bands = measured.groupBy(*keys).agg(
-            *named(band=f"{deviations} * {deviation} + {_SLACK}", farthest="max(distance)")
-        )
-        judged = materialize(Lookup(bands, keys).join(measured), "clipping")
-        ranges = (
-            judged.where("farthest <= band")
-            .groupBy(*keys)
-            .agg(*named(low_price="min(price)", high_price="max(price)", rounds=str(rounds)))
-        )
-        settled = ranges if settled is None else settled.unionByName(ranges)
-        levels = judged.where("farthest > band AND distance <= band").select(*levels.columns)
+        with cached_lookup(levels.groupBy(*keys).agg(*mean), keys) as means:
+            measured = derive(means.join(levels), distance="abs(price - mean)")
+            bands = measured.groupBy(*keys).agg(*spread)
+            with cached_lookup(bands, keys) as limits:
+                ranges = derive(bands.where("farthest <= band"), rounds=str(rounds))
+                ranges.write.mode("append").parquet(settled)
+                nearer = limits.join(measured).where("farthest > band AND distance <= band")
+                levels = materialize(nearer.select(*levels.columns), "clipping")
         if levels.isEmpty():
             break
-    return settled
+    return levels.sparkSession.read.schema(ranges.schema).parquet(settled).drop("band", "farthest")

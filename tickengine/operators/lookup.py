@@ -1,10 +1,13 @@
 """Joins of a large, skewed table with a table that has only a few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickengine.sources.scratch import cached
+
 BROADCAST_BYTES_CONF = "spark.tickengine.lookup.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
@@ -40,9 +43,18 @@ class Lookup:
         return in_place.unionByName(shuffled)
 
 
+@contextmanager
+def cached_lookup(table: DataFrame, keys: Sequence[str]) -> Iterator[Lookup]:
+    """A lookup whose table is computed only once, both to be measured and to be joined."""
+    with cached(table):
+        yield Lookup(table, keys)
+
+
 def _bytes_in_memory(table: DataFrame) -> int:
-    texts = [
-        f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    sizes = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.endswith(">"):
+            sizes.append(f"coalesce(octet_length(to_json({name})), 0)")
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
