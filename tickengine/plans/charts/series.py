@@ -6,11 +6,10 @@ from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import clock_label, market_date, plus_seconds
 from tickengine.operators.averages import ma_type
 from tickengine.operators.bars import BAR_KEY, current_bars
+from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY_ORDER
 from tickengine.operators.latest import latest_per_key
 from tickengine.operators.messages import IS_READABLE, decode_averages, decode_bars
-from tickengine.operators.running import Running, with_running
 from tickengine.schemas import AVERAGE_TYPE, BAR_TYPE
-from tickengine.sources.scratch import materialize
 from tickengine.sources.tables import read_spread, read_table
 
 _DRAWN = ["vwap_price_per_sec", "size_per_sec"]
@@ -40,10 +39,7 @@ def chart_points(bar_messages: DataFrame, average_messages: DataFrame) -> DataFr
     points = latest_per_key(bars, BAR_KEY, "record_id", _DRAWN).join(
         latest_per_key(averages, BAR_KEY, "record_id", ["sma_value"]), list(BAR_KEY), "left"
     )
-    numbered = with_running(
-        materialize(points, "points"), ["symbol"], ["start_time"], {"point_no": Running("sum", "1")}
-    )
-    return numbered.selectExpr(
+    return _numbered(points).selectExpr(
         *BAR_KEY,
         "point_no",
         f"{clock_label('start_time')} AS time_label",
@@ -80,3 +76,16 @@ def day_series(bars: DataFrame) -> DataFrame:
         "points.price AS prices",
         "points.size AS sizes",
     )
+
+
+def _numbered(points: DataFrame) -> DataFrame:
+    """Adds ``point_no``: the point's place in its symbol's day, plus the points of earlier days."""
+    dated = derive(points, trade_date=f"coalesce({market_date('start_time')}, DATE '1970-01-01')")
+    placed = derive(dated, place=f"row_number() OVER ({SYMBOL_DAY_ORDER})")
+    # Using the whole row, and a date that cannot be null, leaves both sides of the join with the
+    # same input. Spark then shares their shuffle instead of decoding the topics twice.
+    last_place = f"max(struct(place, {', '.join(points.columns)})).place"
+    days = placed.groupBy(*DAY_KEY).agg(*named(size=last_place))
+    earlier = "sum(size) OVER (PARTITION BY symbol ORDER BY trade_date) - size AS earlier"
+    joined = placed.join(days.selectExpr(*DAY_KEY, earlier), list(DAY_KEY))
+    return derive(joined, point_no="earlier + place")
