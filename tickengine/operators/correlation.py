@@ -1,8 +1,9 @@
 """Short-term returns, and an exact search for strongly correlated symbols.
 
 The search has to consider every pair of symbols but never turns pairs into rows. Symbols are dealt
-into blocks, and one task correlates two blocks by matrix products while the time slots stream past.
-It reports one row per linked symbol, even if all of them are linked with each other.
+into blocks by when they trade, and only blocks with enough slots in common meet. One task
+correlates two blocks by matrix products while their common slots stream past. It reports one row
+per linked symbol, even if all of them are linked with each other.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from tickengine.functions.market_time import period_start
 from tickengine.functions.prices import NOISE
 from tickengine.operators.day_blocks import IS_OWN_ROW, in_day_blocks, over_seconds
 from tickengine.operators.lookup import Lookup
+from tickengine.operators.running import Running, with_running
 from tickengine.session import shuffle_partitions
 from tickengine.sources.scratch import materialize
 
@@ -55,13 +57,14 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
     edges from ``node`` to ``reaches`` connect exactly the symbols that chains of links connect.
     """
     spark = returns.sparkSession
-    counts = returns.groupBy("symbol").agg(*named(slots="count(*)", centre="avg(log_return)"))
-    eligible = counts.where(f"slots >= {rule.min_slots}")
+    figures = named(slots="count(*)", centre="avg(log_return)", first="min(slot)", last="max(slot)")
+    counts = returns.groupBy("symbol").agg(*figures)
+    eligible = materialize(counts.where(f"slots >= {rule.min_slots}"), "eligible")
+    symbols = eligible.count()
     # Enough blocks for the matrices to fit in memory and for their pairs to occupy every core.
-    blocks = max(
-        ceil(eligible.count() / block_size), isqrt(2 * spark.sparkContext.defaultParallelism)
-    )
-    dealt = derive(eligible, block=f"pmod(xxhash64(symbol), {blocks})")
+    blocks = max(ceil(symbols / block_size), isqrt(2 * spark.sparkContext.defaultParallelism))
+    in_order = with_running(eligible, [], ["first", "last", "symbol"], {"rank": Running("sum", "1")})
+    dealt = derive(in_order, block=f"(rank - 1) * {blocks} DIV {max(symbols, 1)}")
     seats = materialize(
         derive(dealt, seat="row_number() OVER (PARTITION BY block ORDER BY symbol) - 1"), "seats"
     )
@@ -71,16 +74,18 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
         .groupBy("block", "slot")
         .agg(*named(vector="collect_list(struct(seat, log_return - centre AS value))"))
     )
-    found = _tiles(vectors, blocks).mapInArrow(
+    found = _tiles(materialize(vectors, "vectors"), blocks, rule.min_slots).mapInArrow(
         partial(_search_tiles, rule=rule, blocks=blocks),
         "node bigint, links bigint, reaches bigint",
     )
     return found.join(seats.selectExpr("symbol", f"seat * {blocks}L + block AS node"), "node")
 
 
-def _tiles(vectors: DataFrame, blocks: int) -> DataFrame:
+def _tiles(vectors: DataFrame, blocks: int, min_slots: int) -> DataFrame:
     """Per ``tile``, a pair of blocks, the two blocks' vectors in each slot that both have."""
-    paired = vectors.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
+    second = "unix_seconds(slot)"
+    placed = derive(vectors, word=f"shiftright({second}, 6)", bit=f"shiftleft(1L, int({second} & 63))")
+    paired = placed.join(_common_slots(placed, min_slots), ["block", "word"]).where("common & bit <> 0")
     return (
         derive(paired, tile=f"least(block, partner) * {blocks} + greatest(block, partner)")
         .repartition(shuffle_partitions(vectors.sparkSession), "tile")
@@ -91,11 +96,19 @@ def _tiles(vectors: DataFrame, blocks: int) -> DataFrame:
                 high="first(IF(block >= partner, vector, NULL), true)",
             )
         )
-        .where("low IS NOT NULL AND high IS NOT NULL")
         .sortWithinPartitions("tile")
     )
 
 
+def _common_slots(placed: DataFrame, min_slots: int) -> DataFrame:
+    """For each ``block`` and ``partner`` that share enough slots: those, as a bitmap per ``word``."""
+    bitmaps = placed.groupBy("block", "word").agg(*named(bits="bit_or(bit)"))
+    theirs = bitmaps.selectExpr("block AS partner", "word", "bits AS their_bits")
+    overlaps = derive(bitmaps.join(theirs, "word"), common="bits & their_bits")
+    totals = derive(overlaps, total="sum(bit_count(common)) OVER (PARTITION BY block, partner)")
+    return totals.where(f"total >= {min_slots}").select("block", "word", "partner", "common")
+
+
 def _search_tiles(
     batches: Iterator[pa.RecordBatch], rule: LinkRule, blocks: int
 ) -> Iterator[pa.RecordBatch]:
