@@ -55,6 +55,7 @@ def odd_market(seed: int) -> dict[str, list[dict]]:
         "ma_messages": market.topic(market.averages()),
         "stored_bars": market.shuffled([row for _, row in market.bars()]),
         "stored_averages": market.shuffled([row for _, row in market.averages()]),
+        "recorded_bars": market.shuffled([row for _, row in market.bars()]),
     }
 
 

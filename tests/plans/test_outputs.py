@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import MIDNIGHT, TAIPEI, at, bar, message, trade
+from tests.rows import MIDNIGHT, TAIPEI, at, average, bar, message, trade
 from tickengine.plans.feed.decoding import (
     TOPIC_TABLES,
     parse_tick_messages,
@@ -14,10 +14,16 @@ from tickengine.plans.feed.decoding import (
 )
 from tickengine.plans.quality.bad_prints import clip_bad_prints
 from tickengine.plans.quality.store_rules import validate_stored_bars
-from tickengine.plans.store.exports import republish_stored_averages, republish_stored_bars
+from tickengine.plans.store.exports import (
+    export_bars_for_database,
+    republish_stored_averages,
+    republish_stored_bars,
+)
 from tickengine.plans.store.loading import backfill_store_from_ticks, upsert_bars_into_store
+from tickengine.plans.store.repairs import merge_split_averages, merge_split_bars
 from tickengine.schemas import JSON_NAMES, MESSAGE_NAMES_OF_STORED
-from tickengine.sources.tables import read_table
+from tickengine.sources.tables import read_table, read_table_at
+from tickengine.streaming.store.daily import upsert_averages_into_store
 
 
 def revisions(store) -> list[str]:
@@ -77,6 +83,46 @@ def test_an_upsert_rewrites_only_days_with_messages_and_can_be_repeated(spark, t
     assert_rows(keyless.distinct(), [(4, False), (4, True)])
 
 
+def test_an_upsert_takes_a_message_dated_in_the_year_10000(spark, tables):
+    far = {"start_time": "9999-12-31T23:59:59Z"}
+    data = tables(bar_messages=[message(bar(0, **far))], ma_messages=[message(average(5, **far))])
+    for upsert in (upsert_bars_into_store, upsert_averages_into_store):
+        assert rows_of(upsert(spark, data).selectExpr("year(trade_date)")) == [(10000,)]
+
+
+def test_a_corrected_row_leaves_the_rejects_when_the_export_is_run_again(spark, tables, tmp_path):
+    for symbol, reason in [("MUCH_TOO_LONG", "too_long"), ("A", None), ("MUCH_TOO_LONG", "too_long")]:
+        data = tables(bar_messages=[message(bar(0, symbol=symbol))])
+        receipt = export_bars_for_database(spark, data, str(tmp_path))
+        assert rows_of(receipt, "record_id", "reject_reason") == [(1, reason)]
+
+
+def test_republishing_again_adds_the_rows_that_the_store_has_gained(spark, tables, tmp_path):
+    for count in (1, 3):
+        data = tables(stored_bars=map(bar, range(count)))
+        published = republish_stored_bars(spark, data, str(tmp_path))
+        assert rows_of(published, "bar_id") == [(n + 1,) for n in range(count)]
+
+
+def test_archives_and_repaired_stores_read_back_as_their_tables(spark, tables, tmp_path):
+    data = tables(
+        tick_messages=[message(trade(1, 10.0, 2), arrived=1)],
+        ticks=[trade(1, 10.0, 2)],
+        stored_bars=[bar(0, 100.0), bar(0, 104.0)],
+        stored_averages=[average(5, value=1.0), average(5, value=2.0)],
+    )
+    parse_tick_messages(spark, data, str(tmp_path))
+    assert_rows(read_table_at(spark, f"{tmp_path}/ticks", "ticks"), read_table(spark, data, "ticks"))
+    for repair in (merge_split_bars, merge_split_bars, merge_split_averages):
+        repair(spark, data, str(tmp_path))
+    bars = read_table_at(spark, f"{tmp_path}/bars", "stored_bars")
+    assert rows_of(bars, "bar_id", "end_time", "price_change_percentage") == [(2, at(1), 2.0)]
+    averages = read_table_at(spark, f"{tmp_path}/averages", "stored_averages")
+    assert rows_of(averages, "sma_5", "data_count") == [(1.5, 2)]
+    with pytest.raises(ValueError, match="lacks the columns tick_id"):
+        read_table_at(spark, f"{tmp_path}/bars", "ticks")
+
+
 def test_a_backfill_replaces_whole_days_and_can_be_repeated(spark, tables, tmp_path):
     data = tables(
         stored_bars=[bar(0, symbol="B"), bar(MIDNIGHT), bar(MIDNIGHT)], ticks=[trade(7.5)]

@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tests.rows import MIDNIGHT, average, bar, message
 from tickengine.plans.store.exports import export_bars_for_database
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.store.daily import average_store_job
+from tickengine.streaming.store.daily import average_store_job, bar_store_job
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def test_an_export_fills_one_table_per_day_and_a_rerun_adds_nothing(spark, table
         [(1, 1, None), (2, None, "too_long"), (3, None, "too_large"), (4, 2, None), (5, 1, None)],
     )
     monday = spark.read.option("preferTimestampNTZ", True).jdbc(url, "sec_table_2025_03_10")
-    assert len(monday.columns) == 15
+    assert len(monday.columns) == 16
     assert_rows(
         monday.select("row_id", "emitted_at"),
         [(1, datetime(2025, 3, 10, 9, 0, 2)), (2, datetime(2025, 3, 10, 9, 0, 5))],
@@ -35,6 +35,19 @@ def test_an_export_fills_one_table_per_day_and_a_rerun_adds_nothing(spark, table
     assert spark.read.jdbc(url, "sec_table_2025_03_11").count() == 1
 
 
+def test_later_captures_and_the_live_store_add_to_the_same_table(spark, tables, tmp_path, url):
+    def capture(*ids: int) -> str:
+        return tables(bar_messages=[message(bar(n), record_id=n) for n in ids])
+
+    export_bars_for_database(spark, capture(10, 20), jdbc_url=url)
+    export_bars_for_database(spark, capture(30), jdbc_url=url)
+    source = f"{capture(20, 30, 40)}/bar_messages.parquet"
+    settings = StreamSettings(source, f"{tmp_path}/sink", f"{tmp_path}/state", until="caught_up")
+    bar_store_job(spark, settings, url).run()
+    stored = spark.read.jdbc(url, "sec_table_2025_03_10").select("row_id", "record_id")
+    assert_rows(stored, [(1, 10), (2, 20), (3, 30), (4, 40)])
+
+
 def test_a_live_store_inserts_each_message_once_even_from_a_new_checkpoint(
     spark, tables, tmp_path, url
 ):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tickengine.functions import strict_json
 from tickengine.functions.columns import derive, first_match
 from tickengine.functions.market_time import MARKET_ZONE
+from tickengine.operators.ticks import TIME_TEXT
 from tickengine.schemas import (
     AVERAGE_FIELDS,
     AVERAGE_TYPE,
@@ -113,7 +114,7 @@ def json_object(columns: Iterable[str], time_format: str = MICROSECOND_FORMAT) -
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Add each tick's unkeyed message, with every field spelt out."""
     value = f"to_json({_json_struct(TICK_FIELDS)}, map('ignoreNullFields', 'false'))"
-    timed = derive(ticks, time="lpad(string(unix_micros(tick_time)), 16, '0')")
+    timed = derive(ticks, time=TIME_TEXT)
     return derive(timed, msg_key="string(NULL)", msg_value=value).drop("time")
 
 

@@ -15,6 +15,8 @@ IS_TRADE = f"({IS_REAL} AND price > 0 AND size > 0)"
 HAS_SOUND_QUOTE = "(bid > 0 AND ask > bid)"
 SPREAD_BPS = f"IF({HAS_SOUND_QUOTE}, 20000 * (ask - bid) / (ask + bid), NULL)"
 
+TIME_TEXT = "lpad(string(unix_micros(tick_time)), 16, '0')"
+
 
 def with_tick_time(ticks: DataFrame) -> DataFrame:
     """The archived ticks whose time is sound, with it as ``tick_time`` and ``trade_date``."""
@@ -23,6 +25,11 @@ def with_tick_time(ticks: DataFrame) -> DataFrame:
     return derive(sound, tick_time=instant, trade_date=market_date(instant))
 
 
+def as_archived(ticks: DataFrame) -> DataFrame:
+    """Decoded tick messages with the columns that the archive has besides their fields."""
+    return derive(ticks, tick_id="record_id", received_at="msg_time", time=TIME_TEXT)
+
+
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """The archived ticks that have a symbol and a sound time."""
     return with_tick_time(ticks.where("symbol IS NOT NULL"))

@@ -1,11 +1,12 @@
 """Merging messages into a daily store that keeps one row per key."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import all_present, named
-from tickengine.functions.market_time import market_date
+from tickengine.functions.columns import all_present, derive, named
+from tickengine.functions.market_time import DAY, market_date, period_start
 from tickengine.schemas import Fields, ddl
 from tickengine.sources.stores import Store, append_batch
 
@@ -14,6 +15,7 @@ ACTION = "CASE WHEN NOT was_stored THEN 'inserted' WHEN is_message THEN 'updated
 
 _BOOKKEEPING = {
     "trade_date": "date",
+    "period": "bigint",
     "source_id": "bigint",
     "is_message": "boolean",
     "was_stored": "boolean",
@@ -29,15 +31,23 @@ class UpsertRule:
     The greatest ``precedence`` wins, null being least; then a message beats a stored row; then the
     highest id wins. The winner keeps all of these, so messages may be merged in any order, in any
     batches and any number of times with the same result.
+
+    The store also has its rows under the ``aliases`` that readers of the table expect. A day is
+    split into periods of ``period_seconds``, and a merge rewrites only the periods that it touches.
     """
 
     fields: Fields
     key: tuple[str, ...]
     precedence: tuple[str, ...]
+    aliases: Mapping[str, str]
+    period_seconds: int = DAY
 
     def store(self, spark: SparkSession, path: str) -> Store:
         """The store at ``path`` that this rule merges into."""
-        return Store(spark, path, ddl({**self.fields, **_BOOKKEEPING}))
+        columns = {**self.fields, **_BOOKKEEPING}
+        columns |= {alias: columns[name] for alias, name in self.aliases.items()}
+        split_by = ["trade_date", "period"] if self.period_seconds < DAY else ["trade_date"]
+        return Store(spark, path, ddl(columns), split_by)
 
     def load(self, store: Store, rows: DataFrame, row_id: str, rejects: str) -> None:
         """Start a new store from an existing table, whose rows without a key go to ``rejects``."""
@@ -54,21 +64,25 @@ class UpsertRule:
         return candidates.where(f"NOT {all_present(*self.key)}")
 
     def merge(self, store: Store, candidates: DataFrame) -> None:
-        """Merge ``candidates`` into ``store``, reading and rewriting only their days."""
-        days = store.parts_of(candidates.where(all_present(*self.key)))
-        if days:
-            store.write(self._winners(store.read(days).unionByName(candidates)))
+        """Merge ``candidates`` into ``store``, reading and rewriting only their periods."""
+        periods = store.parts_of(candidates.where(all_present(*self.key)))
+        if periods:
+            stored = store.read(periods).drop(*self.aliases)
+            store.write(self._winners(candidates.unionByName(stored)))
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         values = [name for name in self.fields if name not in self.key]
         row = f"struct({', '.join(values)}, source_id, is_message)"
         rank = f"struct({', '.join(self.precedence)}, is_message, source_id)"
-        return (
+        winners = (
             candidates.where(all_present(*self.key))
-            .groupBy(*self.key, "trade_date")
+            .groupBy(*self.key, "trade_date", "period")
             .agg(*named(winner=f"max_by({row}, {rank})", was_stored="bool_or(was_stored)"))
-            .selectExpr(*self.key, "trade_date", "winner.*", "was_stored")
+            .selectExpr(*self.key, "trade_date", "period", "winner.*", "was_stored")
         )
+        return derive(winners, **self.aliases)
 
     def _candidates(self, rows: DataFrame, **origin: str) -> DataFrame:
-        return rows.select(*self.fields, *named(trade_date=market_date("start_time"), **origin))
+        period = f"unix_seconds({period_start('start_time', self.period_seconds)})"
+        labels = named(trade_date=market_date("start_time"), period=period, **origin)
+        return rows.select(*self.fields, *labels)

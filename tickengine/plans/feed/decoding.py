@@ -16,7 +16,8 @@ from tickengine.operators.messages import (
     decode_ticks,
     extract_from_json,
 )
-from tickengine.schemas import TICK_FIELDS
+from tickengine.operators.ticks import as_archived
+from tickengine.schemas import TICK_COLUMNS, TICK_FIELDS
 from tickengine.sources.reports import write_report
 from tickengine.sources.scratch import materialize, output_folder
 from tickengine.sources.tables import read_spread, write_table
@@ -44,7 +45,8 @@ def parse_tick_messages(
 ) -> DataFrame:
     """Archive the tick topic as typed rows, and report how many messages were left out.
 
-    A tick needs a symbol and a sound time. Any other bad field becomes null.
+    A tick needs a symbol and a sound time. Any other bad field becomes null. The archive has the
+    layout of the table ``ticks``, so every job on that table can read it.
     """
     output = output_folder(spark, output_dir)
     counts = Observation()
@@ -52,10 +54,11 @@ def parse_tick_messages(
         counts, *named(archived=f"count_if({IS_READABLE})", left_out=f"count_if({IS_UNREADABLE})")
     )
     fields = [name for name in TICK_FIELDS if name != "time"]
-    typed = ticks.where(IS_READABLE).select("record_id", "msg_partition", "tick_time", *fields)
+    origin = ["record_id", "msg_partition", "tick_time"]
+    typed = as_archived(ticks.where(IS_READABLE)).select(*TICK_COLUMNS, *origin)
     archive = write_table(typed, f"{output}/ticks")
     write_report(spark, output, "counts", counts.get)
-    return archive
+    return archive.select(*origin, *fields)
 
 
 def quarantine_bad_messages(

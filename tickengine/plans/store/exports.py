@@ -22,7 +22,7 @@ from tickengine.schemas import (
 )
 from tickengine.sources.database import INSERT_GROUP_SIZE, Database, misfit_reason, narrowed
 from tickengine.sources.scratch import materialize, output_folder
-from tickengine.sources.stores import replace_days
+from tickengine.sources.stores import Store, next_batch, replace_days
 from tickengine.sources.tables import read_spread
 from tickengine.sources.topics import KafkaTopic, open_topic
 
@@ -30,7 +30,10 @@ from tickengine.sources.topics import KafkaTopic, open_topic
 def republish_stored_bars(
     spark: SparkSession, data_dir: str, topic: str | None = None
 ) -> DataFrame:
-    """Replay the bar store onto ``topic``, a Kafka topic or a new folder, keyed by symbol."""
+    """Replay the bar store onto ``topic``, a Kafka topic or a folder, keyed by symbol.
+
+    A rerun into the same folder adds the bars that it does not have yet.
+    """
     return _republish(read_spread(spark, data_dir, "stored_bars"), "bar_id", BAR_FIELDS, topic)
 
 
@@ -89,12 +92,13 @@ def _republish(stored: DataFrame, row_id: str, fields: Fields, address: str | No
     )
     topic = open_topic(output_folder(spark, address))
     topic.claim(spark, writer=f"republished by {row_id}")
-    topic.publish(messages, batch_id=0)
     if isinstance(topic, KafkaTopic):
+        topic.publish(messages, batch_id=0)
         return messages
-    published = topic.read(
-        spark, {**dict(messages.dtypes), "msg_key": "binary", "msg_value": "binary"}
-    )
+    layout = {**dict(messages.dtypes), "msg_key": "binary", "msg_value": "binary"}
+    unpublished = messages.join(topic.read(spark, layout), row_id, "left_anti")
+    topic.publish(unpublished, next_batch(spark, topic.path))
+    published = topic.read(spark, layout)
     return derive(published, msg_key="string(msg_key)", msg_value="string(msg_value)")
 
 
@@ -106,7 +110,7 @@ def _export(
     jdbc_url: str | None,
     insert_group_size: int,
 ) -> DataFrame:
-    """Write the accepted and the rejected rows per day, and return both. A rerun replaces them."""
+    """Write the accepted and the rejected rows, replacing both for each day, and return both."""
     output = output_folder(decoded.sparkSession, output_dir)
     day = market_date("start_time")
     labels = {
@@ -124,10 +128,11 @@ def _export(
         totals={"row_id": Running("sum", "1")},
     )
     grouped = derive(numbered, insert_group=f"(row_id - 1) DIV {insert_group_size}")
-    accepted = replace_days(grouped, f"{output}/tables")
-    rejected = replace_days(rows.where("reject_reason IS NOT NULL"), f"{output}/rejected")
+    days = Store(rows.sparkSession, f"{output}/tables", grouped.schema).parts_of(rows)
+    accepted = replace_days(grouped, f"{output}/tables", days)
+    rejected = replace_days(rows.where("reject_reason IS NOT NULL"), f"{output}/rejected", days)
     if jdbc_url:
-        Database(jdbc_url, insert_group_size).insert_missing(accepted, "row_id", fields)
+        Database(jdbc_url, insert_group_size).insert_missing(accepted, fields)
     return accepted.unionByName(rejected.select("record_id", *labels), allowMissingColumns=True)
 
 

@@ -13,7 +13,7 @@ from tickengine.sources.scratch import cached, output_folder
 from tickengine.sources.stores import Store, append_batch, next_batch
 from tickengine.sources.tables import read_spread, read_table
 
-BAR_UPSERT = UpsertRule(BAR_FIELDS, BAR_KEY, precedence=("emitted_at",))
+BAR_UPSERT = UpsertRule(BAR_FIELDS, BAR_KEY, ("emitted_at",), aliases={"bar_id": "source_id"})
 
 
 def upsert_bars_into_store(
@@ -54,7 +54,8 @@ def backfill_store_from_ticks(
     stored = derive(read_table(spark, data_dir, "stored_bars"), origin="'stored'", trade_date=day)
     rebuilt = derive(
         bars_from_ticks(usable_ticks(read_table(spark, data_dir, "ticks")), "tick_id"),
-        bar_id="bigint(NULL)",
+        # Readers take a second's highest id, so a rebuilt bar needs one although it has no rival.
+        bar_id="xxhash64(symbol, start_time)",
         type=f"'{BAR_TYPE}'",
         emitted_at="timestamp(NULL)",
         origin="'rebuilt'",
@@ -63,8 +64,8 @@ def backfill_store_from_ticks(
     store = Store(spark, f"{output_folder(spark, output_dir)}/bars", stored.schema)
     store.load_once(stored)
     store.write(rebuilt)
-    return store.read().select(
-        "bar_id",
+    return store.read().selectExpr(
+        "IF(origin = 'stored', bar_id, NULL) AS bar_id",
         "origin",
         "trade_date",
         *BAR_KEY,

@@ -2,17 +2,18 @@
 
 A job that aggregates each micro-batch on its own stores a second or window in pieces whenever a
 batch boundary cuts through it, and stores a piece again when it replays a batch after a crash.
+The repaired stores have every column of the tables that they were made from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import all_present, derive, named
-from tickengine.functions.market_time import market_date
-from tickengine.functions.prices import ratio_or_zero, to_cents
+from tickengine.functions.market_time import market_date, plus_seconds
+from tickengine.functions.prices import percent_change, ratio_or_zero, to_cents
 from tickengine.operators.asof import first_and_last_inside
 from tickengine.operators.averages import AVERAGE_KEY, SMA_VALUE
 from tickengine.operators.bars import BAR_KEY, REAL_OR_FILLED, keyed_bars
-from tickengine.schemas import BAR_FIELDS, STORED_AVERAGE_FIELDS, Fields
+from tickengine.schemas import AVERAGE_TYPE, BAR_FIELDS, BAR_TYPE, STORED_AVERAGE_FIELDS, Fields
 from tickengine.sources.scratch import output_folder
 from tickengine.sources.stores import replace_days
 from tickengine.sources.tables import read_table
@@ -31,12 +32,14 @@ def merge_split_bars(
 ) -> DataFrame:
     """Write the bar store anew with one bar per symbol and second."""
     repaired = whole_bars(read_table(spark, data_dir, "stored_bars"))
-    return _store(repaired, f"{output_folder(spark, output_dir)}/bars")
+    store = _store(repaired, f"{output_folder(spark, output_dir)}/bars")
+    return store.drop("bar_id", "emitted_at", "type", "end_time", "price_change_percentage")
 
 
 def whole_bars(stored: DataFrame) -> DataFrame:
     """One bar per symbol and second: replays dropped, and pieces joined and weighted by size."""
-    pieces = _pieces(keyed_bars(stored), BAR_FIELDS, last_id="max(bar_id)")
+    newest = {"bar_id": "max(bar_id)", "emitted_at": "max(emitted_at)"}
+    pieces = _pieces(keyed_bars(stored), BAR_FIELDS, **newest)
     turnover = _sum("vwap_price_per_sec * size_per_sec")
     bars = pieces.groupBy(*BAR_KEY).agg(
         *named(
@@ -45,10 +48,17 @@ def whole_bars(stored: DataFrame) -> DataFrame:
             vwap_price_per_sec=ratio_or_zero(turnover, _sum("size_per_sec")),
             volume_till_now="max(volume_till_now)",
             last_data_time="max(last_data_time)",
-            yesterday_price="max_by(yesterday_price, IF(yesterday_price IS NULL, NULL, last_id))",
+            yesterday_price="max_by(yesterday_price, IF(yesterday_price IS NULL, NULL, bar_id))",
+            **newest,
         )
     )
-    return derive(bars, real_or_filled=REAL_OR_FILLED)
+    return derive(
+        bars,
+        real_or_filled=REAL_OR_FILLED,
+        type=f"'{BAR_TYPE}'",
+        end_time=plus_seconds("start_time", 1),
+        price_change_percentage=to_cents(percent_change("vwap_price_per_sec", "yesterday_price")),
+    )
 
 
 def merge_split_averages(
@@ -56,24 +66,36 @@ def merge_split_averages(
 ) -> DataFrame:
     """Write the average store anew with one average per window."""
     repaired = whole_averages(read_table(spark, data_dir, "stored_averages"))
-    return _store(repaired, f"{output_folder(spark, output_dir)}/averages")
+    store = _store(repaired, f"{output_folder(spark, output_dir)}/averages")
+    return store.drop(
+        "average_id", "first_in_window", "last_in_window", "type", "sma_5", "data_count"
+    )
 
 
 def whole_averages(stored: DataFrame) -> DataFrame:
     """One average per window, from its pieces' sums and counts rather than their own averages."""
     keyed = stored.where(all_present(*AVERAGE_KEY))
-    pieces = _pieces(keyed, STORED_AVERAGE_FIELDS, emitted_at="max(emitted_at)")
+    newest = {"average_id": "max(average_id)", "emitted_at": "max(emitted_at)"}
+    pieces = _pieces(keyed, STORED_AVERAGE_FIELDS, **newest)
     has_both = all_present("sum_of_vwap", "count_of_vwap")
     averages = pieces.groupBy(*AVERAGE_KEY).agg(
         *named(
             end_time="max(end_time)",
-            emitted_at="max(emitted_at)",
+            **newest,
+            first_in_window="min(first_in_window)",
+            last_in_window="max(last_in_window)",
             **_piece_counts(),
             sum_of_vwap=_sum(f"IF({has_both}, sum_of_vwap, NULL)"),
             count_of_vwap=_sum(f"IF({has_both}, count_of_vwap, NULL)"),
         )
     )
-    return derive(averages, sma_value=to_cents(SMA_VALUE))
+    return derive(
+        averages,
+        sma_value=_FILLERS["sma_value"],
+        sma_5=_FILLERS["sma_value"],
+        data_count=_FILLERS["data_count"],
+        type=f"'{AVERAGE_TYPE}'",
+    )
 
 
 def fill_empty_average_columns(
@@ -83,7 +105,8 @@ def fill_empty_average_columns(
     completed = completed_averages(
         read_table(spark, data_dir, "stored_averages"), read_table(spark, data_dir, "stored_bars")
     )
-    store = _store(completed, f"{output_folder(spark, output_dir)}/averages")
+    path = f"{output_folder(spark, output_dir)}/averages"
+    store = _store(derive(completed, sma_5="sma_value"), path)
     return store.select("average_id", *AVERAGE_KEY, *_FILLERS, "filled_columns")
 
 

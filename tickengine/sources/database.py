@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tickengine.functions.columns import derive, first_match, named
 from tickengine.functions.market_time import rounded_local_text
+from tickengine.operators.running import Running, with_running
 from tickengine.schemas import Fields
+from tickengine.sources.scratch import cached
 
 # How many characters the store's text columns hold.
 TEXT_WIDTHS = {"symbol": 10, "type": 50, "ma_type": 50, "real_or_filled": 10}
@@ -45,28 +47,32 @@ class Database:
     insert_group_size: int = INSERT_GROUP_SIZE
     connections: int = 8
 
-    def insert_missing(self, rows: DataFrame, row_id: str, fields: Fields) -> None:
-        """Insert ``narrowed`` rows into the table of their day, unless it has their ``row_id``.
+    def insert_missing(self, rows: DataFrame, fields: Fields) -> None:
+        """Insert ``narrowed`` rows into their ``table_name``, unless it has their ``record_id``.
 
-        The rows carry ``trade_date`` and ``table_name``. A table is created when first needed.
+        A table is created when first needed. New rows continue its ``row_id`` without a gap, in
+        the order of their ``record_id``, whichever job brings them.
         """
         times = [name for name, kind in fields.items() if kind == "timestamp"]
         typed = derive(rows, **{name: f"cast({name} AS timestamp_ntz)" for name in times})
-        days = rows.groupBy("trade_date", "table_name").agg(
-            *named(first_id=f"min({row_id})", last_id=f"max({row_id})")
-        )
-        for trade_date, table, first_id, last_id in days.collect():
-            day = typed.where(f"trade_date = '{trade_date}'").select(row_id, *fields)
-            self._append(day.limit(0), table)
-            reader = rows.sparkSession.read.format("jdbc").options(**self._options(table))
-            stored = reader.load(partitionColumn=row_id, lowerBound=first_id, upperBound=last_id)
-            rivals = stored.where(f"{row_id} BETWEEN {first_id} AND {last_id}")
-            self._append(day.join(rivals, row_id, "left_anti"), table)
+        tables = rows.groupBy("table_name").agg(*named(a="min(record_id)", b="max(record_id)"))
+        for table, first_id, last_id in tables.collect():
+            day = typed.where(f"table_name = '{table}'").select("record_id", *fields)
+            self._append(day.limit(0).selectExpr("bigint(NULL) AS row_id", "*"), table)
+            bounds = {"partitionColumn": "record_id", "lowerBound": first_id, "upperBound": last_id}
+            stored = rows.sparkSession.read.format("jdbc").load(**self._options(table), **bounds)
+            (taken,) = stored.selectExpr("coalesce(max(row_id), 0)").first()
+            rivals = stored.where(f"record_id BETWEEN {first_id} AND {last_id}")
+            with cached(day.join(rivals, "record_id", "left_anti")) as missing:
+                if missing.count():
+                    ranked = with_running(missing, [], ["record_id"], {"rank": Running("sum", "1")})
+                    self._append(ranked.selectExpr(f"{taken} + rank AS row_id", *day.columns), table)
 
     def _options(self, table: str) -> dict[str, object]:
         return {
             "url": self.url,
-            "dbtable": table,
+            # A year beyond 9999 has a sign, which a table's name may not.
+            "dbtable": table.replace("+", ""),
             "batchsize": self.insert_group_size,
             "numPartitions": self.connections,
         }

@@ -53,8 +53,9 @@ class Folder:
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._at(name), epoch_millis, -1)
+    def remove(self, name: str) -> None:
+        """Remove a file or subfolder. It must be one that the caller has made in this run."""
+        self._fs.delete(self._at(name), True)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
@@ -95,4 +96,4 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._at(name), True)
+            self.remove(name)

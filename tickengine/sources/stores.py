@@ -5,6 +5,7 @@ micro-batch. A number that is already taken stays as it is, so a repeated write
 Like Spark's streaming checkpoints, this needs one writer at a time and atomic renames.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from tickengine.sources.files import Folder
 
+# How Spark names the folder of a null value.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 _LOADED = "_loaded"
+# A revision that holds this note, followed by a number, replaces all revisions up to that number.
+_REPLACES = ".replaces="
+
+Revision = tuple[str, int]
 
 
 def append_batch(frame: DataFrame, path: str, batch_id: int, split_by: Sequence[str] = ()) -> None:
@@ -42,75 +50,167 @@ class Store:
     """A table split into parts, usually days, and laid out as ``trade_date=D/revision=N``.
 
     A write adds one revision to each part that it has rows for and leaves the others untouched.
-    A revision either replaces its part (``read``) or adds to it (``read_log``). Spark's own
-    partition overwrite deletes a day before it moves the new one in, so a crash in between would
-    lose rows that exist nowhere else. Here the old revision stays until retention removes it.
+    The revision either adds to its part or replaces what came before. Spark's own partition
+    overwrite deletes a day before it moves the new one in, so a crash in between would lose rows
+    that exist nowhere else. Here one rename switches readers over, and the old revisions stay
+    until they are removed.
+
+    A part is named by its values as text, joined by slashes if it is split by several columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, split_by: str = "trade_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        split_by: Sequence[str] = ("trade_date",),
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._split_by = split_by
+        self._split_by = list(split_by)
+        self._written: set[Revision] = set()
 
-    def parts_of(self, rows: DataFrame) -> list[object]:
+    def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to. Each is a folder, so there are few."""
-        return [part for (part,) in rows.select(self._split_by).distinct().collect()]
+        values = ", ".join(f"coalesce(string({name}), '{NULL_PART}')" for name in self._split_by)
+        parts = rows.select(*self._split_by).distinct().selectExpr(f"concat_ws('/', {values})")
+        return [part for (part,) in parts.collect()]
 
-    def write(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Publish ``rows`` as ``revision``, by default as the next one of each part."""
-        rows = rows.selectExpr(*self._schema.names)
-        with self._folder.staging_child() as staging:
-            rows.write.partitionBy(self._split_by).parquet(f"{self._folder.path}/{staging}")
-            for staged in self._folder.glob(f"{staging}/{self._split_by}=*"):
-                part = staged.rpartition("=")[2]
-                number = self._next_revision(part) if revision is None else revision
-                if not self._folder.exists(self._name(part, number)):
-                    self._folder.rename(staged, self._name(part, number))
+    def append(self, rows: DataFrame, revision: int | None = None) -> None:
+        """Add ``rows`` to their parts as ``revision``, by default as the next one of each."""
+        self._publish(rows, revision, replaces=False)
+
+    def write(
+        self, rows: DataFrame, revision: int | None = None, parts: Iterable[str] = ()
+    ) -> list[str]:
+        """Make ``rows`` the content of their parts, empty any other ``parts``, and list them all."""
+        return self._publish(rows, revision, replaces=True, emptied=parts)
 
     def load_once(self, rows: DataFrame) -> None:
         """Give a new store its first content; a store that has been loaded stays as it is."""
         if not self._folder.exists(_LOADED):
-            self.write(rows, revision=0)
+            self.append(rows, revision=0)
             self._folder.create(_LOADED)
 
-    def read(self, parts: Iterable[object] = "*", before: int | None = None) -> DataFrame:
-        """Each part's newest revision, optionally of some ``parts`` or from ``before`` a number."""
-        return self._load(dict(self._revisions(parts, before)).items()).drop("revision")
-
-    def read_log(self, parts: Iterable[object] = "*", before: int | None = None) -> DataFrame:
-        """The rows of all revisions, each with its ``revision``."""
-        return self._load(self._revisions(parts, before))
+    def read(self, parts: Iterable[object] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, optionally of some ``parts`` or as they were ``before`` a revision."""
+        return self._load(self._current(parts, before)).drop("revision")
+
+    def read_log(
+        self, parts: Iterable[object] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of all revisions, replaced or not, each with its ``revision``."""
+        return self._load(self._listed(parts, before))
+
+    def parts(self, like: Iterable[object] | None = None, before: int | None = None) -> list[str]:
+        """The parts that have a revision, optionally those ``like`` some glob patterns."""
+        return sorted({part for part, _ in self._listed(like, before)})
+
+    def files(self, part: str) -> list[str]:
+        """The data files that hold the current rows of ``part``."""
+        current = {self._name(*revision) for revision in self._current([part])}
+        found = self._folder.glob(f"{self._name(part, '*')}/*.parquet")
+        return [name for name in found if name.rpartition("/")[0] in current]
+
+    def compact(self, part: str, file_bytes: int, order: Sequence[str]) -> bool:
+        """Rewrite ``part`` in ``order`` as files of about ``file_bytes``, if they would be fewer.
+
+        The result takes a negative number, which no writer uses, and replaces only the revisions
+        that were read. So rows that are appended meanwhile stay.
+        """
+        current, had = self._current([part]), len(self.files(part))
+        size = sum(Folder(self._spark, path).total_bytes() for path in self._paths(current))
+        files = size // file_bytes + 1
+        if files >= had or all(number < 0 for _, number in current):
+            return False
+        reach = max(number for _, number in current)
+        rows = self._load(current).drop("revision", *self._split_by)
+        with self._folder.staging_child() as staging:
+            in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+            in_order.write.parquet(f"{self._folder.path}/{staging}")
+            self._move_in(staging, (part, ~reach), reach)
+        return True
 
     def superseded(self) -> list[str]:
         """The folders that ``read`` no longer uses, for a retention policy to remove."""
-        revisions = self._revisions("*")
-        newest = dict(revisions)
-        return self._paths((part, number) for part, number in revisions if number < newest[part])
+        return self._paths(sorted(set(self._listed()) - set(self._current())))
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object both wrote and replaced."""
+        counts = Counter(part for part, _ in self._written)
+        rewritten = {revision for revision in self._written if counts[revision[0]] > 1}
+        for revision in rewritten - set(self._current({part for part, _ in rewritten})):
+            self._folder.remove(self._name(*revision))
+            self._written.remove(revision)
+
+    def _publish(
+        self, rows: DataFrame, revision: int | None, replaces: bool, emptied: Iterable[str] = ()
+    ) -> list[str]:
+        rows, touched = rows.selectExpr(*self._schema.names), []
+        with self._folder.staging_child() as staging:
+            rows.write.partitionBy(*self._split_by).parquet(f"{self._folder.path}/{staging}")
+            for part in emptied:
+                self._folder.create(f"{staging}/{self._place(part)}")
+            for staged in self._folder.glob(f"{staging}/{self._place(self._every_part)}"):
+                part = "/".join(_values(staged)[1:])
+                number = self._next_revision(part) if revision is None else revision
+                self._move_in(staged, (part, number), number - 1 if replaces else None)
+                touched.append(part)
+        return touched
+
+    def _move_in(self, staged: str, revision: Revision, replaces_up_to: int | None) -> None:
+        if not self._folder.exists(self._name(*revision)):
+            if replaces_up_to is not None:
+                self._folder.create(f"{staged}/{_REPLACES}{replaces_up_to}")
+            self._folder.rename(staged, self._name(*revision))
+            self._written.add(revision)
+
+    @property
+    def _every_part(self) -> str:
+        return "/".join("*" * len(self._split_by))
+
+    def _place(self, part: object) -> str:
+        values = str(part).split("/")
+        return "/".join(map("=".join, zip(self._split_by, values, strict=True)))
 
     def _name(self, part: object, revision: int | str) -> str:
-        return f"{self._split_by}={part}/revision={revision}"
+        return f"{self._place(part)}/revision={revision}"
 
     def _next_revision(self, part: str) -> int:
-        return max((number for _, number in self._revisions([part])), default=-1) + 1
-
-    def _revisions(
-        self, parts: Iterable[object], before: int | None = None
-    ) -> list[tuple[str, int]]:
-        found = []
-        for wanted in parts:
-            for name in self._folder.glob(self._name(wanted, "*")):
-                part, number = (level.partition("=")[2] for level in name.split("/"))
-                if before is None or int(number) < before:
-                    found.append((part, int(number)))
-        return sorted(found)
-
-    def _paths(self, revisions: Iterable[tuple[str, int]]) -> list[str]:
+        return max((max(number, ~number) for _, number in self._listed([part])), default=-1) + 1
+
+    def _glob(self, parts: Iterable[object] | None, inside: str = "") -> list[list[str]]:
+        wanted = [self._every_part] if parts is None else parts
+        patterns = [self._name(part, f"*{inside}") for part in wanted]
+        return [_values(name) for pattern in patterns for name in self._folder.glob(pattern)]
+
+    def _listed(
+        self, parts: Iterable[object] | None = None, before: int | None = None
+    ) -> list[Revision]:
+        found = (("/".join(part), int(number)) for *part, number in self._glob(parts))
+        return sorted(revision for revision in found if before is None or revision[1] < before)
+
+    def _current(
+        self, parts: Iterable[object] | None = None, before: int | None = None
+    ) -> list[Revision]:
+        """In each part the replacement that reaches furthest, and the revisions beyond its reach."""
+        parts = None if parts is None else list(parts)
+        listed, furthest = set(self._listed(parts, before)), {}
+        for *values, number, reach in self._glob(parts, f"/{_REPLACES}*"):
+            part, note = "/".join(values), (int(reach), int(number))
+            if (part, int(number)) in listed:
+                furthest[part] = max(furthest.get(part, note), note)
+        return sorted(
+            (part, number)
+            for part, number in listed
+            if part not in furthest or number > furthest[part][0] or number == furthest[part][1]
+        )
+
+    def _paths(self, revisions: Iterable[Revision]) -> list[str]:
         return [f"{self._folder.path}/{self._name(part, number)}" for part, number in revisions]
 
-    def _load(self, revisions: Iterable[tuple[str, int]]) -> DataFrame:
+    def _load(self, revisions: Iterable[Revision]) -> DataFrame:
         schema = StructType(list(self._schema)).add("revision", "long")
         reader = self._spark.read.schema(schema)
         paths = self._paths(revisions)
@@ -121,8 +221,23 @@ class Store:
         return rows.selectExpr(*schema.names)
 
 
-def replace_days(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of their days in the store at ``path``, and return the store."""
+def open_store(spark: SparkSession, path: str) -> Store | None:
+    """The store at ``path``, with the layout and columns found there; None if it is no store."""
+    folder, levels = Folder(spark, path), []
+    while below := folder.glob("/".join([*levels, "[a-z]*=*"])):
+        levels = below[0].split("/")
+        *split_by, last = (level.partition("=")[0] for level in levels)
+        if last == "revision":
+            found = spark.read.parquet(path).drop("revision")
+            return Store(spark, path, found.schema, split_by)
+    return None
+
+
+def replace_days(rows: DataFrame, path: str, days: Iterable[str] = ()) -> DataFrame:
+    """Make ``rows`` the content of their days, or of the given ``days``, and return those."""
     store = Store(rows.sparkSession, path, rows.schema)
-    store.write(rows)
-    return store.read()
+    return store.read(store.write(rows, parts=days))
+
+
+def _values(name: str) -> list[str]:
+    return [level.partition("=")[2] for level in name.split("/")]

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import quoted
-from tickengine.schemas import TABLES, ddl
+from tickengine.functions.columns import named, quoted
+from tickengine.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 from tickengine.sources.files import Folder
+from tickengine.sources.stores import open_store
 
 # Spark does not cut files into splits smaller than this, however costly their rows are.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -25,8 +27,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, with the schema of the table ``name``."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    """The Parquet data or the store at ``path``, with the columns of the table ``name``.
+
+    A missing column is an error, since reading it as null would silently empty every result.
+    """
+    fields = TABLES[name]
+    try:
+        store = open_store(spark, path)
+        found = store.read() if store else spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(ddl(fields)).parquet(path)
+    absent = [column for column in fields if column not in found.columns]
+    if missing := [column for column in absent if column not in OPTIONAL_COLUMNS.get(name, ())]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)} of the table {name}")
+    values = {c: f"cast({'NULL' if c in absent else c} AS {kind})" for c, kind in fields.items()}
+    return found.select(*named(**values))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
