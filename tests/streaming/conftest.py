@@ -1,5 +1,6 @@
 """A topic that the test fills delivery by delivery."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -18,6 +19,8 @@ class LiveTopic:
     def deliver(self, *rows: dict, table: str = "tick_messages") -> None:
         write_rows(self._folder / "topic" / f"{self._next_id}.parquet", table, rows, self._next_id)
         self._next_id += len(rows)
+        # Spark orders files by the millisecond of their writing.
+        time.sleep(0.01)
 
     def reader(self, name: str = "job", **changes) -> StreamSettings:
         """Settings for a job that stops whenever it has caught up, with its state in RocksDB."""

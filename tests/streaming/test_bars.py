@@ -40,6 +40,16 @@ def test_a_late_tick_revises_its_bar_with_the_whole_second(spark, topic):
     )
 
 
+def test_within_a_batch_the_bars_of_each_symbol_rise_in_time(spark, topic):
+    ticks = [trade(second * 37 % 100, symbol=symbol) for second in range(100) for symbol in "ABC"]
+    topic.deliver(*map(message, ticks))
+    settings = topic.reader()
+    second_bars_job(spark, settings).run()
+    bars = decode_bars(open_topic(settings.sink).read(spark))
+    published = [start for _, _, start in rows_of(bars, "symbol", "record_id", "start_time")]
+    assert published == [at(second) for second in range(100)] * 3
+
+
 def test_ticks_past_the_time_for_revisions_are_set_aside(spark, topic):
     settings = topic.reader()
     topic.deliver(message(trade(0, size=1), arrived=600), message(trade(0, size=2), arrived=601))
@@ -104,9 +114,9 @@ def test_the_service_stores_only_what_a_late_trade_changes(spark, tables, topic)
     )
     settings = topic.reader()
     topic.deliver(frame(trade(0, 10.0)), frame(trade(60, 30.0), 60), table="feed_frames")
-    service_job(spark, settings, subscriptions).run()
+    service_job(spark, settings, subscriptions, "between_trades").run()
     topic.deliver(frame(trade(2, 20.0), 900), table="feed_frames")
-    service_job(spark, replace(settings, until="end_of_input"), subscriptions).run()
+    service_job(spark, replace(settings, until="end_of_input"), subscriptions, "between_trades").run()
 
     bars = read_bars(spark, settings.sink)
     assert rows_of(bars, "start_time", "yesterday_price") == [(at(s), 200.0) for s in range(61)]

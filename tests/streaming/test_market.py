@@ -1,7 +1,6 @@
 """Alerts, bursts and the quote board across restarts."""
 
 from datetime import timedelta
-from pathlib import Path
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import MIDNIGHT, TODAY, at, bar, heartbeat, message, trade, write_rows
@@ -9,6 +8,8 @@ from tickengine.streaming.charts.board import quote_board_job, read_quote_board
 from tickengine.streaming.market.alerts import (
     price_alerts_job,
     read_price_alerts,
+    read_stale_alerts,
+    stale_alerts_job,
     stream_stale_symbol_alerts,
 )
 from tickengine.streaming.market.bursts import BURST_FIELDS, bursts_job
@@ -59,7 +60,25 @@ def test_a_quiet_run_ends_with_a_trade_a_missing_second_or_the_input(spark, tabl
     )
 
 
-def test_the_board_ignores_an_older_day_and_rewrites_only_changed_shards(spark, topic):
+def test_a_stale_alert_comes_while_the_symbol_is_quiet_and_is_revised(spark, topic):
+    settings = topic.reader()
+
+    def alerts_after(*bars: tuple[int, int]) -> list[tuple]:
+        topic.deliver(*(message(bar(second, size=size), bars[-1][0]) for second, size in bars))
+        stale_alerts_job(spark, settings).run()
+        alerts = read_stale_alerts(spark, settings.sink)
+        return rows_of(alerts, "quiet_from", "quiet_seconds", "resumed")
+
+    def quiet(first: int, after: int) -> list[tuple[int, int]]:
+        return [(second, 0) for second in range(first, after)]
+
+    assert alerts_after(*quiet(0, 5)) == [(at(0), 5, False)]
+    assert alerts_after((2, 1), *quiet(5, 30)) == [(at(3), 27, False)]
+    assert alerts_after(*quiet(30, 60)) == [(at(3), 57, False)]
+    assert alerts_after(*quiet(60, 80), (80, 1)) == [(at(3), 77, True)]
+
+
+def test_the_board_ignores_an_older_day_and_writes_only_changed_symbols(spark, topic):
     settings = topic.reader()
     others = [heartbeat(0, symbol=f"S{number}") for number in range(20)]
     topic.deliver(trade(MIDNIGHT + 5, 10.0, 2), *others, table="ticks")
@@ -70,4 +89,4 @@ def test_the_board_ignores_an_older_day_and_rewrites_only_changed_shards(spark,
         read_quote_board(spark, settings.sink).drop("trade_date", "bid", "ask"),
         [("A", at(MIDNIGHT + 5), 10.0, 2, 12.0, 10.0, 5, at(7))],
     )
-    assert len(list(Path(settings.sink).glob("shard=*/revision=1"))) == 1
+    assert rows_of(spark.read.parquet(settings.sink).where("revision = 1"), "symbol") == [("A",)]

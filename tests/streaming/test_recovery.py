@@ -1,18 +1,67 @@
-"""A stream's final rows depend neither on how its batches fall nor on a crash."""
+"""A stream's final rows depend neither on the order in which it reads nor on a crash."""
 
+import shutil
 from dataclasses import replace
 from operator import attrgetter
 from pathlib import Path
+from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
 from tickengine.catalog import REPLAYS
 from tickengine.definitions import definition, has_definition
+from tickengine.schemas import TABLES
 from tickengine.session import temporary_conf
-from tickengine.streaming.jobs import StreamJob
+from tickengine.streaming.jobs import JobChain, StreamJob
 from tickengine.streaming.replay import BYTES_PER_TASK_CONF
 
+ONE_FILE_PER_BATCH = {BYTES_PER_TASK_CONF: "1"}
+WITH_A_WATERMARK = {
+    "approx_feed_latency",
+    "stream_bar_average_join",
+    "stream_closed_bars",
+    "stream_crossover_alerts",
+    "stream_dedupe_trades",
+    "stream_moving_averages",
+    "stream_stale_symbol_alerts",
+    "stream_ticks_to_averages",
+    "stream_trading_bursts",
+    "stream_unrounded_averages",
+}
+by_name = attrgetter("__name__")
+
+
+def dealt_into_files(data_dir: str, folder: Path, deal) -> str:
+    for name in TABLES:
+        (folder / f"{name}.parquet").mkdir()
+        for number, rows in enumerate(deal(pq.read_table(f"{data_dir}/{name}.parquet"))):
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{number}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def shuffled_slices(odd_dir, tmp_path_factory) -> str:
+    def deal(rows: pa.Table) -> list[pa.Table]:
+        order = Random(1).sample(range(len(rows)), len(rows))
+        return [rows.take(pa.array(order[first::3], pa.int64())) for first in range(3)]
+
+    return dealt_into_files(odd_dir, tmp_path_factory.mktemp("slices"), deal)
+
+
+@pytest.fixture(scope="module")
+def partition_files(sample_dir, tmp_path_factory) -> str:
+    """Each of two partitions in two halves. Every file is in arrival order, but the files are not."""
+
+    def deal(rows: pa.Table) -> list[pa.Table]:
+        rows, half = rows.sort_by(rows.column_names[0]), len(rows) // 4 * 2
+        halves = [(0, half), (half, len(rows))]
+        return [rows[start + first : end : 2] for first in range(2) for start, end in halves]
+
+    return dealt_into_files(sample_dir, tmp_path_factory.mktemp("partitions"), deal)
+
 
 def forget_last_commits(checkpoint: str) -> None:
     """Leave a checkpoint as if its queries had died between writing a batch and committing it."""
@@ -24,30 +73,51 @@ def forget_last_commits(checkpoint: str) -> None:
 
 @pytest.fixture
 def crash_midway(monkeypatch):
-    """Makes every job see the first half of its source, crash, and then start again."""
-    run = StreamJob.run
-
-    def run_with_crash(job: StreamJob):
-        files = sorted(Path(job.settings.source).rglob("part-*"))
-        assert len(files) > 2
-        withheld = {path.with_name(f"_{path.name}"): path for path in files[len(files) // 2 :]}
-        for hidden, path in withheld.items():
-            path.rename(hidden)
-        run(replace(job, settings=replace(job.settings, until="caught_up", retries=0)))
-        forget_last_commits(job.settings.checkpoint)
-        for hidden, path in withheld.items():
-            hidden.rename(path)
-        counts = run(replace(job, settings=replace(job.settings, retries=0)))
-        assert counts["dropped_out_of_order"] == 0
-        return counts
-
-    monkeypatch.setattr(StreamJob, "run", run_with_crash)
-
-
-@pytest.mark.parametrize("job", [*filter(has_definition, REPLAYS)], ids=attrgetter("__name__"))
-def test_odd_rows_in_small_batches_with_a_crash(for_its_job, odd_dir, crash_midway, job):
+    """Makes every job catch up with all but the last file of its source, crash and start again."""
+    run = JobChain.run
+
+    def changed(chain: JobChain, **changes) -> JobChain:
+        return JobChain(
+            *(
+                [replace(job, settings=replace(job.settings, retries=0, **changes)) for job in jobs]
+                for jobs in chain.stages
+            )
+        )
+
+    def run_with_crash(chain: JobChain):
+        last = max(Path(chain.stages[0][0].settings.source).glob("part-*"))
+        withheld = last.rename(last.with_name(f"_{last.name}"))
+        run(changed(chain, until="caught_up"))
+        for jobs in chain.stages:
+            for job in jobs:
+                forget_last_commits(job.settings.checkpoint)
+        withheld.rename(last)
+        return run(changed(chain))
+
+    monkeypatch.setattr(JobChain, "run", run_with_crash)
+    monkeypatch.setattr(StreamJob, "run", lambda job: run_with_crash(JobChain([job])))
+
+
+@pytest.mark.parametrize("job", [*filter(has_definition, REPLAYS)], ids=by_name)
+def test_shuffled_odd_rows_with_a_crash(for_its_job, shuffled_slices, crash_midway, tmp_path, job):
+    def check(spark, job):
+        own_copy = shutil.copytree(shuffled_slices, f"{tmp_path}/{by_name(job)}")
+        with temporary_conf(spark, ONE_FILE_PER_BATCH):
+            assert_matches_sql(job(spark, own_copy), definition(job), shuffled_slices)
+
+    for_its_job(check)
+
+
+@pytest.mark.parametrize("job", [j for j in REPLAYS if by_name(j) in WITH_A_WATERMARK], ids=by_name)
+def test_one_partition_is_read_after_the_other(for_its_job, partition_files, job):
     def check(spark, job):
-        with temporary_conf(spark, {BYTES_PER_TASK_CONF: "16000"}):
-            assert_matches_sql(job(spark, odd_dir), definition(job), odd_dir)
+        with temporary_conf(spark, ONE_FILE_PER_BATCH):
+            result = job(spark, partition_files)
+        if has_definition(job):
+            assert_matches_sql(result, definition(job), partition_files)
+        else:
+            real = "type <> 'heartbeat' AND regexp_full_match(time, '[0-9]{16}')"
+            all_ticks = f"SELECT count(*) AS ticks FROM ticks WHERE {real}"
+            assert_matches_sql(result.selectExpr("sum(tick_count) ticks"), all_ticks, partition_files)
 
     for_its_job(check)

@@ -34,8 +34,8 @@ def failing_writes(monkeypatch) -> list[str]:
 
 def test_a_tailing_reader_skips_only_what_was_there_at_its_first_start(spark, topic):
     readers = [topic.reader(start, start=start) for start in ("earliest", "latest")]
-    for arrived in (0, 1):
-        topic.deliver(message("abc", arrived), message(None, arrived))
+    for earlier, later in [(10, 10), (9, 10)]:
+        topic.deliver(message("abc", earlier), message(None, later))
         for settings in readers:
             receipts_job(spark, settings).run()
     assert_rows(read_receipts(spark, readers[0].sink), [(0, 4, 6, 1, 4)])

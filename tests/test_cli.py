@@ -14,7 +14,10 @@ from tickengine.streaming.bars.averaging import read_final_averages
 def test_run_passes_options_on_and_saves_the_result(spark, tables, tmp_path):
     data = tables(ticks=[trade(1, size=2), trade(59, size=3), trade(60, size=4)])
     result = str(tmp_path / "result")
-    main(["run", "second_bars", "--data-dir", data, "--bar-seconds", "60", "--save-to", result])
+    command = ["run", "second_bars", "--data-dir", data, "--bar-seconds", "60", "--save-to", result]
+    with pytest.raises(SystemExit, match="2"):
+        main(command)
+    main([*command, "--output-dir", str(tmp_path)])
     bars = spark.read.parquet(result).select("start_time", "end_time", "size_per_sec")
     assert_rows(bars, [(at(0), at(60), 5), (at(60), at(120), 4)])
 

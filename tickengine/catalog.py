@@ -6,12 +6,18 @@ from tickengine.plans.estimates import sketches
 from tickengine.plans.feed import archive, decoding, traffic
 from tickengine.plans.market import breadth, comovement, signals, trading
 from tickengine.plans.models import anomalies, liquidity, next_price
-from tickengine.plans.quality import bad_prints, feed_audits, store_audits, store_rules
-from tickengine.plans.store import exports, loading, repairs
+from tickengine.plans.quality import (
+    bad_prints,
+    feed_audits,
+    reconciliation,
+    store_audits,
+    store_rules,
+)
+from tickengine.plans.store import compaction, exports, loading, repairs
 from tickengine.streaming.bars import averaging as live_averaging
 from tickengine.streaming.bars import building as live_building
 from tickengine.streaming.charts import board, feeds
-from tickengine.streaming.feed import dedupe, ingest, monitors
+from tickengine.streaming.feed import dedupe, fan_out, ingest, monitors
 from tickengine.streaming.market import alerts, bursts
 from tickengine.streaming.store import daily, service
 
@@ -20,12 +26,15 @@ STREAM_JOBS = (
     ingest.ingest_job,
     ingest.clock_heartbeats_job,
     dedupe.dedupe_job,
+    fan_out.tick_archive_job,
+    fan_out.fan_out_job,
     monitors.day_totals_job,
     monitors.receipts_job,
     monitors.latency_job,
     live_building.second_bars_job,
     live_building.closed_bars_job,
     live_averaging.moving_averages_job,
+    live_averaging.revised_averages_job,
     live_averaging.unrounded_averages_job,
     live_averaging.ticks_to_averages_job,
     daily.bar_store_job,
@@ -47,17 +56,20 @@ REPLAYS = (
     ingest.ingest_feed,
     ingest.stream_clock_heartbeats,
     dedupe.stream_dedupe_trades,
+    fan_out.fan_out_tick_topic,
     monitors.stream_day_totals,
     monitors.approx_feed_latency,
     live_building.stream_second_bars,
     live_building.stream_closed_bars,
     live_averaging.stream_moving_averages,
+    live_averaging.stream_revised_averages,
     live_averaging.stream_unrounded_averages,
     live_averaging.stream_ticks_to_averages,
     daily.store_bars_daily,
     daily.store_averages_daily,
     daily.upsert_averages_into_store,
     service.run_feed_to_store,
+    service.run_live_service,
     feeds.serve_mixed_feed,
     feeds.filter_average_feed,
     feeds.stream_bar_average_join,
@@ -89,6 +101,7 @@ BATCH_JOBS = (
     averaging.daily_moving_averages,
     loading.upsert_bars_into_store,
     loading.backfill_store_from_ticks,
+    compaction.compact_stores,
     repairs.merge_split_bars,
     repairs.merge_split_averages,
     repairs.fill_empty_average_columns,
@@ -106,6 +119,7 @@ BATCH_JOBS = (
     store_rules.validate_stored_averages,
     store_audits.daily_table_counts,
     store_audits.reconcile_stored_averages,
+    reconciliation.reconcile_stored_bars,
     store_audits.bar_coverage,
     store_audits.publish_delay_report,
     trading.daily_summary,

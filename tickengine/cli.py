@@ -21,6 +21,8 @@ _SETTINGS = {
     for name, parameter in inspect.signature(StreamSettings).parameters.items()
     if name != "spark_conf"
 }
+# Without these a job writes to scratch space, which is gone when the command ends.
+_DESTINATIONS = ("output_dir", "topic")
 _SETTINGS_HELP = dict(re.findall(r"^ +(\w+): (.+)$", StreamSettings.__doc__, re.MULTILINE))
 
 
@@ -88,7 +90,7 @@ def _add_options(
     command: ArgumentParser, parameters: Iterable[inspect.Parameter], helps: Mapping[str, str]
 ) -> None:
     for parameter in parameters:
-        is_required = parameter.default is parameter.empty
+        is_required = parameter.default is parameter.empty or parameter.name in _DESTINATIONS
         text = helps.get(parameter.name, "")
         if not is_required and parameter.default is not None:
             text += " Default: %(default)s."

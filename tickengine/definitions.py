@@ -11,7 +11,7 @@ from importlib.resources.abc import Traversable
 
 def has_definition(job: Callable[..., object]) -> bool:
     """Whether SQL can state the result of ``job``."""
-    return _file_of(job).is_file()
+    return "." in job.__module__ and _file_of(job).is_file()
 
 
 def definition(job: Callable[..., object]) -> str:

@@ -78,18 +78,25 @@ def sliding_averages(
 
 
 def windowed_totals(
-    bars: DataFrame, event_time: str, horizons: Sequence[int], newest: Sequence[str] = ()
+    bars: DataFrame,
+    event_time: str,
+    horizons: Sequence[int],
+    newest: Sequence[str] = (),
+    aside: Sequence[str] = (),
 ) -> DataFrame:
     """The totals of a watermarked stream per symbol and ``end_time``, all horizons side by side.
 
     ``event_time`` is the watermarked ``start_time``, or the ``window`` of bars aggregated in the
-    same query. The ``newest`` columns are passed on from the bar in the window's last second.
+    same query. The ``newest`` columns are passed on from the bar in the window's last second. A
+    row with a value in one of the columns ``aside`` joins no window, but gets one row of its own.
     """
     span = F.window(event_time, f"{_longest(horizons)} seconds", "1 second").alias("span")
     copies = bars.select(span, *(column for column in bars.columns if column != "window"))
     aged = derive(copies, age="unix_seconds(span.end) - unix_seconds(start_time)")
+    for column in aside:
+        aged = aged.where(f"{column} IS NULL OR age = 1")
     passed_on = {column: f"max(IF(age = 1, {column}, NULL))" for column in newest}
-    ends = aged.groupBy("symbol", "span").agg(
+    ends = aged.groupBy("symbol", "span", *aside).agg(
         *named(**_per_horizon(WINDOW_TOTALS, horizons), **passed_on)
     )
     return derive(ends, end_time="span.end").drop("span")

@@ -55,6 +55,37 @@ def windowed_bars(ticks: DataFrame, arrival_id: str) -> DataFrame:
     )
 
 
+def second_totals(ticks: DataFrame, arrival_id: str) -> DataFrame:
+    """What ``ticks`` add to each symbol's second, in a form that can be merged with more."""
+    order = tick_order(arrival_id)
+    latest = named(
+        volume_order=f"max(IF({IS_REAL}, {order}, NULL))",
+        close_order=f"max(IF(yesterday_price IS NULL, NULL, {order}))",
+    )
+    seconds = ticks.groupBy("symbol", *named(start_time=period_start("tick_time", 1)))
+    return seconds.agg(*named(**_tick_totals(arrival_id)), *latest)
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per symbol and second out of several of ``second_totals``."""
+    sums = ["real_data_count", "filled_data_count", "turnover", "size_per_sec"]
+    maxima = ["last_data_time", "volume_order", "close_order"]
+    return totals.groupBy(*BAR_KEY).agg(
+        *named(
+            **{name: f"sum({name})" for name in sums},
+            **{name: f"max({name})" for name in maxima},
+            volume_till_now="coalesce(max_by(volume_till_now, volume_order), 0L)",
+            yesterday_price="max_by(yesterday_price, close_order)",
+        )
+    )
+
+
+def bars_from_totals(totals: DataFrame) -> DataFrame:
+    """The bar of each row of ``second_totals``."""
+    end = f"{plus_seconds('start_time', 1)} AS end_time"
+    return _priced(totals).selectExpr(*BAR_KEY, end, *BAR_MEASURES)
+
+
 def keyed_bars(stored: DataFrame) -> DataFrame:
     """The stored bars that have a symbol and a start."""
     return stored.where(all_present(*BAR_KEY))

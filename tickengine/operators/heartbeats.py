@@ -39,6 +39,16 @@ def heartbeats_between(spans: DataFrame, first: str, last: str, *kept: str) -> D
     )
 
 
+def heartbeats_for_all(subscriptions: DataFrame, first: int, last: int) -> DataFrame:
+    """A heartbeat for each subscribed symbol in each epoch second from ``first`` to ``last``.
+
+    Symbols and minutes are dealt out first, so a long backlog is made by all tasks.
+    """
+    minutes = subscriptions.selectExpr("*", f"explode(sequence({first}L, {last}L, 60)) AS since")
+    spread = minutes.repartition(shuffle_partitions(minutes.sparkSession), "symbol", "since")
+    return heartbeats_between(spread, "since", f"least(since + 59, {last}L)", "msg_partition")
+
+
 def missing_heartbeats(ticks: DataFrame) -> DataFrame:
     """A heartbeat for every second without a tick between a symbol's real ticks of one day."""
     seconds = ticks.groupBy(
@@ -57,7 +67,8 @@ def missing_heartbeats(ticks: DataFrame) -> DataFrame:
 def grown_spans(known: DataFrame, trades: DataFrame) -> DataFrame:
     """Each symbol's ``first_second`` and ``last_second`` of a day once ``trades`` are added.
 
-    ``known`` has these spans so far; they come back as ``known_first`` and ``known_last``.
+    ``known`` has these spans so far; they come back as ``known_first`` and ``known_last``. Spans
+    that have not grown are left out.
     """
     before = derive(known, known_first="first_second", known_last="last_second")
     second = "unix_seconds(tick_time)"
@@ -76,6 +87,7 @@ def grown_spans(known: DataFrame, trades: DataFrame) -> DataFrame:
                 known_last="max(known_last)",
             )
         )
+        .where("NOT (first_second <=> known_first AND last_second <=> known_last)")
     )
 
 

@@ -60,10 +60,10 @@ AVERAGE_FIELDS = {
 }
 
 # The average store has its own names for two columns.
-_STORED_NAMES = {"sma_value": "sma_5", "window_data_count": "data_count"}
-MESSAGE_NAMES_OF_STORED = {stored: name for name, stored in _STORED_NAMES.items()}
+STORED_NAMES = {"sma_value": "sma_5", "window_data_count": "data_count"}
+MESSAGE_NAMES_OF_STORED = {stored: name for name, stored in STORED_NAMES.items()}
 STORED_AVERAGE_FIELDS = {
-    _STORED_NAMES.get(name, name): AVERAGE_FIELDS[name] for name in AVERAGE_FIELDS
+    STORED_NAMES.get(name, name): AVERAGE_FIELDS[name] for name in AVERAGE_FIELDS
 }
 
 # Columns that are spelt differently in JSON.
@@ -96,6 +96,8 @@ MESSAGE_COLUMNS = {
 }
 FRAME_COLUMNS = {"frame_id": "bigint", "received_at": "timestamp", "payload": "string"}
 TICK_COLUMNS = {"tick_id": "bigint", "received_at": "timestamp", **TICK_FIELDS}
+# A source of ticks has either the columns of a topic or those of the archive.
+TICK_SOURCE_COLUMNS = {**MESSAGE_COLUMNS, **TICK_COLUMNS}
 
 TABLES = {
     "subscriptions": {"symbol": "string", "msg_partition": "int"},
@@ -112,7 +114,11 @@ TABLES = {
     "ma_messages": MESSAGE_COLUMNS,
     "stored_bars": {"bar_id": "bigint", **BAR_FIELDS},
     "stored_averages": {"average_id": "bigint", **STORED_AVERAGE_FIELDS},
+    "recorded_bars": {"bar_id": "bigint", **BAR_FIELDS},
 }
+OPTIONAL_COLUMNS = dict.fromkeys(
+    ["tick_messages", "bar_messages", "ma_messages"], ("msg_partition", "msg_key")
+)
 
 
 def ddl(fields: Fields) -> str:
@@ -125,6 +131,6 @@ def subset(fields: Fields, names: Iterable[str]) -> Fields:
     return {name: fields[name] for name in names}
 
 
-def arrival_column(columns: Container[str]) -> str:
-    """The column that tells when a row of this layout reached the service."""
-    return "msg_time" if "msg_time" in columns else "received_at"
+def arrival_time(columns: Container[str]) -> str:
+    """When a row of this layout reached the service."""
+    return f"coalesce({', '.join(c for c in ('received_at', 'msg_time') if c in columns)})"

@@ -4,14 +4,18 @@ An address is either ``kafka://host:port[,host:port]/topic`` or a path. Both kin
 columns, so a job does not know which one it is attached to.
 """
 
+import json
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickengine.functions.columns import named
-from tickengine.schemas import FRAME_COLUMNS, MESSAGE_COLUMNS, Fields, arrival_column, ddl
+from tickengine.schemas import FRAME_COLUMNS, MESSAGE_COLUMNS, Fields, ddl
 from tickengine.sources.files import Folder
 from tickengine.sources.stores import append_batch
 
@@ -19,9 +23,13 @@ StartPosition = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
+# Transactions and compaction leave offsets without a message, so one offset would not do.
+_PEEKED_OFFSETS = 1000
 
 # Within a batch, a folder's record ids tell apart up to this many writing tasks.
 _TASKS_PER_BATCH = 1 << 22
+# Spark spells the scheme and authority of a file in more than one way.
+_URI_PREFIX = "^[^/]*(//[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -29,7 +37,8 @@ class ReadOptions:
     """How a reader attaches to a topic.
 
     ``progress_dir`` is the reader's own folder. ``max_per_batch`` counts messages for Kafka and
-    files for a folder. ``min_tasks`` spreads each batch over at least that many tasks.
+    files for a folder. ``min_tasks`` spreads each batch over at least that many tasks. Under the
+    name ``position_metric`` each batch reports when its newest file or message was written.
     """
 
     progress_dir: str
@@ -37,6 +46,7 @@ class ReadOptions:
     max_per_batch: int | None = None
     min_tasks: int | None = None
     tolerate_data_loss: bool = False
+    position_metric: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,11 +69,15 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", options.max_per_batch)
         rows = reader.parquet(self._location(spark))
         if options.start == "latest":
-            seen = self._newest_at_first_start(spark, columns, options.progress_dir)
-            if seen:
-                rows = rows.where(f"{arrival_column(columns)} > timestamp_micros({seen})")
+            # A condition on the file alone keeps Spark from even opening the skipped ones.
+            path = F.regexp_replace("_metadata.file_path", _URI_PREFIX, "")
+            rows = rows.where(~path.isin(self._files_at_first_start(spark, options.progress_dir)))
+        if options.position_metric:
+            newest = named(position="unix_micros(max(_metadata.file_modification_time))")
+            observed = rows.select("*", "_metadata").observe(options.position_metric, *newest)
+            rows = observed.drop("_metadata")
         if options.min_tasks:
-            rows = rows.repartition(options.min_tasks, next(iter(columns)))
+            rows = rows.repartition(options.min_tasks, *(c for c in columns if c.endswith("_id")))
         return rows
 
     def claim(self, spark: SparkSession, writer: str) -> None:
@@ -118,17 +132,14 @@ class FolderTopic:
         parent, slash, name = folder.path.rpartition("/")
         return f"{parent}{slash}{{{name}}}" if folder.is_file else folder.path
 
-    def _newest_at_first_start(
-        self, spark: SparkSession, columns: Fields, progress_dir: str
-    ) -> str:
-        """The last arrival that a tailing reader skips, kept so that a restart skips no more."""
+    def _files_at_first_start(self, spark: SparkSession, progress_dir: str) -> list[str]:
+        """The files that a tailing reader skips, kept so that a restart skips no others."""
 
-        def newest() -> str:
-            micros = f"string(max(unix_micros({arrival_column(columns)})))"
-            return self.read(spark, columns).selectExpr(micros).first()[0] or ""
+        def present() -> str:
+            return "\n".join(re.sub(_URI_PREFIX, "", uri) for uri in self.read(spark).inputFiles())
 
         note = f"attached-{crc32(self.path.encode()):08x}"
-        return Folder(spark, progress_dir).remember(note, newest)
+        return Folder(spark, progress_dir).remember(note, present).splitlines()
 
 
 @dataclass(frozen=True)
@@ -146,8 +157,32 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, columns: Fields, options: ReadOptions) -> DataFrame:
         """The topic as a stream."""
         records = spark.readStream.format("kafka").options(**self.source_options(options)).load()
+        if options.position_metric:
+            newest = named(position="unix_micros(max(`timestamp`))")
+            records = records.observe(options.position_metric, *newest)
         return from_kafka_records(records, columns)
 
+    def next_unread_options(self, offsets: Iterable[tuple[dict, dict]]) -> dict[str, str] | None:
+        """Options to read the next few messages of each partition that a reader is behind in.
+
+        ``offsets`` has, for each source of a query, how far it has read and how far it could.
+        """
+        behind = {
+            partition: (start, min(latest[self.name][partition], start + _PEEKED_OFFSETS))
+            for reached, latest in offsets
+            for partition, start in reached.get(self.name, {}).items()
+            if start < latest[self.name][partition]
+        }
+        if not behind:
+            return None
+        starts, ends = ({key: own[end] for key, own in behind.items()} for end in (0, 1))
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "assign": json.dumps({self.name: [int(partition) for partition in behind]}),
+            "startingOffsets": json.dumps({self.name: starts}),
+            "endingOffsets": json.dumps({self.name: ends}),
+        }
+
     def source_options(self, options: ReadOptions) -> dict[str, object]:
         """``options`` in the Kafka connector's terms."""
         settings = {
@@ -182,7 +217,8 @@ def open_topic(address: str) -> FolderTopic | KafkaTopic:
 def from_kafka_records(records: DataFrame, columns: Fields) -> DataFrame:
     """The Kafka connector's rows as messages or frames, with an id that grows per partition."""
     record_id = f"shiftleft(`offset`, {_KAFKA_PARTITION_BITS}) + `partition`"
-    if columns == MESSAGE_COLUMNS:
+    if MESSAGE_COLUMNS.keys() <= columns.keys():
+        typed = {name: kind for name, kind in columns.items() if name not in MESSAGE_COLUMNS}
         return records.select(
             *named(
                 record_id=record_id,
@@ -190,6 +226,7 @@ def from_kafka_records(records: DataFrame, columns: Fields) -> DataFrame:
                 msg_time="`timestamp`",
                 msg_key="key",
                 msg_value="value",
+                **{name: f"cast(NULL AS {kind})" for name, kind in typed.items()},
             )
         )
     if columns == FRAME_COLUMNS:

@@ -5,26 +5,51 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import derive
-from tickengine.functions.market_time import plus_seconds
+from tickengine.functions.columns import derive, named
+from tickengine.functions.market_time import period_start, plus_seconds
 from tickengine.operators.averages import (
     AVERAGE_KEY,
     HORIZONS,
+    WINDOW_BOUNDS,
     WINDOW_TOTALS,
+    Total,
     one_row_per_horizon,
+    sliding_averages,
     windowed_totals,
 )
-from tickengine.operators.bars import BAR_INPUTS, BAR_MEASURES, REAL_OR_FILLED, windowed_bars
-from tickengine.operators.messages import decode_bars, decode_ticks, encode_averages, encode_bars
+from tickengine.operators.bars import (
+    BAR_INPUTS,
+    BAR_KEY,
+    BAR_MEASURES,
+    REAL_OR_FILLED,
+    windowed_bars,
+)
+from tickengine.operators.latest import latest_per_key
+from tickengine.operators.messages import (
+    IS_READABLE,
+    decode_bars,
+    decode_ticks,
+    encode_averages,
+    encode_bars,
+)
 from tickengine.schemas import AVERAGE_FIELDS, subset
 from tickengine.sources.scratch import cached
+from tickengine.sources.stores import append_batch
 from tickengine.sources.topics import open_topic
-from tickengine.streaming.clock import after_every_window, with_clock, with_closing_clock
-from tickengine.streaming.intake import admit, mark_late, read_stream, setting_aside
+from tickengine.streaming.clock import Clock, after_every_window
+from tickengine.streaming.history import add_seconds
+from tickengine.streaming.intake import (
+    REJECT_COLUMNS,
+    admit,
+    counted,
+    for_each_admitted,
+    mark_late,
+    read_stream,
+)
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import publishing_to, read_last_published
+from tickengine.streaming.sinks import publish_in_order, read_last_published
 
 AVERAGING_TRIGGER_SECONDS = 15
 
@@ -41,24 +66,32 @@ def moving_averages_job(
     """Publish the bar topic's moving averages over ``horizons`` seconds, keyed by symbol.
 
     Every 15 seconds, each window that gained a bar goes out with all of its bars so far; the last
-    message counts. With ``final_only`` a window goes out once, after the lateness bound.
+    message counts. With ``final_only`` a window goes out once, after the lateness bound. Every
+    message counts as a bar; for a topic that revises its bars, use ``revised_averages``.
     """
-    decoded = decode_bars(read_stream(spark, settings), _AVERAGE_INPUTS)
-    screened = mark_late(decoded, "start_time", settings)
-    clocked = with_closing_clock if final_only else with_clock
-    bars = clocked(admit(screened, "bars"), "start_time", settings)
-    averages = one_row_per_horizon(windowed_totals(bars, "start_time", horizons), horizons)
-    publisher = publishing_to(averages, settings.sink, encode_averages)
-    return StreamJob(
-        spark,
-        settings,
-        writers={
-            "averages": publisher.outputMode("append" if final_only else "update"),
-            "rejects": setting_aside(screened, settings),
-        },
-        closing_time=after_every_window if final_only else None,
-        default_trigger_seconds=AVERAGING_TRIGGER_SECONDS,
+
+    def publish(ends: DataFrame, batch_id: int) -> None:
+        with cached(ends):
+            averages = one_row_per_horizon(ends.where("reject IS NULL"), horizons)
+            publish_in_order(averages, batch_id, settings.sink, encode_averages)
+            rejects = ends.where("reject IS NOT NULL").select("reject.*")
+            append_batch(rejects, settings.rejects_folder, batch_id)
+
+    clock = Clock(spark, settings, after_every_window if final_only else None)
+    screened = mark_late(decode_bars(clock.read(), _AVERAGE_INPUTS), "start_time", settings)
+    # Faulty messages travel through the same query, timed by their arrival, so it decodes once.
+    rows = counted(screened, "bars").select(
+        "symbol",
+        *_AVERAGE_INPUTS,
+        *named(
+            start_time=f"IF({IS_READABLE}, start_time, msg_time)",
+            reject=f"IF({IS_READABLE}, NULL, struct({', '.join(REJECT_COLUMNS)}))",
+        ),
     )
+    timed = clock.watermark(rows, "start_time")
+    ends = windowed_totals(timed, "start_time", horizons, aside=["reject"])
+    writer = ends.writeStream.outputMode("append" if final_only else "update").foreachBatch(publish)
+    return StreamJob(spark, settings, {"averages": writer}, clock, AVERAGING_TRIGGER_SECONDS)
 
 
 def stream_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +101,38 @@ def stream_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_final_averages(spark, settings.sink)
 
 
+def revised_averages_job(
+    spark: SparkSession, settings: StreamSettings, horizons: Sequence[int] = HORIZONS
+) -> StreamJob:
+    """Publish the moving averages of a bar topic whose later messages replace earlier ones.
+
+    Of a symbol's messages for one second only the last counts, however late it comes. Each batch
+    publishes the windows that it changed, computed from the bars around them and no others.
+    """
+    measures = ["record_id", *_AVERAGE_INPUTS]
+    extras = {**WINDOW_BOUNDS, "is_changed": Total("max", "is_changed")}
+
+    def publish(bars: DataFrame, batch_id: int) -> None:
+        seconds = derive(bars, start_time=period_start("start_time", 1))
+        with cached(latest_per_key(seconds, BAR_KEY, "record_id", measures)) as added:
+            nearby = add_seconds(added, f"{settings.checkpoint}/bars", batch_id, max(horizons) - 1)
+            rivals = derive(added, is_changed="true").union(derive(nearby, is_changed="false"))
+            current = latest_per_key(rivals, BAR_KEY, "record_id", [*measures, "is_changed"])
+            changed = sliding_averages(current, horizons, extras).where("is_changed")
+            publish_in_order(changed, batch_id, settings.sink, encode_averages)
+
+    decoded = decode_bars(read_stream(spark, settings), _AVERAGE_INPUTS)
+    writers = {"averages": for_each_admitted(decoded, "bars", settings, publish)}
+    return StreamJob(spark, settings, writers, default_trigger_seconds=AVERAGING_TRIGGER_SECONDS)
+
+
+def stream_revised_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the bar topic and return each window's average over the last bar of each second."""
+    settings = replay_settings(spark, data_dir, "bar_messages")
+    revised_averages_job(spark, settings).run()
+    return read_final_averages(spark, settings.sink)
+
+
 def unrounded_averages_job(
     spark: SparkSession,
     settings: StreamSettings,
@@ -79,7 +144,8 @@ def unrounded_averages_job(
     A missing price or size counts as 0, and a bar that is not marked real counts as filled.
     ``print_input`` also shows the incoming messages on the console.
     """
-    messages = read_stream(spark, settings)
+    clock = Clock(spark, settings)
+    messages = clock.read()
     decoded = decode_bars(messages, _AVERAGE_INPUTS, event_time="emitted_at")
     with_defaults = derive(
         admit(mark_late(decoded, "emitted_at", settings), "bars"),
@@ -88,16 +154,15 @@ def unrounded_averages_job(
         size_per_sec="coalesce(size_per_sec, 0)",
         real_or_filled="coalesce(real_or_filled, 'filled')",
     )
-    ends = windowed_totals(
-        with_clock(with_defaults, "start_time", settings), "start_time", horizons
-    )
+    ends = windowed_totals(clock.watermark(with_defaults, "start_time"), "start_time", horizons)
     averages = one_row_per_horizon(ends, horizons, rounded=False)
-    publisher = publishing_to(averages, settings.sink, partial(encode_averages, keyed=False))
-    writers = {"averages": publisher.outputMode("update")}
+    encode = partial(encode_averages, keyed=False)
+    publish = partial(publish_in_order, address=settings.sink, encode=encode)
+    writers = {"averages": averages.writeStream.outputMode("update").foreachBatch(publish)}
     if print_input:
         texts = messages.selectExpr("record_id", "msg_time", "string(msg_value) AS message")
         writers["console"] = texts.writeStream.format("console").option("truncate", False)
-    return StreamJob(spark, settings, writers)
+    return StreamJob(spark, settings, writers, clock)
 
 
 def stream_unrounded_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,29 +188,28 @@ def ticks_to_averages_job(
 
     A bar closes together with the windows that end with it, so it travels in their row.
     """
-    average_topic, bar_topic = open_topic(settings.sink), open_topic(bar_sink)
 
     def publish(ends: DataFrame, batch_id: int) -> None:
         with cached(ends):
             if not ends.count():
                 return
-            average_topic.publish(encode_averages(one_row_per_horizon(ends, horizons)), batch_id)
+            averages = one_row_per_horizon(ends, horizons)
+            publish_in_order(averages, batch_id, settings.sink, encode_averages)
             bars = derive(
                 ends.where("last_data_time IS NOT NULL"),
                 start_time=plus_seconds("end_time", -1),
                 real_or_filled=REAL_OR_FILLED,
             )
-            bar_topic.publish(encode_bars(bars), batch_id)
+            publish_in_order(bars, batch_id, bar_sink, encode_bars)
 
-    decoded = decode_ticks(read_stream(spark, settings), BAR_INPUTS)
+    clock = Clock(spark, settings, after_every_window)
+    decoded = decode_ticks(clock.read(), BAR_INPUTS)
     ticks = admit(mark_late(decoded, "tick_time", settings), "ticks")
-    seconds = windowed_bars(with_closing_clock(ticks, "tick_time", settings), "record_id")
+    seconds = windowed_bars(clock.watermark(ticks, "tick_time"), "record_id")
     # Text among the aggregates would make Spark sort the rows instead of hashing them.
     figures = [name for name in BAR_MEASURES if name != "real_or_filled"]
     writer = windowed_totals(seconds, "window", horizons, figures).writeStream.foreachBatch(publish)
-    return StreamJob(
-        spark, settings, {"averages": writer}, after_every_window, other_sinks=(bar_sink,)
-    )
+    return StreamJob(spark, settings, {"averages": writer}, clock, other_sinks=(bar_sink,))
 
 
 def stream_ticks_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,28 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.operators.bars import BAR_INPUTS, BAR_KEY, BAR_MEASURES, windowed_bars
+from tickengine.operators.bars import (
+    BAR_INPUTS,
+    BAR_KEY,
+    BAR_MEASURES,
+    bars_from_totals,
+    merged_totals,
+    second_totals,
+    windowed_bars,
+)
 from tickengine.operators.messages import IS_READABLE, decode_ticks, encode_bars
-from tickengine.operators.ticks import usable_ticks
-from tickengine.schemas import BAR_FIELDS, TICK_COLUMNS, subset
+from tickengine.schemas import BAR_FIELDS, TICK_SOURCE_COLUMNS, subset
+from tickengine.sources.scratch import cached
 from tickengine.sources.topics import open_topic
-from tickengine.streaming.clock import with_clock, with_closing_clock
-from tickengine.streaming.intake import admit, mark_late, read_stream, setting_aside
+from tickengine.streaming.clock import Clock
+from tickengine.streaming.history import add_seconds
+from tickengine.streaming.intake import admit, as_ticks, for_each_admitted, mark_late, read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
 from tickengine.streaming.sinks import (
     appending_to,
-    publishing_to,
+    publish_in_order,
     read_appended,
     read_last_published,
 )
@@ -41,30 +50,23 @@ def second_bars_job(
     """Publish a bar for each symbol and second of the tick topic, keyed by symbol.
 
     A bar goes out as soon as its second has a tick. If more of its ticks come later, it goes out
-    again with the whole second's figures, so the last message is the one that counts. By default a
-    second stays open for good, on disk. With ``revise_for_seconds`` it is forgotten after that
-    long, and ticks that come later still are set aside like unreadable ones.
+    again with the whole second's figures, so the last message is the one that counts. Each batch's
+    totals are filed by time, and a late tick is merged with those of its own second alone. So ticks
+    count however late they are, unless ``revise_for_seconds`` has them set aside after that long.
     """
-    bars, screened = revisable_bars(spark, settings, revise_for_seconds)
-    writers = {
-        "bars": publishing_to(bars, settings.sink, encode_bars).outputMode("update"),
-        "rejects": setting_aside(screened, settings),
-    }
-    return StreamJob(spark, settings, writers)
-
-
-def revisable_bars(
-    spark: SparkSession, settings: StreamSettings, revise_for_seconds: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The tick topic's bars, for update mode, and its messages with their ``fault``."""
+
+    def publish(ticks: DataFrame, batch_id: int) -> None:
+        with cached(second_totals(ticks, "record_id")) as added:
+            earlier = add_seconds(added, f"{settings.checkpoint}/totals", batch_id)
+            bars = bars_from_totals(merged_totals(added.union(earlier)))
+            publish_in_order(bars, batch_id, settings.sink, encode_bars)
+
     screened = decode_ticks(read_stream(spark, settings), BAR_INPUTS)
-    if revise_for_seconds is None:
-        ticks = admit(screened, "ticks")
-    else:
+    if revise_for_seconds is not None:
         bounded = replace(settings, lateness_seconds=revise_for_seconds)
         screened = mark_late(screened, "tick_time", bounded)
-        ticks = with_clock(admit(screened, "ticks"), "tick_time", bounded)
-    return windowed_bars(ticks, "record_id").drop("window"), screened
+    writer = for_each_admitted(screened, "ticks", settings, publish)
+    return StreamJob(spark, settings, {"bars": writer})
 
 
 def stream_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,24 +78,24 @@ def stream_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_bars_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Append each second's bar once, when the lateness bound has passed, from a folder of ticks.
+    """Append each second's bar once, when the lateness bound has passed.
 
-    The clock is the newest tick of any symbol, so heartbeats keep bars closing in a quiet market.
-    Seconds that are still open when the input ends give no bar.
+    The source is the tick topic or the archive. Time is told by the newest tick of any symbol, so
+    heartbeats keep bars closing in a quiet market. Seconds still open at the end give no bar.
     """
 
-    def screen(ticks: DataFrame) -> DataFrame:
-        needed = ["tick_id", "received_at", "symbol", "tick_time", *BAR_INPUTS]
-        return mark_late(usable_ticks(ticks).selectExpr(*needed), "tick_time", settings)
+    def screen(rows: DataFrame) -> DataFrame:
+        return mark_late(as_ticks(rows, BAR_INPUTS), "tick_time", settings)
 
     def newest_tick() -> int:
-        kept = screen(open_topic(settings.source).read(spark, TICK_COLUMNS)).where(IS_READABLE)
-        return kept.selectExpr("coalesce(unix_micros(max(tick_time)), 0)").first()[0]
+        ticks = screen(open_topic(settings.source).read(spark, TICK_SOURCE_COLUMNS))
+        return ticks.where(IS_READABLE).selectExpr("unix_micros(max(tick_time))").first()[0] or 0
 
-    ticks = admit(screen(read_stream(spark, settings, TICK_COLUMNS)), "ticks")
-    bars = windowed_bars(with_closing_clock(ticks, "tick_time", settings), "tick_id")
+    clock = Clock(spark, settings, closing_time=newest_tick)
+    ticks = admit(screen(clock.read(TICK_SOURCE_COLUMNS)), "ticks")
+    bars = windowed_bars(clock.watermark(ticks, "tick_time"), "tick_id")
     writer = appending_to(bars.selectExpr(*CLOSED_BAR_FIELDS), settings.sink)
-    return StreamJob(spark, settings, {"bars": writer}, closing_time=newest_tick)
+    return StreamJob(spark, settings, {"bars": writer}, clock)
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:

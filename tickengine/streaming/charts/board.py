@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickengine.functions.columns import derive, named
-from tickengine.operators.ticks import IS_HEARTBEAT, IS_TRADE, usable_ticks
-from tickengine.schemas import TICK_COLUMNS
+from tickengine.functions.columns import named
+from tickengine.functions.market_time import market_date
+from tickengine.operators.ticks import IS_HEARTBEAT, IS_TRADE
+from tickengine.schemas import TICK_SOURCE_COLUMNS
 from tickengine.sources.scratch import cached
-from tickengine.sources.stores import Store
-from tickengine.streaming.intake import read_stream
+from tickengine.streaming.history import KeyedTable
+from tickengine.streaming.intake import admit, as_ticks, read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
 
-# The board is split into this many folders by symbol. It must not change for an existing board.
-_SHARDS = 8
-_SHARD = f"pmod(hash(symbol), {_SHARDS})"
 _BOARD = (
     "symbol string, trade_date date, "
     "last_trade struct<tick_time timestamp, tick_id bigint, price double, size int, "
     "bid double, ask double>, "
-    "day_high double, day_low double, day_size bigint, last_heartbeat timestamp, shard int"
+    "day_high double, day_low double, day_size bigint, last_heartbeat timestamp"
 )
 
 # How two entries for the same symbol and day become one.
@@ -32,21 +30,22 @@ _DAY_FIGURES = {
 
 
 def quote_board_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Keep each symbol's last trade and quote, day's range and last heartbeat, from a tick folder.
+    """Keep each symbol's last trade and quote, day's range and last heartbeat.
 
-    The board is the job's only state. Each batch is merged into the board as it stood before that
-    batch, so a repeated batch adds nothing, and only shards with a changed symbol are rewritten.
+    The source is the tick topic or archive. Each batch is merged into the board as it stood before
+    that batch, so a repeated batch adds nothing, and only the changed symbols are written.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         board = _board(batch.sparkSession, settings.sink)
         with cached(_one_per_symbol(batch)) as changes:
-            before = board.read(board.parts_of(changes), before=batch_id)
-            board.write(_one_per_symbol(before.unionByName(changes)), batch_id)
+            before = board.read(before=batch_id).join(changes, "symbol", "left_semi")
+            board.update(_one_per_symbol(before.unionByName(changes)), batch_id)
 
-    ticks = usable_ticks(read_stream(spark, settings, TICK_COLUMNS))
+    rows = read_stream(spark, settings, TICK_SOURCE_COLUMNS)
+    ticks = admit(as_ticks(rows, ["type", "price", "size", "bid", "ask"]), "ticks")
     of_a_trade = {
-        "trade_date": "trade_date",
+        "trade_date": market_date("tick_time"),
         "last_trade": "struct(tick_time, tick_id, price, size, bid, ask)",
         "day_high": "price",
         "day_low": "price",
@@ -89,8 +88,8 @@ def stream_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quote_board(spark, settings.sink)
 
 
-def _board(spark: SparkSession, sink: str) -> Store:
-    return Store(spark, sink, _BOARD, split_by="shard")
+def _board(spark: SparkSession, sink: str) -> KeyedTable:
+    return KeyedTable(spark, sink, _BOARD, ["symbol"], daily=False)
 
 
 def _one_per_symbol(entries: DataFrame) -> DataFrame:
@@ -98,4 +97,4 @@ def _one_per_symbol(entries: DataFrame) -> DataFrame:
     heartbeat = named(last_heartbeat="max(last_heartbeat)")
     days = entries.groupBy("symbol", "trade_date").agg(*named(**_DAY_FIGURES), *heartbeat)
     newest = {name: f"max_by({name}, trade_date)" for name in ["trade_date", *_DAY_FIGURES]}
-    return derive(days.groupBy("symbol").agg(*named(**newest), *heartbeat), shard=_SHARD)
+    return days.groupBy("symbol").agg(*named(**newest), *heartbeat)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tickengine.functions.columns import derive
 from tickengine.functions.market_time import micros_between
 from tickengine.operators.averages import ma_type
-from tickengine.operators.lookup import Lookup
+from tickengine.operators.lookup import cached_lookup
 from tickengine.operators.messages import decode_averages, decode_bars, decode_bars_or_averages
 from tickengine.schemas import AVERAGE_FIELDS, AVERAGE_TYPE, BAR_TYPE, ddl, subset
 from tickengine.sources.stores import append_batch, read_batches
 from tickengine.sources.tables import read_table_at, table_path
-from tickengine.streaming.clock import after_every_window, with_closing_clock
+from tickengine.streaming.clock import Clock, after_every_window
 from tickengine.streaming.intake import admit, read_stream
 from tickengine.streaming.jobs import StreamJob
-from tickengine.streaming.replay import replay_settings, replay_settings_for_all
+from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
 from tickengine.streaming.sinks import appending_to, read_appended
 
@@ -78,8 +78,8 @@ def read_mixed_feed(spark: SparkSession, sink: str) -> DataFrame:
 
 def serve_mixed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bar and average topics into one tagged feed and return it."""
-    settings, averages = replay_settings_for_all(spark, data_dir, "bar_messages", "ma_messages")
-    mixed_feed_job(spark, settings, averages.source).run()
+    settings = replay_settings(spark, data_dir, "bar_messages")
+    mixed_feed_job(spark, settings, table_path(data_dir, "ma_messages")).run()
     return read_mixed_feed(spark, settings.sink)
 
 
@@ -100,8 +100,8 @@ def viewer_feed_job(
         watched = read_table_at(batch.sparkSession, watchlist, "subscriptions")
         if partition is not None:
             watched = watched.where(F.col("msg_partition") == partition)
-        wanted = Lookup(watched.select("symbol"), ["symbol"]).join(batch, "left_semi")
-        append_batch(wanted, settings.sink, batch_id)
+        with cached_lookup(watched.select("symbol"), ["symbol"]) as symbols:
+            append_batch(symbols.join(batch, "left_semi"), settings.sink, batch_id)
 
     averages = decode_averages(read_stream(spark, settings), ["ma_type", *_VIEWED_FIELDS])
     feed = averages.where(F.col("ma_type") == horizon).selectExpr(*VIEWER_FEED_FIELDS)
@@ -131,13 +131,13 @@ def pairing_job(
     second, so a busy symbol is no burden. Copies of one and the same bar are dealt out to ``salts``
     tasks, each of which keeps the averages; it must stay the same for a checkpoint.
     """
+    clock = Clock(spark, settings, after_every_window)
 
     def clocked(decoded: DataFrame, subject: str) -> DataFrame:
-        return with_closing_clock(admit(decoded, subject), "msg_time", settings)
+        return clock.watermark(admit(decoded, subject), "msg_time")
 
-    bar_messages = read_stream(spark, settings)
-    bars = clocked(decode_bars(bar_messages, ["vwap_price_per_sec"], "end_time"), "bars")
-    average_messages = read_stream(spark, settings, source=average_source)
+    bars = clocked(decode_bars(clock.read(), ["vwap_price_per_sec"], "end_time"), "bars")
+    average_messages = clock.read(source=average_source)
     averages = clocked(
         decode_averages(average_messages, ["ma_type", "sma_value"], "end_time"), "averages"
     ).where(f"ma_type = '{SHORTEST_AVERAGE}'")
@@ -160,11 +160,11 @@ def pairing_job(
         f"{micros_between('bar.msg_time', 'average.msg_time')} AS wait_us",
     )
     writer = appending_to(pairs, settings.sink)
-    return StreamJob(spark, settings, {"pairs": writer}, closing_time=after_every_window)
+    return StreamJob(spark, settings, {"pairs": writer}, clock)
 
 
 def stream_bar_average_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bar and average topics and return every bar with its 5-second averages."""
-    settings, averages = replay_settings_for_all(spark, data_dir, "bar_messages", "ma_messages")
-    pairing_job(spark, settings, averages.source).run()
+    settings = replay_settings(spark, data_dir, "bar_messages")
+    pairing_job(spark, settings, table_path(data_dir, "ma_messages")).run()
     return read_appended(spark, settings.sink, PAIR_FIELDS)

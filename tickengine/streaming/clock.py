@@ -2,19 +2,38 @@
 
 A message is late if it reached the topic too long after its event time. That is a property of the
 message alone, so it does not matter how batches fall, as long as Spark's watermark never passes a
-message that is not late. A plain event-time watermark cannot promise this: one message dated in
-the future would drag it along. So the watermark follows the event time, but never runs ahead of
-the arrival time.
+message that is not late. A plain event-time watermark cannot promise this: it follows the partition
+that is read fastest, and one message dated in the future drags it along.
+
+So a query gets a second input, without rows, whose event time is the arrival of the earliest
+message that is still unread. Spark takes the least watermark of its inputs, and thus waits for the
+slowest partition or file, however far behind it is.
 """
 
+import time
+from collections import deque
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
+from uuid import uuid4
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tickengine.functions.market_time import plus_seconds
-from tickengine.schemas import arrival_column
+from tickengine.functions.market_time import MICROS_PER_SECOND
+from tickengine.schemas import MESSAGE_COLUMNS, Fields
+from tickengine.sources.backlog import FolderBacklog, KafkaBacklog, open_backlog
 from tickengine.sources.files import Folder
-from tickengine.streaming.settings import StreamSettings
+from tickengine.streaming.intake import read_stream
+from tickengine.streaming.settings import StreamSettings, Until
+
+POSITION_METRIC = "position_in_source"
 
-_END_MARK = "closing_time"
+_END_MARK = "end_of_input"
+_POLL_SECONDS = 1
+# A mark has been read and committed once so many more batches have finished.
+_BATCHES_TO_READ_A_MARK = 3
 
 
 def after_every_window() -> int:
@@ -22,52 +41,125 @@ def after_every_window() -> int:
     return 10**18
 
 
-def with_clock(rows: DataFrame, event_time: str, settings: StreamSettings) -> DataFrame:
-    """``rows`` with a watermark on ``event_time`` that passes no message before it is late."""
-    clocked = rows.selectExpr("*", f"{_clock(rows, event_time, settings)} AS clock")
-    return _hand_over(_watermarked(clocked, settings), event_time)
-
-
-def with_closing_clock(rows: DataFrame, event_time: str, settings: StreamSettings) -> DataFrame:
-    """Like ``with_clock``, but ``end_input`` can move this clock on to close the last windows."""
-    marks = _end_marks(rows.sparkSession, settings)
-    marks.create()
-    end = rows.sparkSession.readStream.text(marks.path).selectExpr(
-        "timestamp_micros(bigint(value)) AS clock"
-    )
-    packed = rows.selectExpr(
-        "struct(*) AS message", f"{_clock(rows, event_time, settings)} AS clock"
-    )
-    both = _watermarked(packed.unionByName(end, allowMissingColumns=True), settings)
-    # Spark would push a filter below the watermark, where it would drop the end mark too early.
-    unpacked = both.selectExpr("clock", "inline(IF(message IS NULL, NULL, array(message)))")
-    return _hand_over(unpacked, event_time)
-
-
-def end_input(spark: SparkSession, settings: StreamSettings, closing_time: int) -> None:
-    """Tell a job that no more input will come, and set its clock to ``closing_time``."""
-    if not input_has_ended(spark, settings):
-        _end_marks(spark, settings).write_text(_END_MARK, str(closing_time))
-
-
-def input_has_ended(spark: SparkSession, settings: StreamSettings) -> bool:
-    """Whether ``end_input`` has been called for this checkpoint."""
-    return _end_marks(spark, settings).exists(_END_MARK)
-
-
-def _end_marks(spark: SparkSession, settings: StreamSettings) -> Folder:
-    return Folder(spark, f"{settings.checkpoint}/end_of_input")
-
-
-def _clock(rows: DataFrame, event_time: str, settings: StreamSettings) -> str:
-    arrived = plus_seconds(arrival_column(rows.columns), -settings.disorder_seconds)
-    return f"least({event_time}, {arrived})"
-
-
-def _watermarked(rows: DataFrame, settings: StreamSettings) -> DataFrame:
-    return rows.withWatermark("clock", f"{settings.lateness_seconds} seconds")
-
-
-def _hand_over(rows: DataFrame, event_time: str) -> DataFrame:
-    """Spark knows the watermarked column by its metadata; pass that on to the event time."""
-    return rows.withMetadata(event_time, rows.schema["clock"].metadata).drop("clock")
+class Clock:
+    """The clock of one query, which reads its sources through it.
+
+    A query that holds rows back until the clock has passed them has a ``closing_time``: the epoch
+    microsecond to which the clock is set when the input ends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        closing_time: Callable[[], int] | None = None,
+    ):
+        self.closing_time = closing_time
+        self._spark, self._settings = spark, settings
+        self._follows: Clock | None = None
+        self._folder = Folder(spark, f"{settings.checkpoint}/clock")
+        self._marks: DataFrame | None = None
+        self._own_marks: deque[tuple[int, str]] = deque()
+        self._backlogs: dict[str, FolderBacklog | KafkaBacklog] = {}
+        self._positions: dict[str, int] = {}
+        self._surveyed_at: tuple = ()
+        self._all_read_before = 0
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether the input was declared over, which has closed every window for good."""
+        return self._folder.exists(_END_MARK)
+
+    def follow(self, upstream: "Clock") -> None:
+        """Also wait for the job that fills the source and keeps the original arrival times."""
+        self._follows = upstream
+
+    def read(self, columns: Fields = MESSAGE_COLUMNS, source: str | None = None) -> DataFrame:
+        """The job's source, or another ``source``, as a stream that this clock waits for."""
+        metric = f"{POSITION_METRIC}_{len(self._backlogs)}"
+        self._backlogs[metric] = open_backlog(self._spark, source or self._settings.source, columns)
+        return read_stream(self._spark, self._settings, columns, source, metric)
+
+    def watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
+        """``rows`` with a watermark on ``event_time`` that passes no message before it is late."""
+        if self._marks is None:
+            self._folder.create()
+            self._marks = self._spark.readStream.csv(self._folder.path, "micros long, ends boolean")
+        marked = f"timestamp_micros(micros) AS {event_time}"
+        others = ", ".join(name for name in rows.columns if name != event_time)
+        packed = rows.selectExpr(event_time, f"struct({others}) AS message")
+        lateness = f"{self._settings.lateness_seconds} seconds"
+        own, brake = (
+            frame.withWatermark(event_time, lateness)
+            for frame in (
+                packed.unionByName(self._marks.where("ends").selectExpr(marked), True),
+                self._marks.selectExpr(marked),
+            )
+        )
+        # Spark would push a filter below the watermarks, where it would drop the marks too early.
+        without_marks = "inline(IF(message IS NULL, NULL, array(message)))"
+        return own.unionByName(brake, True).selectExpr(event_time, without_marks)
+
+    @contextmanager
+    def keeping(self, query: StreamingQuery, until: Until) -> Iterator[None]:
+        """Move the clock on beside ``query`` during the block, and stop it as ``until`` says."""
+        with ThreadPoolExecutor(max_workers=2) as threads:
+            read_all = query.awaitTermination if until == "stopped" else query.processAllAvailable
+            kept = threads.submit(self._keep, query, threads.submit(read_all), until)
+            try:
+                yield
+            finally:
+                query.stop()
+        kept.result()
+
+    def _keep(self, query: StreamingQuery, reading: Future, until: Until) -> None:
+        started = time.time() * MICROS_PER_SECOND
+        # Whoever waits for the query learns of its failure from the query itself.
+        with suppress(StreamingQueryException):
+            try:
+                while not wait([reading], _POLL_SECONDS).done:
+                    self._advance(query)
+                    if until == "caught_up" and self._all_read_before > started:
+                        return
+                reading.result()
+                if not query.isActive:
+                    return
+                if until == "end_of_input":
+                    self._end()
+                else:
+                    self._advance(query)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+    def _advance(self, query: StreamingQuery) -> None:
+        batches = query.recentProgress
+        for progress in batches:
+            for metric, observed in progress.observedMetrics.items():
+                if metric in self._backlogs and observed.position is not None:
+                    self._positions[metric] = observed.position
+        limit = self._follows._all_read_before if self._follows else after_every_window()
+        if not (batches and self._positions) or self._surveyed_at == (limit, self._positions):
+            return
+        self._surveyed_at = limit, dict(self._positions)
+        unread = min(
+            backlog.earliest(self._positions.get(metric, 0), batches[-1])
+            for metric, backlog in self._backlogs.items()
+        )
+        reached = min(unread - self._settings.publish_seconds * MICROS_PER_SECOND, limit)
+        if reached > self._all_read_before:
+            self._all_read_before = reached
+            self._mark(reached, query)
+
+    def _mark(self, micros: int, query: StreamingQuery) -> None:
+        name = uuid4().hex
+        self._folder.write_text(name, f"{micros},false")
+        finished = query.lastProgress.batchId
+        self._own_marks.append((finished, name))
+        while self._own_marks[0][0] + _BATCHES_TO_READ_A_MARK < finished:
+            self._folder.remove(self._own_marks.popleft()[1])
+
+    def _end(self) -> None:
+        self._all_read_before = after_every_window()
+        if self.closing_time and not self.has_ended:
+            self._folder.write_text(_END_MARK, f"{self.closing_time()},true")

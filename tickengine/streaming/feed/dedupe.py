@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickengine.functions.columns import named
 from tickengine.operators.messages import decode_ticks
 from tickengine.operators.ticks import IS_REAL
-from tickengine.streaming.clock import after_every_window, with_closing_clock
-from tickengine.streaming.intake import admit, mark_late, read_stream
+from tickengine.streaming.clock import Clock, after_every_window
+from tickengine.streaming.intake import admit, mark_late
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
@@ -29,11 +29,12 @@ def dedupe_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
     may come through different partitions in any order, so a trade is passed on, and forgotten,
     when the lateness bound rules out an earlier copy.
     """
-    decoded = decode_ticks(read_stream(spark, settings), ["type", "serial", "price", "size"])
+    clock = Clock(spark, settings, after_every_window)
+    decoded = decode_ticks(clock.read(), ["type", "serial", "price", "size"])
     ticks = admit(mark_late(decoded, "tick_time", settings), "ticks")
     unnumbered = named(unnumbered="IF(serial IS NULL, record_id, NULL)")
     trades = (
-        with_closing_clock(ticks, "tick_time", settings)
+        clock.watermark(ticks, "tick_time")
         .where(IS_REAL)
         .groupBy("symbol", "tick_time", "serial", *unnumbered)
         .agg(
@@ -47,7 +48,7 @@ def dedupe_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
         .observe("trades", *named(passed="count(*)", repeats="sum(copies - 1)"))
     )
     writer = appending_to(trades.selectExpr(*UNIQUE_TRADE_FIELDS), settings.sink)
-    return StreamJob(spark, settings, {"trades": writer}, closing_time=after_every_window)
+    return StreamJob(spark, settings, {"trades": writer}, clock)
 
 
 def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:

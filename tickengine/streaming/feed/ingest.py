@@ -1,25 +1,31 @@
 """Fill the tick topic: trades from the raw feed, and heartbeats for the seconds between them."""
 
 import time
+from contextlib import ExitStack
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import market_date
 from tickengine.functions.prices import DEFAULT_YESTERDAY_PRICE
-from tickengine.operators.heartbeats import grown_spans, heartbeats_between, heartbeats_for_growth
-from tickengine.operators.lookup import Lookup
+from tickengine.operators.day_blocks import DAY_KEY
+from tickengine.operators.heartbeats import grown_spans, heartbeats_for_all, heartbeats_for_growth
+from tickengine.operators.lookup import cached_lookup
 from tickengine.operators.messages import FRAME_FAULTS, IS_READABLE, decode_frames, encode_ticks
+from tickengine.operators.ticks import IS_REAL
 from tickengine.schemas import FRAME_COLUMNS, TICK_FIELDS, subset
-from tickengine.sources.scratch import cached, scratch_folder
-from tickengine.sources.stores import Store
+from tickengine.sources.scratch import cached
 from tickengine.sources.tables import read_table_at, table_path
 from tickengine.sources.topics import open_topic
+from tickengine.streaming.history import KeyedTable
 from tickengine.streaming.intake import read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
 
+Heartbeats = Literal["between_trades", "wall_clock"]
+
 PUBLISHED_TICK_FIELDS = {
     "symbol": "string",
     "msg_partition": "int",
@@ -31,32 +37,44 @@ PUBLISHED_TICK_FIELDS = {
 _SPANS = "symbol string, trade_date date, first_second bigint, last_second bigint"
 
 
-def ingest_job(spark: SparkSession, settings: StreamSettings, subscriptions: str) -> StreamJob:
+def ingest_job(
+    spark: SparkSession,
+    settings: StreamSettings,
+    subscriptions: str,
+    heartbeats: Heartbeats = "between_trades",
+) -> StreamJob:
     """Turn raw frames into ticks and publish each to its symbol's partition of the tick topic.
 
     Only trades of the symbols in the ``subscriptions`` table pass; it is read anew for each batch.
-    Every second from a symbol's first trade of a day to its last also gets one heartbeat. The job
-    remembers these spans, so a late trade adds only the heartbeats that are still missing.
+    A live feed wants ``heartbeats`` by the ``wall_clock``: one a second for every symbol, whether
+    or not a frame comes. A recorded feed wants them ``between_trades``: one for every second from
+    a symbol's first trade of a day to its last, a late trade adding only those still missing. The
+    choice must stay the same for a checkpoint.
     """
-    topic = open_topic(settings.sink)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        routes = Lookup(read_table_at(session, subscriptions, "subscriptions"), ["symbol"])
-        covered = Store(session, f"{settings.checkpoint}/spans", _SPANS)
-        with cached(batch):
-            known = covered.read(covered.parts_of(batch), before=batch_id)
+        symbols = read_table_at(session, subscriptions, "subscriptions")
+        with cached(batch), cached_lookup(symbols, ["symbol"]) as routes, ExitStack() as held:
             trades = derive(routes.join(batch, "inner"), yesterday_price=DEFAULT_YESTERDAY_PRICE)
-            spans = grown_spans(known, trades)
-            covered.write(spans, batch_id)
-            ticks = trades.unionByName(heartbeats_for_growth(spans), allowMissingColumns=True)
-            topic.publish(encode_ticks(ticks), batch_id)
+            if heartbeats == "wall_clock":
+                trades, beats = trades.where(IS_REAL), _clock_heartbeats(batch, symbols)
+            else:
+                covered = KeyedTable(session, f"{settings.checkpoint}/spans", _SPANS, DAY_KEY)
+                days = covered.days_of(batch)
+                spans = grown_spans(covered.read(days, before=batch_id), trades)
+                covered.update(held.enter_context(cached(spans)), batch_id, days)
+                beats = heartbeats_for_growth(spans)
+            ticks = trades.unionByName(beats, allowMissingColumns=True)
+            open_topic(settings.sink).publish(encode_ticks(ticks), batch_id)
 
     counts = {fault: f"count_if(fault = '{fault}')" for fault in FRAME_FAULTS}
     frames = decode_frames(read_stream(spark, settings, FRAME_COLUMNS)).drop("payload")
     counted = frames.observe("frames", *named(with_trade=f"count_if({IS_READABLE})", **counts))
     sound = counted.where(IS_READABLE).drop("event", "fault")
     unwrapped = derive(sound, trade_date=market_date("tick_time"))
+    if heartbeats == "wall_clock":
+        unwrapped = unwrapped.unionByName(_wall_clock(spark), allowMissingColumns=True)
     return StreamJob(spark, settings, {"ticks": unwrapped.writeStream.foreachBatch(publish)})
 
 
@@ -71,34 +89,42 @@ def clock_heartbeats_job(spark: SparkSession, settings: StreamSettings) -> Strea
     """Publish one heartbeat per subscribed symbol and second of the wall clock to the tick topic.
 
     The source is the subscriptions table, read anew for each batch. The clock's position is kept
-    in the checkpoint, so a slow batch or a restart neither skips a second nor repeats one.
+    in the checkpoint, so a slow batch or a restart neither skips a second nor repeats one. To have
+    trades in the same topic, let ``ingest`` send the heartbeats instead.
     """
-    topic = open_topic(settings.sink)
 
     def publish(beats: DataFrame, batch_id: int) -> None:
-        first, last = beats.selectExpr("min(epoch_second)", "max(epoch_second)").first()
-        if first is not None:
-            symbols = read_table_at(beats.sparkSession, settings.source, "subscriptions")
-            heartbeats = heartbeats_between(symbols, f"{first}L", f"{last}L", "msg_partition")
-            topic.publish(encode_ticks(heartbeats), batch_id)
+        symbols = read_table_at(beats.sparkSession, settings.source, "subscriptions")
+        open_topic(settings.sink).publish(encode_ticks(_clock_heartbeats(beats, symbols)), batch_id)
 
-    clock = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    beats = clock.selectExpr("unix_seconds(timestamp) AS epoch_second")
-    return StreamJob(spark, settings, {"heartbeats": beats.writeStream.foreachBatch(publish)})
+    writer = _wall_clock(spark).writeStream.foreachBatch(publish)
+    return StreamJob(spark, settings, {"heartbeats": writer})
 
 
 def stream_clock_heartbeats(spark: SparkSession, data_dir: str, seconds: int = 2) -> DataFrame:
     """Let the heartbeat clock run for at least ``seconds`` and return what it published."""
-    work = scratch_folder(spark, "clock")
-    subscriptions = table_path(data_dir, "subscriptions")
-    settings = StreamSettings(
-        subscriptions, f"{work}/sink", f"{work}/checkpoint", until="caught_up"
-    )
-    job = clock_heartbeats_job(spark, settings)
-    # The first run starts the clock, and each later one publishes the seconds since the last.
-    job.run()
-    started = time.monotonic()
-    for beat in range(1, seconds + 1):
-        time.sleep(max(started + beat - time.monotonic(), 0))
-        job.run()
+    settings = replay_settings(spark, data_dir, "subscriptions")
+    run_for_seconds(clock_heartbeats_job(spark, settings), seconds)
     return open_topic(settings.sink).read(spark, PUBLISHED_TICK_FIELDS)
+
+
+def run_for_seconds(job: StreamJob, seconds: int) -> None:
+    """Run a job that stops when it has caught up, until its wall clock has beaten ``seconds`` times.
+
+    The first run starts the clock, and the second publishes the seconds since.
+    """
+    job.run()
+    time.sleep(seconds)
+    job.run()
+
+
+def _wall_clock(spark: SparkSession) -> DataFrame:
+    clock = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+    return clock.selectExpr("unix_seconds(timestamp) AS beat")
+
+
+def _clock_heartbeats(batch: DataFrame, symbols: DataFrame) -> DataFrame:
+    first, last = batch.selectExpr("min(beat)", "max(beat)").first()
+    if first is None:
+        return heartbeats_for_all(symbols.limit(0), 0, 0)
+    return heartbeats_for_all(symbols, first, last)

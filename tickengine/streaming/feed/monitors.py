@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import MICROS_PER_SECOND, market_date, micros_between
 from tickengine.operators.messages import IS_READABLE, decode_ticks
-from tickengine.operators.ticks import IS_REAL, with_tick_time
-from tickengine.schemas import TICK_COLUMNS
-from tickengine.streaming.clock import with_clock
-from tickengine.streaming.intake import read_stream
+from tickengine.operators.ticks import IS_REAL
+from tickengine.schemas import TICK_SOURCE_COLUMNS
+from tickengine.streaming.clock import Clock
+from tickengine.streaming.intake import as_ticks, read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
@@ -100,13 +100,15 @@ def read_receipts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def latency_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Estimate per exchange and minute how long trades take to arrive, from a folder of ticks.
+    """Estimate per exchange and minute how long trades take to arrive.
 
-    Each minute keeps one small quantile sketch until the clock has passed it.
+    The source is the tick topic or archive. Each minute keeps one small quantile sketch until the
+    clock has passed it.
     """
-    real = with_tick_time(read_stream(spark, settings, TICK_COLUMNS)).where(IS_REAL)
+    clock = Clock(spark, settings)
+    ticks = as_ticks(clock.read(TICK_SOURCE_COLUMNS), ["type", "exchange"])
     latencies = derive(
-        with_clock(real, "received_at", settings),
+        clock.watermark(ticks, "received_at").where(f"{IS_REAL} AND tick_time IS NOT NULL"),
         exchange="coalesce(exchange, 'unknown')",
         latency=micros_between("tick_time", "received_at"),
     )
@@ -125,7 +127,7 @@ def latency_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
         p95_us="quantiles[1]",
         p99_us="quantiles[2]",
     ).selectExpr(*LATENCY_FIELDS)
-    return StreamJob(spark, settings, {"latency": revising_in(report, settings.sink)})
+    return StreamJob(spark, settings, {"latency": revising_in(report, settings.sink)}, clock)
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,22 @@
 """A job's way in: read the topic, then count and set aside what cannot be used."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickengine.functions.columns import derive, named
+from tickengine.functions.columns import derive, first_match, named
 from tickengine.functions.market_time import more_than_seconds_apart
-from tickengine.operators.messages import IS_READABLE, IS_UNREADABLE
-from tickengine.schemas import MESSAGE_COLUMNS, Fields, arrival_column
+from tickengine.functions.strict_json import epoch_instant
+from tickengine.operators.messages import IS_READABLE, IS_UNREADABLE, decode_ticks
+from tickengine.schemas import MESSAGE_COLUMNS, Fields, arrival_time
+from tickengine.sources.scratch import cached
+from tickengine.sources.stores import append_batch
 from tickengine.sources.topics import ReadOptions, open_topic
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import appending_to
+
+# A message as it is set aside: unchanged, so that it can be sent again, and with the reason.
+REJECT_COLUMNS = (*MESSAGE_COLUMNS, "fault AS reason")
 
 
 def read_stream(
@@ -17,6 +24,7 @@ def read_stream(
     settings: StreamSettings,
     columns: Fields = MESSAGE_COLUMNS,
     source: str | None = None,
+    position_metric: str | None = None,
 ) -> DataFrame:
     """The job's source as a stream, or another ``source`` read in the same way."""
     options = ReadOptions(
@@ -25,30 +33,64 @@ def read_stream(
         max_per_batch=settings.max_per_batch,
         min_tasks=settings.min_tasks,
         tolerate_data_loss=settings.tolerate_data_loss,
+        position_metric=position_metric,
     )
     return open_topic(source or settings.source).stream(spark, columns, options)
 
 
+def as_ticks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``TICK_SOURCE_COLUMNS``, be they JSON messages or archived ticks, in one form.
+
+    That is ``tick_id``, ``received_at``, ``symbol``, ``tick_time``, the ``columns`` and ``fault``.
+    """
+    archived = f"struct(tick_id, received_at, symbol, time, {', '.join(columns)}) AS archived"
+    decoded = decode_ticks(rows.selectExpr(*MESSAGE_COLUMNS, archived), columns)
+    instant = epoch_instant("archived.time")
+    fault = first_match(no_symbol="archived.symbol IS NULL", bad_time=f"{instant} IS NULL")
+    either = {
+        "tick_id": ("record_id", "archived.tick_id"),
+        "received_at": ("msg_time", "archived.received_at"),
+        "tick_time": ("tick_time", instant),
+        "fault": ("fault", fault),
+        **{name: (name, f"archived.{name}") for name in ["symbol", *columns]},
+    }
+    values = {name: f"IF(archived.tick_id IS NULL, {a}, {b})" for name, (a, b) in either.items()}
+    return decoded.select(*named(**values))
+
+
 def mark_late(rows: DataFrame, event_time: str, settings: StreamSettings) -> DataFrame:
     """Give the ``fault`` 'late' to sound rows that arrived too long after their ``event_time``."""
-    arrival = arrival_column(rows.columns)
+    arrival = arrival_time(rows.columns)
     is_late = more_than_seconds_apart(event_time, arrival, settings.lateness_seconds)
     known = "fault" if "fault" in rows.columns else "NULL"
     return derive(rows, fault=f"coalesce({known}, IF({is_late}, 'late', NULL))")
 
 
-def admit(rows: DataFrame, subject: str) -> DataFrame:
-    """The rows without a ``fault``. All rows are counted in the query's progress as ``subject``."""
+def counted(rows: DataFrame, subject: str) -> DataFrame:
+    """``rows``, counted by their ``fault`` in the query's progress as ``subject``."""
     counts = named(
         accepted=f"count_if({IS_READABLE})",
         unreadable="count_if(fault <> 'late')",
         late="count_if(fault = 'late')",
     )
-    lean = rows.drop("msg_key", "msg_value")
-    return lean.observe(subject, *counts).where(IS_READABLE).drop("fault")
+    return rows.observe(subject, *counts)
+
+
+def admit(rows: DataFrame, subject: str) -> DataFrame:
+    """The rows without a ``fault``; all rows are ``counted``."""
+    return counted(rows.drop("msg_key", "msg_value"), subject).where(IS_READABLE).drop("fault")
+
+
+def for_each_admitted(
+    rows: DataFrame, subject: str, settings: StreamSettings, work: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Decode each batch once, set its faulty messages aside and pass the others to ``work``."""
 
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            rejects = batch.where(IS_UNREADABLE).selectExpr(*REJECT_COLUMNS)
+            append_batch(rejects, settings.rejects_folder, batch_id)
+            work(batch.where(IS_READABLE), batch_id)
 
-def setting_aside(rows: DataFrame, settings: StreamSettings) -> DataStreamWriter:
-    """A query that keeps the messages with a ``fault``, unchanged, so they can be sent again."""
-    rejects = rows.where(IS_UNREADABLE).selectExpr(*MESSAGE_COLUMNS, "fault AS reason")
-    return appending_to(rejects, settings.rejects_folder)
+    lean = derive(rows, msg_value=f"IF({IS_UNREADABLE}, msg_value, NULL)")
+    return counted(lean, subject).writeStream.foreachBatch(split)

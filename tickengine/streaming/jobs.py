@@ -3,9 +3,9 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from uuid import uuid4
 
@@ -13,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickengine.session import temporary_conf
+from tickengine.session import shuffle_partitions, temporary_conf
 from tickengine.sources.files import Folder
-from tickengine.sources.topics import open_topic
-from tickengine.streaming.clock import end_input, input_has_ended
+from tickengine.sources.topics import FolderTopic, open_topic
+from tickengine.streaming.clock import POSITION_METRIC, Clock
 from tickengine.streaming.settings import StreamSettings
 
 logger = logging.getLogger(__name__)
@@ -24,63 +24,78 @@ logger = logging.getLogger(__name__)
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
-STATE_IN_MEMORY = f"{_SPARK_STREAMING}.state.HDFSBackedStateStoreProvider"
 
 # A query copies its session's settings as it starts, so jobs take turns at starting.
 _STARTING = Lock()
 
 _POLL_SECONDS = 5
 _LONGEST_PAUSE_SECONDS = 60
+# A task writes up to a file per partition of a topic, so a batch has about this many per task.
+_FILES_PER_TASK = 8
+_LOSS_NOTE = "lost_rows"
+
+
+class LostRowsError(RuntimeError):
+    """Messages that were not late showed in the topic only after their windows had closed."""
+
+    def __init__(self, checkpoint: str):
+        super().__init__(
+            f"the results of {checkpoint} lack messages that were added to its source long after "
+            "their arrival time; run the job again with a new checkpoint and sink"
+        )
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """The named streaming queries of one job.
 
-    A job that holds rows back until its clock has passed them has a ``closing_time``: the epoch
-    microsecond to which the clock is set when the input ends.
+    If it has a ``clock``, that belongs to the first query.
     """
 
     spark: SparkSession
     settings: StreamSettings
     writers: Mapping[str, DataStreamWriter]
-    closing_time: Callable[[], int] | None = None
+    clock: Clock | None = None
     default_trigger_seconds: int = 0
     other_sinks: tuple[str, ...] = ()
 
     def run(self) -> Counter[str]:
         """Run for as long as the settings say, and return this run's counts."""
-        settings = self.settings
-        if self.closing_time is None:
-            return run_together(self)
-        if settings.until != "end_of_input":
-            if input_has_ended(self.spark, settings):
-                raise ValueError(f"{settings.checkpoint} has closed its windows; use a new one")
-            return run_together(self)
-        # The clock moves only between batches, so the end may come in the last batch with data.
-        counts = run_together(self) if settings.max_per_batch else Counter()
-        end_input(self.spark, settings, self.closing_time())
-        counts.update(run_together(self))
-        return counts
+        return run_together(self)
 
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """The job's queries, started from their checkpoints and stopped after the block."""
-        identity = Folder(self.spark, self.settings.checkpoint).remember("id", lambda: uuid4().hex)
-        for sink in (self.settings.sink, *self.other_sinks):
+        settings, checkpoint = self.settings, Folder(self.spark, self.settings.checkpoint)
+        if self.clock and self.clock.has_ended and settings.until != "end_of_input":
+            raise ValueError(f"{settings.checkpoint} has closed its windows; use a new one")
+        if checkpoint.exists(_LOSS_NOTE) and not settings.tolerate_data_loss:
+            raise LostRowsError(settings.checkpoint)
+        identity = checkpoint.remember("id", lambda: uuid4().hex)
+        for sink in (settings.sink, *self.other_sinks):
             open_topic(sink).claim(self.spark, identity)
         with ExitStack() as stops:
             queries = []
             with _STARTING, temporary_conf(self.spark, self._conf()):
                 for name, writer in self.writers.items():
-                    writer.option("checkpointLocation", f"{self.settings.checkpoint}/{name}")
-                    queries.append(writer.trigger(**self._trigger()).start())
+                    writer.option("checkpointLocation", f"{settings.checkpoint}/{name}")
+                    trigger = self._trigger(is_clocked=bool(self.clock) and not queries)
+                    queries.append(writer.trigger(**trigger).start())
                     stops.callback(queries[-1].stop)
+            if self.clock:
+                stops.enter_context(self.clock.keeping(queries[0], settings.until))
             yield queries
 
-    def _trigger(self) -> dict[str, object]:
+    def report_lost_rows(self) -> None:
+        """Fail, now and at every restart, unless the settings tolerate the loss."""
+        if not self.settings.tolerate_data_loss:
+            Folder(self.spark, self.settings.checkpoint).create(_LOSS_NOTE)
+            raise LostRowsError(self.settings.checkpoint)
+
+    def _trigger(self, is_clocked: bool) -> dict[str, object]:
         if self.settings.until != "stopped":
-            return {"availableNow": True}
+            # A clocked query must see marks that are written while it runs; its clock stops it.
+            return {"processingTime": "0 seconds"} if is_clocked else {"availableNow": True}
         chosen = self.settings.trigger_seconds
         seconds = self.default_trigger_seconds if chosen is None else chosen
         return {"processingTime": f"{seconds} seconds"}
@@ -95,32 +110,58 @@ class StreamJob:
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
                 f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
             )
+        holds_rows_back = bool(self.clock and self.clock.closing_time)
         return {
             **{key: self.spark.conf.get(key, value) for key, value in defaults.items()},
             # Each task merges its own sessions first, so a busy symbol shuffles only a few rows.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             # A batch without input is only worth running if it can release rows.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.closing_time is not None),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(holds_rows_back),
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
             **self.settings.spark_conf,
         }
 
 
-@dataclass(frozen=True)
 class JobChain:
-    """Jobs of which each reads what the one before it writes."""
+    """Stages of one or more jobs, which read what the earlier stages write."""
 
-    stages: tuple[StreamJob, ...]
+    def __init__(self, *stages: Sequence[StreamJob]):
+        self.stages = stages
 
     def run(self) -> Counter[str]:
         """Run the stages side by side if they are live, otherwise one after the other."""
-        if self.stages[0].settings.until == "stopped":
-            return run_together(*self.stages)
+        jobs = [job for stage in self.stages for job in stage]
+        if jobs[0].settings.until == "stopped":
+            return run_together(*jobs)
         counts = Counter()
         for stage in self.stages:
-            counts.update(stage.run())
+            counts.update(run_together(*stage))
         return counts
 
 
+def next_stage(
+    spark: SparkSession, settings: StreamSettings, name: str, source: str, sink: str
+) -> StreamSettings:
+    """The settings for a later job of a chain, which reads all that an earlier one writes.
+
+    A limit on the input per batch is passed on, but leaves room for a whole batch of that job.
+    """
+    if isinstance(open_topic(source), FolderTopic):
+        Folder(spark, source).create()
+    tasks = int(settings.spark_conf.get("spark.sql.shuffle.partitions", shuffle_partitions(spark)))
+    limit = settings.max_per_batch
+    return replace(
+        settings,
+        source=source,
+        sink=sink,
+        checkpoint=f"{settings.checkpoint}/{name}",
+        rejects=settings.rejects and f"{settings.rejects}_{name}",
+        start="earliest",
+        max_per_batch=limit and max(limit, _FILES_PER_TASK * tasks),
+        min_tasks=None,
+    )
+
+
 def run_together(*jobs: StreamJob) -> Counter[str]:
     """Run ``jobs`` until their queries end. After a failure all resume from their checkpoints."""
     tally = _Tally()
@@ -129,8 +170,8 @@ def run_together(*jobs: StreamJob) -> Counter[str]:
         batches_before = tally.batches
         try:
             with ExitStack() as stack:
-                started = [stack.enter_context(job.running()) for job in jobs]
-                tally.follow([query for queries in started for query in queries])
+                started = [(job, stack.enter_context(job.running())) for job in jobs]
+                tally.follow({query: job for job, queries in started for query in queries})
             return tally.counts
         except StreamingQueryException:
             failures = 1 if tally.batches > batches_before else failures + 1
@@ -148,8 +189,8 @@ class _Tally:
         self.batches = 0
         self._last_batch = {}
 
-    def follow(self, queries: list[StreamingQuery]) -> None:
-        """Wait for ``queries`` to end, adding up their progress on the way."""
+    def follow(self, queries: Mapping[StreamingQuery, StreamJob]) -> None:
+        """Wait for the jobs' ``queries`` to end, adding up their progress on the way."""
         waiting = list(queries)
         while waiting:
             watched = list(waiting)
@@ -157,9 +198,9 @@ class _Tally:
                 waiting = [query for query in watched if not query.awaitTermination(_POLL_SECONDS)]
             finally:
                 for query in watched:
-                    self._add_new_batches(query)
+                    self._add_new_batches(query, queries[query])
 
-    def _add_new_batches(self, query: StreamingQuery) -> None:
+    def _add_new_batches(self, query: StreamingQuery, job: StreamJob) -> None:
         for progress in query.recentProgress:
             is_new = progress.batchId > self._last_batch.get(progress.id, -1)
             if not is_new or "addBatch" not in progress.durationMs:
@@ -168,11 +209,12 @@ class _Tally:
             counts = {
                 f"{subject}_{name}": value or 0
                 for subject, row in progress.observedMetrics.items()
+                if not subject.startswith(POSITION_METRIC)
                 for name, value in row.asDict().items()
             }
             if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 counts["dropped_out_of_order"] = dropped
-                logger.warning("rows were read too far out of order; raise disorder_seconds")
+                job.report_lost_rows()
             logger.info("batch %s of %s: %s", progress.batchId, progress.id, counts)
             self.counts.update(counts)
             self.batches += 1

@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, first_match, named
-from tickengine.functions.market_time import market_date, plus_seconds
+from tickengine.functions.market_time import market_date, period_start
 from tickengine.functions.prices import side_of
 from tickengine.operators.averages import ma_type
 from tickengine.operators.day_blocks import DAY_KEY, SYMBOL_DAY
 from tickengine.operators.latest import latest_per_key
-from tickengine.operators.lookup import Lookup
+from tickengine.operators.lookup import Lookup, cached_lookup
 from tickengine.operators.messages import decode_averages, decode_bars, decode_ticks
 from tickengine.operators.previous_close import previous_closes, with_price_change
+from tickengine.operators.quiet_runs import changing_runs
 from tickengine.operators.ticks import IS_TRADE
 from tickengine.schemas import ddl
 from tickengine.sources.scratch import cached
 from tickengine.sources.stores import Store, append_batch, read_batches
 from tickengine.sources.tables import read_table_at, table_path
-from tickengine.streaming.clock import after_every_window, with_closing_clock
+from tickengine.streaming.clock import Clock, after_every_window
+from tickengine.streaming.history import KeyedTable
 from tickengine.streaming.intake import admit, mark_late, read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import appending_to, read_appended
+from tickengine.streaming.sinks import read_revised, revising_in
 
 PRICE_ALERT_FIELDS = {
     "symbol": "string",
@@ -71,11 +73,12 @@ def price_alerts_job(
         with cached(trades):
             days = alerts.parts_of(trades)
             closes = read_table_at(session, reference_prices, "reference_prices").where(
-                F.col("trade_date").isin(days) & (F.col("yesterday_price") > 0)
+                F.col("trade_date").isin([F.lit(day).cast("date") for day in days])
             )
-            moves = derive(_large_moves(trades, closes, threshold), revision=f"{batch_id}L")
-            firsts = _first_alerts(moves.unionByName(alerts.read_log(days, before=batch_id)))
-            alerts.write(firsts.where(f"revision = {batch_id}"), batch_id)
+            with cached_lookup(previous_closes(closes.where("yesterday_price > 0")), DAY_KEY) as own:
+                moves = derive(_large_moves(trades, own, threshold), revision=f"{batch_id}L")
+                firsts = _first_alerts(moves.unionByName(alerts.read_log(days, before=batch_id)))
+                alerts.append(firsts.where(f"revision = {batch_id}"), batch_id)
 
     ticks = admit(decode_ticks(read_stream(spark, settings), ["type", "price", "size"]), "ticks")
     trades = ticks.where(IS_TRADE).selectExpr(
@@ -104,9 +107,10 @@ def crossover_alerts_job(spark: SparkSession, settings: StreamSettings) -> Strea
     """
 
     def alert(sides: DataFrame, batch_id: int) -> None:
-        last_sides = Store(sides.sparkSession, f"{settings.checkpoint}/last_sides", _LAST_SIDES)
+        path = f"{settings.checkpoint}/last_sides"
+        last_sides = KeyedTable(sides.sparkSession, path, _LAST_SIDES, DAY_KEY)
         with cached(sides):
-            days = last_sides.parts_of(sides)
+            days = last_sides.days_of(sides)
             if not days:
                 return
             carried = last_sides.read(days, before=batch_id)
@@ -116,19 +120,18 @@ def crossover_alerts_job(spark: SparkSession, settings: StreamSettings) -> Strea
             ).where("is_up <> was_up")
             alerts = derive(crossings, direction=side_of("sma_5", "sma_15"))
             append_batch(alerts.selectExpr(*CROSSOVER_FIELDS), settings.sink, batch_id)
-            newest = latest_per_key(history, DAY_KEY, "end_time", ["end_time", "is_up"])
-            last_sides.write(newest, batch_id)
+            newest = latest_per_key(sides, DAY_KEY, "end_time", ["end_time", "is_up"])
+            last_sides.update(newest, batch_id, days)
 
-    decoded = decode_averages(
-        read_stream(spark, settings), ["ma_type", "sma_value"], event_time="end_time"
-    )
+    clock = Clock(spark, settings, after_every_window)
+    decoded = decode_averages(clock.read(), ["ma_type", "sma_value"], event_time="end_time")
     averages = admit(mark_late(decoded, "end_time", settings), "averages")
     last_values = {
         f"sma_{n}": f"max_by(sma_value, IF(ma_type = '{ma_type(n)}', record_id, NULL))"
         for n in (5, 15)
     }
     ends = (
-        with_closing_clock(averages, "end_time", settings)
+        clock.watermark(averages, "end_time")
         .where("sma_value > 0")
         .groupBy("symbol", "end_time")
         .agg(*named(**last_values))
@@ -137,7 +140,7 @@ def crossover_alerts_job(spark: SparkSession, settings: StreamSettings) -> Strea
         ends.where("sma_5 <> sma_15"), is_up="sma_5 > sma_15", trade_date=market_date("end_time")
     )
     writer = sides.writeStream.foreachBatch(alert)
-    return StreamJob(spark, settings, {"alerts": writer}, closing_time=after_every_window)
+    return StreamJob(spark, settings, {"alerts": writer}, clock)
 
 
 def stream_crossover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,45 +153,49 @@ def stream_crossover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_alerts_job(
     spark: SparkSession, settings: StreamSettings, min_quiet_seconds: int = 5
 ) -> StreamJob:
-    """Report each run of ``min_quiet_seconds`` or more in which a symbol had only filled bars.
+    """Warn as soon as a symbol has had only filled bars for ``min_quiet_seconds``.
 
-    Runs are session windows over whole seconds. A quiet second holds its session open for the next
-    one. A real second still joins the session before it, which marks that as resumed, but ends it.
+    The alert is revised as the run goes on and when trading resumes. If a delayed trade shows that
+    the run was too short after all, the alert is withdrawn by a revision with 0 ``quiet_seconds``.
     """
-    decoded = decode_bars(read_stream(spark, settings), ["real_or_filled"])
-    bars = admit(mark_late(decoded, "start_time", settings), "bars")
-    seconds = (
-        with_closing_clock(bars, "start_time", settings)
-        .groupBy("symbol", F.window("start_time", "1 second"))
-        .agg(*named(is_real="bool_or(real_or_filled <=> 'real')"))
-        .selectExpr("symbol", "is_real", "window.start", "window_time(window) AS last_instant")
-    )
-    holds_for = F.expr("IF(is_real, '1 microsecond', '1 second')")
-    runs = seconds.groupBy("symbol", F.session_window("last_instant", holds_for)).agg(
+    if min_quiet_seconds < 1:
+        raise ValueError("a quiet run lasts at least one second")
+    clock = Clock(spark, settings)
+    decoded = decode_bars(clock.read(), ["real_or_filled"])
+    seconds = admit(mark_late(decoded, "start_time", settings), "bars").select(
+        "symbol",
         *named(
-            quiet_from="min(start)",
-            quiet_seconds="count_if(NOT is_real)",
-            resumed="bool_or(is_real)",
-        )
+            epoch_second="unix_seconds(start_time)",
+            is_real="real_or_filled <=> 'real'",
+            # Pandas cannot hold every time that a message can state, but it can hold its arrival.
+            seen_at=period_start("least(start_time, msg_time)", 1),
+        ),
     )
+    runs = changing_runs(clock.watermark(seconds, "seen_at").dropDuplicates(), min_quiet_seconds)
     alerts = derive(
-        runs.where(f"quiet_seconds >= {min_quiet_seconds}"),
-        quiet_until=plus_seconds("quiet_from", "quiet_seconds"),
-    )
-    writer = appending_to(alerts.selectExpr(*STALE_ALERT_FIELDS), settings.sink)
-    return StreamJob(spark, settings, {"alerts": writer}, closing_time=after_every_window)
+        runs,
+        quiet_from="timestamp_seconds(first_second)",
+        quiet_until="timestamp_seconds(first_second + seconds)",
+        quiet_seconds="seconds",
+    ).selectExpr(*STALE_ALERT_FIELDS)
+    return StreamJob(spark, settings, {"alerts": revising_in(alerts, settings.sink)}, clock)
+
+
+def read_stale_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The standing alerts of a ``stale_alerts_job``."""
+    alerts = read_revised(spark, sink, STALE_ALERT_FIELDS, ["symbol", "quiet_from"])
+    return alerts.where("quiet_seconds > 0")
 
 
 def stream_stale_symbol_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bar topic and return every run of five or more seconds without a trade."""
     settings = replay_settings(spark, data_dir, "bar_messages")
     stale_alerts_job(spark, settings).run()
-    return read_appended(spark, settings.sink, STALE_ALERT_FIELDS)
+    return read_stale_alerts(spark, settings.sink)
 
 
-def _large_moves(trades: DataFrame, closes: DataFrame, threshold: float) -> DataFrame:
-    joined = Lookup(previous_closes(closes), DAY_KEY).join(trades, "inner")
-    changes = with_price_change(joined, "price")
+def _large_moves(trades: DataFrame, closes: Lookup, threshold: float) -> DataFrame:
+    changes = with_price_change(closes.join(trades, "inner"), "price")
     direction = first_match(
         up=f"price_change_percentage >= {threshold}D",
         down=f"price_change_percentage <= -{threshold}D",

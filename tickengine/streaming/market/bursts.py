@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickengine.functions.columns import named
-from tickengine.operators.ticks import IS_TRADE, usable_ticks
-from tickengine.schemas import TICK_COLUMNS
-from tickengine.streaming.clock import after_every_window, with_closing_clock
-from tickengine.streaming.intake import admit, mark_late, read_stream
+from tickengine.operators.ticks import IS_TRADE
+from tickengine.schemas import TICK_SOURCE_COLUMNS
+from tickengine.streaming.clock import Clock, after_every_window
+from tickengine.streaming.intake import admit, as_ticks, mark_late
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
@@ -28,14 +28,14 @@ BURST_FIELDS = {
 def bursts_job(spark: SparkSession, settings: StreamSettings, quiet_seconds: int = 2) -> StreamJob:
     """Append each burst of trades once over ``quiet_seconds`` have passed without one.
 
-    The source is a folder of ticks. Heartbeats move the clock but never prolong a burst.
+    The source is the tick topic or archive. Heartbeats move the clock but never prolong a burst.
     """
-    needed = ["received_at", "symbol", "tick_time", "price", "size", f"{IS_TRADE} AS is_trade"]
-    usable = usable_ticks(read_stream(spark, settings, TICK_COLUMNS)).selectExpr(*needed)
-    ticks = admit(mark_late(usable, "tick_time", settings), "ticks")
+    clock = Clock(spark, settings, after_every_window)
+    read = as_ticks(clock.read(TICK_SOURCE_COLUMNS), ["type", "price", "size"])
+    ticks = admit(mark_late(read, "tick_time", settings), "ticks")
     bursts = (
-        with_closing_clock(ticks, "tick_time", settings)
-        .where("is_trade")
+        clock.watermark(ticks, "tick_time")
+        .where(IS_TRADE)
         .groupBy("symbol", F.session_window("tick_time", f"{quiet_seconds} seconds"))
         .agg(
             *named(
@@ -50,7 +50,7 @@ def bursts_job(spark: SparkSession, settings: StreamSettings, quiet_seconds: int
         )
     )
     writer = appending_to(bursts.selectExpr(*BURST_FIELDS), settings.sink)
-    return StreamJob(spark, settings, {"bursts": writer}, closing_time=after_every_window)
+    return StreamJob(spark, settings, {"bursts": writer}, clock)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

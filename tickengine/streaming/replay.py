@@ -1,75 +1,45 @@
-"""Run a streaming job over a captured table, from its first row to its last."""
-
-from math import ceil
+"""Run a streaming job over a captured table as it lies, whatever the order of its rows and files."""
 
 from pyspark.sql import SparkSession
 
-from tickengine.schemas import TABLES, arrival_column
 from tickengine.session import SHARED_CODE_CONF, shuffle_partitions
 from tickengine.sources.files import Folder
 from tickengine.sources.scratch import scratch_folder
-from tickengine.sources.tables import decoding_tasks, read_table, table_path
-from tickengine.streaming.jobs import STATE_IN_MEMORY, STATE_PROVIDER
+from tickengine.sources.tables import decoding_tasks, table_path
+from tickengine.sources.topics import FolderTopic
 from tickengine.streaming.settings import StreamSettings
 
-# How much of a capture each task gets per micro-batch. A batch's windows are all in the state
-# store at once, so this bounds the state however large the capture is.
+# About how much of a capture each task gets per micro-batch; a batch has at least one file.
 BYTES_PER_TASK_CONF = "spark.tickengine.replay.bytesPerTask"
 _DEFAULT_BYTES_PER_TASK = 64 << 20
-
-# The state of this much input fits easily on the heap, where it is quicker than on disk.
-_IN_MEMORY_BYTES_PER_CORE = 1 << 20
+_MOST_FILES_PER_BATCH = 1 << 20
 
 
 def replay_settings(spark: SparkSession, data_dir: str, table: str) -> StreamSettings:
     """Settings that take a job through all of ``table`` and into a sink in scratch space."""
-    (settings,) = replay_settings_for_all(spark, data_dir, table)
-    return settings
-
-
-def replay_settings_for_all(
-    spark: SparkSession, data_dir: str, *tables: str
-) -> list[StreamSettings]:
-    """Like ``replay_settings``, for a job with several sources; the results differ only in that."""
-    work = scratch_folder(spark, "replay")
-    sizes = {name: Folder(spark, table_path(data_dir, name)).total_bytes() for name in tables}
-    total_bytes = sum(sizes.values())
-    tasks, file_bytes = _tasks_per_batch(spark, total_bytes), _bytes_per_task(spark)
-
-    sources = {name: table_path(data_dir, name) for name in tables}
-    needs_batches = total_bytes > tasks * file_bytes
-    if needs_batches:
-        for name, size in sizes.items():
-            sources[name] = f"{work}/{name}"
-            _write_in_arrival_order(spark, data_dir, name, sources[name], ceil(size / file_bytes))
-
-    holds_json = "ticks" not in tables
-    return [
-        StreamSettings(
-            source=source,
-            sink=f"{work}/sink",
-            checkpoint=f"{work}/checkpoint",
-            until="end_of_input",
-            max_per_batch=tasks if needs_batches else None,
-            min_tasks=decoding_tasks(spark, max(sizes.values())) if holds_json else None,
-            spark_conf=replay_conf(spark, total_bytes),
-        )
-        for source in sources.values()
-    ]
+    source, work = table_path(data_dir, table), scratch_folder(spark, "replay")
+    size = Folder(spark, source).total_bytes()
+    files = len(FolderTopic(source).read(spark).inputFiles())
+    batch_bytes = _tasks_per_batch(spark, size) * _bytes_per_task(spark)
+    return StreamSettings(
+        source=source,
+        sink=f"{work}/sink",
+        checkpoint=f"{work}/checkpoint",
+        until="end_of_input",
+        max_per_batch=min(max(files * batch_bytes // (size + 1), 1), _MOST_FILES_PER_BATCH),
+        min_tasks=None if table == "ticks" else decoding_tasks(spark, size),
+        spark_conf=replay_conf(spark, size),
+    )
 
 
 def replay_conf(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Spark settings for a query that lives only as long as an input of known size."""
-    tasks = _tasks_per_batch(spark, input_bytes)
-    conf = {
+    return {
         **SHARED_CODE_CONF,
-        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.shuffle.partitions": str(_tasks_per_batch(spark, input_bytes)),
         # This metric costs one more lookup per write, and nobody watches it during a replay.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    if input_bytes <= spark.sparkContext.defaultParallelism * _IN_MEMORY_BYTES_PER_CORE:
-        conf[STATE_PROVIDER] = STATE_IN_MEMORY
-    return conf
 
 
 def _bytes_per_task(spark: SparkSession) -> int:
@@ -80,16 +50,3 @@ def _tasks_per_batch(spark: SparkSession, input_bytes: int) -> int:
     """Each state partition costs time in every batch, so use no more than the input can fill."""
     worthwhile = min(shuffle_partitions(spark), input_bytes // _bytes_per_task(spark))
     return max(spark.sparkContext.defaultParallelism, worthwhile)
-
-
-def _write_in_arrival_order(
-    spark: SparkSession, data_dir: str, table: str, path: str, files: int
-) -> None:
-    """A capture's rows lie in any order. A file stream goes by its files' modification times."""
-    row_id = next(iter(TABLES[table]))
-    rows = read_table(spark, data_dir, table)
-    rows.repartitionByRange(files, arrival_column(rows.columns), row_id).write.parquet(path)
-    folder = Folder(spark, path)
-    for name in folder.glob("part-*"):
-        range_number = int(name.split("-")[1])
-        folder.set_modified(name, epoch_millis=1000 * (range_number + 1))

@@ -23,9 +23,9 @@ class StreamSettings:
         trigger_seconds: The time between batches; by default the job's own pace.
         max_per_batch: The most messages (Kafka) or files (folder) in one batch.
         lateness_seconds: How long after its event time a message may reach the topic.
-        disorder_seconds: How far out of their arrival order messages may be read.
+        publish_seconds: How long a message may take to show in the topic once it is stamped.
         retries: How often in a row a failed batch is tried again before the job gives up.
-        tolerate_data_loss: Go on if the topic has dropped messages that were not read yet.
+        tolerate_data_loss: Go on if messages were lost unread, or showed after their window closed.
         min_tasks: Spread the decoding of each batch over at least this many tasks.
         spark_conf: Spark settings for this job's queries alone.
     """
@@ -39,7 +39,7 @@ class StreamSettings:
     trigger_seconds: int | None = None
     max_per_batch: int | None = None
     lateness_seconds: int = 30
-    disorder_seconds: int = 5
+    publish_seconds: int = 5
     retries: int = 3
     tolerate_data_loss: bool = False
     min_tasks: int | None = None
@@ -49,8 +49,8 @@ class StreamSettings:
         for value, allowed in [(self.start, StartPosition), (self.until, Until)]:
             if value not in get_args(allowed):
                 raise ValueError(f"expected one of {get_args(allowed)}, got {value!r}")
-        if self.lateness_seconds < 0 or self.disorder_seconds < 1:
-            raise ValueError("lateness_seconds must be at least 0, and disorder_seconds at least 1")
+        if self.lateness_seconds < 0 or self.publish_seconds < 1:
+            raise ValueError("lateness_seconds must be at least 0, and publish_seconds at least 1")
 
     @property
     def rejects_folder(self) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickengine.operators.latest import latest_per_key
 from tickengine.schemas import Fields, ddl
+from tickengine.session import shuffle_partitions
 from tickengine.sources.stores import append_batch, read_batches
 from tickengine.sources.topics import FolderTopic, open_topic
 
@@ -34,14 +35,16 @@ def read_revised(spark: SparkSession, path: str, fields: Fields, key: Sequence[s
     return latest_per_key(read_batches(spark, path, ddl(fields)), key, "batch", values)
 
 
-def publishing_to(
-    rows: DataFrame, address: str, encode: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """Publish each batch to a topic as the messages that ``encode`` makes of it."""
-    topic = open_topic(address)
-    return rows.writeStream.foreachBatch(
-        lambda batch, batch_id: topic.publish(encode(batch), batch_id)
-    )
+def publish_in_order(
+    rows: DataFrame, batch_id: int, address: str, encode: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Publish a batch of bars or averages as ``encode`` spells them, each symbol's in time order.
+
+    A symbol has at most one row per second and horizon, so a busy one weighs no more than another.
+    """
+    by_symbol = rows.repartition(shuffle_partitions(rows.sparkSession), "symbol")
+    in_order = by_symbol.sortWithinPartitions("start_time", "end_time")
+    open_topic(address).publish(encode(in_order), batch_id)
 
 
 def read_last_published(

@@ -1,7 +1,9 @@
 """Keep the bar and average topics in stores with one folder per market day."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickengine.functions.columns import derive, named
 from tickengine.functions.market_time import daily_table_name, market_date
@@ -14,23 +16,56 @@ from tickengine.schemas import (
     BAR_FIELDS,
     BAR_TABLE_PREFIX,
     MESSAGE_NAMES_OF_STORED,
+    STORED_NAMES,
     Fields,
+    ddl,
 )
 from tickengine.sources.database import INSERT_GROUP_SIZE, Database, misfit_reason, narrowed
 from tickengine.sources.scratch import cached
-from tickengine.sources.stores import append_batch
+from tickengine.sources.stores import Store, append_batch
 from tickengine.sources.tables import read_table
-from tickengine.streaming.intake import admit, read_stream, setting_aside
+from tickengine.streaming.history import PERIOD_SECONDS
+from tickengine.streaming.intake import for_each_admitted, read_stream
 from tickengine.streaming.jobs import StreamJob
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
-from tickengine.streaming.sinks import appending_to, read_appended
 
 # What a stored message has besides its own fields.
 STORE_LABELS = {"record_id": "bigint", "trade_date": "date", "table_name": "string"}
 
 _BAR_COUNT = "coalesce(real_data_count, 0) + coalesce(filled_data_count, 0)"
-AVERAGE_UPSERT = UpsertRule(AVERAGE_FIELDS, AVERAGE_KEY, precedence=(_BAR_COUNT, "emitted_at"))
+AVERAGE_UPSERT = UpsertRule(
+    AVERAGE_FIELDS,
+    AVERAGE_KEY,
+    precedence=(_BAR_COUNT, "emitted_at"),
+    aliases={"average_id": "source_id", **MESSAGE_NAMES_OF_STORED},
+    period_seconds=PERIOD_SECONDS,
+)
+
+
+@dataclass(frozen=True)
+class DailyLayout:
+    """How messages of ``fields`` are stored: under the names that the jobs on the table expect."""
+
+    fields: Fields
+    table_prefix: str
+    stored_names: Mapping[str, str]
+
+    def store(self, spark: SparkSession, path: str) -> Store:
+        """The store at ``path``."""
+        columns = {**STORE_LABELS, **self.fields}
+        return Store(spark, path, ddl({self.stored_names.get(c, c): columns[c] for c in columns}))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Every message in the store at ``path``, under the names that messages use."""
+        message_names = {stored: name for name, stored in self.stored_names.items()}
+        return self.store(spark, path).read().withColumnsRenamed(message_names)
+
+
+DAILY_BARS = DailyLayout(BAR_FIELDS, BAR_TABLE_PREFIX, {"record_id": "bar_id"})
+DAILY_AVERAGES = DailyLayout(
+    AVERAGE_FIELDS, AVERAGE_TABLE_PREFIX, {"record_id": "average_id", **STORED_NAMES}
+)
 
 
 def bar_store_job(
@@ -41,18 +76,19 @@ def bar_store_job(
 ) -> StreamJob:
     """Append every readable message of the bar topic to the folder of the day it starts on.
 
-    Given ``jdbc_url``, the rows that fit are also inserted into the database's table of that day.
+    The sink can be read as the table ``stored_bars``. Given ``jdbc_url``, the rows that fit are
+    also inserted into the database's table of that day.
     """
     database = Database(jdbc_url, insert_group_size) if jdbc_url else None
     bars = decode_bars(read_stream(spark, settings))
-    return _daily_store_job(bars, BAR_FIELDS, BAR_TABLE_PREFIX, settings, database)
+    return _daily_store_job(bars, DAILY_BARS, settings, database)
 
 
 def store_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bar topic into an empty daily store and return the store."""
     settings = replay_settings(spark, data_dir, "bar_messages")
     bar_store_job(spark, settings).run()
-    return read_appended(spark, settings.sink, {**STORE_LABELS, **BAR_FIELDS})
+    return DAILY_BARS.read(spark, settings.sink)
 
 
 def average_store_job(
@@ -64,25 +100,29 @@ def average_store_job(
     """Store every readable average, in its current or its older form, as is done for bars."""
     database = Database(jdbc_url, insert_group_size) if jdbc_url else None
     averages = decode_averages(read_stream(spark, settings))
-    return _daily_store_job(averages, AVERAGE_FIELDS, AVERAGE_TABLE_PREFIX, settings, database)
+    return _daily_store_job(averages, DAILY_AVERAGES, settings, database)
 
 
 def store_averages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the average topic into an empty daily store and return the store."""
     settings = replay_settings(spark, data_dir, "ma_messages")
     average_store_job(spark, settings).run()
-    return read_appended(spark, settings.sink, {**STORE_LABELS, **AVERAGE_FIELDS})
+    return DAILY_AVERAGES.read(spark, settings.sink)
 
 
 def average_upsert_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
     """Merge the average topic into a store that keeps, per window, the row with the most bars.
 
-    Each batch rewrites only the days it has messages for. Rows without a key are set aside.
+    Each batch rewrites only the ten-minute periods that it has messages for, and removes the
+    copies that this run had made of them before. Rows without a key are set aside.
     """
+    store = AVERAGE_UPSERT.store(spark, settings.sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            AVERAGE_UPSERT.merge(AVERAGE_UPSERT.store(batch.sparkSession, settings.sink), batch)
+            # Readers have had since the last batch to finish with what it replaced.
+            store.remove_own_superseded()
+            AVERAGE_UPSERT.merge(store, batch)
             append_batch(AVERAGE_UPSERT.keyless(batch), settings.rejects_folder, batch_id)
 
     candidates = AVERAGE_UPSERT.from_messages(decode_averages(read_stream(spark, settings)))
@@ -111,31 +151,19 @@ def upsert_averages_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_store_job(
-    decoded: DataFrame,
-    fields: Fields,
-    table_prefix: str,
-    settings: StreamSettings,
-    database: Database | None,
+    decoded: DataFrame, layout: DailyLayout, settings: StreamSettings, database: Database | None
 ) -> StreamJob:
+    def append(rows: DataFrame, batch_id: int) -> None:
+        store = layout.store(rows.sparkSession, settings.sink)
+        store.append(rows.withColumnsRenamed(layout.stored_names), batch_id)
+        if database:
+            fitting = narrowed(rows.where("misfit IS NULL"), layout.fields)
+            database.insert_missing(fitting, layout.fields)
+
     day = market_date("start_time")
-    labelled = derive(decoded, trade_date=day, table_name=daily_table_name(table_prefix, day))
-    columns = [*STORE_LABELS, *fields]
-    stored = admit(labelled, "messages").selectExpr(*columns)
-    writers = {
-        "store": appending_to(stored, settings.sink, split_by=["trade_date"]),
-        "rejects": setting_aside(decoded, settings),
-    }
+    rows = derive(decoded, trade_date=day, table_name=daily_table_name(layout.table_prefix, day))
     if database:
-        readable = labelled.where(IS_READABLE).selectExpr(*columns)
-        writers["database"] = _inserting_into(database, readable, fields)
-    return StreamJob(decoded.sparkSession, settings, writers)
-
-
-def _inserting_into(database: Database, rows: DataFrame, fields: Fields) -> DataStreamWriter:
-    def insert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            database.insert_missing(batch, "record_id", fields)
-
-    judged = derive(rows, misfit=misfit_reason(fields))
-    fitting = judged.observe("database", *named(misfits="count(misfit)")).where("misfit IS NULL")
-    return narrowed(fitting, fields).writeStream.foreachBatch(insert)
+        judged = derive(rows, misfit=f"IF({IS_READABLE}, {misfit_reason(layout.fields)}, NULL)")
+        rows = judged.observe("database", *named(misfits="count(misfit)"))
+    writer = for_each_admitted(rows, "messages", settings, append)
+    return StreamJob(decoded.sparkSession, settings, {"store": writer})

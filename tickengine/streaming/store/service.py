@@ -1,164 +1,152 @@
-"""The whole service: raw frames to ticks to bars to averages, kept in daily stores."""
+"""The whole service: raw frames to ticks to bars to averages, in topics and in daily stores."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.functions.columns import derive, named
-from tickengine.functions.market_time import market_date
-from tickengine.operators.averages import (
-    AVERAGE_KEY,
-    HORIZONS,
-    WINDOW_BOUNDS,
-    Total,
-    sliding_averages,
-)
+from tickengine.operators.averages import AVERAGE_KEY
 from tickengine.operators.bars import BAR_KEY
 from tickengine.operators.latest import latest_per_key
-from tickengine.schemas import AVERAGE_FIELDS, AVERAGE_TYPE, BAR_FIELDS, BAR_TYPE, Fields, ddl
-from tickengine.sources.files import Folder
-from tickengine.sources.scratch import cached
-from tickengine.sources.stores import Store
+from tickengine.operators.ticks import IS_HEARTBEAT
+from tickengine.schemas import AVERAGE_FIELDS, BAR_FIELDS
 from tickengine.sources.tables import table_path
-from tickengine.streaming.bars.building import revisable_bars
-from tickengine.streaming.feed.ingest import ingest_job
-from tickengine.streaming.intake import setting_aside
-from tickengine.streaming.jobs import JobChain, StreamJob
+from tickengine.sources.topics import open_topic
+from tickengine.streaming.bars.averaging import revised_averages_job
+from tickengine.streaming.bars.building import second_bars_job
+from tickengine.streaming.feed.ingest import (
+    PUBLISHED_TICK_FIELDS,
+    Heartbeats,
+    ingest_job,
+    run_for_seconds,
+)
+from tickengine.streaming.jobs import JobChain, next_stage
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
+from tickengine.streaming.sinks import read_last_published
+from tickengine.streaming.store.daily import (
+    DAILY_AVERAGES,
+    DAILY_BARS,
+    average_store_job,
+    bar_store_job,
+)
 
-_LONGEST = max(HORIZONS)
+# What ``run_live_service`` returns besides the counts that depend on the wall clock, in plain SQL.
+ACTIVE_TOTALS_SQL = """
+WITH prices AS (
+    SELECT symbol, date_trunc('second', tick_time) AS bar_start,
+           coalesce(sum(price * size), 0) / sum(size) AS price
+    FROM feed_trades
+    WHERE type <> 'heartbeat'
+    GROUP BY symbol, bar_start
+    HAVING sum(size) <> 0
+),
+active AS (
+    SELECT symbol, 'per_sec_data' AS series, price AS value FROM prices
+    UNION ALL
+    SELECT symbol, window_type, round(avg(price)::DECIMAL(38, 8), 2)::DOUBLE
+    FROM prices, window_offsets
+    GROUP BY symbol, window_type, bar_start - back
+),
+all_series AS (SELECT 'per_sec_data' AS series UNION SELECT window_type FROM window_offsets)
+SELECT symbol, series, sink, count(value) AS active_count, coalesce(sum(value), 0) AS value_sum
+FROM subscriptions CROSS JOIN all_series CROSS JOIN (VALUES ('topic'), ('store')) AS sinks(sink)
+LEFT JOIN active USING (symbol, series)
+GROUP BY symbol, series, sink
+"""
 
 
 def service_job(
     spark: SparkSession,
     settings: StreamSettings,
     subscriptions: str,
-    revise_for_seconds: int | None = None,
+    heartbeats: Heartbeats = "wall_clock",
+    topic_prefix: str | None = None,
+    jdbc_url: str | None = None,
 ) -> JobChain:
-    """Run every stage from the raw feed; the sink folder gets ``ticks``, ``bars`` and ``averages``.
+    """Run every stage from the raw feed, each reading the topic that the one before it writes.
 
-    A late trade revises its bar and the windows that hold it. Each batch stores only the rows it
-    changed, and ``read_bars`` and ``read_averages`` give the current ones. On a live feed,
-    ``revise_for_seconds`` bounds the state; trades that come later than that are set aside.
+    The topics are ``ticks``, ``bars`` and ``averages`` after ``topic_prefix``, such as
+    kafka://host:port/ or by default the folder ``topics`` in the sink. The sink also gets the
+    stores ``bars`` and ``averages``, and the database at ``jdbc_url`` their daily tables.
+
+    However late a trade is, it revises its bar and the windows that hold it, and nothing else.
+    The stores keep every revision; ``read_bars`` and ``read_averages`` give the current ones.
     """
-    tick_topic = f"{settings.sink}/ticks"
-    Folder(spark, tick_topic).create()
-    ingest = replace(settings, sink=tick_topic, checkpoint=f"{settings.checkpoint}/ingest")
-    storing = replace(
-        settings,
-        source=tick_topic,
-        checkpoint=f"{settings.checkpoint}/stores",
-        start="earliest",
-        max_per_batch=None,
-        min_tasks=None,
-    )
+    prefix = topic_prefix or f"{settings.sink}/topics/"
+    ticks, bars, averages = (f"{prefix}{name}" for name in ("ticks", "bars", "averages"))
+    ingesting = replace(settings, sink=ticks, checkpoint=f"{settings.checkpoint}/ingest")
+    building = next_stage(spark, settings, "bars", ticks, bars)
+    averaging = next_stage(spark, settings, "averages", bars, averages)
+    storing_bars = next_stage(spark, settings, "bar_store", bars, f"{settings.sink}/bars")
+    storing = next_stage(spark, settings, "average_store", averages, f"{settings.sink}/averages")
     return JobChain(
-        (ingest_job(spark, ingest, subscriptions), _stores_job(spark, storing, revise_for_seconds))
+        [ingest_job(spark, ingesting, subscriptions, heartbeats)],
+        [second_bars_job(spark, building)],
+        [revised_averages_job(spark, averaging), bar_store_job(spark, storing_bars, jdbc_url)],
+        [average_store_job(spark, storing, jdbc_url)],
     )
 
 
 def read_bars(spark: SparkSession, sink: str) -> DataFrame:
     """The current bar of each symbol and second that the service has stored."""
-    return _current(_bar_store(spark, sink).read_log(), BAR_KEY)
+    return _current(DAILY_BARS.read(spark, f"{sink}/bars"), BAR_KEY)
 
 
 def read_averages(spark: SparkSession, sink: str) -> DataFrame:
     """The current average of each window that the service has stored."""
-    return _current(_average_store(spark, sink).read_log(), AVERAGE_KEY)
+    return _current(DAILY_AVERAGES.read(spark, f"{sink}/averages"), AVERAGE_KEY)
 
 
 def run_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw feed through the service and sum up its stores per symbol, day and series."""
     settings = replay_settings(spark, data_dir, "feed_frames")
-    service_job(spark, settings, table_path(data_dir, "subscriptions")).run()
-    day = ["symbol", "trade_date"]
-    bars = read_bars(spark, settings.sink).selectExpr(
-        *day, f"'{BAR_TYPE}' AS series", "vwap_price_per_sec AS value"
+    service_job(spark, settings, table_path(data_dir, "subscriptions"), "between_trades").run()
+    stored = _series(read_bars(spark, settings.sink), read_averages(spark, settings.sink))
+    return stored.groupBy("symbol", "trade_date", "series").agg(
+        *named(row_count="count(*)", priced_count="count_if(value <> 0)", value_sum="sum(value)")
     )
-    averages = read_averages(spark, settings.sink).selectExpr(
-        *day, "ma_type AS series", "sma_value AS value"
+
+
+def run_live_service(spark: SparkSession, data_dir: str, seconds: int = 2) -> DataFrame:
+    """Replay the raw feed while the wall clock beats for at least ``seconds``.
+
+    Per symbol and series, the result sums up what reached the topics and what reached the stores,
+    and counts the rows that cover the clock's heartbeats.
+    """
+    settings = replay_settings(spark, data_dir, "feed_frames")
+    service = service_job(spark, settings, table_path(data_dir, "subscriptions"))
+    (ingest,), *later_stages = service.stages
+    run_for_seconds(ingest, seconds)
+    JobChain(*later_stages).run()
+
+    topics = f"{settings.sink}/topics"
+    beats = open_topic(f"{topics}/ticks").read(spark, PUBLISHED_TICK_FIELDS).where(IS_HEARTBEAT)
+    ends = [f"coalesce(unix_seconds({end}(tick_time)), 0)" for end in ("min", "max")]
+    first, last = beats.selectExpr(*ends).first()
+    published = _series(
+        read_last_published(spark, f"{topics}/bars", BAR_FIELDS, BAR_KEY),
+        read_last_published(spark, f"{topics}/averages", AVERAGE_FIELDS, AVERAGE_KEY),
     )
-    return (
-        bars.unionByName(averages)
-        .groupBy(*day, "series")
-        .agg(
-            *named(
-                row_count="count(*)", priced_count="count_if(value <> 0)", value_sum="sum(value)"
-            )
+    stored = _series(read_bars(spark, settings.sink), read_averages(spark, settings.sink))
+    both = derive(published, sink="'topic'").unionByName(derive(stored, sink="'store'"), True)
+    covers_a_beat = f"unix_seconds(start_time) <= {last} AND unix_seconds(end_time) > {first}"
+    return both.groupBy("symbol", "series", "sink").agg(
+        *named(
+            active_count="count_if(is_active)",
+            value_sum="sum(IF(is_active, value, 0))",
+            clock_count=f"count_if({covers_a_beat})",
         )
     )
 
 
-def _stores_job(
-    spark: SparkSession, settings: StreamSettings, revise_for_seconds: int | None
-) -> StreamJob:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        bar_store = _bar_store(batch.sparkSession, settings.sink)
-        with cached(batch):
-            changed = _labelled(batch, BAR_TYPE)
-            bar_store.write(changed, batch_id)
-            nearby = derive(changed, is_changed="true").unionByName(
-                derive(_stored_neighbours(bar_store, changed, batch_id), is_changed="false")
-            )
-            figures = {**WINDOW_BOUNDS, "is_changed": Total("max", "is_changed")}
-            windows = sliding_averages(nearby, extras=figures).where("is_changed")
-            revised = _labelled(windows, AVERAGE_TYPE)
-            _average_store(batch.sparkSession, settings.sink).write(revised, batch_id)
-
-    bars, screened = revisable_bars(spark, settings, revise_for_seconds)
-    writers = {"stores": bars.writeStream.outputMode("update").foreachBatch(store)}
-    if revise_for_seconds is not None:
-        writers["rejects"] = setting_aside(screened, settings)
-    return StreamJob(spark, settings, writers, default_trigger_seconds=_LONGEST)
-
-
-def _stored_neighbours(bar_store: Store, changed: DataFrame, batch_id: int) -> DataFrame:
-    """The unchanged bars of earlier batches that may share a window with a changed one."""
-    reach = named(
-        first=f"min(unix_seconds(start_time)) - {_LONGEST}",
-        last=f"max(unix_seconds(start_time)) + {_LONGEST}",
-    )
-    spans = changed.groupBy("trade_date").agg(*reach).collect()
-    days = {span.trade_date + timedelta(step) for span in spans for step in (-1, 0, 1)}
-    # Constant bounds let Parquet skip the files of all other batches.
-    in_reach = [
-        f"start_time BETWEEN timestamp_seconds({span.first}) AND timestamp_seconds({span.last})"
-        for span in spans
-    ]
-    earlier = bar_store.read_log(days, before=batch_id).where(" OR ".join(in_reach) or "false")
-
-    stretch = f"unix_seconds(start_time) DIV {_LONGEST}"
-    touched = changed.selectExpr(
-        "symbol", f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch"
-    ).distinct()
-    nearby = derive(earlier, stretch=stretch).join(touched, ["symbol", "stretch"], "left_semi")
-    return _current(nearby.drop("stretch"), BAR_KEY).join(changed, list(BAR_KEY), "left_anti")
-
-
-def _labelled(rows: DataFrame, kind: str) -> DataFrame:
-    return derive(
-        rows,
-        type=f"'{kind}'",
-        emitted_at="current_timestamp()",
-        trade_date=market_date("start_time"),
-    )
+def _series(bars: DataFrame, averages: DataFrame) -> DataFrame:
+    prices = derive(bars, series="type", value="vwap_price_per_sec", is_active="size_per_sec <> 0")
+    means = derive(averages, series="ma_type", value="sma_value", is_active="count_of_vwap > 0")
+    return prices.unionByName(means, allowMissingColumns=True)
 
 
 def _current(revisions: DataFrame, key: tuple[str, ...]) -> DataFrame:
     dated_key = [*key, "trade_date"]
-    values = [name for name in revisions.columns if name not in [*dated_key, "revision"]]
-    return latest_per_key(revisions, dated_key, "revision", values)
-
-
-def _bar_store(spark: SparkSession, sink: str) -> Store:
-    return _daily_store(spark, f"{sink}/bars", BAR_FIELDS)
-
-
-def _average_store(spark: SparkSession, sink: str) -> Store:
-    return _daily_store(spark, f"{sink}/averages", AVERAGE_FIELDS)
-
-
-def _daily_store(spark: SparkSession, path: str, fields: Fields) -> Store:
-    return Store(spark, path, ddl({**fields, "trade_date": "date"}))
+    values = [name for name in revisions.columns if name not in dated_key]
+    return latest_per_key(revisions, dated_key, "record_id", values)
