@@ -1,6 +1,6 @@
 """Builders for small corpora. All words and texts are made up for the tests."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from random import Random
 
 import duckdb
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tickengine.definitions import definition
 from tickengine.llm.tables import REQUIRED_COLUMNS
 
 # Texts on which splitting into words, characters and lines is easily got wrong.
@@ -57,10 +58,11 @@ def dicts_of(frame: DataFrame, key: str = "doc_id") -> list[dict]:
     return frame.toArrow().sort_by(key).to_pylist()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_its_sql(spark: SparkSession, job: Callable, data_dir: str) -> None:
+    frame = job(spark, data_dir)
     with duckdb.connect() as database:
         for name in REQUIRED_COLUMNS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(sql)
+        expected = database.sql(definition(job))
         assert frame.columns == expected.columns
         assert_rows(frame, expected.fetchall())

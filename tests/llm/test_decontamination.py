@@ -8,14 +8,13 @@ import pytest
 
 from tests.llm.corpus import (
     ODD_TEXTS,
-    assert_matches_sql,
+    assert_matches_its_sql,
     dicts_of,
     documents_of,
     prose,
     with_extras,
 )
 from tests.rows import frame_of
-from tickengine.definitions import definition
 from tickengine.llm import decontamination, words
 from tickengine.llm.decontamination import Benchmark
 from tickengine.llm.jobs import benchmark_overlap
@@ -75,7 +74,7 @@ def test_spans_or_whole_documents_are_removed(spark):
     benchmark = benchmark_of(spark, ITEMS)
     first, *_, last = QUESTION.split()
     cleaned = [f"Ünë «{first}  {last}» fin", "Ünë  fin, .", "clean", None]
-    expected = [row | {"text": text} for row, text in zip(dicts_of(documents), cleaned, strict=True)]
+    expected = [row | {"text": new} for row, new in zip(dicts_of(documents), cleaned, strict=True)]
     assert dicts_of(benchmark.remove_spans(documents)) == expected
     assert dicts_of(benchmark.drop_documents(documents)) == dicts_of(documents)[2:]
 
@@ -97,4 +96,4 @@ def test_an_empty_benchmark_hits_nothing_and_no_documents_give_no_rows(spark):
 
 
 def test_the_overlap_of_a_corpus_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(benchmark_overlap(spark, sample_dir), definition(benchmark_overlap), sample_dir)
+    assert_matches_its_sql(spark, benchmark_overlap, sample_dir)

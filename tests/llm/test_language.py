@@ -68,7 +68,8 @@ def test_odd_repeated_and_very_long_texts(spark, model):
     evenly_mixed = " ".join(speech(lang, 20) for lang in SYLLABLES)
     texts = [None, "", "12 ?! 😀", "kalomi", "kalomi", "ka" * 100_000, mostly_later, evenly_mixed]
     documents = with_extras(documents_of(spark, texts), "score", "lang_pred")
-    found = [(row["lang_pred"], round(row["score"], 1)) for row in dicts_of(model.identify(documents))]
+    rows = dicts_of(model.identify(documents))
+    found = [(row["lang_pred"], round(row["score"], 1)) for row in rows]
     assert found[:-1] == [("und", 0)] * 3 + [("aa", 1)] * 3 + [("cc", 0.7)]
     assert dicts_of(model.keep_identified(documents)) == dicts_of(documents)[3:-1]
     assert model.identify(documents_of(spark, [])).collect() == []

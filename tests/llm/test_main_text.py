@@ -1,4 +1,4 @@
-"""The article of a page in several layouts. All pages and their faults are made up for the tests."""
+"""The article of a page in several layouts. All pages and their faults are made up."""
 
 import html
 import re
@@ -10,9 +10,10 @@ from tests.rows import frame_of
 from tickengine.llm.jobs import article_texts
 from tickengine.llm.main_text import extract_main_text
 
-LONG = "The river had been rising for a week, and it was not clear to any of the people in the town that it would stop. " * 2 + "So they left."
+LONG = "The river had been rising for a week, and it was not about to stop. " * 3 + "So they left."
 ARTICLE = f"""<h1>Flood &amp; after</h1><p>By noon.</p><p>{LONG}</p><h2>Later</h2>
-<p>A <a href="/m">map</a> of the\n\tto<b>wn</b>&nbsp;is<br>in the caf&#233;, which &lt;still&gt; has a dry floor for all.
+<p>A <a href="/m">map</a> of the\n\tto<b>wn</b>&nbsp;is<br>in the caf&#233;,
+which &lt;still&gt; has a dry floor for all.
 <ul><li>Sand<li>Bags</ul><p>{LONG}</p><table><tr><td>3 m</td></tr></table><p>The end.</p>"""
 TEXT = f"""Flood & after\nBy noon.\n{LONG}\nLater
 A map of the town is in the café, which <still> has a dry floor for all.
@@ -20,17 +21,15 @@ Sand\nBags\n{LONG}\n3 m\nThe end."""
 
 HEAD = "<head><title>T</title><style>p{}</style><script>var a='<p>x</p>'</script></head>"
 MENU = "<ul>" + '<li><a href="/a">Home and garden</a></li>' * 4 + "</ul>"
-NOTICE = "<p>We use cookies on this site, and it is by the use of it that you agree to all of this.</p>"
-REMARK = "<p>I was there at the time, and I have to say that it was not as bad as they would have it.</p>"
+NOTICE = "<p>We use cookies on this site, and by the use of it you agree to all of this.</p>"
+REMARK = "<p>I was there at the time, and it was not as bad as they would have it here.</p>"
 FORM = "<form><label>Your address</label><input><button>Send</button></form>"
 
 
 def around(notice: str, menu: str, story: str, side: str, remarks: str, foot: str) -> str:
-    parts = zip(
-        [notice, menu, story, side, remarks, foot],
-        [NOTICE, MENU, ARTICLE, f"<h3>More</h3>{MENU}{REMARK}", f"<h3>3 said</h3>{REMARK * 9}", "© Us"],
-        strict=True,
-    )
+    teasers, thread = f"<h3>More</h3>{MENU}{REMARK}", f"<h3>3 said</h3>{REMARK * 12}"
+    contents = [NOTICE, MENU, ARTICLE, teasers, thread, "© Us"]
+    parts = zip([notice, menu, story, side, remarks, foot], contents, strict=True)
     return HEAD + "".join(f"<{tag}>{inside}</{tag.split()[0]}>" for tag, inside in parts) + FORM
 
 
@@ -57,11 +56,12 @@ PAGES = {
         f"{LONG}\nBye.",
     ),
     "short_blocks_inherit": (
-        f"<div>{MENU}<p>Log in</p></div><div><p>Hi.</p><p>{LONG}</p><p>So.</p></div><div>Top</div>{MENU}",
+        f"<div>{MENU}<p>Log in</p></div><div><p>Hi.</p><p>{LONG}</p><p>So.</p></div>"
+        f"<div>Top</div>{MENU}",
         f"Hi.\n{LONG}\nSo.",
     ),
     "other_language": (f"{MENU}<div><p>{'漢字かな' * 30}</p></div>", "漢字かな" * 30),
-    "broken": (f"</div><![odd]><article><p>1 < 2<p><b>{LONG}</i></article><a hre", f"1 < 2\n{LONG}"),
+    "broken": (f"</div><![odd]><article><p>1 < 2<p><b>{LONG}</i><a hre", f"1 < 2\n{LONG}"),
     "very_long": (f"<article>{f'<p>{LONG}' * 5000}", "\n".join([LONG] * 5000)),
     "very_deep": (f"<article>{'<div>a' * 5000}", "\n".join("a" * 5000)),
     "only_a_menu": (MENU, ""),

@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
-    assert_matches_sql,
+    assert_matches_its_sql,
     dicts_of,
     documents_of,
     lower_words,
@@ -18,7 +18,6 @@ from tests.llm.corpus import (
     prose,
     with_extras,
 )
-from tickengine.definitions import definition
 from tickengine.llm import linking
 from tickengine.llm.jobs import duplicate_classes
 from tickengine.llm.minhash import (
@@ -63,7 +62,8 @@ def test_classes_equal_those_of_all_pairs(spark, block_bytes):
     ]
     random.shuffle(texts)
     rule = Similarity(threshold=0.85, block_bytes=block_bytes)
-    assert_rows(near_duplicate_classes(documents_of(spark, texts), rule), classes_of_all_pairs(texts, 85))
+    classes = near_duplicate_classes(documents_of(spark, texts), rule)
+    assert_rows(classes, classes_of_all_pairs(texts, 85))
 
 
 def test_a_pair_right_at_the_threshold_is_linked(spark):
@@ -107,4 +107,4 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_classes_of_a_corpus_match_their_sql(spark, sample_dir):
-    assert_matches_sql(duplicate_classes(spark, sample_dir), definition(duplicate_classes), sample_dir)
+    assert_matches_its_sql(spark, duplicate_classes, sample_dir)

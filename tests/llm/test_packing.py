@@ -88,8 +88,9 @@ def test_every_document_comes_back_out_of_the_sequences(spark, ids_of):
 
 def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark):
     documents = documents_of(spark, ["a", "a", "a", None], ids=[5, 5, 4, None])
-    pieces = pack_documents(documents, default_tokenizer_file()).select("doc_id", "offset", "length")
-    assert_rows(pieces, [(4, 0, 2), (5, 2, 2), (5, 4, 2), (None, 6, 1)])
+    pieces = pack_documents(documents, default_tokenizer_file())
+    placed = pieces.select("doc_id", "offset", "length")
+    assert_rows(placed, [(4, 0, 2), (5, 2, 2), (5, 4, 2), (None, 6, 1)])
     assert pack_documents(documents_of(spark, []), default_tokenizer_file()).collect() == []
 
 

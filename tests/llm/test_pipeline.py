@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     data_dir = corpus(
         [
             *clean,
-            *[(30, f"{speech('bb', 9000, 30)} {CARD}", None), (31, f"{speech('aa', 40, 31)} {QUESTION}", "aa")],
+            (30, f"{speech('bb', 9000, 30)} {CARD}", None),
+            (31, f"{speech('aa', 40, 31)} {QUESTION}", "aa"),
             *[(32, clean[0][1], "aa"), (33, f"{clean[1][1]} ekekek", "bb")],
             *[(34, None, "aa"), (35, "", None), (36, "1 2 3", "aa")],
         ]

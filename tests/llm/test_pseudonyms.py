@@ -51,7 +51,7 @@ def outcome(spark) -> dict:
     documents = with_extras(documents_of(spark, texts * 2), "kinds", "N_REPLACED")
     replaced = pseudonymize(documents.withColumn("another", pseudonymous(F.col("text"), b"2")), KEY)
     rows = dicts_of(replaced.withColumn("restored", revealed(F.col("text"), KEY)))
-    assert [row["text"] for row in rows[: len(texts)]] == [row["text"] for row in rows[len(texts) :]]
+    assert [row["text"] for row in rows] == [row["text"] for row in rows[: len(texts)]] * 2
     return dict(zip(texts, rows, strict=False))
 
 

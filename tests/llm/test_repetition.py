@@ -92,7 +92,8 @@ def test_clashing_columns_are_replaced_by_the_measure_and_untouched_by_the_filte
     documents = with_extras(documents_of(spark, [prose(1, 20), "no"]), "KEPT", "n_words")
     measured = measure_repetition(documents)
     assert "KEPT" not in measured.columns
-    assert [(row["n_words"], row["odd.name"]) for row in dicts_of(measured)] == [(20, "own"), (1, "own")]
+    found = [(row["n_words"], row["odd.name"]) for row in dicts_of(measured)]
+    assert found == [(20, "own"), (1, "own")]
     assert dicts_of(drop_repetitive(documents)) == dicts_of(documents)[:1]
 
 

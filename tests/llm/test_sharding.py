@@ -53,7 +53,7 @@ def test_rows_with_one_key_or_none_overflow_into_shards_that_fit(spark):
 def test_written_shards_are_one_file_each_and_hold_every_row(spark, tmp_path):
     documents = with_extras(documents_of(spark, map(str, range(200))), "shard", "size", "slot")
     written = write_shards(documents, f"{tmp_path}/shards", 100)
-    assert_rows(written.select("doc_id", "text", "size", "slot", "`odd.name`"), documents.drop("shard"))
+    assert_rows(written.drop("shard", "bucket", "depth", "n_bytes"), documents.drop("shard"))
     manifest = dicts_of(shard_manifest(written), "shard")
     files = sorted(path.parent.name for path in tmp_path.glob("shards/*/*.parquet"))
     assert files == [f"shard={row['shard']}" for row in manifest]

@@ -1,6 +1,7 @@
 """Verdicts on captures against a replay of the lists, day by day. All hosts are made up."""
 
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -93,7 +94,7 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark, broadcast_bytes):
 
     def replayed(number: int, url: str, fetched: datetime) -> tuple:
         standing = {}
-        for name, pattern, action, listed, until in sorted(entries, key=lambda e: (e[3], e[2], e[4])):
+        for name, pattern, action, listed, until in sorted(entries, key=itemgetter(3, 2, 4)):
             if listed <= fetched.date():
                 standing[name, pattern] = action if fetched.date() < until else "remove"
         host, _, path = url.partition("/")
@@ -106,7 +107,8 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark, broadcast_bytes):
         return number, len(active), *max(active, default=(0, 0, "unlisted", None, None))[2:]
 
     with temporary_conf(spark, {BROADCAST_BYTES_CONF: broadcast_bytes}):
-        judged = judge_captures(frame_of(spark, CAPTURES, captures), frame_of(spark, ENTRIES, entries))
+        listed = frame_of(spark, ENTRIES, entries)
+        judged = judge_captures(frame_of(spark, CAPTURES, captures), listed)
         found = judged.select("id", "n_active", "verdict", "list_name", "rule")
         assert_rows(found, [replayed(*capture) for capture in captures])
 

@@ -14,6 +14,7 @@ from tickengine.llm.words import LOWER_ALPHANUMERIC, NON_SPACE, RollingHash, spl
 from tickengine.session import temporary_conf
 
 batches = st.lists(st.none() | st.text("aB1 ,\n\x00é漢😀", max_size=30), min_size=1, max_size=6)
+similar_words = st.sampled_from(["a", "a\x00", "b" * 8, "b" * 9, "b" * 16 + "c"])
 
 
 @settings(deadline=None, database=None)
@@ -30,7 +31,7 @@ def test_words_and_their_places_equal_those_of_a_regular_expression(texts, word_
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a", "a\x00", "b" * 8, "b" * 9, "b" * 16 + "c"])), st.integers(1, 4))
+@given(st.lists(similar_words), st.integers(1, 4))
 def test_windows_have_the_same_hash_exactly_if_they_have_the_same_words(spelt, length):
     rolling = RollingHash(split_words(pa.array([" ".join(spelt)])).hashes())
     windows = [tuple(spelt[at : at + length]) for at in range(len(spelt) - length + 1)]

@@ -37,7 +37,7 @@ def valid_text(name: str) -> Column:
 def measure_texts(
     name: str, schema: pa.Schema, measure: Callable[[pa.Array], Mapping[str, Sequence]]
 ) -> Column:
-    """A struct of ``schema`` per text of the column ``name``; ``measure`` gives a chunk's fields."""
+    """A struct of ``schema`` per text in the column ``name``, from ``measure`` on each chunk."""
 
     def measured(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(measure(texts[chunk]), schema=schema) for chunk in chunks(texts)]

@@ -60,7 +60,7 @@ class Features:
         return inside + weights.take(self.whole, axis=0).sum(axis=0)
 
     def gradient(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows in use, and for each the sum of the ``errors`` of the words that have it."""
+        """The table rows in use, each with the summed ``errors`` of the words that have it."""
         words = np.arange(len(errors))
         owners = [*[words] * len(self.whole), *[np.repeat(words, self.sizes)] * len(self.ngrams)]
         rows = np.concatenate([*self.whole, *self.ngrams])

@@ -92,7 +92,7 @@ class Benchmark:
         return cleaned.select(*columns_of(documents))
 
     def _scan(self, documents: DataFrame, column: str) -> tuple[DataFrame, Column]:
-        """``documents`` with one more column, a struct of the hits in all parts; and that column."""
+        """``documents`` with one more column, which holds the hits; and that column."""
         name = private_name("hits")
         scanned = documents.select(
             "*", F.explode(F.array(_hits(column, self._broadcast(0)))).alias(name)

@@ -33,7 +33,7 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words lie in 10-word windows of the benchmark, and from which items."""
+    """Per document, how many words lie in 10-word windows of the benchmark, and of which items."""
     found = Benchmark(read_corpus(spark, data_dir, "benchmark")).find_in(_texts(spark, data_dir))
     items = named(
         n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)"

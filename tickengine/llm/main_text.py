@@ -112,7 +112,7 @@ def _main_blocks(blocks: list[Block], elements: list[Element], rules: BlockRules
 
 
 def _good_blocks(blocks: list[Block], favoured: set[Block], rules: BlockRules) -> list[Block]:
-    """Both passes. Near-good blocks are settled first, so they can pass their class to short ones."""
+    """Both passes. Near-good blocks are settled first and pass their class on to short ones."""
     labels = [_first_pass(block, block in favoured, rules) for block in blocks]
     if Label.GOOD not in labels:
         best = Label.NEAR_GOOD if Label.NEAR_GOOD in labels or not favoured else Label.SHORT

@@ -209,7 +209,7 @@ def _jaccard_test(texts: pa.Array, rule: Similarity) -> LinkTest:
 
 
 def _departures(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a set and a shingle that it has though most lack it, or lacks though most have it."""
+    """Pairs of a set and a shingle, where the set holds a rare one or lacks a usual one."""
     owners, (shingles, _) = segment_of(bounds_of(sizes)), number_distinct(np.concatenate(sets))
     is_usual = 2 * np.bincount(shingles) > len(sets)
     usual, held = np.flatnonzero(is_usual), is_usual[shingles]

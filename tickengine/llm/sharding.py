@@ -49,7 +49,7 @@ def assign_shards(
     placed, entries, overflows = documents, [], False
     for depth, level in _directory(sizes, shard_bytes):
         slot, entry = private_name("slot"), private_name("entry")
-        lookup = Lookup(level.where("entry IS NOT NULL").select("slot", "entry").toDF(slot, entry), [slot])
+        lookup = Lookup(level.select("slot", "entry").toDF(slot, entry), [slot])
         placed = lookup.join(placed.withColumn(slot, _prefix(address, depth))).drop(slot)
         entries.append(entry)
         overflows = overflows or not level.where("entry.overflows").isEmpty()

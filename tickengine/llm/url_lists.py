@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named, quoted
+from tickengine.functions.market_time import DAY
 from tickengine.llm.batches import columns_of, private_name, valid_text, with_fields
 from tickengine.operators.lookup import Lookup
 from tickengine.sources.scratch import materialize
@@ -13,7 +14,7 @@ _URL = r"^\s*+(?:[A-Za-z][\w+.-]*+://|//)?+(?:[^/?#]*@)?+(\[[^\]/]*\]|[^/?#:\s]*
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """When each ``rule`` of each ``list_name`` had an ``action``: ``valid_from`` until ``valid_to``.
+    """The ``action`` of each ``list_name`` and ``rule``, ``valid_from`` until ``valid_to``.
 
     ``entries`` has ``list_name``, ``pattern``, ``action`` (``block``, ``allow`` or ``remove``) and
     the dates ``listed_on`` and ``expires_on``. A pattern is a host with an optional path. An entry
@@ -86,13 +87,13 @@ def _judged(
     deepest = "coalesce(max(labels), 1)", "coalesce(max(segments), 0)"
     labels, segments = intervals.selectExpr(*deepest).first()
     place, visit, ruling = _place(valid_text(url)), private_name("visit"), private_name("ruling")
-    micros = F.unix_micros(F.col(quoted(fetched_at)).cast("timestamp"))
+    seconds = F.unix_seconds(F.col(quoted(fetched_at)).cast("timestamp"))
     visited = captures.withColumn(
         visit,
         F.struct(
             F.slice(place["labels"], 1, labels).alias("labels"),
             F.slice(place["segments"], 1, segments).alias("segments"),
-            F.date_from_unix_date(F.floor(micros.cast("decimal(20)") / 86_400_000_000)).alias("day"),
+            F.date_from_unix_date(F.floor(seconds / DAY)).alias("day"),
         ),
     )
     rulings = _rulings(visited.select(F.col(visit).alias("visit")).distinct(), intervals)
@@ -123,8 +124,8 @@ def _rulings(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         .join(intervals, "rule")
         .where("valid_from <= visit.day AND (valid_to IS NULL OR visit.day < valid_to)")
     )
-    deciding = F.expr("max(struct(labels, segments, action, list_name, rule, valid_from, valid_to))")
-    return active.groupBy("visit").agg(deciding.withField("n_active", F.count("*")))
+    ranked = F.struct("labels", "segments", "action", "list_name", "rule", "valid_from", "valid_to")
+    return active.groupBy("visit").agg(F.max(ranked).withField("n_active", F.count("*")))
 
 
 def _place(url: Column) -> dict[str, Column]:

@@ -63,7 +63,7 @@ class Words:
     """The runs of ``inside`` bytes in ``texts``, numbered through the whole batch.
 
     Word ``i`` is the bytes from ``starts[i]`` to ``ends[i]`` and lies in text ``text_of[i]``, which
-    has ``room[i]`` words from there on. Text ``t`` has the words ``bounds[t]`` to ``bounds[t + 1]``.
+    has ``room[i]`` words from there on. Text ``t`` begins with the word ``bounds[t]``.
     """
 
     def __init__(self, texts: Texts, inside: np.ndarray):
@@ -90,7 +90,7 @@ class Words:
         return words - self.bounds[self.text_of[words]]
 
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Where in their texts the ``first`` words start and the ``last`` words end, as two rows."""
+        """Where in their texts the ``first`` words start and the ``last`` end, as two rows."""
         offsets = [self.texts.bounds[self.text_of[first]], self.starts[first], self.ends[last]]
         characters = self.texts.characters_before(np.stack(offsets))
         return characters[1:] - characters[0]
@@ -123,4 +123,5 @@ class RollingHash:
 
     def everywhere(self, length: int) -> np.ndarray:
         """The hashes of all windows of one length, in order."""
-        return mix((self._sums[length:] - self._sums[:-length]) * self._unwind[: 1 - length or None])
+        sums = self._sums[length:] - self._sums[:-length]
+        return mix(sums * self._unwind[: len(sums)])
