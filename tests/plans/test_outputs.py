@@ -91,7 +91,7 @@ def test_an_upsert_takes_a_message_dated_in_the_year_10000(spark, tables):
 
 
 def test_a_corrected_row_leaves_the_rejects_when_the_export_is_run_again(spark, tables, tmp_path):
-    for symbol, reason in [("MUCH_TOO_LONG", "too_long"), ("A", None), ("MUCH_TOO_LONG", "too_long")]:
+    for symbol, reason in [("A" * 11, "too_long"), ("A", None), ("A" * 11, "too_long")]:
         data = tables(bar_messages=[message(bar(0, symbol=symbol))])
         receipt = export_bars_for_database(spark, data, str(tmp_path))
         assert rows_of(receipt, "record_id", "reject_reason") == [(1, reason)]
@@ -112,7 +112,8 @@ def test_archives_and_repaired_stores_read_back_as_their_tables(spark, tables, t
         stored_averages=[average(5, value=1.0), average(5, value=2.0)],
     )
     parse_tick_messages(spark, data, str(tmp_path))
-    assert_rows(read_table_at(spark, f"{tmp_path}/ticks", "ticks"), read_table(spark, data, "ticks"))
+    archive = read_table_at(spark, f"{tmp_path}/ticks", "ticks")
+    assert_rows(archive, read_table(spark, data, "ticks"))
     for repair in (merge_split_bars, merge_split_bars, merge_split_averages):
         repair(spark, data, str(tmp_path))
     bars = read_table_at(spark, f"{tmp_path}/bars", "stored_bars")

@@ -116,7 +116,8 @@ def test_the_service_stores_only_what_a_late_trade_changes(spark, tables, topic)
     topic.deliver(frame(trade(0, 10.0)), frame(trade(60, 30.0), 60), table="feed_frames")
     service_job(spark, settings, subscriptions, "between_trades").run()
     topic.deliver(frame(trade(2, 20.0), 900), table="feed_frames")
-    service_job(spark, replace(settings, until="end_of_input"), subscriptions, "between_trades").run()
+    to_the_end = replace(settings, until="end_of_input")
+    service_job(spark, to_the_end, subscriptions, "between_trades").run()
 
     bars = read_bars(spark, settings.sink)
     assert rows_of(bars, "start_time", "yesterday_price") == [(at(s), 200.0) for s in range(61)]

@@ -56,4 +56,5 @@ def test_on_kafka_only_the_partitions_that_are_behind_are_asked(spark):
     ]
     sources = [{"endOffset": latest, "latestOffset": latest}]
     caught_up = SimpleNamespace(json=json.dumps({"sources": sources}))
-    assert open_backlog(spark, "kafka://one:9092/ticks", MESSAGE_COLUMNS).earliest(7, caught_up) == 7
+    backlog = open_backlog(spark, "kafka://one:9092/ticks", MESSAGE_COLUMNS)
+    assert backlog.earliest(7, caught_up) == 7

@@ -53,7 +53,7 @@ def shuffled_slices(odd_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def partition_files(sample_dir, tmp_path_factory) -> str:
-    """Each of two partitions in two halves. Every file is in arrival order, but the files are not."""
+    """Two partitions in two halves each. Every file is in arrival order, but the files are not."""
 
     def deal(rows: pa.Table) -> list[pa.Table]:
         rows, half = rows.sort_by(rows.column_names[0]), len(rows) // 4 * 2
@@ -118,6 +118,7 @@ def test_one_partition_is_read_after_the_other(for_its_job, partition_files, job
         else:
             real = "type <> 'heartbeat' AND regexp_full_match(time, '[0-9]{16}')"
             all_ticks = f"SELECT count(*) AS ticks FROM ticks WHERE {real}"
-            assert_matches_sql(result.selectExpr("sum(tick_count) ticks"), all_ticks, partition_files)
+            counted = result.selectExpr("sum(tick_count) AS ticks")
+            assert_matches_sql(counted, all_ticks, partition_files)
 
     for_its_job(check)

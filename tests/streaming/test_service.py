@@ -61,7 +61,7 @@ def test_a_replay_of_the_live_service_has_every_trade_and_every_beat(spark, odd_
     assert [counts[f"{n}_MA_data"] for n in (5, 10, 15)] == [beats + 4, beats + 9, beats + 14]
 
 
-def test_batch_jobs_read_the_archive_and_the_store_that_streams_wrote(spark, tables, topic, tmp_path):
+def test_batch_jobs_read_what_the_streams_have_stored(spark, tables, topic, tmp_path):
     subscriptions = table_path(tables(subscriptions=SUBSCRIBED), "subscriptions")
     trades = [trade(0.1, 10.0, 1), trade(0.9, 20.0, 3), trade(2, 30.0, 2)]
     topic.deliver(*map(frame, trades), table="feed_frames")

@@ -70,8 +70,8 @@ CHARTS_AND_FEEDS = {
             "bar_messages": messages(bar(0, 1.0), average(5, value=2.0), bar(0, symbol=None), "[]"),
             "ma_messages": messages(average(5, sma_value=None, sma_5=3.0), average(5, type="x")),
         },
-        "topic record_id type price",
-        [("bars", 1, "per_sec_data", 1.0), ("bars", 2, "MA_data", 2.0), ("averages", 1, "MA_data", 3.0)],
+        "topic type price",
+        [("bars", "per_sec_data", 1.0), ("bars", "MA_data", 2.0), ("averages", "MA_data", 3.0)],
     ),
     "filter_average_feed": Example(
         {
@@ -88,7 +88,7 @@ CHARTS_AND_FEEDS = {
     "stream_bar_average_join": Example(
         {
             "bar_messages": [message(bar(0), 40), message(bar(1), 40)],
-            "ma_messages": [message(average(1), arrived) for arrived in (9.999999, 10, 70, 70.000001)],
+            "ma_messages": [message(average(1), when) for when in (9.999999, 10, 70, 70.000001)],
         },
         "bar_record_id average_record_id wait_us",
         [(1, 2, -30_000_000), (1, 3, 30_000_000), (2, None, None)],
@@ -122,12 +122,12 @@ FEED = {
             "reference_prices": [close(50.0), close(100.0), close(None), close(0.0, symbol="Z")],
         },
         "tick_id yesterday_price used_default price_change_percentage",
-        [(9, 100.0, False, 0.01), (3, 200.0, True, -50.0), (4, 100.0, False, None), (5, 0.0, False, 0.0)],
+        [(9, 100, False, 0.01), (3, 200, True, -50), (4, 100, False, None), (5, 0, False, 0)],
     ),
     "dedupe_trades": Example(
         {
             "ticks": [
-                *(trade(0, price, serial="7", tick_id=n) for n, price in [(2, 2.0), (1, 1.0), (2, 2.0)]),
+                *(trade(0, float(n), serial="7", tick_id=n) for n in (2, 1, 2)),
                 *(trade(0, tick_id=n) for n in (3, 3, 4)),
                 trade(0, type=None),
             ]
@@ -153,7 +153,11 @@ FEED = {
         ],
     ),
     "message_field_profile": Example(
-        {"tick_messages": messages('{"a": 1, "\\u0061": "1"}', '{"a": null}', '{"b": {"c": 1}}', "{}", "[]")},
+        {
+            "tick_messages": messages(
+                '{"a": 1, "\\u0061": "1"}', '{"a": null}', '{"b": {"c": 1}}', "{}", "[]"
+            )
+        },
         "field_name value_kind message_count share",
         [("a", "text", 1, 0.25), ("a", "null", 1, 0.25), ("b", "object", 1, 0.25)],
     ),
@@ -295,7 +299,7 @@ STORES = {
         [(TODAY, 1, 1, 1, 1, True), (TOMORROW, 0, 0, 0, 1, False)],
     ),
     "bar_coverage": Example(
-        {"stored_bars": [bar(n, size=int(c == "R")) for n, c in enumerate("fR.fRf.Rf") if c != "."]},
+        {"stored_bars": [bar(n, size=int(c)) for n, c in enumerate("01.010.10") if c != "."]},
         "real_seconds filled_seconds missing_seconds longest_quiet longest_quiet_start",
         [(3, 2, 2, 2, at(2))],
     ),
@@ -308,7 +312,7 @@ STORES = {
 
 MARKET = {
     "daily_moving_averages": Example(
-        {"reference_prices": [*(close(n + 1.0, 3 * n) for n in range(5)), close(1.025), close(0.0)]},
+        {"reference_prices": [*(close(n + 1, 3 * n) for n in range(5)), close(1.025), close(0.0)]},
         "yesterday_price sma_5 trend",
         [*((price, None, None) for price in (1.025, 2.0, 3.0, 4.0)), (5.0, 3.01, None)],
     ),
@@ -325,7 +329,7 @@ MARKET = {
     "minute_candles": Example(
         {"ticks": [trade(1, 4.0), trade(1, 2.0), trade(240, 5.0), trade(300, 10.0), trade(2, 0.0)]},
         "minute_start open_price close_price sma_5 sma_10",
-        [(at(0), 4.0, 2.0, 3.0, 3.0), (at(240), 5.0, 5.0, 4.0, 4.0), (at(300), 10.0, 10.0, 7.5, 6.0)],
+        [(at(0), 4, 2, 3, 3), (at(240), 5, 5, 4, 4), (at(300), 10, 10, 7.5, 6)],
     ),
     "daily_summary": Example(
         {
@@ -333,7 +337,7 @@ MARKET = {
             "reference_prices": [close(16.0), close(0.0, symbol="B")],
         },
         "symbol trade_date close_price turnover_share price_change_percentage",
-        [("A", TODAY, 20.0, 0.25, 25.0), ("B", TODAY, 90.0, 0.75, 0.0), ("A", TOMORROW, 100.0, 1.0, -50.0)],
+        [("A", TODAY, 20, 0.25, 25), ("B", TODAY, 90, 0.75, 0), ("A", TOMORROW, 100, 1, -50)],
     ),
     "running_day_vwap": Example(
         {"ticks": [*[trade(1, 20.0, 3, tick_id=9)] * 2, trade(1, 10.0), trade(MIDNIGHT, 5.0)]},
@@ -343,7 +347,7 @@ MARKET = {
     "spread_and_order_flow": Example(
         {
             "ticks": [
-                *(trade(0, *own, bid=99.0, ask=101.0) for own in [(101.0, 3), (99.0, 1), (100.0, 5)]),
+                *(trade(0, *own, bid=99.0, ask=101.0) for own in [(101, 3), (99, 1), (100, 5)]),
                 trade(60, bid=100.0, ask=100.0),
             ]
         },
@@ -351,7 +355,7 @@ MARKET = {
         [(at(0), 200.0, 3, 1, 5, 0.5), (at(60), None, 0, 0, 1, None)],
     ),
     "volume_by_price": Example(
-        {"ticks": [trade(0, 3.0, 2), trade(1, 2.0), trade(1, 2.0), trade(2, 1.0), trade(3, 9.0, 0)]},
+        {"ticks": [trade(0, 3.0, 2), *[trade(1, 2.0)] * 2, trade(2, 1.0), trade(3, 9.0, 0)]},
         "price size_share cumulative_size is_peak",
         [(1.0, 0.2, 1, False), (2.0, 0.4, 3, True), (3.0, 0.4, 5, False)],
     ),
@@ -361,7 +365,7 @@ MARKET = {
         [(hypot(log(2), log(4), log(2)), 0.5, at(1), 10.0), (0.0, 0.0, at(MIDNIGHT), 1.0)],
     ),
     "price_and_volume_spikes": Example(
-        {"stored_bars": [*map(bar, range(5)), bar(15, 100.01, 5), bar(16, 100.0, 10), bar(19, 1.0)]},
+        {"stored_bars": [*map(bar, range(5)), bar(15, 100.01, 5), bar(16, 100, 10), bar(19, 1)]},
         "start_time history_count history_size price_break size_spike",
         [(at(15), 5, 5, "above", False), (at(16), 5, 9, "none", True)],
     ),

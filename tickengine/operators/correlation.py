@@ -63,8 +63,8 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
     symbols = eligible.count()
     # Enough blocks for the matrices to fit in memory and for their pairs to occupy every core.
     blocks = max(ceil(symbols / block_size), isqrt(2 * spark.sparkContext.defaultParallelism))
-    in_order = with_running(eligible, [], ["first", "last", "symbol"], {"rank": Running("sum", "1")})
-    dealt = derive(in_order, block=f"(rank - 1) * {blocks} DIV {max(symbols, 1)}")
+    ranked = with_running(eligible, [], ["first", "last", "symbol"], {"rank": Running("sum", "1")})
+    dealt = derive(ranked, block=f"(rank - 1) * {blocks} DIV {max(symbols, 1)}")
     seats = materialize(
         derive(dealt, seat="row_number() OVER (PARTITION BY block ORDER BY symbol) - 1"), "seats"
     )
@@ -83,9 +83,10 @@ def linked_symbols(returns: DataFrame, rule: LinkRule, block_size: int = 1024) -
 
 def _tiles(vectors: DataFrame, blocks: int, min_slots: int) -> DataFrame:
     """Per ``tile``, a pair of blocks, the two blocks' vectors in each slot that both have."""
-    second = "unix_seconds(slot)"
-    placed = derive(vectors, word=f"shiftright({second}, 6)", bit=f"shiftleft(1L, int({second} & 63))")
-    paired = placed.join(_common_slots(placed, min_slots), ["block", "word"]).where("common & bit <> 0")
+    word, bit = "shiftright(unix_seconds(slot), 6)", "shiftleft(1L, int(unix_seconds(slot) & 63))"
+    placed = derive(vectors, word=word, bit=bit)
+    partners = _common_slots(placed, min_slots)
+    paired = placed.join(partners, ["block", "word"]).where("common & bit <> 0")
     return (
         derive(paired, tile=f"least(block, partner) * {blocks} + greatest(block, partner)")
         .repartition(shuffle_partitions(vectors.sparkSession), "tile")
@@ -101,7 +102,7 @@ def _tiles(vectors: DataFrame, blocks: int, min_slots: int) -> DataFrame:
 
 
 def _common_slots(placed: DataFrame, min_slots: int) -> DataFrame:
-    """For each ``block`` and ``partner`` that share enough slots: those, as a bitmap per ``word``."""
+    """The ``common`` slots of each ``block`` and ``partner`` that share enough, as bitmaps."""
     bitmaps = placed.groupBy("block", "word").agg(*named(bits="bit_or(bit)"))
     theirs = bitmaps.selectExpr("block AS partner", "word", "bits AS their_bits")
     overlaps = derive(bitmaps.join(theirs, "word"), common="bits & their_bits")

@@ -1,4 +1,4 @@
-"""When the earliest message arrived that a stream has not read yet. Times are epoch microseconds."""
+"""When the earliest message arrived that a stream has not read yet, in epoch microseconds."""
 
 import json
 
@@ -58,7 +58,10 @@ class KafkaBacklog:
         return min(position, unread.selectExpr("unix_micros(min(`timestamp`))").first()[0] or 0)
 
 
-def open_backlog(spark: SparkSession, address: str, columns: Fields) -> FolderBacklog | KafkaBacklog:
+Backlog = FolderBacklog | KafkaBacklog
+
+
+def open_backlog(spark: SparkSession, address: str, columns: Fields) -> Backlog:
     """The backlog of a reader of the topic at ``address``."""
     topic = open_topic(address)
     if isinstance(topic, KafkaTopic):

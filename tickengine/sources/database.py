@@ -66,7 +66,8 @@ class Database:
             with cached(day.join(rivals, "record_id", "left_anti")) as missing:
                 if missing.count():
                     ranked = with_running(missing, [], ["record_id"], {"rank": Running("sum", "1")})
-                    self._append(ranked.selectExpr(f"{taken} + rank AS row_id", *day.columns), table)
+                    row_id = f"{taken} + rank AS row_id"
+                    self._append(ranked.selectExpr(row_id, *day.columns), table)
 
     def _options(self, table: str) -> dict[str, object]:
         return {

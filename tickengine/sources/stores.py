@@ -84,7 +84,7 @@ class Store:
     def write(
         self, rows: DataFrame, revision: int | None = None, parts: Iterable[str] = ()
     ) -> list[str]:
-        """Make ``rows`` the content of their parts, empty any other ``parts``, and list them all."""
+        """Make ``rows`` the content of their parts, empty any other ``parts``, and list both."""
         return self._publish(rows, revision, replaces=True, emptied=parts)
 
     def load_once(self, rows: DataFrame) -> None:
@@ -194,7 +194,7 @@ class Store:
     def _current(
         self, parts: Iterable[object] | None = None, before: int | None = None
     ) -> list[Revision]:
-        """In each part the replacement that reaches furthest, and the revisions beyond its reach."""
+        """In each part the replacement that reaches furthest, and the revisions beyond that."""
         parts = None if parts is None else list(parts)
         listed, furthest = set(self._listed(parts, before)), {}
         for *values, number, reach in self._glob(parts, f"/{_REPLACES}*"):

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickengine.functions.market_time import MICROS_PER_SECOND
 from tickengine.schemas import MESSAGE_COLUMNS, Fields
-from tickengine.sources.backlog import FolderBacklog, KafkaBacklog, open_backlog
+from tickengine.sources.backlog import Backlog, open_backlog
 from tickengine.sources.files import Folder
 from tickengine.streaming.intake import read_stream
 from tickengine.streaming.settings import StreamSettings, Until
@@ -60,7 +60,7 @@ class Clock:
         self._folder = Folder(spark, f"{settings.checkpoint}/clock")
         self._marks: DataFrame | None = None
         self._own_marks: deque[tuple[int, str]] = deque()
-        self._backlogs: dict[str, FolderBacklog | KafkaBacklog] = {}
+        self._backlogs: dict[str, Backlog] = {}
         self._positions: dict[str, int] = {}
         self._surveyed_at: tuple = ()
         self._all_read_before = 0

@@ -24,7 +24,7 @@ from tickengine.streaming.sinks import read_appended
 
 
 def tick_archive_job(spark: SparkSession, settings: StreamSettings) -> StreamJob:
-    """Append the tick topic's readable messages to a folder in the layout of the table ``ticks``."""
+    """Append the tick topic's readable messages to a folder laid out as the table ``ticks``."""
 
     def archive(ticks: DataFrame, batch_id: int) -> None:
         append_batch(as_archived(ticks).selectExpr(*TICK_COLUMNS), settings.sink, batch_id)

@@ -109,7 +109,7 @@ def stream_clock_heartbeats(spark: SparkSession, data_dir: str, seconds: int = 2
 
 
 def run_for_seconds(job: StreamJob, seconds: int) -> None:
-    """Run a job that stops when it has caught up, until its wall clock has beaten ``seconds`` times.
+    """Run a job that stops when it has caught up, for at least ``seconds`` of its wall clock.
 
     The first run starts the clock, and the second publishes the seconds since.
     """

@@ -75,8 +75,9 @@ def price_alerts_job(
             closes = read_table_at(session, reference_prices, "reference_prices").where(
                 F.col("trade_date").isin([F.lit(day).cast("date") for day in days])
             )
-            with cached_lookup(previous_closes(closes.where("yesterday_price > 0")), DAY_KEY) as own:
-                moves = derive(_large_moves(trades, own, threshold), revision=f"{batch_id}L")
+            usable = previous_closes(closes.where("yesterday_price > 0"))
+            with cached_lookup(usable, DAY_KEY) as lookup:
+                moves = derive(_large_moves(trades, lookup, threshold), revision=f"{batch_id}L")
                 firsts = _first_alerts(moves.unionByName(alerts.read_log(days, before=batch_id)))
                 alerts.append(firsts.where(f"revision = {batch_id}"), batch_id)
 

@@ -1,4 +1,4 @@
-"""Run a streaming job over a captured table as it lies, whatever the order of its rows and files."""
+"""Run a streaming job over a captured table as it lies, in any order of rows and files."""
 
 from pyspark.sql import SparkSession
 
