@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickengine.functions.columns import derive, named, quoted
 from tickengine.functions.market_time import DAY
 from tickengine.llm.batches import columns_of, private_name, valid_text, with_fields
-from tickengine.operators.lookup import Lookup
+from tickengine.operators.lookup import Lookup, cached_lookup
 from tickengine.sources.scratch import materialize
 
 # An optional scheme and user, then the host, an optional port and the path.
@@ -114,18 +114,30 @@ def _judged(
 
 
 def _rulings(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: per visit, the deciding one of the intervals that hold its day."""
+    """Per visit, the deciding one of the rules that cover it, and how many entries were active."""
     hosts = "explode(transform(visit.labels, (label, i) -> slice(visit.labels, 1, i + 1))) AS host"
     paths = "explode(sequence(0, size(visit.segments))) AS depth"
-    probes = visits.selectExpr("visit", hosts).selectExpr("*", paths)
     rule = _rule(F.col("host"), F.expr("slice(visit.segments, 1, depth)"))
-    active = (
-        probes.select("visit", rule.alias("rule"))
-        .join(intervals, "rule")
-        .where("valid_from <= visit.day AND (valid_to IS NULL OR visit.day < valid_to)")
+    covering = visits.selectExpr("visit", hosts).selectExpr("*", paths)
+    candidates = covering.select("visit", "visit.day", rule.alias("rule"))
+    with cached_lookup(intervals.select("rule").distinct(), ["rule"]) as listed:
+        probes = materialize(listed.join(candidates, "left_semi"), "probes")
+
+    standing = materialize(_as_of(probes.select("rule", "day").distinct(), intervals), "standing")
+    ruled = Lookup(standing, ["rule", "day"]).join(probes, "inner")
+    return ruled.groupBy("visit").agg(F.max("entry").withField("n_active", F.sum("n_active")))
+
+
+def _as_of(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per ``rule`` and ``day``, the strongest ``entry`` among the intervals that hold the day.
+
+    Both sides have at most one row per rule, list and day, however hot the rule is.
+    """
+    active = asked.join(intervals, "rule").where(
+        "valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
     )
-    ranked = F.struct("labels", "segments", "action", "list_name", "rule", "valid_from", "valid_to")
-    return active.groupBy("visit").agg(F.max(ranked).withField("n_active", F.count("*")))
+    entry = "max(struct(labels, segments, action, list_name, rule, valid_from, valid_to))"
+    return active.groupBy("rule", "day").agg(*named(entry=entry, n_active="count(*)"))
 
 
 def _place(url: Column) -> dict[str, Column]:
