@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickengine.functions.columns import derive, named
 from tickengine.operators.lookup import cached_lookup
-from tickengine.sources.scratch import materialize, scratch_folder
+from tickengine.sources.scratch import scratch_folder, supersede
 
 # Keeps a group of equal prices, whose deviation is 0, from being clipped by rounding noise.
 _SLACK = 0.000001
@@ -22,6 +22,7 @@ def surviving_ranges(levels: DataFrame, keys: Sequence[str], deviations: float)
     """
     if deviations < 1:
         raise ValueError("with less than one deviation, every price of a group could be dropped")
+    levels = levels.select(*keys, "price", "trade_count")
     settled = scratch_folder(levels.sparkSession, "clipped")
     mean = named(mean="sum(trade_count * price) / sum(trade_count)")
     deviation = "sqrt(sum(trade_count * distance * distance) / sum(trade_count))"
@@ -39,7 +40,7 @@ def surviving_ranges(levels: DataFrame, keys: Sequence[str], deviations: float)
                 ranges = derive(bands.where("farthest <= band"), rounds=str(rounds))
                 ranges.write.mode("append").parquet(settled)
                 nearer = limits.join(measured).where("farthest > band AND distance <= band")
-                levels = materialize(nearer.select(*levels.columns), "clipping")
+                levels = supersede(levels, nearer.select(*levels.columns), "clipping")
         if levels.isEmpty():
             break
     return levels.sparkSession.read.schema(ranges.schema).parquet(settled).drop("band", "farthest")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tickengine.functions.columns import named
 from tickengine.operators.lookup import Lookup
-from tickengine.sources.scratch import materialize
+from tickengine.sources.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(downward.distinct(), "components")
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = supersede(links, _small_star(_large_star(links)), "components")
     return links
 
 

@@ -20,7 +20,8 @@ class Lookup:
     """A table to join by ``keys``, measured once to choose how.
 
     If it is small it is broadcast. If not, only the entries of the other side's hottest keys are
-    broadcast, so that their rows stay where they are, and the even remainder is shuffled.
+    broadcast, so that their rows stay where they are, and the even remainder is shuffled. Those
+    entries are measured too; if even they are too large, Spark's skew join splits the hot keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -38,7 +39,10 @@ class Lookup:
         key_hash = f"xxhash64({', '.join(self._keys)})"
         (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()
         is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
-        in_place = rows.where(is_hot).join(F.broadcast(self._table.where(is_hot)), self._keys, how)
+        hot_entries = self._table.where(is_hot)
+        if _bytes_in_memory(hot_entries) > _DEFAULT_BROADCAST_BYTES:
+            return rows.join(self._table, self._keys, how)
+        in_place = rows.where(is_hot).join(F.broadcast(hot_entries), self._keys, how)
         shuffled = rows.where(f"NOT {is_hot}").join(self._table, self._keys, how)
         return in_place.unionByName(shuffled)
 

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickengine.sources.files import Folder
 from tickengine.sources.tables import write_table
 
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -22,7 +25,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, for reuse and to cut its lineage."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession, label))
+    table = write_table(frame, f"{folder.path}/rows")
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def supersede(old: DataFrame, new: DataFrame, label: str) -> DataFrame:
+    """Materialize ``new``, and free the space of ``old`` if ``materialize`` has made that."""
+    table = materialize(new, label)
+    if folder := _SCRATCH_FOLDERS.pop(old, None):
+        folder.remove("rows")
+    return table
 
 
 @contextmanager
