@@ -26,9 +26,9 @@ _DESTINATIONS = ("output_dir", "topic")
 _SETTINGS_HELP = dict(re.findall(r"^ +(\w+): (.+)$", StreamSettings.__doc__, re.MULTILINE))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
     """Run the job that ``arguments`` name, by default those of the process."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickengine").setLevel(logging.INFO)
     runner, job = options.pop("runner"), options.pop("job")
@@ -41,13 +41,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="run a job over a folder of tables")
-    table_jobs = run.add_subparsers(required=True, metavar="job")
-    for job in (*BATCH_JOBS, *REPLAYS):
-        command = table_jobs.add_parser(job.__name__, **_described(job))
-        command.add_argument("--data-dir", required=True, help="The folder that holds the tables.")
-        command.add_argument("--save-to", help="A new folder for the result; else it is previewed.")
-        _add_options(command, _own_parameters(job), {})
-        command.set_defaults(runner=_run_on_tables, job=job)
+    add_table_jobs(run, (*BATCH_JOBS, *REPLAYS))
 
     stream = commands.add_parser("stream", help="run a job on a live topic")
     stream_jobs = stream.add_subparsers(required=True, metavar="job")
@@ -58,6 +52,17 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def add_table_jobs(parser: ArgumentParser, jobs: Iterable[Callable]) -> None:
+    """Give ``parser`` a command for each function of ``(spark, data_dir)``."""
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for job in jobs:
+        command = commands.add_parser(job.__name__, **_described(job))
+        command.add_argument("--data-dir", required=True, help="The folder that holds the tables.")
+        command.add_argument("--save-to", help="A new folder for the result; else it is previewed.")
+        _add_options(command, _own_parameters(job), {})
+        command.set_defaults(runner=_run_on_tables, job=job)
+
+
 def _run_on_tables(spark: SparkSession, job: Callable, options: dict[str, object]) -> None:
     save_to = options.pop("save_to")
     result = job(spark, **options)
