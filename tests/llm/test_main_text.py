@@ -60,8 +60,19 @@ PAGES = {
         f"<div>Top</div>{MENU}",
         f"Hi.\n{LONG}\nSo.",
     ),
+    "divs_for_paragraphs": (
+        f"{MENU}<div><h1>Up</h1><div>{LONG}</div><div>So.</div></div><div>{REMARK * 4}</div>",
+        f"Up\n{LONG}\nSo.",
+    ),
+    "body_apart_from_headline": (
+        f"<div><h1>Site</h1></div>{MENU}<div><h1>Up</h1><p>In short.</p></div>"
+        f"<div><p>{LONG}</p></div><div><h3>Said</h3>{REMARK * 6}</div>",
+        f"Up\nIn short.\n{LONG}",
+    ),
+    "unclosed_advert": (f'<article><p>A<span class="ad">Buy</p><p>{LONG}', f"A\n{LONG}"),
     "other_language": (f"{MENU}<div><p>{'漢字かな' * 30}</p></div>", "漢字かな" * 30),
     "broken": (f"</div><![odd]><article><p>1 < 2<p><b>{LONG}</i><a hre", f"1 < 2\n{LONG}"),
+    "hostile": (f"<article>&#{'9' * 5000};&#{'0' * 5000}65;{'<!--' * 100_000}", "\ufffdA"),
     "very_long": (f"<article>{f'<p>{LONG}' * 5000}", "\n".join([LONG] * 5000)),
     "very_deep": (f"<article>{'<div>a' * 5000}", "\n".join("a" * 5000)),
     "only_a_menu": (MENU, ""),

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a block.
@@ -12,7 +12,7 @@ _BLOCK_TAGS = HEADINGS | set(
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
-# Elements that hold a piece of running text, rather than a part of the page.
+# Elements that hold a piece of running text.
 TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -30,9 +30,27 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# The words in a class or id by which pages mark adverts.
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertising sponsor sponsored".split())
 # As in browsers, elements that are nested deeper than this become siblings.
 _MAX_DEPTH = 512
-_TAG_START = re.compile(r"<(?:[A-Za-z/!]|\Z)")
+
+# A comment, tag or declaration. One that is never closed runs to the end of the page, as in
+# browsers. The standard library's parser rescans the rest for each, which takes quadratic time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(/?) ([A-Za-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"? | '[^']*+'?)?)*+) >?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Inside these elements only their own end tag is markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to convert thousands of digits, and eight are beyond any code point already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,7 +59,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A block-level element, which holds the page's blocks from ``first`` to before ``after``.
 
-    ``names`` are the words in its ``css_class``, id and role.
+    ``names`` are the words in its ``css_class``, id and role. An element ``is_text`` if it holds a
+    piece of running text, such as a paragraph, rather than a part of the page.
     """
 
     tag: str
@@ -50,6 +69,7 @@ class Element:
     parent: "Element | None"
     first: int
     after: int = 0
+    is_text: bool = False
 
     def holds(self, block: "Block") -> bool:
         return self.first <= block.number < self.after
@@ -62,7 +82,7 @@ class Element:
     def container(self) -> "Element":
         """The nearest element, from this one outwards, that is more than a piece of text."""
         element = self
-        while element.tag in TEXT_TAGS:
+        while element.is_text:
             element = element.parent
         return element
 
@@ -91,17 +111,27 @@ class Block:
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks of any text, and its elements with each parent before its children."""
     parser = _BlockParser()
-    if (cut := html.rfind("<")) > html.rfind(">") and _TAG_START.match(html, cut):
-        html = html[:cut]
-    # Browsers take every marked section for a comment, but the parser refuses unknown ones.
-    parser.feed(html.replace("<![", "<!-["))
-    parser.close()
+    parser.read(html)
+    _mark_running_text(parser.elements)
     return parser.blocks, parser.elements
 
 
-class _BlockParser(HTMLParser):
+def _mark_running_text(elements: list[Element]) -> None:
+    """Where paragraphs are missing, innermost divs beside a heading or each other act as such."""
+    parents = {element.parent for element in elements}
+    with_paragraphs = {element.parent for element in elements if element.tag == "p"}
+    with_headings = {element.parent for element in elements if element.tag in HEADINGS}
+    divs = [own for own in elements if own.tag == "div" and own not in parents]
+    series = Counter((div.parent, div.css_class) for div in divs)
+    for element in elements:
+        element.is_text = element.tag in TEXT_TAGS
+    for div in divs:
+        has_company = div.parent in with_headings or series[div.parent, div.css_class] > 1
+        div.is_text = has_company and div.parent not in with_paragraphs
+
+
+class _BlockParser:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.elements = [Element("html", frozenset(), "", None, 0)]
         self._current = self.elements[0]
@@ -109,45 +139,61 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
-        self._silent_tag, self._silent_depth = "", 0
+        # The tag that began a stretch without text, and the tags that are open inside it.
+        self._silent_tag, self._silenced = "", Counter()
+
+    def read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._on_text(html[position : markup.start()])
+            slash, tag, attributes = markup.groups("")
+            position, tag = markup.end(), tag.lower()
+            if slash:
+                self._on_end_tag(tag)
+            elif tag and not (tag in _SILENT_TAGS and attributes.endswith("/")):
+                self._on_start_tag(tag, attributes)
+                if tag in _RAW_TEXT_ENDS:
+                    position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._on_text(html[position:])
+        self._end_block()
+        while self._current.parent:
+            self._leave()
+        self._current.after = len(self.blocks)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        if self._silent_depth:
-            self._silent_depth += tag == self._silent_tag
+    def _on_start_tag(self, tag: str, written: str) -> None:
+        attributes = {name.lower(): own.strip("'\"") for name, own in _ATTRIBUTE.findall(written)}
+        if self._silent_tag:
+            self._silenced[tag] += 1
         elif tag == "br":
             self._line_break()
         elif tag in _BLOCK_TAGS:
             self._begin(tag, attributes)
-        elif tag in _SILENT_TAGS or (tag not in _VOID_TAGS and _is_hidden(attributes)):
-            self._silent_tag, self._silent_depth = tag, 1
+        elif tag in _SILENT_TAGS or (tag not in _VOID_TAGS and _is_hidden_or_advert(attributes)):
+            self._silent_tag, self._silenced = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._silent_depth:
-            self._silent_depth -= tag == self._silent_tag
+    def _on_end_tag(self, tag: str) -> None:
+        if self._silent_tag and (self._silenced[tag] or not self._open_tags[tag]):
+            self._silenced[tag] = max(self._silenced[tag] - 1, 0)
+            if not self._silenced[self._silent_tag]:
+                self._silent_tag = ""
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
+            self._silent_tag = ""
             self._end_block()
             still_open = self._open_tags[tag] - 1
             while self._open_tags[tag] > still_open >= 0:
                 self._leave()
 
-    def handle_data(self, data: str) -> None:
-        if not self._silent_depth:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
+    def _on_text(self, written: str) -> None:
+        if written and not self._silent_tag:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", written))
+            self._parts.append(text)
+            self._after_break &= text.isspace()
             if self._in_link:
-                self._link_chars += len(" ".join(data.split()))
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-        while self._current.parent:
-            self._leave()
-        self._current.after = len(self.blocks)
+                self._link_chars += len(" ".join(text.split()))
 
     def _line_break(self) -> None:
         """One break is a space, and two in a row end the block."""
@@ -164,12 +210,8 @@ class _BlockParser(HTMLParser):
             return
         if self._open_tags.total() >= _MAX_DEPTH:
             self._leave()
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        names = [*_NAME_PART.findall(labels), *(["hidden"] if _is_hidden(attributes) else [])]
         css_class = attributes.get("class", "")
-        self._current = Element(
-            tag, frozenset(map(str.lower, names)), css_class, self._current, len(self.blocks)
-        )
+        self._current = Element(tag, _names(attributes), css_class, self._current, len(self.blocks))
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -184,5 +226,12 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    labels = [attributes.get(name, "") for name in ("class", "id", "role")]
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        labels.append("hidden")
+    return frozenset(map(str.lower, _NAME_PART.findall(" ".join(labels))))
+
+
+def _is_hidden_or_advert(attributes: dict[str, str]) -> bool:
+    return bool(attributes) and not _names(attributes).isdisjoint({"hidden", *ADVERT_NAMES})

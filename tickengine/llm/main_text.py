@@ -22,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickengine.llm.batches import measure_texts, with_fields
-from tickengine.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, parse_blocks
+from tickengine.llm.html_blocks import (
+    ADVERT_NAMES,
+    HEADINGS,
+    TEXT_TAGS,
+    Block,
+    Element,
+    parse_blocks,
+)
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -37,16 +44,17 @@ STOP_WORDS = frozenset(
 )
 # Tags, and words in a class, id or role, by which pages mark what surrounds the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr header hidden masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply respond share side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+_FURNITURE_NAMES = ADVERT_NAMES | set(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer discussion foot footer gdpr header hidden masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    respond share side sidebar signup social subscribe toolbar topbar widget""".split()
 )
 _TABLE_CELLS = frozenset({"caption", "td", "th"})
-# So many bad blocks between a headline and the body are a menu, which makes it the site's title.
+# So many bad blocks in a row are a menu, which parts a headline from what follows.
 _MENU_BLOCKS = 3
+# Text weighs this much more in the choice of the body after a headline, or in its container.
+_AFTER_HEADLINE, _BESIDE_HEADLINE = 3, 10
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -173,9 +181,10 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     def wraps_article(element: Element) -> bool:
         """A wrapper may be named like furniture too, as in ``has-sidebar``."""
         holds_main = main and element.first <= main.first < main.after <= element.after
-        holds_most = 2 * tally.chars(element) > tally.chars(elements[0])
+        holds_much = 5 * tally.chars(element) >= tally.chars(elements[0])
         has_story = tally.has_headline(element) and element.after - element.first > 1
-        return element.tag == "body" or holds_main or (holds_most and has_story)
+        is_a_header = element.tag == "header" or "header" in element.names
+        return element.tag == "body" or holds_main or (holds_much and has_story and not is_a_header)
 
     furniture, in_article, in_header = set(), set(), set()
     for element in elements:
@@ -224,28 +233,39 @@ def _marked_as(tag: str, blocks: list[Block], elements: list[Element]) -> Elemen
 def _around_the_body(good: list[Block], blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The ``good`` blocks from the headline to the end of the body.
 
-    The body is the container with the most good text, and any others like it. One with a headline
-    of its own needs only a fifth as much.
+    The body is the container with the weightiest good text, and any others like it.
     """
+    headlines = _headlines(good, blocks)
     weights: Counter[Element] = Counter()
     for block in good:
-        weights[block.element.container()] += block.plain_chars
-    headlines = [block for block in good if block.element.tag == "h1"]
-    for container in {headline.element.container() for headline in headlines}:
-        if weights[container] >= rules.long_length:
-            weights[container] *= 5
+        container, weight = block.element.container(), block.plain_chars
+        if block in headlines and weight >= rules.short_length and headlines[block] is not block:
+            is_beside = headlines[block].element.container() is container
+            weight *= _BESIDE_HEADLINE if is_beside else _AFTER_HEADLINE
+        weights[container] += weight
     if not weights:
         return []
 
     richest = max(weights, key=weights.__getitem__)
     body = [
-        block.number
+        block
         for block in good
         if block.element.container().is_like(richest)
         or (richest.holds(block) and block.element.container().tag in {"section", *_TABLE_CELLS})
     ]
-    first = max((block.number for block in headlines if block.number <= body[0]), default=body[0])
-    passed_over = {block for block in blocks if first < block.number < body[0]}.difference(good)
-    if len(passed_over) >= _MENU_BLOCKS:
-        first = body[0]
-    return [block for block in good if first <= block.number <= body[-1]]
+    first = headlines.get(body[0], body[0])
+    return [block for block in good if first.number <= block.number <= body[-1].number]
+
+
+def _headlines(good: list[Block], blocks: list[Block]) -> dict[Block, Block]:
+    """The headline that each good block runs on from, without a menu or a titled box in between."""
+    places = {block: place for place, block in enumerate(blocks)}
+    headlines: dict[Block, Block] = {}
+    for before, block in zip([None, *good], good, strict=False):
+        if block.element.tag == "h1":
+            headlines[block] = block
+        elif before in headlines and places[block] - places[before] <= _MENU_BLOCKS:
+            opens_box = block.element.tag in HEADINGS and not block.element.parent.holds(before)
+            if not opens_box or headlines[before] is before:
+                headlines[block] = headlines[before]
+    return headlines
