@@ -35,7 +35,7 @@ def digits_of(text: str) -> str:
 
 
 def shape_of(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return re.sub("[A-Z]", "A", re.sub("[a-zà-þ]", "a", re.sub(r"\d", "9", text)))
 
 
 def passes_luhn(text: str) -> bool:

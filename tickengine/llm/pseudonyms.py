@@ -10,6 +10,7 @@ The key's derivatives are part of the query plan, so guard plans and event logs
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from tickengine.llm.batches import valid_text, with_fields
 from tickengine.llm.feistel import let, permute
 
-# A value is no part of a longer word or number.
-_BEFORE, _AFTER = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
+# A value is no part of a longer word or number, though a time of day may follow a date.
+_BEFORE, _AFTER = r"(?<!\w)(?<!\d\.)", r"(?:(?=T\d\d:)|(?!\w|\.\d))"
+# Digits, and the letters of ASCII and of Latin-1 in both cases.
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_ALPHABETS = ("0123456789", ascii_lowercase, ascii_uppercase, _ACCENTED, _ACCENTED.upper())
 # The dates from 1900 to 2099 are exactly 17 * 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -199,24 +203,20 @@ class CalendarDate(Format):
 
 
 class EmailAddress(Format):
-    """The ASCII letters and digits before the @ are permuted, whatever their case."""
+    """Before the @, each character moves within its own one of ``_ALPHABETS``; others stay."""
 
     def digits(self, text: Column) -> Column:
-        return F.transform(
-            self._name(F.lower(text)),
-            lambda character: (F.ascii(character) - self._zero(character)) % self._radix(character),
-        )
+        return F.transform(self._name(text), lambda own: F.position(own, self._alphabet(own)) - 1)
 
     def radices(self, text: Column) -> Column:
-        return F.transform(self._name(text), lambda character: self._radix(character))
+        return F.transform(self._name(text), lambda own: F.length(self._alphabet(own)))
 
     def fixed_part(self, text: Column) -> Column:
         return F.lower(F.substring_index(text, "@", -1))
 
     def written(self, text: Column, digits: Column) -> Column:
         def respelt(character: Column, digit: Column) -> Column:
-            permuted = F.char(self._zero(character) + digit)
-            return F.when(self._radix(character) > 1, permuted).otherwise(character)
+            return F.substr(self._alphabet(character), digit + 1, F.lit(1))
 
         name = F.array_join(F.zip_with(self._name(text), digits, respelt), "")
         return F.concat_ws("@", name, F.substring_index(text, "@", -1))
@@ -224,16 +224,14 @@ class EmailAddress(Format):
     def _name(self, text: Column) -> Column:
         return _characters(F.substring_index(text, "@", 1))
 
-    def _radix(self, character: Column) -> Column:
-        return F.when(character.rlike(r"\d"), 10).when(character.rlike("[A-Za-z]"), 26).otherwise(1)
-
-    def _zero(self, character: Column) -> Column:
-        return F.ascii(F.when(character < "A", "0").when(character < "a", "A").otherwise("a"))
+    def _alphabet(self, character: Column) -> Column:
+        cases = [(F.lit(alphabet).contains(character), F.lit(alphabet)) for alphabet in _ALPHABETS]
+        return _first_case(cases).otherwise(character)
 
 
 # Where several formats fit at the same place, the first one takes the text.
 FORMATS = (
-    EmailAddress("email", r"\w[\w.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"),
+    EmailAddress("email", r"[\w\p{L}][\w\p{L}.%+-]{0,63}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"),
     BankAccount(
         "iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
     ),
