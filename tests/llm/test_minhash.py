@@ -92,13 +92,13 @@ def test_all_coordinates_come_from_two_permutations_and_estimate_the_similarity(
     assert (whole == part).mean() == pytest.approx(0.6, abs=0.07)
 
 
-def test_the_filter_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
+def test_the_filter_keeps_columns_one_of_repeated_rows_and_rows_without_an_id(spark):
     copies = documents_of(spark, [prose(1, 30)] * 5 + [None], ids=[-7, -7, 2, 2, None, 3])
     documents = with_extras(copies, "kept", "group", "root", "payload")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert [(row["doc_id"], row["kept"]) for row in dicts_of(kept)] == [
-        (doc_id, "own") for doc_id in (-7, -7, 3, None)
+        (doc_id, "own") for doc_id in (-7, 3, None)
     ]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickengine.functions.columns import derive, named
 from tickengine.llm.arrays import bounds_of, list_array, mix, number_distinct, segment_of
-from tickengine.llm.batches import columns_of, measure_texts, valid_text
+from tickengine.llm.batches import columns_of, measure_texts, private_name, valid_text
 from tickengine.llm.linking import LinkTest, linked_components
 from tickengine.llm.words import RollingHash, split_words
 from tickengine.operators.lookup import Lookup
@@ -102,10 +102,20 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity | None = None)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity | None = None) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, unchanged."""
-    dropped = near_duplicate_classes(documents, rule).where("NOT kept").select("doc_id").distinct()
-    kept = Lookup(materialize(dropped, "duplicates"), ["doc_id"]).join(documents, "left_anti")
-    return kept.select(*columns_of(documents))
+    """The rows that ``near_duplicate_classes`` keeps, unchanged, and only one of them per id.
+
+    Among rows that share an id, the one whose text sorts last stays.
+    """
+    kept = private_name("kept")
+    by_id = near_duplicate_classes(documents, rule).groupBy("doc_id", F.col("kept").alias(kept))
+    special = materialize(by_id.count().where(f"NOT {kept} OR count > 1").drop("count"), "special")
+    marks = Lookup(special, ["doc_id"])
+    single = marks.join(documents, "left_anti").select(*columns_of(documents))
+    if special.where(kept).isEmpty():
+        return single
+    repeated = marks.join(documents, "inner").where(kept).groupBy("doc_id")
+    one_row = F.max_by(F.struct(*columns_of(documents)), F.struct("text")).alias("row")
+    return single.union(repeated.agg(one_row).select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
