@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tickengine.definitions import definition
-from tickengine.llm.tables import REQUIRED_COLUMNS
 
 # Texts on which splitting into words, characters and lines is easily got wrong.
 ODD_TEXTS = [
@@ -61,7 +60,7 @@ def dicts_of(frame: DataFrame, key: str = "doc_id") -> list[dict]:
 def assert_matches_its_sql(spark: SparkSession, job: Callable, data_dir: str) -> None:
     frame = job(spark, data_dir)
     with duckdb.connect() as database:
-        for name in REQUIRED_COLUMNS:
+        for name in ("documents", "benchmark"):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(definition(job))
         assert frame.columns == expected.columns

@@ -9,6 +9,8 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpus import dicts_of, with_extras
 from tests.rows import frame_of
+from tickengine.cli import main
+from tickengine.llm.__main__ import build_parser
 from tickengine.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 from tickengine.operators.lookup import BROADCAST_BYTES_CONF
 from tickengine.session import temporary_conf
@@ -113,6 +115,16 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark, broadcast_bytes):
         assert_rows(found, [replayed(*capture) for capture in captures])
 
 
+def test_the_command_line_judges_the_captures_of_a_folder(spark, tmp_path):
+    captures = frame_of(spark, CAPTURES, [(1, "http://a.test/p", instant(1))])
+    captures.write.parquet(f"{tmp_path}/captures.parquet")
+    entries = frame_of(spark, ENTRIES, [("l", "a.test", "block", day(0), None)])
+    entries.write.parquet(f"{tmp_path}/url_lists.parquet")
+    options = ["--data-dir", str(tmp_path), "--save-to", f"{tmp_path}/judged"]
+    main(["capture_verdicts", *options], build_parser())
+    assert_rows(spark.read.parquet(f"{tmp_path}/judged").select("id", "verdict"), [(1, "block")])
+
+
 def test_empty_tables(spark):
     nothing = frame_of(spark, ENTRIES, [])
     captures = frame_of(spark, CAPTURES, [(1, "http://a.test/p", instant(0))])

@@ -16,6 +16,7 @@ from tickengine.llm.pseudonyms import pseudonymize
 from tickengine.llm.repetition import measure_repetition
 from tickengine.llm.sharding import write_shards
 from tickengine.llm.tables import read_corpus
+from tickengine.llm.url_lists import judge_captures
 from tickengine.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,12 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages(_texts(spark, data_dir))
 
 
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture with the verdict of the list entries that were active on its day."""
+    captures, entries = (read_corpus(spark, data_dir, name) for name in ("captures", "url_lists"))
+    return judge_captures(captures, entries)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 10-word windows of the benchmark, and of which items."""
     found = Benchmark(read_corpus(spark, data_dir, "benchmark")).find_in(_texts(spark, data_dir))

@@ -9,6 +9,8 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "pages": ("page_id", "url", "html"),
     "benchmark": ("item_id", "text"),
+    "captures": ("url", "fetched_at"),
+    "url_lists": ("list_name", "pattern", "action", "listed_on", "expires_on"),
 }
 
 
