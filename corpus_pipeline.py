@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
-result is written as Parquet in the shared checkpoint folder, so no stage is computed twice.
+result is written as Parquet in the shared checkpoint folder, so no stage is computed twice. All
+stages read whole texts, give no rows for no documents, and but for the last pass every column on.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.tickengine.llm.pseudonymSecret=... corpus_pipeline.py DATA OUTPUT
 """
 
 import argparse
@@ -13,39 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from tickengine.functions.columns import derive
 from tickengine.llm.batches import valid_text
 from tickengine.llm.decontamination import Benchmark
-from tickengine.llm.jobs import default_tokenizer_file, pseudonym_key
+from tickengine.llm.jobs import PSEUDONYM_SECRET_CONF, default_tokenizer_file, pseudonym_key
 from tickengine.llm.language import LanguageModel
 from tickengine.llm.minhash import Similarity, drop_near_duplicates
 from tickengine.llm.packing import pack_documents
 from tickengine.llm.pseudonyms import pseudonymous
 from tickengine.llm.tables import read_corpus
 from tickengine.session import build_session
-from tickengine.sources.scratch import materialize
+from tickengine.sources.scratch import supersede
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the corpus has half of the words."""
+    """Drop the documents in which no language of the corpus has half of the words.
+
+    The model learns from a bounded sample of the documents that have a ``lang``. Null, empty and
+    letterless texts go; if no document has a ``lang``, only they do. Repeated rows fare alike.
+    """
     return LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays. Texts without words and rows without an id are linked with nothing.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of ten words with the benchmark."""
+    """Drop the documents that share a window of ten words with the benchmark.
+
+    Null and empty texts stay, as does everything under an empty benchmark.
+    """
     return Benchmark(read_corpus(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and keep ``n_chars`` true to the new text."""
+    """Put pseudonyms in place of personal data, and keep ``n_chars`` true to the new text.
+
+    No row goes, and a null text stays null.
+    """
     replaced = docs.withColumn("text", pseudonymous(valid_text("text"), pseudonym_key(spark)))
     return derive(replaced, n_chars="bigint(length(text))")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone. Pieces of equal length go by their ``doc_id``.
+    """
     return derive(pack_documents(docs, default_tokenizer_file()), ids_crc32="crc32(ids)")
 
 
@@ -62,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces that remain of the folder's ``documents`` after all stages."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -71,7 +88,10 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output_dir)
+    spark = build_session("corpus-pipeline")
+    if not spark.conf.get(PSEUDONYM_SECRET_CONF, None):
+        parser.error(f"set {PSEUDONYM_SECRET_CONF}, or anyone can undo the pseudonyms")
+    run(spark, options.data_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
