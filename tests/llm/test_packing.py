@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows
@@ -94,6 +95,13 @@ def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark):
     assert pack_documents(documents_of(spark, []), default_tokenizer_file()).collect() == []
 
 
+def test_a_flood_of_one_row_is_spread_over_the_pools(spark):
+    documents = documents_of(spark, ["a"] * 2000, ids=[1] * 2000)
+    pieces = pack_documents(documents, default_tokenizer_file(), pool_bytes=13_000)
+    sizes = [size for _, size in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_a_corpus_is_packed_with_the_right_checksums_and_little_padding(spark, sample_dir, ids_of):
     documents = dicts_of(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     ids = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in documents}

@@ -48,7 +48,7 @@ def test_chunks_hold_every_text_whole():
 
 def test_a_group_arrives_whole_although_batches_cut_through_it(spark):
     schema = pa.schema({"key": pa.int64(), "size": pa.int64()})
-    rows = spark.range(100).selectExpr("bigint(sqrt(id)) AS key")
+    rows = spark.range(100).selectExpr("bigint(sqrt(id)) AS key").repartition("key")
 
     def sizes(batch, bounds):
         yield pa.record_batch([batch["key"].take(bounds[:-1]), np.diff(bounds)], schema=schema)

@@ -69,16 +69,17 @@ def map_groups(
     work: Callable[[pa.RecordBatch, list[int]], Iterable[pa.RecordBatch]],
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Shuffle by integer ``keys`` and call ``work(rows, bounds)`` on batches of whole groups.
+    """Call ``work(rows, bounds)`` on batches of whole groups of the integer ``keys``.
 
-    One call serves many small groups. The caller sees to it that no group outgrows a task.
+    One call serves many small groups. The caller sees to it that each group lies in one partition
+    of ``frame`` and that none outgrows a task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches, keys):
             yield from work(rows, _group_bounds(rows, keys))
 
-    grouped = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+    grouped = frame.sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(run, from_arrow_schema(schema))
 
 

@@ -101,7 +101,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 
 def _search(tiles: DataFrame, test_for: Callable[[pa.Array], LinkTest]) -> DataFrame:
-    rows = tiles.select("group", "tile", "doc_id", "payload")
+    rows = tiles.select("group", "tile", "doc_id", "payload").repartition("group", "tile")
     search = partial(_spanning_edges, test_for=test_for)
     return map_groups(rows, ["group", "tile"], _EDGES, search, order=["doc_id"])
 

@@ -19,11 +19,15 @@ from tickengine.functions.columns import named
 from tickengine.llm.arrays import ranges
 from tickengine.llm.batches import map_groups, valid_text
 from tickengine.llm.tokens import BatchEncoder
+from tickengine.session import shuffle_partitions
+from tickengine.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 # Thousands of documents, enough for a tight fit, whose tokens still fit a small task.
 POOL_BYTES = 32 << 20
 
+# What a row costs however short its text is.
+_ROW_BYTES = 64
 _PIECES_PER_BATCH = 2048
 _PLACEMENT = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECES = pa.schema(dict.fromkeys(["doc_id", *_PLACEMENT], pa.int64()) | {"ids": pa.binary()})
@@ -51,17 +55,13 @@ def pack_documents(
         raise ValueError("a sequence needs room for at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     rows = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
-    # The constant stands for what a row costs however short its text is.
-    total_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 0
-    pools = total_bytes // pool_bytes + 1
     pack = partial(
         _pack_pools,
         definition=documents.sparkSession.sparkContext.broadcast(definition),
         capacity=sequence_length,
         end_id=end_id,
     )
-    pooled = rows.selectExpr("*", f"pmod(xxhash64(doc_id, text), {pools}) AS pool")
-    return map_groups(pooled, ["pool"], _PIECES, pack, order=["doc_id", "text"])
+    return map_groups(_dealt_into_pools(rows, pool_bytes), ["pool"], _PIECES, pack, rows.columns)
 
 
 def assemble_sequences(
@@ -132,6 +132,19 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
+def _dealt_into_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """Adds ``pool``, and gives all partitions about equally many pools."""
+    size = f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})"
+    by_id = rows.groupBy("doc_id").agg(*named(size=size, copies="count(*)"))
+    total, repeated = by_id.selectExpr("sum(size)", "max(IF(copies > 1, size, 0))").first()
+    if total and repeated > pool_bytes:
+        # No hash can spread equal rows. They are numbered in writing, so that a retry agrees.
+        rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()), "numbered")
+    pools = (total or 0) // pool_bytes + 1
+    pooled = rows.selectExpr("doc_id", "text", f"int(pmod(xxhash64(*), {pools})) AS pool")
+    return pooled.repartitionById(min(pools, shuffle_partitions(rows.sparkSession)), "pool")
+
+
 def _pack_pools(
     rows: pa.RecordBatch, bounds: list[int], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from tickengine.llm.words import Texts
 
 # The first bytes of the white space characters outside ASCII.
 _MAY_BEGIN_SPACE = b"\xc2\xe1\xe2\xe3"
+_PUNCTUATION = "\n!,.:;?"
 # The tokenizer is quickest on inputs of about this size.
 _ENCODE_BYTES = 4 << 10
 
@@ -20,9 +21,9 @@ _ENCODE_BYTES = 4 << 10
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but sooner.
 
-    A byte-level tokenizer always starts a new token at the space before a word. So texts are cut
-    there, and each distinct piece of a batch is encoded only once. Other kinds of tokenizer get
-    whole texts.
+    A byte-level tokenizer always starts a new token at the space before a word and at the
+    punctuation after it. So texts are cut there, and each distinct piece of a batch is encoded only
+    once. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +41,7 @@ class BatchEncoder:
         )
         self._begins_word = np.arange(256) > ord(" ")
         self._begins_word[[*_MAY_BEGIN_SPACE, *(t.content.encode()[0] for t in added.values())]] = 0
+        self._punctuation = "".join(set(_PUNCTUATION).difference(*map(str, added.values())))
         sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
         sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
@@ -62,13 +64,17 @@ class BatchEncoder:
             yield from np.split(spelt_out, bounds_of(counts)[bounds[1:-1]])
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
     def _pieces(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """The texts cut before each space that leads a word, and each text's range of pieces."""
+        """The texts cut before and after their words, and each text's range of pieces."""
         begins = np.zeros(len(texts.bytes) + 1, bool)
         spaces = np.flatnonzero(texts.bytes[:-1] == ord(" "))
         begins[spaces] = self._begins_word[texts.bytes[spaces + 1]]
+        if self._punctuation:
+            after_letter = texts.matches("[A-Za-z]")[:-1]
+            begins[1:-1] |= after_letter & texts.matches(f"[{self._punctuation}]")[1:]
         begins[texts.bounds] = True
         cuts = np.flatnonzero(begins).astype(np.int32)
         buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
