@@ -33,6 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     data_dir = corpus(
         [
             *clean,
+            clean[5],
             (30, f"{speech('bb', 9000, 30)} {CARD}", None),
             (31, f"{speech('aa', 40, 31)} {QUESTION}", "aa"),
             *[(32, clean[0][1], "aa"), (33, f"{clean[1][1]} ekekek", "bb")],
@@ -56,5 +57,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     assert [tokenizer.decode(own[:-1]) for own in ids] == texts
 
 
+def test_a_corpus_without_any_label_loses_only_its_texts_without_letters(spark, corpus):
+    data_dir = corpus([(1, "some words", None), (None, "more", None), (3, "42", None)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert [row["doc_id"] for row in dicts_of(kept)] == [1, None]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []

@@ -69,8 +69,14 @@ class LanguageModel:
     def keep_identified(
         self, documents: DataFrame, min_score: float = 0.5, column: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, in which one learned language has at least ``min_score``."""
-        name, prediction = private_name("language"), self._prediction(documents.sparkSession, column)
+        """The rows, unchanged, in which one learned language has at least ``min_score``.
+
+        A model that could learn nothing rejects only the texts without a letter.
+        """
+        if not self.languages:
+            return documents.where(valid_text(column).rlike(r"\p{L}"))
+        name = private_name("language")
+        prediction = self._prediction(documents.sparkSession, column)
         judged = documents.select("*", F.explode(F.array(prediction)).alias(name))
         kept = judged.where(f"{name}.score > 0").where(F.col(name)["score"] >= min_score)
         return kept.select(*columns_of(documents))
@@ -83,9 +89,9 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, max_examples: int, example_chars: int) -> pa.Table:
-    """The ``lang`` and ``excerpt`` of the rows with the smallest hashes in each language.
+    """The ``lang`` and an ``excerpt`` of one text for each of a language's share of the places.
 
-    Each partition passes on only its own smallest, and those are thinned out in two steps.
+    Texts are hashed to places, and the smallest hash wins. So no task gathers a whole language.
     """
     rows = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
@@ -97,11 +103,10 @@ def _sample(labelled: DataFrame, max_examples: int, example_chars: int) -> pa.Ta
     chosen = rows.where(F.col("text").rlike(r"\p{L}")).select(
         "lang", *named(draw="xxhash64(text)", excerpt=f"substr(text, {start}, {example_chars})")
     )
-    quota = max(max_examples // max(languages, 1), 1)
-    for group in ("lang, pmod(draw, 16)", "lang"):
-        rank = f"dense_rank() OVER (PARTITION BY {group} ORDER BY draw)"
-        chosen = chosen.selectExpr("*", f"{rank} AS rank").where(f"rank <= {quota}").drop("rank")
-    return chosen.distinct().toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    places = max(max_examples // max(languages, 1), 1)
+    winners = chosen.groupBy("lang", *named(place=f"pmod(draw, {places})"))
+    sample = winners.agg(*named(excerpt="min_by(excerpt, draw)")).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
 def _letter_table() -> np.ndarray:
