@@ -157,16 +157,21 @@ def _first_pass(block: Block, is_favoured: bool, rules: BlockRules) -> Label:
 
 
 def _inherited(block: Block, label: Label, neighbours: list, is_favoured: bool) -> Label:
-    """The class of the nearer neighbour, good on a tie. A loose short line needs two good ones."""
+    """The class of the nearer neighbour, good on a tie.
+
+    A short line that is no paragraph needs two good neighbours, or one in its own container.
+    """
     good, bad = (
-        [block.distance_to(other) for other, its in filter(None, neighbours) if its is wanted]
+        [other for other, its in filter(None, neighbours) if its is wanted]
         for wanted in (Label.GOOD, Label.BAD)
     )
     is_text = block.element.tag in TEXT_TAGS or block.element.tag in _TABLE_CELLS
     if is_text or is_favoured or label is Label.NEAR_GOOD:
-        is_good = bool(good) and min(good) <= min(bad, default=inf)
+        nearest_bad = min(map(block.distance_to, bad), default=inf)
+        is_good = any(block.distance_to(other) <= nearest_bad for other in good)
     else:
-        is_good = len(good) == 2 or block.distance_to(block) in good
+        containers = [other.element.container() for other in good]
+        is_good = len(good) == 2 or block.element.container() in containers
     return Label.GOOD if is_good else Label.BAD
 
 
@@ -253,8 +258,11 @@ def _around_the_body(good: list[Block], blocks: list[Block], rules: BlockRules)
         if block.element.container().is_like(richest)
         or (richest.holds(block) and block.element.container().tag in {"section", *_TABLE_CELLS})
     ]
-    first = headlines.get(body[0], body[0])
-    return [block for block in good if first.number <= block.number <= body[-1].number]
+    titles = [block.number for block in good if block.element.tag in HEADINGS]
+    first = headlines.get(body[0], body[0]).number
+    if first not in titles and first - 1 in titles:
+        first -= 1
+    return [block for block in good if first <= block.number <= body[-1].number]
 
 
 def _headlines(good: list[Block], blocks: list[Block]) -> dict[Block, Block]:
