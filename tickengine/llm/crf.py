@@ -1,21 +1,15 @@
 """A linear-chain conditional random field that labels words, on flat numpy arrays.
 
 See Lafferty, McCallum and Pereira, "Conditional Random Fields" (ICML 2001). A word's features are
-the word itself, its prefixes and suffixes, and its n-grams of UTF-8 bytes. They are hashed into a
-table of fixed size, so the model's size does not depend on the data.
+its entry in a learned lexicon, its prefixes and suffixes, and its n-grams of UTF-8 bytes. All are
+hashed into one table of weights, so the model's size does not depend on the data.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tickengine.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    hash_slices,
-    number_distinct,
-    ranges,
-)
+from tickengine.llm.arrays import GOLDEN, bounds_of, hash_slices, number_distinct, ranges
 from tickengine.llm.words import Words
 
 _TABLE_BITS = 18
@@ -44,11 +38,11 @@ class Features:
             content = four_bytes_at[at] & ((1 << 8 * sizes) - 1)
             return _table_rows((content + (kind << 32)).view(np.uint64))
 
-        whole = [_table_rows(hash_slices(data, starts, ends))]
+        lexicon, affixes = _table_rows(hash_slices(data, starts, ends)), []
         for n in _AFFIX_BYTES:
             size = np.minimum(self.sizes, n)
-            whole += [rows(n, starts, size), rows(8 + n, ends - size, size)]
-        self.whole = np.stack(whole)
+            affixes += [rows(n, starts, size), rows(8 + n, ends - size, size)]
+        self.whole = np.stack([lexicon, *affixes])
         every = ranges(starts, self.sizes)
         left = np.repeat(ends, self.sizes) - every
         self.ngrams = np.stack([rows(16 + n, every, np.minimum(left, n)) for n in _NGRAM_BYTES])
