@@ -75,7 +75,8 @@ def ingest_job(
     unwrapped = derive(sound, trade_date=market_date("tick_time"))
     if heartbeats == "wall_clock":
         unwrapped = unwrapped.unionByName(_wall_clock(spark), allowMissingColumns=True)
-    return StreamJob(spark, settings, {"ticks": unwrapped.writeStream.foreachBatch(publish)})
+    writers = {"ticks": unwrapped.writeStream.foreachBatch(publish)}
+    return StreamJob(spark, settings, writers, default_trigger_seconds=1)
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
