@@ -25,11 +25,11 @@ class FolderBacklog:
     def earliest(self, position: int, progress: StreamingQueryProgress) -> int:
         """``position`` is when the newest file read so far was written. That file counts too."""
         known = self._earliest_by_writing
-        known |= self._survey(written_from=max([position, *known]))
+        known |= self._look_at_files(written_from=max([position, *known]))
         self._earliest_by_writing = {at: own for at, own in known.items() if at >= position}
         return min(self._earliest_by_writing.values(), default=0)
 
-    def _survey(self, written_from: int) -> dict[int, int]:
+    def _look_at_files(self, written_from: int) -> dict[int, int]:
         written = "_metadata.file_modification_time"
         arrival = f"unix_micros({arrival_time(self._columns)})"
         files = (

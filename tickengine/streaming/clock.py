@@ -62,7 +62,7 @@ class Clock:
         self._own_marks: deque[tuple[int, str]] = deque()
         self._backlogs: dict[str, Backlog] = {}
         self._positions: dict[str, int] = {}
-        self._surveyed_at: tuple = ()
+        self._last_looked: tuple = ()
         self._all_read_before = 0
 
     @property
@@ -139,9 +139,9 @@ class Clock:
                 if metric in self._backlogs and observed.position is not None:
                     self._positions[metric] = observed.position
         limit = self._follows._all_read_before if self._follows else after_every_window()
-        if not (batches and self._positions) or self._surveyed_at == (limit, self._positions):
+        if not (batches and self._positions) or self._last_looked == (limit, self._positions):
             return
-        self._surveyed_at = limit, dict(self._positions)
+        self._last_looked = limit, dict(self._positions)
         unread = min(
             backlog.earliest(self._positions.get(metric, 0), batches[-1])
             for metric, backlog in self._backlogs.items()
