@@ -7,6 +7,7 @@ import pytest
 from tickengine.operators.bars import bars_from_ticks
 from tickengine.operators.ticks import usable_ticks
 from tickengine.plans.bars.averaging import sliding_averages_with_bounds
+from tickengine.plans.charts.series import chart_price_series
 from tickengine.plans.market.breadth import top_movers
 from tickengine.plans.market.trading import trades_asof_average
 from tickengine.sources.tables import read_table
@@ -33,6 +34,12 @@ def test_bars_are_copied_into_their_windows_only_after_the_last_shuffle(spark, o
     assert re.search(r"Generate explode.*\[age#", plan).start() < plan.index("Exchange")
 
 
+def test_chart_points_are_numbered_without_decoding_the_topics_twice(spark, odd_dir, plan_of):
+    points = chart_price_series(spark, odd_dir)
+    points.collect()
+    assert plan_of(points).partition("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 def test_a_ranking_prunes_its_scan_and_is_cut_before_its_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(top_movers(spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThan\(size_per_sec,0\)", plan)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_rows
 from tests.rows import frame_of
 from tickengine.sources.files import Folder
-from tickengine.sources.scratch import materialize
+from tickengine.sources.scratch import materialize, supersede
 from tickengine.sources.stores import Store, append_batch, read_batches
 from tickengine.sources.tables import write_table
 
@@ -78,6 +78,14 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     assert table.count() == 2
 
 
+def test_a_superseded_table_is_freed_only_if_it_was_scratch_space(spark, tmp_path):
+    given = write_table(spark.range(2), f"{tmp_path}/table")
+    first = supersede(given, given, "test")
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    assert supersede(first, first, "test").count() == given.count() == 2
+    assert not any(path.exists() for path in files)
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(shared) for path in materialize(spark.range(2), "test").inputFiles())

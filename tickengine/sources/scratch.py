@@ -7,9 +7,12 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickengine.session import temporary_conf
 from tickengine.sources.files import Folder
 from tickengine.sources.tables import write_table
 
+# Once a table is written, its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -26,7 +29,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, for reuse and to cut its lineage."""
     folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession, label))
-    table = write_table(frame, f"{folder.path}/rows")
+    with temporary_conf(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        table = write_table(frame, f"{folder.path}/rows")
     _SCRATCH_FOLDERS[table] = folder
     return table
 
