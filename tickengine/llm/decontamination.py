@@ -49,7 +49,9 @@ class Benchmark:
     pass over the documents and no shuffle; a larger one costs one more pass for each further part.
 
     Null and empty texts have no words, on either side. Repeated items count once, and an item
-    without an id hits words but is not listed. Documents are judged one by one and whole.
+    without an id hits words but is not listed. Documents are judged one by one and whole, so
+    repeated rows fare alike and no rows give none; an empty benchmark hits nothing. Input columns
+    named like added ones are replaced.
     """
 
     def __init__(

@@ -34,7 +34,8 @@ class LanguageModel:
 
     A null text or one without a letter is ``und`` with score 0, as is any text if nothing could be
     learned. A tie goes to the language that sorts first. Every word of a text counts, and nothing
-    but the text does, so repeated rows get the same answer.
+    but the text does, so repeated rows get the same answer and no rows give none. Input columns
+    named like added ones are replaced.
     """
 
     languages: tuple[str, ...]

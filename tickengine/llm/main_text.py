@@ -88,7 +88,9 @@ def extract_main_text(
     joined by line feeds in page order.
 
     A null or empty page, or one without an article, gives the empty text. Broken or cut-off markup
-    is read as far as it goes. Pages are read one by one and whole, so repeated rows repeat.
+    is read as far as it goes. Pages are read one by one and whole, so repeated rows repeat and no
+    rows give none. Of equally full articles the first counts. Input columns named like the added
+    ones are replaced.
     """
     schema = pa.schema({"text": pa.string(), "n_blocks": pa.int64(), "n_kept_blocks": pa.int64()})
     extract = partial(_extract, rules=rules or BlockRules())

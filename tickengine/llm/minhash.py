@@ -82,7 +82,8 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity | None = None)
     similarity of their sets reaches the threshold, and a component is named after its smallest id.
 
     A null or blank text has an empty set and no links. Neither has a row without an id, which is
-    kept. Rows that share an id share their component. Other columns are ignored.
+    kept. Repeated rows get the same answer, but different texts need different ids. Texts are read
+    whole, other columns are ignored, and no documents give no rows.
     """
     rule = rule or Similarity()
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
@@ -102,10 +103,7 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity | None = None)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity | None = None) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, unchanged, and only one of them per id.
-
-    Among rows that share an id, the one whose text sorts last stays.
-    """
+    """The rows that ``near_duplicate_classes`` keeps, unchanged; of repeated rows only one."""
     kept = private_name("kept")
     by_id = near_duplicate_classes(documents, rule).groupBy("doc_id", F.col("kept").alias(kept))
     special = materialize(by_id.count().where(f"NOT {kept} OR count > 1").drop("count"), "special")
@@ -114,7 +112,7 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity | None = None) -
     if special.where(kept).isEmpty():
         return single
     repeated = marks.join(documents, "inner").where(kept).groupBy("doc_id")
-    one_row = F.max_by(F.struct(*columns_of(documents)), F.struct("text")).alias("row")
+    one_row = F.first(F.struct(*columns_of(documents))).alias("row")
     return single.union(repeated.agg(one_row).select("row.*"))
 
 

@@ -260,7 +260,8 @@ def pseudonymize(
     left alone, as is all other text. A pseudonym passes the same check as the value.
 
     A null text stays null and an empty one empty, with nothing replaced. Rows are handled one by
-    one and whole, so repeated rows give repeated results.
+    one and whole, so repeated rows give repeated results and no rows give none. Where two formats
+    fit, the first one listed counts. Input columns named like the added ones are replaced.
     """
     found = _replaced(valid_text(column), key, formats, inverse=False)
     return with_fields(documents, let(found, lambda own: _report(own, column)))

@@ -71,7 +71,8 @@ def measure_repetition(
       first share over its limit; a text is ``kept`` if it has none. A share at its limit passes.
 
     A null or empty text has only zeros and fails for lack of words. Rows are judged one by one,
-    whatever their length, so repeated rows get the same verdict.
+    whatever their length, so repeated rows get the same verdict and no rows give none. Input
+    columns named like the added ones are replaced.
     """
     return with_fields(documents, _verdicts(column, limits or RepetitionLimits()))
 

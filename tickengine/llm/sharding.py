@@ -37,7 +37,8 @@ def assign_shards(
     ``bucket`` is the row's hash prefix of ``depth`` bits, and normally names the shard. Rows with
     equal keys, null ones too, cannot be told apart by any bit. If they outgrow the limit, they fill
     overflow shards of their bucket. A single text over the limit gets a shard to itself, and a
-    null or empty text has no bytes. Every row lands in exactly one shard, and no shard is empty.
+    null or empty text has no bytes. Every row lands in exactly one shard and no shard is empty, so
+    no documents give no shards. Input columns named like the added ones are replaced.
     """
     if shard_bytes < 1:
         raise ValueError("a shard needs room for at least one byte")
@@ -46,28 +47,21 @@ def assign_shards(
     size = F.coalesce(F.octet_length(quoted(column)), F.lit(0)).cast("bigint")
     sizes = materialize(documents.select(address.alias("address"), size.alias("size")), "sizes")
 
-    placed, entries, overflows = documents, [], False
-    for depth, level in _directory(sizes, shard_bytes):
-        slot, entry = private_name("slot"), private_name("entry")
-        lookup = Lookup(level.select("slot", "entry").toDF(slot, entry), [slot])
-        placed = lookup.join(placed.withColumn(slot, _prefix(address, depth))).drop(slot)
-        entries.append(entry)
-        overflows = overflows or not level.where("entry.overflows").isEmpty()
-
-    found = F.coalesce(*entries)
-    shard = F.format_string("b%x", found["bucket"])
-    depth = F.length(F.bin(found["bucket"])) - 1
-
-    def described(rows: DataFrame, name: Column) -> DataFrame:
-        fields = {"shard": name, "bucket": found["bucket"], "depth": depth, "n_bytes": size}
-        return with_fields(rows, F.struct(*(own.alias(n) for n, own in fields.items())))
-
-    if not overflows:
-        return described(placed, shard).drop(*entries)
-    page = private_name("page")
-    paged = _with_pages(placed.where(found["overflows"]), page, found, shard_bytes)
-    spilled = described(paged, F.concat_ws("-", shard, page)).drop(page)
-    return described(placed.where(~found["overflows"]), shard).union(spilled).drop(*entries)
+    levels = _directory(sizes, shard_bytes)
+    name, page = private_name("entry"), private_name("page")
+    placed, entry = _with_entries(documents, name, address, levels), F.col(name)
+    paged = placed.withColumn(page, F.lit(None).cast("string"))
+    if not all(level.where("entry.overflows").isEmpty() for _, level in levels):
+        spilled = _with_pages(placed.where(entry["overflows"]), page, entry, shard_bytes)
+        paged = paged.where(~entry["overflows"]).union(spilled)
+
+    fields = F.struct(
+        F.concat_ws("-", F.format_string("b%x", entry["bucket"]), page).alias("shard"),
+        entry["bucket"].alias("bucket"),
+        (F.length(F.bin(entry["bucket"])) - 1).alias("depth"),
+        size.alias("n_bytes"),
+    )
+    return with_fields(paged, fields).drop(name, page)
 
 
 def write_shards(
@@ -136,6 +130,17 @@ def _split(slotted: DataFrame, bits: int, limit: int) -> DataFrame:
     return candidates.groupBy("slot", "size").agg(*named(entry=entry))
 
 
+def _with_entries(
+    rows: DataFrame, name: str, address: Column, levels: list[tuple[int, DataFrame]]
+) -> DataFrame:
+    """Adds the column ``name``: the entry of the first level that has one for the ``address``."""
+    slot, entries = private_name("slot"), [private_name("entry") for _ in levels]
+    for (depth, level), entry in zip(levels, entries, strict=True):
+        lookup = Lookup(level.select("slot", "entry").toDF(slot, entry), [slot])
+        rows = lookup.join(rows.withColumn(slot, _prefix(address, depth))).drop(slot)
+    return rows.withColumn(name, F.coalesce(*entries)).drop(*entries)
+
+
 def _prefix(address: Column, depth: int) -> Column:
     return F.shiftright(address, _HASH_BITS - depth)
 

@@ -60,7 +60,8 @@ def judge_captures(
 
     The verdict is ``block``, ``allow`` or ``unlisted``; ``no_host`` for a null, empty or hostless
     URL; or ``undated`` for a null time. A capture is ``kept`` unless it is blocked. Every row is
-    judged, repeated ones alike, and with no entries all are unlisted.
+    judged, repeated ones alike, and with no entries all are unlisted; no captures give no rows.
+    Input columns named like the added ones are replaced.
     """
     judged, fields = _judged(captures, entries, url, fetched_at)
     working = [name for name in judged.columns if name not in captures.columns]
