@@ -80,6 +80,22 @@ def test_a_flood_of_near_copies_is_joined_without_pairing_its_blocks(spark, monk
     assert_rows(classes.groupBy("component_id").count(), [(0, 3000)])
 
 
+def test_pages_of_one_template_are_told_apart_without_pairing_their_blocks(spark, monkeypatch):
+    block_pairs = linking._block_pairs
+
+    def refused(members):
+        assert members.isEmpty()
+        return block_pairs(members)
+
+    monkeypatch.setattr(linking, "_FEW_STRAY_BLOCKS", 0)
+    monkeypatch.setattr(linking, "_block_pairs", refused)
+    pages = [f"{prose(1, 80)} {prose(seed, 18 + seed % 20)}" for seed in range(2, 500)]
+    texts = [*pages, *(f"{page} {prose(1000, 14 + n % 8)}" for n, page in enumerate(pages[:40]))]
+    rule = Similarity(threshold=0.85, block_bytes=24_000)
+    classes = near_duplicate_classes(documents_of(spark, texts), rule)
+    assert_rows(classes, classes_of_all_pairs(texts, 85))
+
+
 def test_all_coordinates_come_from_two_permutations_and_estimate_the_similarity():
     scatter, shifted = circulant_permutations(seed=1)
     circle, words = shifted[: len(scatter)], made_up_words(1, 504)

@@ -3,7 +3,8 @@
 A group that fits a block is searched by one task. A larger one is dealt into blocks, and a few of
 its members visit every block, so that a flood of near copies is joined up in linear time. Only
 the members that are then still outside the group's largest component meet the other blocks. So
-no link is lost, and no task ever holds more than two blocks.
+no link is lost, and no task ever holds more than two blocks. Where such strays are so many that
+this would take quadratic time, the caller may have another exact way for the group.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,16 +26,22 @@ LinkTest = Callable[[int, np.ndarray], np.ndarray]
 
 # The visitors add about one part in this many to each block.
 _VISITOR_RARITY = 16
+# Up to this many blocks of strays can meet all other blocks of their group in linear time.
+_FEW_STRAY_BLOCKS = 8
 _EDGES = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
 def linked_components(
-    members: DataFrame, test_for: Callable[[pa.Array], LinkTest], block_bytes: int
+    members: DataFrame,
+    test_for: Callable[[pa.Array], LinkTest],
+    block_bytes: int,
+    settle_crowd: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The smallest document of each component as ``root``, for each of its others as ``node``.
 
     ``members`` has ``group``, ``doc_id`` and ``payload``; a document may be in many groups.
-    ``test_for`` prepares the test among some members from their payloads.
+    ``test_for`` prepares the test among some members from their payloads. ``settle_crowd`` takes
+    the ``doc_id`` of all members of the groups with many strays, and gives their components.
     """
     members = materialize(members, "members")
     size = "octet_length(payload)"
@@ -51,11 +58,18 @@ def linked_components(
             core_blocks=f"ceil(sum(IF(strays, 0, {size})) / {block_bytes})",
         )
     )
-    unsettled = Lookup(materialize(shapes.where("stray_blocks > 0"), "unsettled"), ["group"])
-    if unsettled.is_empty:
+    unsettled = materialize(shapes.where("stray_blocks > 0"), "unsettled")
+    if unsettled.isEmpty():
         return components
-    edges = _search(_block_pairs(unsettled.join(crowded, "inner")), test_for)
-    return connected_components(edges.union(components.select("node", "root")))
+
+    def members_of(groups: DataFrame) -> DataFrame:
+        return Lookup(groups, ["group"]).join(crowded, "inner")
+
+    is_crowd = f"stray_blocks > {_FEW_STRAY_BLOCKS}" if settle_crowd else "false"
+    edges = _search(_block_pairs(members_of(unsettled.where(f"NOT {is_crowd}"))), test_for)
+    if not (crowds := unsettled.where(is_crowd)).isEmpty():
+        edges = edges.union(settle_crowd(members_of(crowds).select("doc_id").distinct()))
+    return connected_components(edges.union(components))
 
 
 def component_roots(size: int, linked: LinkTest) -> np.ndarray:

@@ -6,9 +6,14 @@ permutation scatters the shingles, and circular shifts of a second give all coor
 1. One pass signs every text. Texts with the same set go on as a single representative.
 2. Representatives that share a band, and whose signatures' low bits mostly agree, form families.
 3. Each family's texts are shuffled once, and its links are confirmed on their full sets.
+
+Pages made from one template crowd into the same buckets without being linked. Such a crowd is
+regrouped by its texts' rarest shingles, which loses no link either; see Bayardo et al., "Scaling Up
+All Pairs Similarity Search" (WWW 2007).
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -35,6 +40,7 @@ COORDINATES = 512
 _UNIVERSE = 1 << 20
 # So many shingles' shifted values fit the processor's cache together.
 _SHINGLES_AT_ONCE = 128
+_LISTED = pa.schema({"shingles": pa.list_(pa.int64())})
 _SIGNED = pa.schema(
     {
         "n_shingles": pa.int64(),
@@ -88,15 +94,8 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity | None = None)
     rule = rule or Similarity()
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     signed = _with_representatives(materialize(_signed(texts, rule), "signatures"))
-
-    families = _families(signed.where("doc_id = representative AND n_shingles > 0"), rule)
-    relatives = families.selectExpr("explode(array(node, root)) AS doc_id", "root AS group")
-    related = Lookup(materialize(relatives.distinct(), "families"), ["doc_id"])
-    members = related.join(texts.withColumnRenamed("text", "payload"), "inner")
-    exact_test = partial(_jaccard_test, rule=rule)
-    components = linked_components(members.where("payload <> ''"), exact_test, rule.block_bytes)
-
-    roots = Lookup(components.withColumnRenamed("node", "representative"), ["representative"])
+    search = _Search(signed.where("doc_id = representative AND n_shingles > 0"), texts, rule)
+    roots = Lookup(search.components().toDF("representative", "root"), ["representative"])
     classes = derive(roots.join(signed), component_id="coalesce(root, representative)")
     kept = "doc_id <=> component_id AS kept"
     return classes.selectExpr("doc_id", "n_shingles", "component_id", kept)
@@ -179,14 +178,59 @@ def _with_representatives(signed: DataFrame) -> DataFrame:
     return derive(joined, representative="IF(first < doc_id, first, doc_id)")
 
 
-def _families(representatives: DataFrame, rule: Similarity) -> DataFrame:
-    """Components of the pairs that may be linked, judging by their signatures alone."""
-    banded = representatives.selectExpr("explode(bands) AS group", "doc_id", "low_bits AS payload")
-    shared = banded.groupBy("group").count().where("count > 1").select("group")
-    members = Lookup(materialize(shared, "buckets"), ["group"]).join(banded, "left_semi")
-    rough_test = partial(_low_bit_test, most_differing=rule.most_differing_bits())
-    # Low bits are far smaller than texts; this keeps the members of a block about as many.
-    return linked_components(members, rough_test, rule.block_bytes // 16)
+@dataclass(frozen=True)
+class _Search:
+    """The search for links among signed ``representatives``; each step gives components."""
+
+    representatives: DataFrame
+    texts: DataFrame
+    rule: Similarity
+
+    def components(self) -> DataFrame:
+        banded = self.representatives.selectExpr("explode(bands) AS group", "doc_id", "low_bits")
+        families = self._families(banded, settle_crowd=self._families_by_rare_shingles)
+        return self._confirmed(
+            families, lambda crowd: self._confirmed(self._families_by_rare_shingles(crowd))
+        )
+
+    def _families(self, grouped: DataFrame, settle_crowd: Callable | None = None) -> DataFrame:
+        """Joins the members of a ``group`` that may be linked, judging by their low bits."""
+        shared = grouped.groupBy("group").count().where("count > 1").select("group")
+        members = Lookup(materialize(shared, "buckets"), ["group"]).join(grouped, "left_semi")
+        test = partial(_low_bit_test, most_differing=self.rule.most_differing_bits())
+        # Low bits are far smaller than texts; this keeps the members of a block about as many.
+        block_bytes = self.rule.block_bytes // 16
+        payloads = members.withColumnRenamed("low_bits", "payload")
+        return linked_components(payloads, test, block_bytes, settle_crowd)
+
+    def _confirmed(self, families: DataFrame, settle_crowd: Callable | None = None) -> DataFrame:
+        """Joins the members of a family that are linked."""
+        relatives = families.selectExpr("explode(array(node, root)) AS doc_id", "root AS group")
+        related = Lookup(materialize(relatives.distinct(), "families"), ["doc_id"])
+        members = related.join(self.texts.toDF("doc_id", "payload"), "inner").where("payload <> ''")
+        test = partial(_jaccard_test, rule=self.rule)
+        return linked_components(members, test, self.rule.block_bytes, settle_crowd)
+
+    def _families_by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
+        """A set lacks few shingles of one that it is linked with, so their rarest ones overlap."""
+        chosen = Lookup(materialize(crowd, "crowd"), ["doc_id"])
+        listed = measure_texts("text", _LISTED, partial(_listed, length=self.rule.shingle_words))
+        group = F.explode(listed["shingles"]).alias("group")
+        shingles = materialize(chosen.join(self.texts, "left_semi").select("doc_id", group), "sets")
+        holders = materialize(shingles.groupBy("group").count().where("count > 1"), "holders")
+        ranked = derive(
+            Lookup(holders, ["group"]).join(shingles),
+            rank="dense_rank() OVER (PARTITION BY doc_id ORDER BY count NULLS FIRST, group)",
+            size="count(*) OVER (PARTITION BY doc_id)",
+        )
+        may_lack = f"size - floor({self.rule.threshold} * size)"
+        rarest = ranked.where(f"count > 1 AND rank <= {may_lack} + 1")
+        signed = chosen.join(self.representatives, "left_semi")
+        return self._families(rarest.join(signed, "doc_id").select("group", "doc_id", "low_bits"))
+
+
+def _listed(texts: pa.Array, length: int) -> dict:
+    return {"shingles": [own.view(np.int64) for own in shingle_sets(texts, length)]}
 
 
 def _low_bit_test(low_bits: pa.Array, most_differing: int) -> LinkTest:
