@@ -41,10 +41,10 @@ PAGES = {
     "semantic": (around("dialog", "nav", "article", "aside", "section", "footer"), TEXT),
     "main_only": (around("div", "div", "main", "div", "div", "div"), TEXT),
     "named": (around(*named("cookieBar", "top-menu", "post", "sidebar", "comments", "foot")), TEXT),
-    "opaque_names": (around(*named("c1", "c2", "c3", "c4", "c5", "c6")), TEXT),
+    "opaque_names": (around(*named("c1", "c2", "c3ad9 no-ads", "c4", "c5", "c6")), TEXT),
     "no_names": (around(*["div"] * 6), TEXT),
     "table_layout": (f"<table><tr>{around(*['td'] * 6)}</tr></table>", TEXT),
-    "misleading_wrapper": (f'<form><div class="has-sidebar">{MENU}{ARTICLE}</div></form>', TEXT),
+    "misleading_wrapper": (f'<form><div class="layout-sidebar">{MENU}{ARTICLE}</form>', TEXT),
     "furniture_inside": (
         f"""<article><header><h1>Up</h1><p>By us</p></header>{ARTICLE}<div class="ad">{LONG}</div>
         <p hidden>no</p><span style="display: none">no</span><!-- no --><noscript>no</noscript>
@@ -70,6 +70,7 @@ PAGES = {
         f"Up\nIn short.\n{LONG}",
     ),
     "unclosed_advert": (f'<article><p>A<span class="ad">Buy</p><p>{LONG}', f"A\n{LONG}"),
+    "unclosed_link": (f'<div><a href="/">Home</div><p>{LONG}', LONG),
     "other_language": (f"{MENU}<div><p>{'漢字かな' * 30}</p></div>", "漢字かな" * 30),
     "broken": (f"</div><![odd]><article><p>1 < 2<p><b>{LONG}</i><a hre", f"1 < 2\n{LONG}"),
     "hostile": (f"<article>&#{'9' * 5000};&#{'0' * 5000}65;{'<!--' * 100_000}", "\ufffdA"),

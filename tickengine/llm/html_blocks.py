@@ -51,7 +51,8 @@ _RAW_TEXT_ENDS = {
 }
 # Python refuses to convert thousands of digits, and eight are beyond any code point already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words end at punctuation or a capital, and lose a final number. What an element has is no name.
+_BETWEEN_NAMES = re.compile(r"\b(?:has|no|with)[-_]\S*|\d{0,2}(?:[\W_]|$)|(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -138,7 +139,8 @@ class _BlockParser:
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._in_link = self._after_break = False
+        self._link_began_in: Element | None = None
+        self._after_break = False
         # The tag that began a stretch without text, and the tags that are open inside it.
         self._silent_tag, self._silenced = "", Counter()
 
@@ -171,7 +173,7 @@ class _BlockParser:
         elif tag in _SILENT_TAGS or (tag not in _VOID_TAGS and _is_hidden_or_advert(attributes)):
             self._silent_tag, self._silenced = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = "href" in attributes
+            self._link_began_in = self._current if "href" in attributes else None
 
     def _on_end_tag(self, tag: str) -> None:
         if self._silent_tag and (self._silenced[tag] or not self._open_tags[tag]):
@@ -179,7 +181,7 @@ class _BlockParser:
             if not self._silenced[self._silent_tag]:
                 self._silent_tag = ""
         elif tag == "a":
-            self._in_link = False
+            self._link_began_in = None
         elif tag in _BLOCK_TAGS:
             self._silent_tag = ""
             self._end_block()
@@ -192,7 +194,7 @@ class _BlockParser:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", written))
             self._parts.append(text)
             self._after_break &= text.isspace()
-            if self._in_link:
+            if self._link_began_in:
                 self._link_chars += len(" ".join(text.split()))
 
     def _line_break(self) -> None:
@@ -216,6 +218,8 @@ class _BlockParser:
         self._open_tags[tag] += 1
 
     def _leave(self) -> None:
+        if self._link_began_in is self._current:
+            self._link_began_in = None
         self._current.after = len(self.blocks)
         self._open_tags[self._current.tag] -= 1
         self._current = self._current.parent
@@ -230,7 +234,7 @@ def _names(attributes: dict[str, str]) -> frozenset[str]:
     labels = [attributes.get(name, "") for name in ("class", "id", "role")]
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         labels.append("hidden")
-    return frozenset(map(str.lower, _NAME_PART.findall(" ".join(labels))))
+    return frozenset(map(str.lower, _BETWEEN_NAMES.split(" ".join(labels))))
 
 
 def _is_hidden_or_advert(attributes: dict[str, str]) -> bool:

@@ -186,7 +186,7 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     main = next((element for element in elements if element.tag == "main"), None)
 
     def wraps_article(element: Element) -> bool:
-        """A wrapper may be named like furniture too, as in ``has-sidebar``."""
+        """A wrapper may be named like furniture too, as in ``layout-sidebar``."""
         holds_main = main and element.first <= main.first < main.after <= element.after
         holds_much = 5 * tally.chars(element) >= tally.chars(elements[0])
         has_story = tally.has_headline(element) and element.after - element.first > 1
