@@ -47,7 +47,9 @@ def assert_gapless(pieces: list[dict], capacity: int) -> int:
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_ids_equal_those_of_the_tokenizer(both_encoders, texts):
     encoder, tokenizer = both_encoders
-    found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+    lengths, all_ids = encoder.encode(pa.array(texts, pa.string()))
+    found = [ids.tolist() for ids in all_ids]
+    assert lengths.tolist() == [*map(len, found)]
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,6 +16,21 @@ from tickengine.llm.arrays import bounds_of, run_bounds
 # The arrays made from this much text still fit the processor's cache.
 CHUNK_BYTES = 512 << 10
 
+# Spark's own limit is 64 MiB, and each task holds several copies of a batch outside the heap.
+_BATCH_BYTES_CONF, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches from now on, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(_BATCH_BYTES_CONF, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; Spark keeps a Python worker for later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``size`` bytes each. No text is cut."""
@@ -43,6 +58,7 @@ def measure_texts(
         parts = [pa.record_batch(measure(texts[chunk]), schema=schema) for chunk in chunks(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(measured, from_arrow_schema(schema))(valid_text(name))
 
 
@@ -78,7 +94,10 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches, keys):
             yield from work(rows, _group_bounds(rows, keys))
+            del rows
+            release_memory()
 
+    limit_batches(frame.sparkSession)
     grouped = frame.sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(run, from_arrow_schema(schema))
 
@@ -93,16 +112,17 @@ def _whole_groups(
     """Sorted rows again, in batches that end where a group ends."""
     held: list[pa.RecordBatch] = []
 
-    def release() -> pa.RecordBatch:
+    def joined() -> pa.RecordBatch:
         rows = pa.concat_batches(held)
         held.clear()
+        release_memory()
         return rows
 
     for batch in filter(len, batches):
         last_group = _group_bounds(batch, keys)[-2]
         if last_group:
             held.append(batch[:last_group])
-            yield release()
+            yield joined()
         held.append(batch[last_group:])
     if held:
-        yield release()
+        yield joined()

@@ -6,7 +6,7 @@ longer than a sequence is cut, and then into full sequences and one remainder.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,7 @@ POOL_BYTES = 32 << 20
 
 # What a row costs however short its text is.
 _ROW_BYTES = 64
-_PIECES_PER_BATCH = 2048
+_PIECES_PER_BATCH = 1024
 _PLACEMENT = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECES = pa.schema(dict.fromkeys(["doc_id", *_PLACEMENT], pa.int64()) | {"ids": pa.binary()})
 
@@ -151,24 +151,27 @@ def _pack_pools(
     encoder, ending = BatchEncoder(definition.value), end_id.to_bytes(4, "little")
     for first, after in pairwise(bounds):
         pool = rows[first:after]
-        documents = [ids.tobytes() + ending for ids in encoder.encode(pool["text"])]
-        yield from _pack_pool(pool["pool"][0].as_py(), pool["doc_id"], documents, capacity)
+        lengths, all_ids = encoder.encode(pool["text"])
+        documents = (ids.tobytes() + ending for ids in all_ids)
+        yield from _pack_pool(pool, lengths + 1, documents, capacity)
 
 
 def _pack_pool(
-    pool: int, doc_ids: pa.Array, documents: list[bytes], capacity: int
+    pool: pa.RecordBatch, doc_tokens: np.ndarray, documents: Iterator[bytes], capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    doc_tokens = np.array([len(ids) // 4 for ids in documents])
+    """Places the pieces by their lengths alone, so the ids need to be held only as they go out."""
     piece_counts = -(-doc_tokens // capacity)
-    owners = np.repeat(np.arange(len(documents)), piece_counts)
+    owners = np.repeat(np.arange(len(pool)), piece_counts)
     starts = capacity * ranges(np.zeros_like(piece_counts), piece_counts)
     lengths = np.minimum(doc_tokens[owners] - starts, capacity)
     sequences, offsets = best_fit_decreasing(lengths, capacity)
-    placement = np.stack([starts, lengths, doc_tokens[owners], (pool << 32) + sequences, offsets])
+    sequence_ids = (pool["pool"][0].as_py() << 32) + sequences
+    placement = np.stack([starts, lengths, doc_tokens[owners], sequence_ids, offsets])
 
+    step = 4 * capacity
+    contents = (ids[at : at + step] for ids in documents for at in range(0, len(ids), step))
     for first in range(0, len(owners), _PIECES_PER_BATCH):
         batch = slice(first, first + _PIECES_PER_BATCH)
-        cuts = zip(owners[batch], starts[batch], starts[batch] + lengths[batch], strict=True)
-        ids = [documents[owner][4 * start : 4 * end] for owner, start, end in cuts]
-        columns = [doc_ids.take(owners[batch]), *placement[:, batch], ids]
+        ids = list(islice(contents, _PIECES_PER_BATCH))
+        columns = [pool["doc_id"].take(owners[batch]), *placement[:, batch], ids]
         yield pa.record_batch(columns, schema=_PIECES)

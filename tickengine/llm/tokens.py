@@ -1,14 +1,15 @@
 """Token ids for large batches of text, from a ``tokenizers`` vocabulary file."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickengine.llm.arrays import bounds_of, ranges
-from tickengine.llm.batches import chunks
+from tickengine.llm.arrays import bounds_of, ranges, segment_sums
+from tickengine.llm.batches import chunks, release_memory
 from tickengine.llm.words import Texts
 
 # The first bytes of the white space characters outside ASCII.
@@ -46,22 +47,32 @@ class BatchEncoder:
         sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in turn, as unsigned 32-bit integers. Null has none."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+        """How many ids each text has, and those ids in turn, as unsigned 32-bit. Null has none."""
         if not self._cuts_at_spaces:
-            yield from (self._ids(text.as_py() or "") for text in texts)
-            return
+            whole = [self._ids(text.as_py() or "") for text in texts]
+            return np.array([len(ids) for ids in whole]), iter(whole)
+        distinct, numbered = self._numbered_pieces(texts)
+        release_memory()
+        ids, id_bounds = self._encode_pieces(distinct)
+        id_counts = np.diff(id_bounds)
+
+        def spelt_out() -> Iterator[np.ndarray]:
+            for numbers, bounds in numbered:
+                counts = id_counts[numbers]
+                cuts = bounds_of(counts)[bounds[1:-1]]
+                yield from np.split(ids[ranges(id_bounds[numbers], counts)], cuts)
+
+        lengths = [segment_sums(id_counts[numbers], bounds) for numbers, bounds in numbered]
+        return np.concatenate(lengths), spelt_out()
+
+    def _numbered_pieces(self, texts: pa.Array) -> tuple[pa.Array, list[tuple]]:
+        """The distinct pieces; and per chunk, its pieces' numbers and its texts' bounds."""
         cut = [self._pieces(Texts(texts[chunk])) for chunk in chunks(texts)]
-        pieces = pa.chunked_array([pieces for pieces, _ in cut], pa.string()).dictionary_encode()
-        pieces, all_bounds = pieces.combine_chunks(), [bounds for _, bounds in cut]
-        del cut
-        ids, id_bounds = self._encode_pieces(pieces.dictionary)
-        numbers, id_counts = pieces.indices.to_numpy(), np.diff(id_bounds)
-        for bounds in all_bounds:
-            own, numbers = numbers[: bounds[-1]], numbers[bounds[-1] :]
-            counts = id_counts[own]
-            spelt_out = ids[ranges(id_bounds[own], counts)]
-            yield from np.split(spelt_out, bounds_of(counts)[bounds[1:-1]])
+        pieces, bounds = zip(*cut, strict=True)
+        encoded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        numbers = np.split(encoded.indices.to_numpy(), np.cumsum([*map(len, pieces)])[:-1])
+        return encoded.dictionary, list(zip(numbers, bounds, strict=True))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -77,7 +88,7 @@ class BatchEncoder:
             begins[1:-1] |= after_letter & texts.matches(f"[{self._punctuation}]")[1:]
         begins[texts.bounds] = True
         cuts = np.flatnonzero(begins).astype(np.int32)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
+        buffers = pa.py_buffer(cuts), texts.buffer
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
         return pieces, np.searchsorted(cuts, texts.bounds)
 
@@ -93,6 +104,6 @@ class BatchEncoder:
         follows = (texts.bytes[starts] == ord(" ")) & self._begins_word[second]
         follows &= np.diff(starts // _ENCODE_BYTES, prepend=-1) == 0
         cuts = [*starts[~follows].tolist(), len(texts.data)]
-        runs = (texts.data[start:end].decode() for start, end in zip([0, *cuts], cuts))
+        runs = (texts.data[start:end].decode() for start, end in pairwise([0, *cuts]))
         ids = np.concatenate([self._ids(run) for run in runs])
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), texts.bounds)

@@ -30,7 +30,8 @@ class Texts:
         texts = texts.fill_null("").cast(pa.large_string())
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        self.data = content[bounds[0] : bounds[-1]].to_pybytes()
+        self.buffer = content[bounds[0] : bounds[-1]]
+        self.data = self.buffer.to_pybytes()
         self.bounds = bounds - bounds[0]
         self.bytes = np.frombuffer(self.data, np.uint8)
 
