@@ -33,7 +33,7 @@ def compact_stores(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BY
 def compact_finished_days(
     spark: SparkSession, stores: Sequence[tuple[str, Store]], file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Compact the named ``stores``, and report each day's files before and after.
+    """Compact the named ``stores``, and report the files of each day, or period, before and after.
 
     A day is finished once its store has a later one; the rows without a date never are. Readers
     see each row exactly once at every moment, rows appended meanwhile stay, and a second run
@@ -41,13 +41,13 @@ def compact_finished_days(
     """
     report = []
     for name, store in stores:
-        days = store.parts()
-        finished = sorted(set(days) - {NULL_PART}, key=_calendar_order)[:-1]
-        for day in days:
-            before = len(store.files(day))
+        days = {part: part.partition("/")[0] for part in store.parts()}
+        finished = sorted(set(days.values()) - {NULL_PART}, key=_calendar_order)[:-1]
+        for part, day in days.items():
+            before = len(store.files(part))
             if day in finished:
-                store.compact(day, file_bytes, _ORDER)
-            report.append((name, day, day in finished, before, len(store.files(day))))
+                store.compact(part, file_bytes, _ORDER)
+            report.append((name, day, day in finished, before, len(store.files(part))))
         store.remove_own_superseded()
     rows = pa.Table.from_struct_array(pa.array(report, pa.struct(_REPORT)))
     dated = "try_cast(day AS date) AS trade_date"

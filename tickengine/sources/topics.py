@@ -233,7 +233,7 @@ def from_kafka_records(records: DataFrame, columns: Fields) -> DataFrame:
         return records.select(
             *named(frame_id=record_id, received_at="`timestamp`", payload="string(value)")
         )
-    raise ValueError("Kafka carries JSON messages or frames; typed rows come from a folder")
+    raise ValueError("Kafka carries only JSON messages or frames")
 
 
 def to_kafka_records(messages: DataFrame, batch_id: int) -> DataFrame:
