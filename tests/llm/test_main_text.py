@@ -55,6 +55,14 @@ PAGES = {
         f"{MENU}<div>{'cheap flights hotels deals ' * 30}</div><div>{LONG}<br><br>Bye.</div>{MENU}",
         f"{LONG}\nBye.",
     ),
+    "stop_words_decide_in_an_article": (
+        f"<article>{ARTICLE}<div>{'cheap flights hotels deals ' * 30}</div><p>Bye.</p></article>",
+        f"{TEXT}\nBye.",
+    ),
+    "article_in_another_language": (
+        f"<article><h1>Up</h1><div>{'漢字かな' * 30}</div></article>",
+        f"Up\n{'漢字かな' * 30}",
+    ),
     "short_blocks_inherit": (
         f"<div>{MENU}<p>Log in</p></div><div><p>Hi.</p><p>{LONG}</p><p>So.</p></div>"
         f"<div>Top</div>{MENU}",

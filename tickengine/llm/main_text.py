@@ -4,6 +4,7 @@ The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from W
 
 1. Each block is classed by its length, stop-word density and link density. The markup tips the
    balance: what it calls furniture is bad, and what it calls the article needs less to be good.
+   Beside prose, a box with too few stop words is left out even inside the article.
 2. Blocks that are still undecided take the class of their nearest decided neighbour, where
    nearness is measured in the page's tree.
 
@@ -124,6 +125,11 @@ def _main_blocks(blocks: list[Block], elements: list[Element], rules: BlockRules
 def _good_blocks(blocks: list[Block], favoured: set[Block], rules: BlockRules) -> list[Block]:
     """Both passes. Near-good blocks are settled first and pass their class on to short ones."""
     labels = [_first_pass(block, block in favoured, rules) for block in blocks]
+    classed = list(zip(blocks, labels, strict=True))
+    # Only prose with stop words shows that the page is in a language whose stop words are known.
+    if any(label is Label.GOOD and block.element.tag != "h1" for block, label in classed):
+        classed = [pair for pair in classed if not _is_word_list(*pair, rules)]
+        blocks, labels = map(list, zip(*classed, strict=True))
     if Label.GOOD not in labels:
         best = Label.NEAR_GOOD if Label.NEAR_GOOD in labels or not favoured else Label.SHORT
         labels = [Label.GOOD if label is best else label for label in labels]
@@ -148,8 +154,7 @@ def _first_pass(block: Block, is_favoured: bool, rules: BlockRules) -> Label:
         return Label.GOOD
     if length < rules.short_length:
         return Label.SHORT
-    words = block.text.lower().encode().translate(_WITHOUT_PUNCTUATION).decode().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+    stop_density = _stop_density(block, rules)
     is_running_text = is_favoured or block.element.tag in TEXT_TAGS
     if stop_density >= rules.high_stop_density and (is_running_text or length >= rules.long_length):
         return Label.GOOD
@@ -158,6 +163,19 @@ def _first_pass(block: Block, is_favoured: bool, rules: BlockRules) -> Label:
     return Label.BAD
 
 
+def _stop_density(block: Block, rules: BlockRules) -> float:
+    words = block.text.lower().encode().translate(_WITHOUT_PUNCTUATION).decode().split()
+    return sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+
+
+def _is_word_list(block: Block, label: Label, rules: BlockRules) -> bool:
+    """Whether only its place in the article keeps a block from being bad."""
+    is_text = block.element.tag in TEXT_TAGS or block.element.tag in _TABLE_CELLS
+    if is_text or label is not Label.NEAR_GOOD:
+        return False
+    return _stop_density(block, rules) < rules.low_stop_density
+
+
 def _inherited(block: Block, label: Label, neighbours: list, is_favoured: bool) -> Label:
     """The class of the nearer neighbour, good on a tie.
 
