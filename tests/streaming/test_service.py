@@ -14,6 +14,7 @@ from tickengine.sources.tables import read_table_at, table_path
 from tickengine.sources.topics import open_topic
 from tickengine.streaming.bars.building import CLOSED_BAR_FIELDS, closed_bars_job, second_bars_job
 from tickengine.streaming.charts.board import quote_board_job, read_quote_board
+from tickengine.streaming.feed import ingest
 from tickengine.streaming.feed.fan_out import tick_archive_job
 from tickengine.streaming.feed.ingest import ingest_job
 from tickengine.streaming.feed.monitors import latency_job
@@ -61,6 +62,26 @@ def test_a_replay_of_the_live_service_has_every_trade_and_every_beat(spark, odd_
     assert [counts[f"{n}_MA_data"] for n in (5, 10, 15)] == [beats + 4, beats + 9, beats + 14]
 
 
+def test_the_time_that_recorded_frames_take_adds_no_heartbeats(spark, tables, monkeypatch):
+    encode_ticks, trades_came, beats = ingest.encode_ticks, [], []
+
+    def encode_slowly(ticks):
+        kinds = rows_of(ticks.where("symbol = 'A'").selectExpr("type", "unix_seconds(tick_time)"))
+        beats.extend(second for kind, second in kinds if kind == "heartbeat")
+        if any(kind != "heartbeat" for kind, _ in kinds):
+            trades_came.append(time.time())
+            time.sleep(2)
+        return encode_ticks(ticks)
+
+    monkeypatch.setattr(ingest, "encode_ticks", encode_slowly)
+    data = tables(subscriptions=SUBSCRIBED, feed_frames=[frame(trade(0.5, 10.0))])
+    bars = run_live_service(spark, data).where("series = 'per_sec_data' AND sink = 'store'")
+    counts = rows_of(bars, "symbol", "active_count", "clock_count")
+    assert counts == [("A", 1, len(beats)), ("QUIET", 0, len(beats))]
+    assert len(beats) >= 2 and sorted(beats) == list(range(min(beats), max(beats) + 1))
+    assert max(beats) <= trades_came[0]
+
+
 def test_batch_jobs_read_what_the_streams_have_stored(spark, tables, topic, tmp_path):
     subscriptions = table_path(tables(subscriptions=SUBSCRIBED), "subscriptions")
     trades = [trade(0.1, 10.0, 1), trade(0.9, 20.0, 3), trade(2, 30.0, 2)]

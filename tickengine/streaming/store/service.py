@@ -1,5 +1,6 @@
 """The whole service: raw frames to ticks to bars to averages, in topics and in daily stores."""
 
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,12 @@ from tickengine.operators.bars import BAR_KEY
 from tickengine.operators.latest import latest_per_key
 from tickengine.operators.ticks import IS_HEARTBEAT
 from tickengine.schemas import AVERAGE_FIELDS, BAR_FIELDS
+from tickengine.sources.scratch import scratch_folder
 from tickengine.sources.tables import table_path
 from tickengine.sources.topics import open_topic
 from tickengine.streaming.bars.averaging import revised_averages_job
 from tickengine.streaming.bars.building import second_bars_job
-from tickengine.streaming.feed.ingest import (
-    PUBLISHED_TICK_FIELDS,
-    Heartbeats,
-    ingest_job,
-    run_for_seconds,
-)
+from tickengine.streaming.feed.ingest import PUBLISHED_TICK_FIELDS, Heartbeats, ingest_job
 from tickengine.streaming.jobs import JobChain, next_stage
 from tickengine.streaming.replay import replay_settings
 from tickengine.streaming.settings import StreamSettings
@@ -111,14 +108,20 @@ def run_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_live_service(spark: SparkSession, data_dir: str, seconds: int = 2) -> DataFrame:
     """Replay the raw feed while the wall clock beats for at least ``seconds``.
 
+    The service starts on a silent feed. After ``seconds`` it resumes with the recorded one, and
+    takes all frames and all heartbeats that are due by then. So the span of the heartbeats, which
+    every symbol pays for, does not grow with the time that the frames take.
+
     Per symbol and series, the result sums up what reached the topics and what reached the stores,
     and counts the rows that cover the clock's heartbeats.
     """
     settings = replay_settings(spark, data_dir, "feed_frames")
-    service = service_job(spark, settings, table_path(data_dir, "subscriptions"))
-    (ingest,), *later_stages = service.stages
-    run_for_seconds(ingest, seconds)
-    JobChain(*later_stages).run()
+    subscriptions = table_path(data_dir, "subscriptions")
+    silent = replace(settings, source=scratch_folder(spark, "silence"))
+    (ingest,), *_ = service_job(spark, silent, subscriptions).stages
+    ingest.run()
+    time.sleep(seconds)
+    service_job(spark, settings, subscriptions).run()
 
     topics = f"{settings.sink}/topics"
     beats = open_topic(f"{topics}/ticks").read(spark, PUBLISHED_TICK_FIELDS).where(IS_HEARTBEAT)
